@@ -21,6 +21,13 @@ _PREFIXES = {
     "shortfall_events": ["_valid_rows"],
     "shortfall_area_share": ["_valid_rows"],
     "worst_weather_years": ["_valid_rows"],
+    "realized_dispatch": ["_realized"],
+    "curtailment": ["_realized"],
+    "curtailment_periods": ["_realized"],
+    "generation_by_fuel": ["_realized"],
+    "peak_offpeak_dispatch": ["_realized"],
+    "dispatch_reports_job": ["_realized"],
+    "production_cost": ["_realized"],
 }
 
 
