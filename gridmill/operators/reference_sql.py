@@ -28,6 +28,20 @@ _PREFIXES = {
     "peak_offpeak_dispatch": ["_realized"],
     "dispatch_reports_job": ["_realized"],
     "production_cost": ["_realized"],
+    "prepare_solar_series": ["_profiles"],
+    "prepare_rooftop_series": ["_profiles"],
+    "prepare_wind_series": ["_profiles"],
+    "prepare_load_series": ["_profiles"],
+    "resolve_unit_profiles": ["_profiles"],
+    "profile_peak_by_unit": ["_profiles"],
+    "series_coverage": ["_profiles"],
+    "series_catalog": ["_profiles"],
+    "system_load_by_hour": ["_profiles"],
+    "forecast_windows": ["_profiles"],
+    "merit_order_dispatch": ["_profiles"],
+    "available_capacity": ["_outages"],
+    "adequacy_screen": ["_outages"],
+    "outage_hours_by_unit": ["_outages"],
 }
 
 
