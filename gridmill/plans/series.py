@@ -21,7 +21,8 @@ def _write_by_year(spark: SparkSession, df: DataFrame, label: str, out_dir: str
     out_dir = out_dir or new_run_dir(spark, label)
     columns = df.columns
     write_parquet(df, f"{out_dir}/{label}", partition_by=["weather_year"])
-    return spark.read.parquet(f"{out_dir}/{label}").select(*columns)
+    # the schema is given so that a year-less (empty) result reads back as empty
+    return spark.read.schema(df.schema).parquet(f"{out_dir}/{label}").select(*columns)
 
 
 def prepare_solar_series(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
