@@ -148,3 +148,115 @@ def daily_energy(real_power: DataFrame) -> DataFrame:
     """Daily realised generation per case: MWh over all units and units reporting."""
     return (real_power.groupBy("case_id", F.to_date("ts").alias("date"))
             .agg(F.sum("value").alias("mwh"), F.count_distinct("name").alias("n_units")))
+
+
+# Quantities of battery output and input in dispatch results.
+STORAGE_KIND = "EnergyReservoirStorage"
+DISCHARGE = "ActivePowerOutVariable"
+CHARGE = "ActivePowerInVariable"
+GENERATING_KINDS = ["ThermalStandard", "RenewableDispatch", "HydroDispatch"]
+ROOFTOP_KIND = "RenewableNonDispatch"
+
+
+def energy_balance(real: DataFrame, unit_area: DataFrame, load: DataFrame,
+                   interchange: DataFrame | None = None) -> DataFrame:
+    """Per case, area and hour: generation + rooftop + discharge − charge + net imports − load.
+
+    ``real`` are realised results (case_id, quantity, kind, name, ts, value);
+    ``unit_area`` (name, area) places components (fleet-sized, broadcast by
+    Spark's size-based planning); ``load`` (case_id, area, ts, load_mw) is
+    the load each case was solved against; optional
+    ``interchange`` (case_id, area, ts, net_import_mw).  Rooftop output is a
+    parameter, not a dispatch variable, so it is read from the available
+    power of non-dispatchable units.  One aggregation pivots the terms.
+    """
+    term = (F.when((F.col("quantity") == POWER) & F.col("kind").isin(GENERATING_KINDS), F.lit("generation"))
+            .when((F.col("kind") == ROOFTOP_KIND) & (F.col("quantity") == AVAILABLE), F.lit("rooftop"))
+            .when((F.col("kind") == STORAGE_KIND) & (F.col("quantity") == DISCHARGE), F.lit("discharge"))
+            .when((F.col("kind") == STORAGE_KIND) & (F.col("quantity") == CHARGE), F.lit("charge")))
+    rows = (real.withColumn("term", term).filter(F.col("term").isNotNull())
+            .join(unit_area.select("name", "area"), "name", "left")
+            .withColumn("area", F.coalesce("area", F.lit("UNASSIGNED"))))
+    sums = [F.coalesce(F.sum(F.when(F.col("term") == t, F.col("value"))), F.lit(0.0)).alias(t)
+            for t in ["generation", "rooftop", "discharge", "charge"]]
+    supply = rows.groupBy("case_id", "area", "ts").agg(*sums)
+    out = supply.join(load.select("case_id", "area", "ts", "load_mw"), ["case_id", "area", "ts"], "full_outer")
+    if interchange is not None:
+        out = out.join(interchange.select("case_id", "area", "ts", "net_import_mw"), ["case_id", "area", "ts"], "left")
+    else:
+        out = out.withColumn("net_import_mw", F.lit(0.0))
+    z = F.lit(0.0)
+    terms = {t: F.coalesce(F.col(t), z) for t in ["generation", "rooftop", "discharge", "charge", "net_import_mw",
+                                                   "load_mw"]}
+    balance = (terms["generation"] + terms["rooftop"] + terms["discharge"] - terms["charge"]
+               + terms["net_import_mw"] - terms["load_mw"])
+    return out.select("case_id", "area", "ts", *[terms[t].alias(t) for t in terms], balance.alias("balance_mw"))
+
+
+def storage_cycling(real: DataFrame, devices: DataFrame) -> DataFrame:
+    """Charge, discharge and stored energy path of each battery per case, hour by hour.
+
+    ``real`` are realised hourly results of kind EnergyReservoirStorage with
+    charge (``ActivePowerInVariable``) and discharge (``ActivePowerOutVariable``)
+    in MW; ``devices`` (name, energy_mwh, eff_in, eff_out, initial_soc).
+    Stored energy = initial_soc × energy_mwh + running Σ(charge × eff_in −
+    discharge / eff_out).  Totals per (case, battery) are energy in and out
+    and cycles = energy out / energy_mwh.  The running sum is a window
+    partitioned by (case_id, name): one battery's hours of one case.
+    """
+    rows = (real.filter((F.col("kind") == STORAGE_KIND) & F.col("quantity").isin(CHARGE, DISCHARGE))
+            .groupBy("case_id", "name", "ts")
+            .agg(F.coalesce(F.sum(F.when(F.col("quantity") == CHARGE, F.col("value"))), F.lit(0.0)).alias("charge_mw"),
+                 F.coalesce(F.sum(F.when(F.col("quantity") == DISCHARGE, F.col("value"))), F.lit(0.0))
+                 .alias("discharge_mw")))
+    dev = devices.select("name", "energy_mwh", "eff_in", "eff_out", "initial_soc")
+    joined = rows.join(dev, "name", "left")
+    delta = F.col("charge_mw") * F.col("eff_in") - F.try_divide(F.col("discharge_mw"), F.col("eff_out"))
+    path = Window.partitionBy("case_id", "name").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("case_id", "name")
+    return joined.select(
+        "case_id", "name", "ts", "charge_mw", "discharge_mw",
+        (F.coalesce(F.col("initial_soc"), F.lit(0.0)) * F.col("energy_mwh") + F.sum(delta).over(path))
+        .alias("stored_mwh"),
+        F.sum("charge_mw").over(whole).alias("energy_in_mwh"),
+        F.sum("discharge_mw").over(whole).alias("energy_out_mwh"),
+        F.try_divide(F.sum("discharge_mw").over(whole), F.col("energy_mwh")).alias("cycles"))
+
+
+def align_stages(coarse: DataFrame, fine: DataFrame, min_mw: DataFrame, coarse_minutes: int = 60,
+                 tolerance: float = 1e-6, fixed_kinds: tuple[str, ...] = ("HydroDispatch", "RenewableNonDispatch"))\
+        -> DataFrame:
+    """Carry coarse-stage commitments onto fine steps and flag rule breaches.
+
+    ``coarse`` holds the coarse stage's realised on/off (``OnVariable``) and
+    power per (case_id, kind, name, ts); ``fine`` the fine stage's power per
+    step.  Coarse steps are regular (``coarse_minutes``), so the as-of lookup
+    is an equi-join on the fine step truncated to its coarse step: no sort and
+    no window.  ``min_mw`` (name, min_mw) gives lower bounds.  Flags:
+
+    * ``on_off``: the coarse stage has the unit off but the fine step produces;
+    * ``lower_bound``: the unit is on but produces below its minimum;
+    * ``fixed_value``: a unit of a fixed-schedule kind departs from its
+      coarse value by more than ``tolerance``.
+    """
+    c = (coarse.filter(F.col("quantity").isin(ON, POWER))
+         .groupBy("case_id", "kind", "name", F.col("ts").alias("coarse_ts"))
+         .agg(F.max(F.when(F.col("quantity") == ON, F.col("value"))).alias("coarse_on"),
+              F.max(F.when(F.col("quantity") == POWER, F.col("value"))).alias("coarse_mw")))
+    minutes = F.timestamp_diff("MINUTE", study_start(), F.col("ts"))
+    coarse_ts = F.timestamp_add("MINUTE", F.floor(minutes / coarse_minutes) * coarse_minutes, study_start())
+    f = (fine.filter(F.col("quantity") == POWER)
+         .select("case_id", "kind", "name", "ts", F.col("value").alias("fine_mw"), coarse_ts.alias("coarse_ts")))
+    joined = (f.join(c, ["case_id", "kind", "name", "coarse_ts"], "left")
+              .join(min_mw.groupBy("name").agg(F.max("min_mw").alias("min_mw")), "name", "left"))
+    on = F.coalesce(F.col("coarse_on") > 0.5, F.col("coarse_on").isNull())
+    produces = F.coalesce(F.col("fine_mw"), F.lit(0.0)) > tolerance
+    on_off = F.col("coarse_on").isNotNull() & (F.col("coarse_on") <= 0.5) & produces
+    lower = on & F.col("coarse_on").isNotNull() & F.col("min_mw").isNotNull() \
+        & (F.coalesce(F.col("fine_mw"), F.lit(0.0)) < F.col("min_mw") - tolerance)
+    fixed = F.col("kind").isin(list(fixed_kinds)) & F.col("coarse_mw").isNotNull() \
+        & (F.abs(F.coalesce(F.col("fine_mw"), F.lit(0.0)) - F.col("coarse_mw")) > tolerance)
+    return joined.select("case_id", "kind", "name", "ts", "coarse_ts", "fine_mw", "coarse_mw", "coarse_on", "min_mw",
+                         F.coalesce(on_off, F.lit(False)).alias("on_off_breach"),
+                         F.coalesce(lower, F.lit(False)).alias("lower_bound_breach"),
+                         F.coalesce(fixed, F.lit(False)).alias("fixed_value_breach"))

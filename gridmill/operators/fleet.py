@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from gridmill.functions.curves import curve_ok
 from gridmill.functions.fleet import clean_fuel, is_thermal, parse_available, unit_class, unit_kind
-from gridmill.sources.tables import first_by_ordinal
+from gridmill.sources.tables import broadcast_if_bounded, first_by_ordinal
+
+# Rule and mapping tables are configuration; beyond this size they are joined by shuffle.
+RULE_TABLE_MAX_ROWS = 100_000
 
 UNIT_COLUMNS = ["kind", "name", "bus_id", "area", "available", "fuel", "prime_mover", "min_mw", "max_mw",
                 "fuel_cost", "vom_cost", "start_up", "fixed_cost", "curve"]
@@ -159,3 +162,55 @@ def units_missing_fuel_price(units: DataFrame) -> DataFrame:
 
 def has_curve() -> Column:
     return curve_ok("curve_mw", "curve_heat", 1)
+
+
+def infer_fuel(units: DataFrame, device_map: DataFrame, fuel_map: DataFrame, name_rules: DataFrame) -> DataFrame:
+    """Fill missing fuel and prime mover by three rule tiers, first hit wins.
+
+    ``device_map`` (name, fuel, prime_mover) names single devices;
+    ``fuel_map`` (raw_fuel, fuel, prime_mover) recodes an exported fuel label;
+    ``name_rules`` (pattern, fuel, prime_mover, priority) matches a
+    case-insensitive substring of the unit name, lowest priority first.  A
+    value given in the export is kept; only nulls are filled.  All three rule
+    tables are configuration-sized and joined by broadcast; the substring rules
+    are a broadcast theta join whose hits are reduced to one per row.
+    """
+    dev = broadcast_if_bounded(device_map.select("name", F.col("fuel").alias("_dev_fuel"),
+                                                F.col("prime_mover").alias("_dev_pm")), RULE_TABLE_MAX_ROWS)
+    fmap = broadcast_if_bounded(fuel_map.select(F.col("raw_fuel").alias("fuel"), F.col("fuel").alias("_map_fuel"),
+                                                F.col("prime_mover").alias("_map_pm")), RULE_TABLE_MAX_ROWS)
+    rules = broadcast_if_bounded(name_rules.select("pattern", F.col("fuel").alias("_rule_fuel"),
+                                                   F.col("prime_mover").alias("_rule_pm"), "priority"),
+                                 RULE_TABLE_MAX_ROWS)
+    hits = (units.select("name").distinct()
+            .join(rules, F.instr(F.lower(F.col("name")), F.lower(F.col("pattern"))) > 0)
+            .groupBy("name")
+            .agg(F.min(F.struct("priority", "_rule_fuel", "_rule_pm")).alias("_hit"))
+            .select("name", F.col("_hit._rule_fuel").alias("_rule_fuel"), F.col("_hit._rule_pm").alias("_rule_pm")))
+    joined = units.join(dev, "name", "left").join(fmap, "fuel", "left").join(hits, "name", "left")
+    fuel = F.coalesce(F.col("_dev_fuel"), F.col("_map_fuel"), F.col("fuel"), F.col("_rule_fuel"))
+    pm = F.coalesce(F.col("unit_type"), F.col("_dev_pm"), F.col("_map_pm"), F.col("_rule_pm"))
+    source = (F.when(F.col("_dev_fuel").isNotNull(), F.lit("device_map"))
+              .when(F.col("_map_fuel").isNotNull(), F.lit("fuel_map"))
+              .when(F.col("fuel").isNotNull(), F.lit("export"))
+              .when(F.col("_rule_fuel").isNotNull(), F.lit("name_rule"))
+              .otherwise(F.lit("unresolved")))
+    return joined.select("name", F.col("unit_type").alias("unit_type_export"), F.col("fuel").alias("fuel_export"),
+                         fuel.alias("fuel"), pm.alias("unit_type"), source.alias("fuel_source"))
+
+
+def remap_prime_mover(units: DataFrame, mapping_with_ordinal: DataFrame) -> DataFrame:
+    """Thermal units take the prime mover of the first mapping row naming them.
+
+    ``mapping_with_ordinal`` has (name, prime_mover, row_ordinal); repeated
+    names in the mapping resolve to their first row in file order.  Units of
+    other classes, and thermal units the mapping does not name, keep theirs.
+    """
+    first = first_by_ordinal(mapping_with_ordinal.select("name", "prime_mover", "row_ordinal"), "name")
+    thermal = is_thermal("unit_type")
+    joined = units.join(broadcast_if_bounded(first.withColumnRenamed("prime_mover", "_mapped"), RULE_TABLE_MAX_ROWS),
+                        "name", "left")
+    remapped = thermal & F.col("_mapped").isNotNull()
+    return joined.select("name", F.col("unit_type").alias("unit_type_export"),
+                         F.when(remapped, F.col("_mapped")).otherwise(F.col("unit_type")).alias("unit_type"),
+                         remapped.alias("remapped"), "max_mw")

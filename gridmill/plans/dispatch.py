@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmill.operators import costs, dispatch
+from gridmill.operators.series import load_values
 from gridmill.session import new_run_dir
 from gridmill.sources.sinks import write_wide_csv_per_group
 from gridmill.sources.tables import read_table
@@ -76,3 +77,27 @@ def merge_dispatch_results(spark: SparkSession, folder: str, root: str | None =
     for batch_id in batch_ids:
         table.upsert(tagged.filter(F.col("_batch") == batch_id).drop("_batch"), batch_id)
     return table.publish().select(*dispatch.ARRIVAL_KEY, "value", "written_at")
+
+
+# Weather year of the load a production-cost case was solved against.
+CASE_WEATHER_YEAR = 1998
+
+
+def energy_balance(spark: SparkSession, folder: str, weather_year: int = CASE_WEATHER_YEAR) -> DataFrame:
+    """Hourly energy balance per case and area from realised dispatch and area load.
+
+    Components are placed in areas through their bus; each case is bound to
+    the load of ``weather_year``.  The results hold no storage or interchange
+    flows, so those terms are zero unless present.
+    """
+    real = dispatch.realized(_results(spark, folder))
+    buses = read_table(spark, folder, "grid_buses").select("bus_id", "area")
+    unit_area = (read_table(spark, folder, "gen_units").select("name", "bus_id").join(buses, "bus_id", "left")
+                 .groupBy("name").agg(F.min("area").alias("area")))
+    load = (load_values(read_table(spark, folder, "area_load")).filter(F.col("weather_year") == weather_year)
+            .join(buses, "bus_id", "left")
+            .groupBy(F.coalesce("area", F.lit("UNASSIGNED")).alias("area"), "ts")
+            .agg(F.sum("mw").alias("load_mw")))
+    # every hour a case covers meets that hour's load: an equi-join on ts
+    case_load = real.select("case_id", "ts").distinct().join(load, "ts")
+    return dispatch.energy_balance(real, unit_area, case_load)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridmill.functions.fleet import clean_fuel
 from gridmill.operators import edits, fleet, network
 from gridmill.session import new_run_dir
 from gridmill.sources.sinks import write_csv_report, write_parquet
@@ -166,3 +167,41 @@ def grid_islands(spark: SparkSession, folder: str) -> DataFrame:
     from gridmill.session import work_dir
     work_dir(spark)
     return network.grid_islands(_t(spark, folder, "grid_buses"), _t(spark, folder, "grid_lines"))
+
+
+# Name rules for units whose fuel is missing everywhere: (substring, fuel, prime mover),
+# tried in this order, matched ignoring case.
+NAME_FUEL_RULES = [
+    ("Rooftop", "SOLAR", "PVe"),
+    ("Solar", "SOLAR", "PVe"),
+    ("Wind", "WIND", "WT"),
+    ("Hydro", "WATER", "HY"),
+    ("Dam", "WATER", "HY"),
+    ("Geothermal", "GEOTHERMAL", "ST"),
+    ("Battery", "OTHER", "BA"),
+    ("Purchase", "OTHER", "OT"),
+]
+
+
+def infer_fuel(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill missing fuels and prime movers: device map, then fuel map, then name rules.
+
+    The device map is learnt from the export itself: a unit name whose other
+    rows carry exactly one fuel lends it to its rows without one.  The fuel
+    map recodes every exported fuel label to its canonical spelling
+    (trimmed, upper case, hydrogen and waste heat folded into OTHER).  Units
+    still without a fuel fall to ``NAME_FUEL_RULES``.
+    """
+    units = _t(spark, folder, "gen_units")
+    cleaned = F.upper(F.trim("fuel"))
+    device_map = (units.filter(F.col("fuel").isNotNull())
+                  .groupBy("name").agg(F.count_distinct(cleaned).alias("_n"), F.max(cleaned).alias("_f"))
+                  .filter(F.col("_n") == 1)
+                  .join(units.filter(F.col("fuel").isNull()).select("name").distinct(), "name", "left_semi")
+                  .select("name", clean_fuel("_f").alias("fuel"), F.lit(None).cast("string").alias("prime_mover")))
+    fuel_map = (units.select(F.col("fuel").alias("raw_fuel")).filter(F.col("raw_fuel").isNotNull()).distinct()
+                .select("raw_fuel", clean_fuel("raw_fuel").alias("fuel"),
+                        F.lit(None).cast("string").alias("prime_mover")))
+    rules = spark.createDataFrame([(p, f, pm, i) for i, (p, f, pm) in enumerate(NAME_FUEL_RULES)],
+                                  "pattern string, fuel string, prime_mover string, priority int")
+    return fleet.infer_fuel(units, device_map, fuel_map, rules)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmill.operators import costs, series
+from gridmill.operators import components, costs, series
 from gridmill.session import new_run_dir
 from gridmill.sources.sinks import write_parquet
 from gridmill.sources.tables import read_table
@@ -111,3 +111,31 @@ def merit_order_dispatch(spark: SparkSession, folder: str) -> DataFrame:
             .filter(F.col("load_mw").isNotNull()))
     return costs.merit_order_dispatch(load, _t(spark, folder, "gen_units")).select(
         F.col("weather_year").cast("int"), "ts", "name", "unit_type", "mw", "marginal_price", "unserved_mw")
+
+
+def allocate_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly system load of every weather year split into loads by monthly shares.
+
+    The shares are each load's part of the month's energy over the whole
+    ensemble, so a forecast of system load can be spread back to areas the
+    way the recorded ensemble is spread.
+    """
+    values = series.load_values(_t(spark, folder, "area_load"))
+    shares = components.monthly_shares(values, "load_name")
+    system = values.groupBy("weather_year", "ts").agg(F.sum("mw").alias("system_mw"))
+    return components.allocate_load(system, shares, "load_name").select(
+        F.col("weather_year").cast("int"), "ts", "load_name", "system_mw", "share", "mw")
+
+
+def convert_btm_units(spark: SparkSession, folder: str, ratings: DataFrame | None = None) -> DataFrame:
+    """Rooftop units as renamed non-dispatchable units with rating-factor and MW series.
+
+    Returns the two series of every converted unit and weather year, with
+    the unit's old name and rating.
+    """
+    units = _t(spark, folder, "gen_units")
+    rooftop = units.join(series.class_units(units, "rooftop").withColumnRenamed("unit", "name"), "name", "left_semi")
+    hourly = series.rooftop_series(units, _t(spark, folder, "weather_profiles"))
+    new_units, rows = components.convert_btm_units(rooftop, hourly, ratings)
+    return rows.join(new_units.select("name", "old_name", "rating"), "name").select(
+        "old_name", "name", "kind", "rating", "series", "weather_year", "ts", "value", "per_unit")

@@ -29,12 +29,16 @@ def with_row_ordinal(df: DataFrame, name: str = "row_ordinal") -> DataFrame:
 
     Small configuration tables are matched "first row in file order"; a Spark
     scan does not keep that order across splits, so the order is taken from
-    the file path and the row index inside the file.
+    the file path and the row's place inside the file: the row index where the
+    format records one (Parquet), else the split's start offset and an id
+    that increases within the split.
     """
-    return df.withColumn(
-        name,
-        F.struct(F.col("_metadata.file_path").alias("file"),
-                 F.col("_metadata.row_index").alias("row")))
+    fields = df.select("_metadata").schema["_metadata"].dataType.fieldNames()
+    if "row_index" in fields:
+        inside = [F.col("_metadata.row_index").alias("row")]
+    else:
+        inside = [F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row")]
+    return df.withColumn(name, F.struct(F.col("_metadata.file_path").alias("file"), *inside))
 
 
 def first_by_ordinal(df: DataFrame, key: str | list[str], ordinal: str = "row_ordinal") -> DataFrame:
@@ -63,3 +67,11 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
 def col_or_null(df: DataFrame, name: str, dtype: str) -> Column:
     """The column if the table has it, else a typed null (schema drift)."""
     return F.col(name) if name in df.columns else F.lit(None).cast(dtype)
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """A header CSV export (quoted commas, ``NA`` as null), typed by ``schema`` when given."""
+    reader = spark.read.option("header", True).option("nullValue", "NA").option("quote", '"').option("escape", '"')
+    if schema:
+        reader = reader.schema(schema)
+    return reader.csv(path)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridmill.operators.reliability import valid_runs
+from gridmill.operators.reliability import RUN_DIMENSION_MAX_ROWS, valid_runs
+from gridmill.sources.tables import broadcast_if_bounded
 from gridmill.streaming.sinks import EpochSink
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -26,7 +27,7 @@ def start_shortfall_eue(spark: SparkSession, rows: DataFrame, runs: DataFrame, c
     rewritten to the sink each micro-batch (complete mode, keyed by epoch).
     """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    good = F.broadcast(valid_runs(runs))
+    good = broadcast_if_bounded(valid_runs(runs), RUN_DIMENSION_MAX_ROWS)
     counted = (F.col("mw").isNotNull() & (F.col("hour") >= 1) & (F.col("hour") <= F.col("n_hours")))
     per_year = (rows.select("run_id", "area", "hour", "mw")
                 .join(good, "run_id")
@@ -41,14 +42,14 @@ def start_shortfall_eue(spark: SparkSession, rows: DataFrame, runs: DataFrame, c
 
 
 def shortfall_eue_report(spark: SparkSession, sink_root: str, runs: DataFrame) -> DataFrame:
-    """EUE per weather year from the latest landed aggregate; years without rows give 0."""
-    landed = EpochSink(spark, sink_root).read("weather_year int, mwh double, n_rows_seen bigint, epoch bigint")
-    latest_epoch = landed.agg(F.max("epoch")).scalar() if "epoch" in landed.columns else None
-    current = spark.read.parquet(sink_root) if latest_epoch is None else None
-    if current is None:
-        current = landed
-    else:
-        current = current.filter(F.col("epoch") == current.agg(F.max("epoch")).scalar()).drop("epoch")
+    """EUE per weather year from the newest landed aggregate; years without rows give 0.
+
+    Every epoch holds the complete per-year aggregate, so the newest one is
+    the current state; older epochs are kept only until the next write.
+    """
+    landed = spark.read.schema("weather_year int, mwh double, n_rows_seen bigint, epoch bigint").parquet(sink_root)
+    newest = landed.agg(F.max("epoch").alias("epoch"))
+    current = landed.join(newest, "epoch").drop("epoch")
     n = valid_runs(runs).groupBy("weather_year").agg(F.count("*").alias("n_samples"))
     return (n.join(current, "weather_year", "left")
             .select(F.col("weather_year").cast("int"), "n_samples",
@@ -59,7 +60,7 @@ def shortfall_eue_report(spark: SparkSession, sink_root: str, runs: DataFrame) -
 def start_late_shortfall(spark: SparkSession, rows: DataFrame, runs: DataFrame, checkpoint: str,
                          sink_root: str, available_now: bool = True) -> StreamingQuery:
     """Land, per micro-batch, each key's earliest delivery time for known runs."""
-    known = F.broadcast(runs.select("run_id"))
+    known = broadcast_if_bounded(runs.select("run_id"), RUN_DIMENSION_MAX_ROWS)
 
     def first_seen(batch: DataFrame) -> DataFrame:
         return batch.groupBy("run_id", "area", "hour").agg(F.min("written_at").alias("first_written"))
