@@ -18,6 +18,11 @@ MANIFEST_MAX_ROWS = 1_000_000
 MANIFEST_SCHEMA = "component string, kind string, series string, file string, column string, per_unit boolean"
 
 
+def _quoted(name: str):
+    """A column reference that takes ``name`` literally (dots, spaces, backticks)."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def read_wide_series(spark: SparkSession, path: str, time_col: str = "DateTime") -> DataFrame:
     """One wide CSV file as long rows (ts, column, value).
 
@@ -25,8 +30,8 @@ def read_wide_series(spark: SparkSession, path: str, time_col: str = "DateTime")
     survive; values are cast to double and the time column to timestamp_ntz.
     """
     raw = spark.read.option("header", True).option("nullValue", "NA").csv(path)
-    values = [c for c in raw.columns if c != time_col]
-    long_df = raw.unpivot([time_col], values, "column", "_text")
+    values = [_quoted(c) for c in raw.columns if c != time_col]
+    long_df = raw.unpivot([_quoted(time_col)], values, "column", "_text")
     return long_df.select(F.to_timestamp_ntz(F.col(time_col)).alias("ts"), "column",
                           F.col("_text").cast("double").alias("value"))
 
