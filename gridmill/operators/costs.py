@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from gridmill.functions.curves import cumulative_cost_points, curve_ok, heat_at, segments
 from gridmill.functions.fleet import is_thermal, parse_available
 from gridmill.operators.dispatch import POWER, realized
+from gridmill.sources.tables import broadcast_if_bounded
+
+# A supply stack (one row per unit) above this size is joined by shuffle.
+STACK_MAX_ROWS = 1_000_000
 
 
 def heat_curve_segments(units: DataFrame) -> DataFrame:
@@ -144,17 +148,22 @@ def merit_order_dispatch(load: DataFrame, units: DataFrame, bucket_mw: float = 5
              .select("weather_year", "ts", "load_mw", total_mw.alias("total_mw"), last_rank.alias("last_rank"),
                      F.floor(F.col("load_mw") / b).alias("bucket")))
     inside = (F.col("cum_before") < F.col("load_mw")) & (F.col("load_mw") <= F.col("cum_after"))
+    # the stack is fleet-sized; broadcast it so hours never shuffle on a rank or bucket
+    # that every hour shares (rank 1 appears in all of them)
+    buckets = broadcast_if_bounded(buckets, STACK_MAX_ROWS)
+    ranked_b = broadcast_if_bounded(ranked, STACK_MAX_ROWS)
     marginal = (hours.join(buckets, "bucket", "left")
                 .groupBy("weather_year", "ts", "load_mw", "total_mw", "last_rank")
                 .agg(F.min(F.when(inside, F.col("rank"))).alias("m_rank")))
     marginal = marginal.withColumn("m_rank", F.coalesce("m_rank", F.col("last_rank")))
     expanded = marginal.select("weather_year", "ts", "load_mw", "total_mw", "m_rank",
                                F.explode(F.sequence(F.lit(1), F.col("m_rank"))).alias("rank"))
-    out = (expanded.join(ranked, "rank")
+    out = (expanded.join(ranked_b, "rank")
            .withColumn("mw", F.greatest(F.least(F.col("max_mw"), F.col("load_mw") - F.col("cum_before")),
                                         F.lit(0.0)))
            .filter(F.col("mw") > 0))
-    price_of = ranked.select(F.col("rank").alias("m_rank"), F.col("price").alias("marginal_price"))
+    price_of = broadcast_if_bounded(
+        ranked.select(F.col("rank").alias("m_rank"), F.col("price").alias("marginal_price")), STACK_MAX_ROWS)
     return (out.join(price_of, "m_rank")
             .select("weather_year", "ts", "name", "unit_type", "mw", "marginal_price",
                     F.greatest(F.col("load_mw") - F.col("total_mw"), F.lit(0.0)).alias("unserved_mw")))

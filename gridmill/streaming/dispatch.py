@@ -1,11 +1,11 @@
 """Daily realised generation kept current as production-cost result rows land.
 
-Each micro-batch is landed under its epoch (overwrite, so a replayed batch
-changes nothing), partitioned by case and day.  Only the (case, day) pairs the
-batch touched are then recomputed from the landed rows of those partitions
-(latest arrival per key wins) and rewritten with dynamic partition overwrite,
-so a late or corrected row updates the day it belongs to without rescanning
-the whole history.
+Each micro-batch is landed partitioned by case, day and epoch, with dynamic
+partition overwrite, so a replayed batch replaces exactly its own files.  Only
+the (case, day) pairs the batch touched are then recomputed, reading just
+those partition folders (latest arrival per key wins), and rewritten with
+dynamic partition overwrite: a late or corrected row updates the day it
+belongs to without listing or rescanning the rest of the history.
 """
 
 from __future__ import annotations
@@ -36,10 +36,15 @@ class DailyEnergyBatch:
         self.report = f"{root.rstrip('/')}/daily"
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("case_id", "date").parquet(f"{self.landed}/epoch={epoch_id}")
-        touched = batch.select("case_id", "date").distinct()
-        rows = (self.spark.read.parquet(self.landed)
-                .join(F.broadcast(touched), ["case_id", "date"], "left_semi"))
+        (batch.withColumn("epoch", F.lit(epoch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("case_id", "date", "epoch").parquet(self.landed))
+        # the touched (case, day) pairs are bounded by cases x days of one batch
+        touched = batch.select("case_id", "date").distinct().collect()
+        if not touched:
+            return
+        paths = [f"{self.landed}/case_id={r['case_id']}/date={r['date'].isoformat()}" for r in touched]
+        rows = self.spark.read.option("basePath", self.landed).parquet(*paths)
         latest = (rows.groupBy(*ARRIVAL_KEY, "date")
                   .agg(F.max_by("value", F.struct("written_at", "epoch")).alias("value")))
         days = latest.groupBy("case_id", "date").agg(F.sum("value").alias("mwh"),
@@ -52,8 +57,8 @@ def start_daily_dispatch_energy(spark: SparkSession, rows: DataFrame, checkpoint
                                 interval_hours: int = 24, available_now: bool = True) -> StreamingQuery:
     """Start the stream; progress lives in ``checkpoint``, landed rows and days under ``root``.
 
-    A batch touches at most its own days, and the broadcast of the touched
-    (case, day) pairs is bounded by the calendar times the cases of one batch.
+    A batch touches at most its own days, so the folders it rereads are
+    bounded by the calendar times the cases of one batch.
     """
     writer = (_realised_power(rows, interval_hours).writeStream
               .option("checkpointLocation", checkpoint)
