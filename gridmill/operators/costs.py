@@ -13,6 +13,11 @@ from gridmill.sources.tables import broadcast_if_bounded
 # A supply stack (one row per unit) above this size is joined by shuffle.
 STACK_MAX_ROWS = 1_000_000
 
+# Running MW sums are rounded to this many decimals, so that a load equal to
+# a capacity boundary leaves exactly zero for the next unit whatever the
+# order the sums were taken in (no 1e-13 MW slivers of output).
+MW_DIGITS = 6
+
 
 def heat_curve_segments(units: DataFrame) -> DataFrame:
     """Segments of every valid heat curve: slope (MMBtu/MWh), flat flag and midpoint heat."""
@@ -126,7 +131,7 @@ def merit_order_price(units: DataFrame) -> DataFrame:
 def merit_order_dispatch(load: DataFrame, units: DataFrame, bucket_mw: float = 50.0) -> DataFrame:
     """Fill each (weather_year, ts) load with units cheapest first.
 
-    ``load`` has weather_year, ts, load_mw.  The supply stack is ranked once;
+    ``load`` has weather_year, ts, load_mw (rounded to ``MW_DIGITS``).  The supply stack is ranked once;
     a unit's slot on the capacity axis is [cum_before, cum_after).  The
     marginal unit of an hour is found with an equi-join on capacity buckets
     (a range join without a nested loop), then the hour expands to the ranks
@@ -135,8 +140,9 @@ def merit_order_dispatch(load: DataFrame, units: DataFrame, bucket_mw: float = 5
     stack = merit_order_price(units)
     order = Window.orderBy("price", "name", "unit_type")
     ranked = (stack.withColumn("rank", F.row_number().over(order))
-              .withColumn("cum_after", F.sum("max_mw").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-              .withColumn("cum_before", F.col("cum_after") - F.col("max_mw")))
+              .withColumn("cum_after", F.round(F.sum("max_mw").over(order.rowsBetween(Window.unboundedPreceding, 0)),
+                                               MW_DIGITS))
+              .withColumn("cum_before", F.round(F.col("cum_after") - F.col("max_mw"), MW_DIGITS)))
     total_mw = ranked.agg(F.max("cum_after")).scalar()
     last_rank = ranked.agg(F.max(F.when(F.col("max_mw") > 0, F.col("rank")))).scalar()
     b = F.lit(bucket_mw)

@@ -42,6 +42,7 @@ _PREFIXES = {
     "available_capacity": ["_outages"],
     "adequacy_screen": ["_outages"],
     "outage_hours_by_unit": ["_outages"],
+    "scenario_inputs_for_year": ["_profiles"],
 }
 
 

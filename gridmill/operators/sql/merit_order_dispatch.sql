@@ -1,4 +1,4 @@
-, lh AS (SELECT weather_year, ts, sum(mw) AS load_mw FROM loads GROUP BY ALL HAVING sum(mw) IS NOT NULL),
+, lh AS (SELECT weather_year, ts, round(sum(mw), 6) AS load_mw FROM loads GROUP BY ALL HAVING sum(mw) IS NOT NULL),
 st AS (
   SELECT DISTINCT name, unit_type, max_mw,
     CASE WHEN curve_mw IS NOT NULL AND curve_heat IS NOT NULL AND len(curve_mw) = len(curve_heat) AND len(curve_mw) >= 1
@@ -6,7 +6,7 @@ st AS (
       + coalesce(vom_price, 0) AS price
   FROM gen_units WHERE coalesce(lower(trim(available)) = 'true', false)),
 ranked AS (
-  SELECT *, sum(max_mw) OVER (ORDER BY price, name, unit_type ROWS UNBOUNDED PRECEDING) - max_mw AS cum_before,
+  SELECT *, round(round(sum(max_mw) OVER (ORDER BY price, name, unit_type ROWS UNBOUNDED PRECEDING), 6) - max_mw, 6) AS cum_before,
          sum(max_mw) OVER () AS total_mw
   FROM st),
 d AS (

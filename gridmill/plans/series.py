@@ -107,7 +107,7 @@ def scenario_inputs_for_year(spark: SparkSession, folder: str,
 def merit_order_dispatch(spark: SparkSession, folder: str) -> DataFrame:
     """Cheapest-first dispatch of each weather year's hourly system load."""
     load = (series.load_values(_t(spark, folder, "area_load"))
-            .groupBy("weather_year", "ts").agg(F.sum("mw").alias("load_mw"))
+            .groupBy("weather_year", "ts").agg(F.round(F.sum("mw"), costs.MW_DIGITS).alias("load_mw"))
             .filter(F.col("load_mw").isNotNull()))
     return costs.merit_order_dispatch(load, _t(spark, folder, "gen_units")).select(
         F.col("weather_year").cast("int"), "ts", "name", "unit_type", "mw", "marginal_price", "unserved_mw")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from datetime import date, datetime
 
+import numpy as np
 import pandas as pd
 
 
@@ -24,8 +25,12 @@ def _cell(value, digits: int):
         return datetime(value.year, value.month, value.day)
     if isinstance(value, (str, bool, int)):
         return value
+    if isinstance(value, np.ndarray):
+        return tuple(_cell(v, digits) for v in value.tolist())
     if hasattr(value, "item"):
         return _cell(value.item(), digits)
+    if hasattr(value, "asDict"):
+        value = value.asDict()
     if isinstance(value, (list, tuple)) or hasattr(value, "tolist"):
         items = value.tolist() if hasattr(value, "tolist") else value
         return tuple(_cell(v, digits) for v in items)
