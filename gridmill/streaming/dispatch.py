@@ -1,11 +1,13 @@
 """Daily realised generation kept current as production-cost result rows land.
 
-Each micro-batch is landed partitioned by case, day and epoch, with dynamic
-partition overwrite, so a replayed batch replaces exactly its own files.  Only
-the (case, day) pairs the batch touched are then recomputed, reading just
-those partition folders (latest arrival per key wins), and rewritten with
-dynamic partition overwrite: a late or corrected row updates the day it
-belongs to without listing or rescanning the rest of the history.
+Each micro-batch is landed partitioned by case, month and epoch, with
+dynamic partition overwrite, so a replayed batch replaces exactly its own
+files.  Only the (case, month) pairs the batch touched are then recomputed,
+reading just those partition folders (latest arrival per key wins), and their
+days rewritten with dynamic partition overwrite: a late or corrected row
+updates the day it belongs to without listing or rescanning the rest of the
+history.  Months rather than days keep the number of small files per
+micro-batch low while bounding the rows reread per touched partition.
 """
 
 from __future__ import annotations
@@ -24,7 +26,8 @@ def _realised_power(rows: DataFrame, interval_hours: int) -> DataFrame:
     inside = (F.col("ts") >= F.col("initial_time")) & \
         (F.col("ts") < F.timestamp_add("HOUR", F.lit(interval_hours), F.col("initial_time")))
     return (rows.filter((F.col("quantity") == POWER) & inside)
-            .select(*ARRIVAL_KEY, "value", "written_at", F.to_date("ts").alias("date")))
+            .select(*ARRIVAL_KEY, "value", "written_at", F.to_date("ts").alias("date"),
+                    F.date_format("ts", "yyyy-MM").alias("month")))
 
 
 class DailyEnergyBatch:
@@ -38,27 +41,27 @@ class DailyEnergyBatch:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         (batch.withColumn("epoch", F.lit(epoch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("case_id", "date", "epoch").parquet(self.landed))
-        # the touched (case, day) pairs are bounded by cases x days of one batch
-        touched = batch.select("case_id", "date").distinct().collect()
+         .partitionBy("case_id", "month", "epoch").parquet(self.landed))
+        # the touched (case, month) pairs are bounded by cases x 12 for one batch
+        touched = batch.select("case_id", "month").distinct().collect()
         if not touched:
             return
-        paths = [f"{self.landed}/case_id={r['case_id']}/date={r['date'].isoformat()}" for r in touched]
+        paths = [f"{self.landed}/case_id={r['case_id']}/month={r['month']}" for r in touched]
         rows = self.spark.read.option("basePath", self.landed).parquet(*paths)
-        latest = (rows.groupBy(*ARRIVAL_KEY, "date")
+        latest = (rows.groupBy(*ARRIVAL_KEY, "date", "month")
                   .agg(F.max_by("value", F.struct("written_at", "epoch")).alias("value")))
-        days = latest.groupBy("case_id", "date").agg(F.sum("value").alias("mwh"),
-                                                     F.count_distinct("name").alias("n_units"))
+        days = latest.groupBy("case_id", "month", "date").agg(F.sum("value").alias("mwh"),
+                                                              F.count_distinct("name").alias("n_units"))
         (days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("case_id", "date").parquet(self.report))
+         .partitionBy("case_id", "month").parquet(self.report))
 
 
 def start_daily_dispatch_energy(spark: SparkSession, rows: DataFrame, checkpoint: str, root: str,
                                 interval_hours: int = 24, available_now: bool = True) -> StreamingQuery:
     """Start the stream; progress lives in ``checkpoint``, landed rows and days under ``root``.
 
-    A batch touches at most its own days, so the folders it rereads are
-    bounded by the calendar times the cases of one batch.
+    A batch touches at most its own months, so the folders it rereads are
+    bounded by twelve times the cases of one batch.
     """
     writer = (_realised_power(rows, interval_hours).writeStream
               .option("checkpointLocation", checkpoint)
@@ -73,5 +76,5 @@ def daily_dispatch_energy_report(spark: SparkSession, root: str) -> DataFrame:
         days = spark.read.parquet(f"{root.rstrip('/')}/daily")
     except AnalysisException:
         return spark.createDataFrame([], REPORT_SCHEMA)
-    return days.select(F.col("case_id").cast("bigint"), F.col("date").cast("date"), "mwh",
+    return days.select(F.col("case_id").cast("bigint"), F.to_date(F.col("date")).alias("date"), "mwh",
                        F.col("n_units").cast("bigint"))
