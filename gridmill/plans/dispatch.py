@@ -66,16 +66,15 @@ def merge_dispatch_results(spark: SparkSession, folder: str, root: str | None =
                            batch_format: str = "yyyyMMdd") -> DataFrame:
     """Upsert dispatch rows into the de-duplicated results table, batch by arrival day.
 
-    Batches are the rows landed on one day (``written_at``).  A rerun or a
-    restart skips committed batches; the returned rows are the merged table.
+    Batches are the rows landed on one day (``written_at``), all landed in
+    one pass.  A rerun or a restart skips committed batches; the returned
+    rows are the merged table.
     """
     rows = _results(spark, folder)
     root = root or new_run_dir(spark, "dispatch_results_table")
     table = KeyedUpsertTable(spark, root, dispatch.ARRIVAL_KEY, "written_at")
     tagged = rows.withColumn("_batch", F.date_format("written_at", batch_format))
-    batch_ids = sorted(r["_batch"] for r in tagged.select("_batch").distinct().collect())
-    for batch_id in batch_ids:
-        table.upsert(tagged.filter(F.col("_batch") == batch_id).drop("_batch"), batch_id)
+    table.upsert_batches(tagged, "_batch")
     return table.publish().select(*dispatch.ARRIVAL_KEY, "value", "written_at")
 
 

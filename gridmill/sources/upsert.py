@@ -53,6 +53,31 @@ class KeyedUpsertTable:
         (self.spark.range(1).select(F.lit(batch_id).alias("tag"))
          .write.mode("overwrite").parquet(f"{self.root}/_commits/batch_id={batch_id}"))
 
+    def upsert_batches(self, rows: DataFrame, batch_col: str) -> list[str]:
+        """Land many batches in one pass: ``batch_col`` names each row's batch.
+
+        Batches already committed are left out; the rest are de-duplicated per
+        (batch, key) and written with dynamic partition overwrite in a single
+        job (one scan of ``rows`` however many batches it holds), then their
+        commit markers are written.  Returns the ids landed now.
+        """
+        done = sorted(self.committed())
+        pending = rows.filter(~F.col(batch_col).cast("string").isin(done)) if done else rows
+        columns = [c for c in rows.columns if c != batch_col]
+        others = [c for c in columns if c not in self.key and c != self.order_col]
+        best = F.max(F.struct(F.col(self.order_col), *[F.col(c) for c in others])).alias("_b")
+        latest = (pending.groupBy(F.col(batch_col).alias("batch_id"), *self.key).agg(best)
+                  .select("batch_id", *self.key, *[F.col(f"_b.{c}").alias(c) for c in others],
+                          F.col(f"_b.{self.order_col}").alias(self.order_col))
+                  .select("batch_id", *columns))
+        (latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(f"{self.root}/batches"))
+        landed = latest.select(F.col("batch_id").cast("string").alias("batch_id")).distinct()
+        (landed.withColumn("tag", F.col("batch_id"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(f"{self.root}/_commits"))
+        return sorted(set(self.committed()) - set(done))
+
     def merged(self) -> DataFrame:
         """Latest row per key over all committed batches."""
         ids = sorted(self.committed())
