@@ -52,3 +52,52 @@ def unit_class(unit_type="unit_type") -> Column:
             .when(pm == "hy", F.lit("hydro"))
             .when(pm == "ba", F.lit("storage"))
             .otherwise(F.lit("thermal")))
+
+
+# Component kind by (fuel, prime mover) as the study's generator mapping lists them, in its order;
+# None is a wildcard.  A rule naming both wins over one naming the prime mover only, which wins
+# over one naming the fuel only.
+GENERATOR_KIND_RULES = [
+    ("HydroDispatch", "HYDRO", None),
+    ("HydroDispatch", None, "HY"),
+    ("HydroPumpedStorage", "HYDRO", "PS"),
+    ("HydroPumpedStorage", None, "PS"),
+    ("RenewableDispatch", "SOLAR", "PV"),
+    ("RenewableDispatch", "SOLAR", "UN"),
+    ("RenewableDispatch", "WIND", "WIND"),
+    ("RenewableDispatch", "WIND", None),
+    ("RenewableDispatch", "SOLAR", None),
+    ("RenewableDispatch", None, "WT"),
+    ("RenewableDispatch", None, "WS"),
+    ("RenewableDispatch", None, "PV"),
+    ("RenewableDispatch", None, "CP"),
+    ("RenewableDispatch", None, "HA"),
+    ("RenewableNonDispatch", "SOLAR", "RTPV"),
+    ("RenewableNonDispatch", "SOLAR", "OT"),
+    ("RenewableNonDispatch", None, "RTPV"),
+    ("ThermalStandard", "OIL", "IC"),
+    ("ThermalStandard", "DISTILLATE_FUEL_OIL", None),
+    ("ThermalStandard", "COAL", None),
+    ("ThermalStandard", "NG", None),
+    ("ThermalStandard", "GAS", None),
+    ("ThermalStandard", "OTHER_GAS", None),
+    ("ThermalStandard", "NATURAL_GAS", None),
+    ("ThermalStandard", "NUCLEAR", None),
+    ("ThermalStandard", "NUC", None),
+    ("ThermalStandard", "SYNC_COND", "SYNC_COND"),
+    ("ThermalStandard", "OTHER", "OT"),
+    ("ThermalStandard", "AG_BIPRODUCT", None),
+    ("ThermalStandard", "GEOTHERMAL", None),
+    ("ThermalStandard", "STORAGE", "CE"),
+    ("ThermalStandard", "MUNICIPAL_WASTE", None),
+    ("ThermalStandard", "WOOD_WASTE", "OT"),
+    ("ThermalStandard", "WOOD_WASTE", "GT"),
+    ("ThermalStandard", None, "OT"),
+    ("ThermalStandard", None, "ST"),
+    ("ThermalStandard", None, "GT"),
+    ("ThermalStandard", None, "CA"),
+    ("ThermalStandard", None, "CT"),
+    ("ThermalStandard", None, "CC"),
+    ("EnergyReservoirStorage", "STORAGE", None),
+    ("EnergyReservoirStorage", None, "BA"),
+]

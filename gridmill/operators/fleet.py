@@ -214,3 +214,30 @@ def remap_prime_mover(units: DataFrame, mapping_with_ordinal: DataFrame) -> Data
     return joined.select("name", F.col("unit_type").alias("unit_type_export"),
                          F.when(remapped, F.col("_mapped")).otherwise(F.col("unit_type")).alias("unit_type"),
                          remapped.alias("remapped"), "max_mw")
+
+
+def classify_units(units: DataFrame, rules: DataFrame) -> DataFrame:
+    """Component kind of every generator row from (fuel, prime mover) rules.
+
+    ``rules`` (kind, fuel, prime_mover) treat null as a wildcard.  Fuel and
+    prime mover are compared trimmed and upper case.  Three broadcast left
+    joins, one per rule tier, replace a per-row search: a rule naming both
+    wins, then one naming the prime mover only, then one naming the fuel only.
+    ``tier`` says which matched; unmatched rows keep a null kind.
+    """
+    key_fuel, key_pm = F.upper(F.trim("fuel")), F.upper(F.trim("unit_type"))
+    r = rules.select("kind", F.upper(F.trim("fuel")).alias("rf"), F.upper(F.trim("prime_mover")).alias("rp"))
+    both = r.filter(F.col("rf").isNotNull() & F.col("rp").isNotNull()) \
+        .groupBy("rf", "rp").agg(F.first("kind").alias("_k_both"))
+    by_pm = r.filter(F.col("rf").isNull() & F.col("rp").isNotNull()).groupBy("rp").agg(F.first("kind").alias("_k_pm"))
+    by_fuel = r.filter(F.col("rf").isNotNull() & F.col("rp").isNull()) \
+        .groupBy("rf").agg(F.first("kind").alias("_k_fuel"))
+    keyed = units.select("name", "unit_type", "fuel", key_fuel.alias("rf"), key_pm.alias("rp"))
+    joined = (keyed.join(broadcast_if_bounded(both, RULE_TABLE_MAX_ROWS), ["rf", "rp"], "left")
+              .join(broadcast_if_bounded(by_pm, RULE_TABLE_MAX_ROWS), "rp", "left")
+              .join(broadcast_if_bounded(by_fuel, RULE_TABLE_MAX_ROWS), "rf", "left"))
+    tier = (F.when(F.col("_k_both").isNotNull(), F.lit("fuel_and_prime_mover"))
+            .when(F.col("_k_pm").isNotNull(), F.lit("prime_mover"))
+            .when(F.col("_k_fuel").isNotNull(), F.lit("fuel")).otherwise(F.lit("unmatched")))
+    return joined.select("name", "unit_type", "fuel", F.coalesce("_k_both", "_k_pm", "_k_fuel").alias("kind"),
+                         tier.alias("tier"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmill.functions.fleet import clean_fuel
+from gridmill.functions.fleet import GENERATOR_KIND_RULES, clean_fuel
 from gridmill.operators import edits, fleet, network
 from gridmill.session import new_run_dir
 from gridmill.sources.sinks import write_csv_report, write_parquet
@@ -205,3 +205,9 @@ def infer_fuel(spark: SparkSession, folder: str) -> DataFrame:
     rules = spark.createDataFrame([(p, f, pm, i) for i, (p, f, pm) in enumerate(NAME_FUEL_RULES)],
                                   "pattern string, fuel string, prime_mover string, priority int")
     return fleet.infer_fuel(units, device_map, fuel_map, rules)
+
+
+def classify_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Component kind of every generator row by the study's (fuel, prime mover) mapping."""
+    rules = spark.createDataFrame(GENERATOR_KIND_RULES, "kind string, fuel string, prime_mover string")
+    return fleet.classify_units(_t(spark, folder, "gen_units"), rules)

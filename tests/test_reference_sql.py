@@ -66,6 +66,7 @@ QUERIES = {
     "evaluate_heat_curve": screening.evaluate_heat_curve,
     "offers_from_fuel_price": screening.offers_from_fuel_price,
     "build_fleet_table": fleet.build_fleet_table,
+    "classify_units": fleet.classify_units,
     "parse_reserve_members": fleet.parse_reserve_members,
     "apply_descriptor": fleet.apply_descriptor,
     "override_attributes": fleet.override_attributes,
