@@ -241,6 +241,43 @@ def quarantine_rows(runs: DataFrame, shortfall: DataFrame, buses: DataFrame) ->
             .select("run_id", "area", "hour", "reason", "n_copies", "weather_year"))
 
 
+def checked_keys(runs: DataFrame, shortfall: DataFrame, buses: DataFrame) -> DataFrame:
+    """Every delivered (run_id, area, hour) with its checks, from one shuffle of the fact table.
+
+    Besides the key: n_copies; mw, the largest copy that is non-null and
+    non-negative; the run's weather_year, sample and n_hours; ``reason``, the
+    first check that fails (as in :func:`quarantine_rows`, 'duplicate' for a
+    key delivered more than once, null for a clean key); and ``usable``, true
+    when the key enters metrics (valid run, hour in range, known area and a
+    usable copy).  The rows are hash-partitioned on (run_id, hour), which the
+    hourly sums reuse; a hot area or unit never concentrates in one task.
+    """
+    keys = (shortfall.repartition("run_id", "hour")
+            .groupBy(*ROW_KEY)
+            .agg(F.count("*").alias("n_copies"),
+                 (F.count("mw") < F.count("*")).alias("has_null"),
+                 (F.min("mw") < 0).alias("has_negative"),
+                 F.max(F.when(F.col("mw") >= 0, F.col("mw"))).alias("mw")))
+    run_info = runs.select("run_id", "weather_year", "sample", "status", "n_hours").join(
+        valid_runs(runs).select("run_id", F.lit(True).alias("is_valid")), "run_id", "left")
+    areas = buses.filter(F.col("area").isNotNull()).select("area").distinct() \
+        .withColumn("area_known", F.lit(True))
+    joined = (keys.join(broadcast_if_bounded(run_info, RUN_DIMENSION_MAX_ROWS), "run_id", "left")
+              .join(broadcast_if_bounded(areas, RUN_DIMENSION_MAX_ROWS), "area", "left"))
+    in_range = (F.col("hour") >= 1) & (F.col("hour") <= F.col("n_hours"))
+    reason = (F.when(F.col("status").isNull(), F.lit("unknown_run"))
+              .when(F.col("status") != "ok", F.lit("failed_run"))
+              .when(F.col("is_valid").isNull(), F.lit("superseded_run"))
+              .when(~in_range, F.lit("hour_out_of_range"))
+              .when(F.col("area_known").isNull(), F.lit("unknown_area"))
+              .when(F.col("has_null"), F.lit("null_mw"))
+              .when(F.coalesce(F.col("has_negative"), F.lit(False)), F.lit("negative_mw"))
+              .when(F.col("n_copies") > 1, F.lit("duplicate")))
+    usable = F.coalesce(F.col("is_valid") & in_range & F.col("area_known") & F.col("mw").isNotNull(), F.lit(False))
+    return joined.select(*ROW_KEY, "weather_year", "sample", "n_hours", "n_copies", "mw",
+                         reason.alias("reason"), usable.alias("usable"))
+
+
 def wide_by_run(long_df: DataFrame, index: str, value: str, labels: list[tuple[str, int]],
                 fill: Column | float | None = 0.0) -> DataFrame:
     """Pivot a (run label, index, value) table to one column per run label.

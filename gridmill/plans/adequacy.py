@@ -113,13 +113,12 @@ def adequacy_reports_job(spark: SparkSession, folder: str, out_dir: str | None =
     buses = read_table(spark, folder, "grid_buses")
     out_dir = out_dir or new_run_dir(spark, "adequacy_reports")
 
-    bad = rel.quarantine_rows(runs, shortfall, buses)
-    write_parquet(bad, f"{out_dir}/quarantine")
-    bad = spark.read.parquet(f"{out_dir}/quarantine")
-
-    rows = rel.valid_shortfall_rows(runs, shortfall, known_areas=buses.select("area"), non_negative=True)
-    write_parquet(rows, f"{out_dir}/valid_rows")
-    rows = spark.read.parquet(f"{out_dir}/valid_rows")
+    # one shuffle of the fact table checks every key; quarantine and metrics both read it
+    write_parquet(rel.checked_keys(runs, shortfall, buses), f"{out_dir}/checked_keys")
+    keys = spark.read.parquet(f"{out_dir}/checked_keys")
+    write_parquet(keys.filter(F.col("reason").isNotNull())
+                  .select("run_id", "area", "hour", "reason", "n_copies", "weather_year"), f"{out_dir}/quarantine")
+    rows = keys.filter("usable").select(*rel.RUN_KEY, "area", "hour", "mw")
 
     good = rel.valid_runs(runs)
     hourly = rel.hourly_totals(rows)
@@ -129,11 +128,11 @@ def adequacy_reports_job(spark: SparkSession, folder: str, out_dir: str | None =
 
     yearly = rel.eue_from_run_totals(rel.run_totals(good, rows))
     daily_total = (daily.groupBy("weather_year").agg(F.sum("mwh").alias("daily_mwh")))
-    # A quarantined key removes all its input rows, except that one copy of a
-    # key whose only problem is repetition still enters the metrics.
-    extra = F.when(F.col("reason") == "duplicate", F.col("n_copies") - 1).otherwise(F.col("n_copies"))
-    quarantined = (bad.filter(F.col("weather_year").isNotNull())
-                   .groupBy("weather_year").agg(F.sum(extra).alias("n_quarantined")))
+    # every input row of a year's runs that does not enter the metrics: all copies of an unusable key,
+    # all but one copy of a usable key
+    not_used = F.col("n_copies") - F.when(F.col("usable"), F.lit(1)).otherwise(F.lit(0))
+    quarantined = (keys.filter(F.col("weather_year").isNotNull())
+                   .groupBy("weather_year").agg(F.sum(not_used).alias("n_quarantined")))
     summary = (yearly.join(daily_total, "weather_year", "left")
                .join(quarantined, "weather_year", "left")
                .select(F.col("weather_year").cast("int"), "n_samples", "eue", "std_error",
