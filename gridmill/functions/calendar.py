@@ -78,3 +78,24 @@ def days_in_year(year) -> Column:
 def run_label(weather_year="weather_year", sample="sample") -> Column:
     """Column label of one sampler run in wide exports, e.g. ``1998_x3``."""
     return F.format_string("%d_x%d", _c(weather_year), _c(sample))
+
+
+def scenario_year(label) -> Column:
+    """The weather year inside a scenario label: ``Y1998``, ``max_active_power_Y1998``,
+    ``Sierra Y1998``, ``WY_1998`` or a run label ``1998_x3``; null when none is found."""
+    text = _c(label)
+    tagged = F.regexp_extract(text, r"(?:^|[ _])(?:W?Y)_?(\d{4})(?:\.csv)?$", 1)
+    run = F.regexp_extract(text, r"^(\d{4})_x\d+$", 1)
+    found = F.when(tagged != "", tagged).when(run != "", run)
+    return found.cast("int")
+
+
+def run_sample(label) -> Column:
+    """The sample number of a run label such as ``1998_x3``; null otherwise."""
+    found = F.regexp_extract(_c(label), r"^\d{4}_x(\d+)$", 1)
+    return F.when(found != "", found).cast("int")
+
+
+def year_label(weather_year="weather_year", prefix: str = "Y") -> Column:
+    """``Y1998`` (or ``WY_1998`` with prefix ``WY_``, ``max_active_power_Y1998`` with that prefix)."""
+    return F.concat(F.lit(prefix), _c(weather_year).cast("string"))

@@ -177,3 +177,17 @@ def demand_response_cleanup(units: DataFrame, added: DataFrame, bus_id: Column,
 
 def typed_fuel(units: DataFrame) -> DataFrame:
     return units.withColumn("fuel", clean_fuel("fuel"))
+
+
+def apply_defaults(df: DataFrame, constants: dict[str, object] | None = None,
+                   fills: dict[str, object] | None = None) -> DataFrame:
+    """Overwrite columns with constants and fill nulls of others, in one projection.
+
+    A constant for a column the table lacks adds it.  Used for storage
+    ``base_power`` = 1, zero branch impedances, and zero for missing fuel
+    prices and start costs.
+    """
+    constants = constants or {}
+    out = df.withColumns({c: F.lit(v) for c, v in constants.items()}) if constants else df
+    present = {c: v for c, v in (fills or {}).items() if c in out.columns}
+    return out.fillna(present) if present else out

@@ -16,7 +16,7 @@ aggregations joined back, not windows over a whole series.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridmill.functions.calendar import (HOURS_PER_YEAR, days_in_year, file_weather_year, hour_index,
@@ -292,3 +292,16 @@ def scenario_inputs(units: DataFrame, profiles: DataFrame, area_load: DataFrame,
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def index_hours(df: DataFrame, keys: list[str], order: str, start: str = "2030-01-01 00:00:00",
+                step_minutes: int = 60) -> DataFrame:
+    """Number each series' rows from 1 in ``order`` and stamp them from ``start`` every step.
+
+    A positional series (values in file order) gets explicit hours; the
+    window is partitioned by ``keys``, so each task holds one series.
+    """
+    n = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
+    return (df.withColumn("hour", n.cast("int"))
+            .withColumn("ts", F.timestamp_add("MINUTE", (F.col("hour") - 1) * step_minutes,
+                                              F.lit(start).cast("timestamp_ntz"))))
