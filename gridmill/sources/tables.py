@@ -70,8 +70,19 @@ def col_or_null(df: DataFrame, name: str, dtype: str) -> Column:
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """A header CSV export (quoted commas, ``NA`` as null), typed by ``schema`` when given."""
-    reader = spark.read.option("header", True).option("nullValue", "NA").option("quote", '"').option("escape", '"')
+    """A header CSV export typed by ``schema`` when given.
+
+    Quoted fields may hold commas and doubled quotes; ``NA`` and empty fields
+    are both missing values, and spaces around values are kept (some names
+    end in a space).
+    """
+    reader = (spark.read.option("header", True).option("nullValue", "NA").option("quote", '"')
+              .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+              .option("ignoreTrailingWhiteSpace", False))
     if schema:
         reader = reader.schema(schema)
-    return reader.csv(path)
+    df = reader.csv(path)
+    text = [f.name for f in df.schema if f.dataType.simpleString() == "string"]
+    if not text:
+        return df
+    return df.withColumns({c: F.when(F.col(c) != "", F.col(c)) for c in text})
