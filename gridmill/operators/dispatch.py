@@ -260,3 +260,16 @@ def align_stages(coarse: DataFrame, fine: DataFrame, min_mw: DataFrame, coarse_m
                          F.coalesce(on_off, F.lit(False)).alias("on_off_breach"),
                          F.coalesce(lower, F.lit(False)).alias("lower_bound_breach"),
                          F.coalesce(fixed, F.lit(False)).alias("fixed_value_breach"))
+
+
+def select_results(results: DataFrame, stage: str | None = None, quantity: str | None = None,
+                   kind: str | None = None) -> DataFrame:
+    """One result variable, parameter or expression by stage and (quantity, kind) key.
+
+    The filters reach the Parquet scan as pushed predicates.
+    """
+    cond = F.lit(True)
+    for column, value in [("stage", stage), ("quantity", quantity), ("kind", kind)]:
+        if value is not None:
+            cond = cond & (F.col(column) == value)
+    return results.filter(cond)

@@ -241,3 +241,26 @@ def classify_units(units: DataFrame, rules: DataFrame) -> DataFrame:
             .when(F.col("_k_fuel").isNotNull(), F.lit("fuel")).otherwise(F.lit("unmatched")))
     return joined.select("name", "unit_type", "fuel", F.coalesce("_k_both", "_k_pm", "_k_fuel").alias("kind"),
                          tier.alias("tier"))
+
+
+def attach_fuel_curves(units: DataFrame, points: DataFrame) -> DataFrame:
+    """Install piecewise heat curves from a long points table; keep the other costs.
+
+    ``points`` (name, point, mw, heat) holds each unit's curve points, with
+    ``point`` giving their order.  A unit that receives a curve gets it as
+    ``curve_mw`` / ``curve_heat`` arrays in point order and a fixed cost of 0;
+    fuel price, VOM and start cost are kept, and units without points keep
+    their own curve and fixed cost.  The points are grouped per unit first,
+    so the join with the units is one row per unit.
+    """
+    curves = (points.groupBy("name")
+              .agg(F.array_sort(F.collect_list(F.struct("point", "mw", "heat"))).alias("_pts"))
+              .select("name", F.transform("_pts", lambda p: p["mw"]).alias("_mw"),
+                      F.transform("_pts", lambda p: p["heat"]).alias("_heat")))
+    joined = units.join(broadcast_if_bounded(curves, RULE_TABLE_MAX_ROWS), "name", "left")
+    got = F.col("_mw").isNotNull()
+    return joined.withColumns({
+        "curve_mw": F.when(got, F.col("_mw")).otherwise(F.col("curve_mw")),
+        "curve_heat": F.when(got, F.col("_heat")).otherwise(F.col("curve_heat")),
+        "fixed_cost": F.when(got, F.lit(0.0)).otherwise(F.col("fixed_cost")),
+    }).drop("_mw", "_heat")

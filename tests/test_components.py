@@ -10,6 +10,7 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridmill.operators import components, dispatch, fleet
 from gridmill.sources.series_files import read_series_manifest
@@ -85,7 +86,6 @@ def test_convert_btm_units(spark):
 
 
 def test_constrain_market_imports(spark):
-    from pyspark.sql import functions as F
     units = spark.createDataFrame([("North Purchases", "CT", 1, "TRUE", 100.0), ("Gas 1", "CT", 1, "TRUE", 50.0)],
                                   "name string, unit_type string, bus_id int, available string, max_mw double")
     limits = spark.createDataFrame([("North Purchases", T0, 80.0), ("Gas 1", T0, 1.0)],
@@ -201,3 +201,24 @@ def test_align_stages_flags(spark, fine_mw, expected):
     assert flags["G"][1] == (fine_mw < 10.0)
     assert all(r["coarse_ts"] == T0 for r in out.collect())
     del on_off, lower
+
+
+def test_attach_fuel_curves(spark):
+    units = spark.createDataFrame(
+        [("Gas 1", 5.0, [10.0], [100.0], 12.0), ("Coal 2", 2.0, [50.0], [400.0], 30.0)],
+        "name string, fuel_price double, curve_mw array<double>, curve_heat array<double>, fixed_cost double")
+    points = spark.createDataFrame([("Gas 1", 2, 40.0, 300.0), ("Gas 1", 1, 20.0, 170.0), ("Ghost", 1, 1.0, 1.0)],
+                                   "name string, point int, mw double, heat double")
+    out = {r["name"]: r for r in fleet.attach_fuel_curves(units, points).collect()}
+    assert out["Gas 1"]["curve_mw"] == [20.0, 40.0] and out["Gas 1"]["curve_heat"] == [170.0, 300.0]
+    assert out["Gas 1"]["fixed_cost"] == 0.0 and out["Gas 1"]["fuel_price"] == 5.0
+    assert out["Coal 2"]["curve_mw"] == [50.0] and out["Coal 2"]["fixed_cost"] == 30.0
+    assert set(out) == {"Gas 1", "Coal 2"}
+
+
+def test_select_results_pushes_filters(spark, sf_small):
+    results = spark.read.parquet(f"{sf_small}/dispatch_results.parquet")
+    chosen = dispatch.select_results(results, stage="DA", quantity="ActivePowerVariable", kind="ThermalStandard")
+    plan = chosen._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters" in plan and "ActivePowerVariable" in plan
+    assert chosen.filter(F.col("kind") != "ThermalStandard").count() == 0
