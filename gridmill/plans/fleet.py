@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridmill.functions.fleet import GENERATOR_KIND_RULES, clean_fuel
 from gridmill.operators import edits, fleet, network
-from gridmill.session import new_run_dir
+from gridmill.session import new_run_dir, work_dir
 from gridmill.sources.sinks import write_csv_report, write_parquet
 from gridmill.sources.tables import read_table, with_row_ordinal
 
@@ -163,8 +163,7 @@ def capacity_by_area_kind(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def grid_islands(spark: SparkSession, folder: str) -> DataFrame:
-    """Connected islands of the bus network."""
-    from gridmill.session import work_dir
+    """Connected islands of the bus network (label rounds are checkpointed to the shared folder)."""
     work_dir(spark)
     return network.grid_islands(_t(spark, folder, "grid_buses"), _t(spark, folder, "grid_lines"))
 

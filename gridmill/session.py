@@ -36,14 +36,18 @@ def build_session(master: str = "local[*]", app_name: str = "gridmill",
 def work_dir(spark: SparkSession) -> str:
     """Return the shared folder for intermediate tables and reports.
 
-    Reads the session's checkpoint folder; sets a private temporary one only
-    when the session has none.
+    Reads the session's checkpoint folder.  Only a local-mode session (a
+    laptop or a test) without one gets a private temporary folder; on a
+    cluster a machine-local folder would not survive a lost executor, so the
+    setting is required there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         current = tempfile.mkdtemp(prefix="gridmill-")
         spark.conf.set("spark.checkpoint.dir", current)
     if not sc.getCheckpointDir():
