@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gridmill.functions.calendar import HOURS_PER_YEAR, study_start
 from gridmill.functions.fleet import is_thermal, parse_available
-from gridmill.sources.tables import broadcast_if_bounded
+from gridmill.sources.tables import broadcast_if_bounded, fan_out_ready
 
 SERIES_COLUMNS = ["kind", "name", "series", "weather_year", "ts", "value", "per_unit"]
 COMPONENT_MAX_ROWS = 1_000_000
@@ -156,7 +156,7 @@ def bind_fuel_price(units: DataFrame, prices: DataFrame, n_hours: int = HOURS_PE
     units.  Each unit row is expanded to the study hours by a generator (no
     cross join), and the series are joined on (name, ts).
     """
-    fixed = units.groupBy("name").agg(F.max("fuel_price").alias("fixed_price"))
+    fixed = fan_out_ready(units.groupBy("name").agg(F.max("fuel_price").alias("fixed_price")), ["name"])
     grid = fixed.select("name", "fixed_price", F.explode(F.sequence(F.lit(0), F.lit(n_hours - 1))).alias("_h")) \
         .select("name", "fixed_price", F.timestamp_add("HOUR", F.col("_h"), study_start()).alias("ts"))
     series = prices.groupBy("name", "ts").agg(F.max("value").alias("_series"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridmill.functions.curves import cumulative_cost_points, curve_ok, heat_at, segments
 from gridmill.functions.fleet import is_thermal, parse_available
 from gridmill.operators.dispatch import POWER, realized
-from gridmill.sources.tables import broadcast_if_bounded
+from gridmill.sources.tables import broadcast_if_bounded, fan_out_ready
 
 # A supply stack (one row per unit) above this size is joined by shuffle.
 STACK_MAX_ROWS = 1_000_000
@@ -162,8 +162,10 @@ def merit_order_dispatch(load: DataFrame, units: DataFrame, bucket_mw: float = 5
                 .groupBy("weather_year", "ts", "load_mw", "total_mw", "last_rank")
                 .agg(F.min(F.when(inside, F.col("rank"))).alias("m_rank")))
     marginal = marginal.withColumn("m_rank", F.coalesce("m_rank", F.col("last_rank")))
-    expanded = marginal.select("weather_year", "ts", "load_mw", "total_mw", "m_rank",
-                               F.explode(F.sequence(F.lit(1), F.col("m_rank"))).alias("rank"))
+    # each hour expands to its ranks; spread the hours first
+    expanded = fan_out_ready(marginal, ["weather_year", "ts"]).select(
+        "weather_year", "ts", "load_mw", "total_mw", "m_rank",
+        F.explode(F.sequence(F.lit(1), F.col("m_rank"))).alias("rank"))
     out = (expanded.join(ranked_b, "rank")
            .withColumn("mw", F.greatest(F.least(F.col("max_mw"), F.col("load_mw") - F.col("cum_before")),
                                         F.lit(0.0)))

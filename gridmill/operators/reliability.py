@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmill.functions.calendar import date_of_day, day_of_hour, run_label
-from gridmill.sources.tables import broadcast_if_bounded
+from gridmill.sources.tables import broadcast_if_bounded, fan_out_ready
 
 RUN_KEY = ["run_id", "weather_year", "sample", "n_hours"]
 ROW_KEY = ["run_id", "area", "hour"]
@@ -86,8 +86,8 @@ def hourly_shortfall(runs: DataFrame, shortfall: DataFrame) -> DataFrame:
 
 def day_spine(good_runs: DataFrame) -> DataFrame:
     """Every (valid run, study day) pair: days 1..ceil(n_hours / 24)."""
-    return good_runs.select(*RUN_KEY, F.explode(F.sequence(F.lit(1), day_of_hour(F.col("n_hours"))))
-                            .alias("day"))
+    return fan_out_ready(good_runs, ["run_id"]).select(
+        *RUN_KEY, F.explode(F.sequence(F.lit(1), day_of_hour(F.col("n_hours")))).alias("day"))
 
 
 def daily_measures(good_runs: DataFrame, hourly: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from gridmill.functions.calendar import (HOURS_PER_YEAR, days_in_year, file_weather_year, hour_index,
                                          is_leap_day, member_weather_year, period_ts, source_class, study_start)
-from gridmill.sources.tables import broadcast_if_bounded
+from gridmill.sources.tables import broadcast_if_bounded, fan_out_ready
 
 # Profile classes: (file folder, default profile) per unit class.
 SOLAR = ("solar", "Generic Solar Default")
@@ -78,7 +78,7 @@ def attach_to_units(resolved: DataFrame, values: DataFrame) -> DataFrame:
 
 def hourly_profile_values(rows: DataFrame) -> DataFrame:
     """Hourly profile values on the study calendar: (profile, weather_year, ts, value)."""
-    kept = rows.filter(~is_leap_day())
+    kept = fan_out_ready(rows.filter(~is_leap_day()), ["profile", "weather_year", "month", "day"])
     dedup = largest_value(kept, ["profile", "weather_year", "month", "day", "period"])
     return dedup.select("profile", "weather_year", period_ts().alias("ts"), "value")
 
@@ -96,7 +96,8 @@ def rooftop_series(units: DataFrame, profiles: DataFrame) -> DataFrame:
     """Half-hourly rooftop profiles averaged to hours, for every rooftop unit and weather year."""
     folder, default = ROOFTOP
     rows = profile_rows(profiles, folder).filter(~is_leap_day())
-    dedup = largest_value(rows, ["profile", "weather_year", "month", "day", "period"])
+    dedup = largest_value(fan_out_ready(rows, ["profile", "weather_year", "month", "day"]),
+                          ["profile", "weather_year", "month", "day", "period"])
     hourly = (dedup.withColumn("h", F.ceil(F.col("period") / 2).cast("int"))
               .groupBy("profile", "weather_year", "month", "day", "h").agg(F.avg("value").alias("value"))
               .select("profile", "weather_year", period_ts("month", "day", "h").alias("ts"), "value"))
@@ -261,7 +262,7 @@ def forecast_windows(values: DataFrame, series_keys: list[str], value: str = "mw
     index, so absent hours give null values.
     """
     n_windows = (n_hours - horizon) // interval + 1
-    series = values.select(*series_keys).distinct()
+    series = fan_out_ready(values.select(*series_keys).distinct(), series_keys)
     spine = (series.select(*series_keys, F.explode(F.sequence(F.lit(0), F.lit(n_windows - 1))).alias("k"))
              .select(*series_keys, "k", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))).alias("step"))
              .withColumn("idx", F.col("k") * interval + F.col("step") + 1))

@@ -86,3 +86,15 @@ def read_csv_table(spark: SparkSession, path: str, schema: str | None = None) ->
     if not text:
         return df
     return df.withColumns({c: F.when(F.col(c) != "", F.col(c)) for c in text})
+
+
+def fan_out_ready(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition a small frame by ``keys`` before each of its rows fans out to many.
+
+    The number of partitions is the session's shuffle setting, given
+    explicitly so that adaptive execution does not merge the partitions by
+    their small size before a join or generator multiplies every row (units
+    sharing a profile, hours of a year, ranks of a supply stack).
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys)
