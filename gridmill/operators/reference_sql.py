@@ -41,6 +41,7 @@ _PREFIXES = {
     "merit_order_dispatch": ["_profiles"],
     "available_capacity": ["_outages"],
     "adequacy_screen": ["_outages"],
+    "screened_eue_by_year": ["_outages"],
     "outage_hours_by_unit": ["_outages"],
     "scenario_inputs_for_year": ["_profiles"],
 }

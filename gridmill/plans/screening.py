@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridmill.operators import costs, screening
+from gridmill.operators import costs, reliability, screening
 from gridmill.sources.tables import read_table, with_row_ordinal
 
 
@@ -44,3 +45,21 @@ def offers_from_fuel_price(spark: SparkSession, folder: str) -> DataFrame:
 def offer_points(spark: SparkSession, folder: str) -> DataFrame:
     """Cumulative cost points of each thermal unit's step offer."""
     return costs.offer_points(costs.step_offers(_t(spark, folder, "gen_units")), ["name", "unit_type"])
+
+
+def screened_eue_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected unserved energy a copper-plate-per-area screen implies, beside the sampler's.
+
+    Fleet, area load and each run's outages go through the adequacy screen
+    and straight on to the EUE aggregation in one plan; the sampler's own
+    EUE from its shortfall rows stands next to it, over the same valid runs,
+    to show how far a screen without storage or imports is from it.
+    """
+    runs = _t(spark, folder, "adequacy_runs")
+    screened = adequacy_screen(spark, folder).select("run_id", "area", "hour", F.col("shortfall_mw").alias("mw"))
+    screen = reliability.eue_by_year(runs, screened).select(
+        "weather_year", "n_samples", F.col("eue").alias("screen_eue"), F.col("std_error").alias("screen_std_error"))
+    sampler = reliability.eue_by_year(runs, _t(spark, folder, "shortfall_samples")).select(
+        "weather_year", F.col("eue").alias("sampler_eue"))
+    return screen.join(sampler, "weather_year").select(
+        "weather_year", "n_samples", "screen_eue", "screen_std_error", "sampler_eue")

@@ -62,6 +62,7 @@ QUERIES = {
     "merit_order_dispatch": series.merit_order_dispatch,
     "available_capacity": screening.available_capacity,
     "adequacy_screen": screening.adequacy_screen,
+    "screened_eue_by_year": screening.screened_eue_by_year,
     "outage_hours_by_unit": screening.outage_hours_by_unit,
     "evaluate_heat_curve": screening.evaluate_heat_curve,
     "offers_from_fuel_price": screening.offers_from_fuel_price,
