@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmill.functions.fleet import GENERATOR_KIND_RULES, clean_fuel
-from gridmill.operators import edits, fleet, network
+from gridmill.operators import curation, edits, fleet, network
 from gridmill.session import new_run_dir, work_dir
 from gridmill.sources.sinks import write_csv_report, write_parquet
 from gridmill.sources.tables import read_table, with_row_ordinal
@@ -210,3 +210,49 @@ def classify_units(spark: SparkSession, folder: str) -> DataFrame:
     """Component kind of every generator row by the study's (fuel, prime mover) mapping."""
     rules = spark.createDataFrame(GENERATOR_KIND_RULES, "kind string, fuel string, prime_mover string")
     return fleet.classify_units(_t(spark, folder, "gen_units"), rules)
+
+
+def curate_system(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Build and curate the study system end to end, write it, and report capacity by kind.
+
+    Steps, in the order the study applies them: type the generator export
+    into canonical units with bus areas; switch market purchases off; make
+    the listed steam units geothermal; price the tuning (purchase) units
+    flat; remove misfiled battery rows and add the demand-response blocks at
+    the import unit's bus; attach outage statistics (after the replacements,
+    since the statistics name the new units).  Buses with their own areas,
+    area interchanges, folded batteries starting at one third charge, reserve
+    memberships and the curated units are written as one folder per table.
+    Returns (kind, n_units, mw) of the available curated fleet.
+    """
+    out_dir = out_dir or new_run_dir(spark, "curated_system")
+    raw = _t(spark, folder, "gen_units")
+    buses = _t(spark, folder, "grid_buses")
+    units, _ = fleet.build_fleet(raw, buses)
+    units = curation.with_edit_columns(units)
+    purchases = F.col("name").contains(PURCHASE_MARKER)
+    units = curation.switch_availability(units, purchases & (F.col("kind") == "ThermalStandard"), False)
+    units = curation.make_geothermal(units, F.col("name").contains(STEAM_MARKER))
+    units = curation.flat_price(units, purchases, edits.TUNING_PRICE)
+    misfiled_names = (raw.filter(F.col("unit_type") != "BA").select("name").distinct())
+    removed = units.filter(F.col("kind") == "EnergyReservoirStorage").join(misfiled_names, "name", "left_semi")
+    import_bus = raw.filter(F.col("name") == IMPORT_UNIT).agg(F.min("bus_id")).scalar()
+    dr = edits.demand_response_units(spark).select(
+        F.lit("ThermalStandard").alias("kind"), "name", import_bus.cast("int").alias("bus_id"),
+        F.lit(True).alias("available"), "fuel", F.col("unit_type").alias("prime_mover"), "min_mw", "max_mw",
+        F.lit(0.0).alias("fuel_cost"), F.lit(0.0).alias("vom_cost"), F.lit(0.0).alias("start_up"),
+        F.lit(0.0).alias("fixed_cost"), "flat_cost")
+    dr = dr.join(buses.select("bus_id", "area"), "bus_id", "left")
+    units = curation.replace_units(units, removed, dr)
+    units = curation.with_outage_rates(units, with_row_ordinal(_t(spark, folder, "outage_stats")))
+    tables = {
+        "units": units.select(*curation.CURATED_COLUMNS),
+        "buses": edits.derive_areas(buses),
+        "interchanges": network.build_interchanges(_t(spark, folder, "grid_lines"), buses),
+        "storage": edits.override_storage(edits.fold_devices(_t(spark, folder, "storage_devices")),
+                                          spark.createDataFrame([], "device_name string, discharge_max_mw double")),
+        "reserve_members": edits.assign_reserves(raw, _t(spark, folder, "reserve_defs"), purchases),
+    }
+    for name, df in tables.items():
+        write_parquet(df, f"{out_dir}/{name}")
+    return curation.capacity_by_kind(spark.read.parquet(f"{out_dir}/units"))
