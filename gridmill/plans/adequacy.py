@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridmill.functions.calendar import run_label
 from gridmill.operators import reliability as rel
 from gridmill.session import new_run_dir
-from gridmill.sources.sinks import write_csv_report, write_parquet
+from gridmill.sources.sinks import write_csv_report, write_parquet, write_reports
 from gridmill.sources.tables import read_table
 
 
@@ -145,8 +145,6 @@ def adequacy_reports_job(spark: SparkSession, folder: str, out_dir: str | None =
                              "consistent", "n_quarantined")
     write_parquet(summary, f"{out_dir}/summary")
     summary = spark.read.parquet(f"{out_dir}/summary")
-    write_csv_report(summary, f"{out_dir}/shortfall_summary", ["weather_year"])
-
     labels = rel.run_labels(good)
     wide_hours = (hourly.withColumn("label", run_label()))
     hours = good.agg(F.max("n_hours").alias("m")).select(
@@ -154,9 +152,11 @@ def adequacy_reports_job(spark: SparkSession, folder: str, out_dir: str | None =
     samples = hours.join(rel.wide_by_run(wide_hours, "hour", "mw", labels, fill=None), "hour", "left")
     samples = samples.select("hour", *[F.when(F.col("hour") <= n, F.coalesce(F.col(f"`{lb}`"), F.lit(0.0)))
                                        .alias(lb) for lb, n in labels])
-    write_csv_report(samples, f"{out_dir}/all_shortfall_samples", ["hour"])
     labelled = daily.withColumn("label", run_label())
+    reports = [(summary, f"{out_dir}/shortfall_summary", ["weather_year"]),
+               (samples, f"{out_dir}/all_shortfall_samples", ["hour"])]
     for measure, report in [("mwh", "daily_shortfall_energy"), ("short_hours", "daily_shortfall_hours"),
                             ("flag", "daily_shortfall_indicator")]:
-        write_csv_report(rel.wide_by_run(labelled, "date", measure, labels), f"{out_dir}/{report}", ["date"])
+        reports.append((rel.wide_by_run(labelled, "date", measure, labels), f"{out_dir}/{report}", ["date"]))
+    write_reports(reports)
     return summary

@@ -30,6 +30,22 @@ def write_csv_report(df: DataFrame, path: str, order_by: list[str]) -> None:
        .csv(path))
 
 
+def write_reports(reports: list[tuple[DataFrame, str, list[str]]], max_parallel: int = 4) -> None:
+    """Write several independent CSV reports as concurrent Spark jobs.
+
+    Each report is one single-task job (see :func:`write_csv_report`); run
+    one after another they leave most of the cluster idle, so up to
+    ``max_parallel`` are submitted at once from driver threads, which Spark's
+    scheduler runs side by side.  The first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
+        futures = [pool.submit(write_csv_report, df, path, order) for df, path, order in reports]
+        for f in futures:
+            f.result()
+
+
 def _csv_field(c):
     text = c.cast("string")
     return F.when(text.rlike('[",\\n]'), F.concat(F.lit('"'), F.regexp_replace(text, '"', '""'), F.lit('"'))) \
