@@ -56,7 +56,7 @@ def dispatch_reports_job(spark: SparkSession, folder: str, out_dir: str | None =
     """Write one wide CSV per (case, quantity, kind) of realised results; return their totals."""
     real = dispatch.realized(_results(spark, folder))
     out_dir = out_dir or new_run_dir(spark, "dispatch_reports")
-    real.write.mode("overwrite").parquet(f"{out_dir}/realized")
+    real.write.parquet(f"{out_dir}/realized")
     real = spark.read.parquet(f"{out_dir}/realized")
     write_wide_csv_per_group(real, f"{out_dir}/wide", ["case_id", "quantity", "kind"], "ts", "name", "value")
     return dispatch.report_totals(real)

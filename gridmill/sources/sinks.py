@@ -2,7 +2,9 @@
 
 Long tables are written as Parquet.  Study reports that users open in a
 spreadsheet are wide CSV files: a time column first, then one column per
-component or run, rows in time order.
+component or run, rows in time order.  Writers refuse to replace an existing
+path unless the caller asks for it, so a job never deletes data it did not
+write in the same run.
 """
 
 from __future__ import annotations
@@ -11,21 +13,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite")
+def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                  mode: str = "errorifexists") -> None:
+    """Write a table; by default refuse to replace anything already at ``path``."""
+    writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def write_csv_report(df: DataFrame, path: str, order_by: list[str]) -> None:
+def write_csv_report(df: DataFrame, path: str, order_by: list[str], mode: str = "errorifexists") -> None:
     """Write a report as a single header CSV file in the given row order.
 
     Reports are bounded by the calendar (days or hours of a study year), so
     one writer task per report is the intended shape.
     """
     (df.repartition(1).sortWithinPartitions(*order_by)
-       .write.mode("overwrite").option("header", True)
+       .write.mode(mode).option("header", True)
        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss")
        .csv(path))
 
@@ -53,7 +57,8 @@ def _csv_field(c):
 
 
 def write_wide_csv_per_group(long_df: DataFrame, path: str, group_cols: list[str], time_col: str,
-                             label_col: str, value_col: str, time_header: str = "DateTime") -> None:
+                             label_col: str, value_col: str, time_header: str = "DateTime",
+                             mode: str = "errorifexists") -> None:
     """Write one wide CSV per group: ``time_header`` first, then one column per label.
 
     Fully distributed: labels of each group are collected per group (bounded
@@ -87,4 +92,4 @@ def write_wide_csv_per_group(long_df: DataFrame, path: str, group_cols: list[str
      .repartition(*group_cols)
      .sortWithinPartitions(*group_cols, "_part", "_t")
      .select(*group_cols, "value")
-     .write.mode("overwrite").partitionBy(*group_cols).text(path))
+     .write.mode(mode).partitionBy(*group_cols).text(path))
