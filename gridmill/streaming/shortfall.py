@@ -17,21 +17,32 @@ LATE_AFTER_MINUTES = 60
 
 
 def start_shortfall_eue(spark: SparkSession, rows: DataFrame, runs: DataFrame, checkpoint: str,
-                        sink_root: str, available_now: bool = True) -> StreamingQuery:
+                        sink_root: str, available_now: bool = True,
+                        redelivery_within: str | None = None) -> StreamingQuery:
     """Maintain per-year shortfall energy and distinct rows seen as rows stream in.
 
     Rows of invalid runs are dropped by a stream-static join to the valid runs;
     repeated deliveries are removed with ``dropDuplicates`` on the row key,
     whose state lives in the (RocksDB) state store under the checkpoint, so a
-    copy is dropped however late it arrives.  The per-year aggregate is
-    rewritten to the sink each micro-batch (complete mode, keyed by epoch).
+    copy is dropped however late it arrives; that state grows with the keys.
+    When the sampler guarantees that copies land within a bounded delay,
+    ``redelivery_within`` (such as ``"6 hours"``) switches to
+    ``dropDuplicatesWithinWatermark`` on ``written_at``, whose state is
+    purged once the watermark passes.  The per-year aggregate is rewritten to
+    the sink each micro-batch (complete mode, keyed by epoch).
     """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     good = broadcast_if_bounded(valid_runs(runs), RUN_DIMENSION_MAX_ROWS)
     counted = (F.col("mw").isNotNull() & (F.col("hour") >= 1) & (F.col("hour") <= F.col("n_hours")))
-    per_year = (rows.select("run_id", "area", "hour", "mw")
-                .join(good, "run_id")
-                .dropDuplicates(["run_id", "area", "hour"])
+    keyed = rows.select("run_id", "area", "hour", "mw", "written_at").join(good, "run_id")
+    if redelivery_within:
+        # watermarks need a zoned timestamp; the session zone only shifts all times alike
+        unique = (keyed.withColumn("_event_time", F.col("written_at").cast("timestamp"))
+                  .withWatermark("_event_time", redelivery_within)
+                  .dropDuplicatesWithinWatermark(["run_id", "area", "hour"]))
+    else:
+        unique = keyed.dropDuplicates(["run_id", "area", "hour"])
+    per_year = (unique
                 .groupBy("weather_year")
                 .agg(F.sum(F.when(counted, F.col("mw"))).alias("mwh"), F.count("*").alias("n_rows_seen")))
     writer = (per_year.writeStream.outputMode("complete")
