@@ -15,7 +15,8 @@ def _cell(value, digits: int):
     if isinstance(value, float):
         if math.isnan(value):
             return None
-        return round(value, digits) + 0.0
+        # absolute rounding for small values, twelve significant digits for large sums
+        return float(f"{round(value, digits):.12g}") + 0.0
     if isinstance(value, pd.Timestamp):
         return value.to_pydatetime().replace(tzinfo=None)
     if isinstance(value, datetime):
