@@ -222,3 +222,13 @@ def test_select_results_pushes_filters(spark, sf_small):
     plan = chosen._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "ActivePowerVariable" in plan
     assert chosen.filter(F.col("kind") != "ThermalStandard").count() == 0
+
+
+def test_classify_units_rule_priority(spark):
+    rules = spark.createDataFrame([("Both", "GAS", "CT"), ("TypeOnly", None, "CT"), ("FuelOnly", "GAS", None),
+                                   ("OtherType", None, "ST")], "kind string, fuel string, prime_mover string")
+    units = spark.createDataFrame([("a", "gas ", "CT"), ("b", "COAL", "CT"), ("c", "GAS", "XX"), ("d", None, "ST"),
+                                   ("e", "COAL", "XX")], "name string, fuel string, unit_type string")
+    got = rows(fleet.classify_units(units, rules), "name", "kind", "tier")
+    assert got == [("a", "Both", "fuel_and_prime_mover"), ("b", "TypeOnly", "prime_mover"),
+                   ("c", "FuelOnly", "fuel"), ("d", "OtherType", "prime_mover"), ("e", None, "unmatched")]

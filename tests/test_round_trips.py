@@ -41,3 +41,12 @@ def test_snapshot_round_trip_and_replace(spark, scratch_dir):
         assert row["roundtrip_equal"], name
         assert row["n_rows"] == con.execute(f"SELECT count(*) FROM {name}").fetchone()[0]
         assert row == first[name]
+
+
+def test_upsert_rerun_leaves_table_unchanged(spark, scratch_dir):
+    from gridmill.plans import dispatch
+    folder = f"{data_root()}/sf0.001"
+    root = f"{scratch_dir}/dispatch_table"
+    first = sorted(tuple(r) for r in dispatch.merge_dispatch_results(spark, folder, root=root).collect())
+    again = sorted(tuple(r) for r in dispatch.merge_dispatch_results(spark, folder, root=root).collect())
+    assert first == again and len(first) > 0
