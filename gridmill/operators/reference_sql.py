@@ -20,6 +20,7 @@ _PREFIXES = {
     "reliability_metrics": ["_valid_rows", "_daily"],
     "shortfall_events": ["_valid_rows"],
     "shortfall_area_share": ["_valid_rows"],
+    "shortfall_by_area_metrics": ["_valid_rows"],
     "worst_weather_years": ["_valid_rows"],
     "realized_dispatch": ["_realized"],
     "curtailment": ["_realized"],

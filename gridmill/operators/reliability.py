@@ -325,3 +325,25 @@ def samples_wide(runs: DataFrame, shortfall: DataFrame, labels: list[tuple[str,
         cols.append(F.when(F.col("hour") <= F.lit(n_hours), F.coalesce(F.col(f"`{label}`"), F.lit(0.0)))
                     .alias(label))
     return out.select(*cols)
+
+
+def area_metrics(runs: DataFrame, shortfall: DataFrame) -> DataFrame:
+    """LOLH, LOLD and EUE per weather year and area, the area kept instead of summed away.
+
+    Per valid run and area: short hours (mw > 0), short days and energy;
+    averaged over all valid runs of the year (runs without rows in an area
+    count zero).  Areas that are never short in a year have no row.
+    """
+    rows = valid_shortfall_rows(runs, shortfall)
+    per_run = (rows.groupBy("run_id", "weather_year", "area")
+               .agg(F.count_if(F.col("mw") > 0).alias("hours"),
+                    F.count_distinct(F.when(F.col("mw") > 0, day_of_hour(F.col("hour")))).alias("days"),
+                    F.sum("mw").alias("energy")))
+    n = valid_runs(runs).groupBy("weather_year").agg(F.count("*").alias("n_samples"))
+    per_year = per_run.groupBy("weather_year", "area").agg(
+        F.sum("hours").alias("hours"), F.sum("days").alias("days"), F.sum("energy").alias("energy"))
+    return (per_year.join(broadcast_if_bounded(n, RUN_DIMENSION_MAX_ROWS), "weather_year")
+            .select(F.col("weather_year").cast("int"), "area", "n_samples",
+                    (F.col("hours") / F.col("n_samples")).alias("lolh"),
+                    (F.col("days") / F.col("n_samples")).alias("lold"),
+                    (F.col("energy") / F.col("n_samples")).alias("eue")))

@@ -160,3 +160,8 @@ def adequacy_reports_job(spark: SparkSession, folder: str, out_dir: str | None =
         reports.append((rel.wide_by_run(labelled, "date", measure, labels), f"{out_dir}/{report}", ["date"]))
     write_reports(reports)
     return summary
+
+
+def shortfall_by_area_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """LOLH, LOLD and EUE per weather year and area."""
+    return rel.area_metrics(*_inputs(spark, folder))

@@ -25,6 +25,7 @@ QUERIES = {
     "validate_shortfall_rows": adequacy.validate_shortfall_rows,
     "shortfall_events": adequacy.shortfall_events,
     "shortfall_area_share": adequacy.shortfall_area_share,
+    "shortfall_by_area_metrics": adequacy.shortfall_by_area_metrics,
     "worst_weather_years": adequacy.worst_weather_years,
     "realized_dispatch": dispatch.realized_dispatch,
     "merge_dispatch_results": dispatch.merge_dispatch_results,
