@@ -76,3 +76,19 @@ def test_merit_order_meets_load(spark, loads, caps):
         x = round(x, 3)
         served, unserved = per_hour.get(start + timedelta(hours=i), (0.0, max(x - total, 0.0)))
         assert abs(served + unserved - x) <= 1e-6, (x, served, unserved)
+
+
+member_name = st.from_regex(r"[A-Z][a-z]{1,6}( [A-Z][a-z]{1,6})?( [0-9]{1,2}(, [0-9]{1,2})*(_[A-D])?)?", fullmatch=True)
+
+
+@SETTINGS
+@given(members=st.lists(member_name, min_size=0, max_size=6))
+def test_member_lists_split_back_into_their_names(spark, members):
+    from gridmill.operators.edits import reserve_members
+    packed = "(" + ", ".join(members) + ")"
+    reserves = spark.createDataFrame([("R", "Up", packed)], "name string, direction string, contributing_devices string")
+    got = sorted((r["position"], r["member"]) for r in reserve_members(reserves).collect())
+    first_seen: dict[str, int] = {}
+    for i, m in enumerate(members, start=1):
+        first_seen.setdefault(m, i)
+    assert got == sorted((p, m) for m, p in first_seen.items())
