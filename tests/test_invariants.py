@@ -92,3 +92,24 @@ def test_member_lists_split_back_into_their_names(spark, members):
     for i, m in enumerate(members, start=1):
         first_seen.setdefault(m, i)
     assert got == sorted((p, m) for m, p in first_seen.items())
+
+
+@SETTINGS
+@given(intervals=st.lists(st.tuples(st.integers(0, 3000), st.integers(1, 600), st.integers(0, 59)),
+                          min_size=1, max_size=8))
+def test_outage_hours_match_brute_force(spark, intervals):
+    from gridmill.operators.screening import outage_hours
+    start = datetime(2030, 1, 1)
+    rows = [(1, "U", start + timedelta(minutes=60 * s + m), start + timedelta(minutes=60 * (s + d) + m))
+            for s, d, m in intervals]
+    outages = spark.createDataFrame(rows, "run_id bigint, unit_name string, start_ts timestamp_ntz, "
+                                          "end_ts timestamp_ntz")
+    runs = spark.createDataFrame([(1, "ok")], "run_id bigint, status string")
+    got = sorted(r["hour"] for r in outage_hours(outages, runs, n_hours=8760).collect())
+    expected = set()
+    for _, _, a, b in rows:
+        for h in range(1, 8761):
+            begin = start + timedelta(hours=h - 1)
+            if a <= begin < b:
+                expected.add(h)
+    assert got == sorted(expected)
