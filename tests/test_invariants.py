@@ -113,3 +113,24 @@ def test_outage_hours_match_brute_force(spark, intervals):
             if a <= begin < b:
                 expected.add(h)
     assert got == sorted(expected)
+
+
+@SETTINGS
+@given(hours=st.dictionaries(st.integers(1, 60), st.integers(0, 9).map(float), max_size=40))
+def test_shortfall_events_are_maximal_runs(spark, hours):
+    runs = spark.createDataFrame([(1, 1998, 1, 60, "ok", datetime(2030, 12, 31))],
+                                 "run_id bigint, weather_year int, sample int, n_hours int, status string, "
+                                 "finished_at timestamp_ntz")
+    shortfall = spark.createDataFrame([(1, "A", h, mw, datetime(2030, 12, 31)) for h, mw in hours.items()],
+                                      "run_id bigint, area string, hour int, mw double, written_at timestamp_ntz")
+    got = sorted((r["start_hour"], r["end_hour"], r["hours"], r["mwh"], r["peak_mw"])
+                 for r in reliability.shortfall_events(runs, shortfall).collect())
+    expected, current = [], []
+    for h in range(1, 62):
+        if hours.get(h, 0.0) > 0:
+            current.append(h)
+        elif current:
+            mws = [hours[x] for x in current]
+            expected.append((current[0], current[-1], len(current), sum(mws), max(mws)))
+            current = []
+    assert got == sorted(expected)
