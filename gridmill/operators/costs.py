@@ -103,7 +103,7 @@ def production_cost(results: DataFrame, units: DataFrame) -> DataFrame:
              .select("case_id", "name", "ts", F.greatest(F.col("value"), F.lit(0.0)).alias("mw")))
     prev = F.lag("mw").over(Window.partitionBy("case_id", "name").orderBy("ts"))
     hourly = (power.withColumn("prev_mw", prev)
-              .join(thermal_unit_costs(units), "name", "left"))
+              .join(broadcast_if_bounded(thermal_unit_costs(units), STACK_MAX_ROWS), "name", "left"))
     on = F.col("mw") > 0
     start = on & (F.col("prev_mw") == 0)
     cost = (heat_at("curve_mw", "curve_heat", "mw") * F.coalesce("fuel_price", F.lit(0.0))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from gridmill.functions.calendar import study_start
 from gridmill.functions.fleet import clean_fuel
+from gridmill.sources.tables import broadcast_if_bounded
 
 SERIES_KEY = ["case_id", "stage", "quantity", "kind", "name"]
 ARRIVAL_KEY = [*SERIES_KEY, "initial_time", "ts"]
@@ -36,6 +37,11 @@ PEAK_HOURS = (6, 21)
 
 CURTAILMENT_EPSILON = 1e-6
 
+# Per-unit lookups (fuels, areas, limits) are fleet-sized; a component with a
+# large share of the rows would make a shuffle join on its name skewed, so
+# they are broadcast after a size check.
+FLEET_MAX_ROWS = 1_000_000
+
 
 def latest_arrivals(results: DataFrame) -> DataFrame:
     """One row per arrival key: the row with the latest ``written_at``."""
@@ -99,7 +105,7 @@ def generation_by_fuel(results: DataFrame, units: DataFrame) -> DataFrame:
     """Hourly realised generation per fuel category, plus BTM and CURTAILMENT."""
     real = realized(results)
     fuels = fuel_by_name(units)
-    gen = (real.filter(F.col("quantity") == POWER).join(fuels, "name", "left")
+    gen = (real.filter(F.col("quantity") == POWER).join(broadcast_if_bounded(fuels, FLEET_MAX_ROWS), "name", "left")
            .select("case_id", "ts", F.coalesce("fuel", F.lit("UNKNOWN")).alias("category"), "value"))
     btm = (real.filter((F.col("quantity") == AVAILABLE) & (F.col("kind") == "RenewableNonDispatch"))
            .select("case_id", "ts", F.lit("BTM").alias("category"), "value"))
@@ -175,7 +181,7 @@ def energy_balance(real: DataFrame, unit_area: DataFrame, load: DataFrame,
             .when((F.col("kind") == STORAGE_KIND) & (F.col("quantity") == DISCHARGE), F.lit("discharge"))
             .when((F.col("kind") == STORAGE_KIND) & (F.col("quantity") == CHARGE), F.lit("charge")))
     rows = (real.withColumn("term", term).filter(F.col("term").isNotNull())
-            .join(unit_area.select("name", "area"), "name", "left")
+            .join(broadcast_if_bounded(unit_area.select("name", "area"), FLEET_MAX_ROWS), "name", "left")
             .withColumn("area", F.coalesce("area", F.lit("UNASSIGNED"))))
     sums = [F.coalesce(F.sum(F.when(F.col("term") == t, F.col("value"))), F.lit(0.0)).alias(t)
             for t in ["generation", "rooftop", "discharge", "charge"]]
@@ -210,7 +216,7 @@ def storage_cycling(real: DataFrame, devices: DataFrame) -> DataFrame:
                  F.coalesce(F.sum(F.when(F.col("quantity") == DISCHARGE, F.col("value"))), F.lit(0.0))
                  .alias("discharge_mw")))
     dev = devices.select("name", "energy_mwh", "eff_in", "eff_out", "initial_soc")
-    joined = rows.join(dev, "name", "left")
+    joined = rows.join(broadcast_if_bounded(dev, FLEET_MAX_ROWS), "name", "left")
     delta = F.col("charge_mw") * F.col("eff_in") - F.try_divide(F.col("discharge_mw"), F.col("eff_out"))
     path = Window.partitionBy("case_id", "name").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy("case_id", "name")
@@ -248,7 +254,8 @@ def align_stages(coarse: DataFrame, fine: DataFrame, min_mw: DataFrame, coarse_m
     f = (fine.filter(F.col("quantity") == POWER)
          .select("case_id", "kind", "name", "ts", F.col("value").alias("fine_mw"), coarse_ts.alias("coarse_ts")))
     joined = (f.join(c, ["case_id", "kind", "name", "coarse_ts"], "left")
-              .join(min_mw.groupBy("name").agg(F.max("min_mw").alias("min_mw")), "name", "left"))
+              .join(broadcast_if_bounded(min_mw.groupBy("name").agg(F.max("min_mw").alias("min_mw")),
+                                         FLEET_MAX_ROWS), "name", "left"))
     on = F.coalesce(F.col("coarse_on") > 0.5, F.col("coarse_on").isNull())
     produces = F.coalesce(F.col("fine_mw"), F.lit(0.0)) > tolerance
     on_off = F.col("coarse_on").isNotNull() & (F.col("coarse_on") <= 0.5) & produces
