@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from gridmill.functions.calendar import HOURS_PER_YEAR, is_leap_day, member_weather_year, period_ts, study_start, hour_index
 from gridmill.functions.fleet import parse_available
-from gridmill.sources.tables import first_by_ordinal
+from gridmill.sources.tables import broadcast_if_bounded, first_by_ordinal
+
+
+# Runs, buses, areas and units are dimensions; a shuffle join on an area or a
+# weather year would put a third of the rows in one task, so they are
+# broadcast after a size check.
+DIM_MAX_ROWS = 1_000_000
 
 
 def _hours_from_start(ts) -> F.Column:
@@ -29,7 +35,7 @@ def outage_hours(outages: DataFrame, runs: DataFrame, n_hours: int = HOURS_PER_Y
     ok = runs.filter(F.col("status") == "ok").select("run_id")
     first = F.greatest(F.ceil(_hours_from_start("start_ts")) + 1, F.lit(1))
     last = F.least(F.ceil(_hours_from_start("end_ts")), F.lit(n_hours))
-    return (outages.join(ok, "run_id", "left_semi")
+    return (outages.join(broadcast_if_bounded(ok, DIM_MAX_ROWS), "run_id", "left_semi")
             .filter(first <= last)
             .select("run_id", "unit_name", F.explode(F.sequence(first, last)).alias("hour"))
             .withColumn("hour", F.col("hour").cast("int"))
@@ -39,7 +45,7 @@ def outage_hours(outages: DataFrame, runs: DataFrame, n_hours: int = HOURS_PER_Y
 def area_units(units: DataFrame, buses: DataFrame) -> DataFrame:
     """Available generator rows with their (non-null) bus area."""
     return (units.filter(parse_available("available"))
-            .join(buses.select("bus_id", "area"), "bus_id")
+            .join(broadcast_if_bounded(buses.select("bus_id", "area"), DIM_MAX_ROWS), "bus_id")
             .filter(F.col("area").isNotNull())
             .select("name", "area", "max_mw"))
 
@@ -49,9 +55,9 @@ def available_capacity(units: DataFrame, buses: DataFrame, runs: DataFrame, outa
     fleet = area_units(units, buses)
     installed = fleet.groupBy("area").agg(F.sum("max_mw").alias("installed_mw"))
     out = (outage_hours(outages, runs)
-           .join(fleet.withColumnRenamed("name", "unit_name"), "unit_name")
+           .join(broadcast_if_bounded(fleet.withColumnRenamed("name", "unit_name"), DIM_MAX_ROWS), "unit_name")
            .groupBy("run_id", "area", "hour").agg(F.sum("max_mw").alias("out_mw")))
-    return (out.join(installed, "area")
+    return (out.join(broadcast_if_bounded(installed, DIM_MAX_ROWS), "area")
             .select("run_id", "area", "hour", "installed_mw", "out_mw",
                     (F.col("installed_mw") - F.col("out_mw")).alias("available_mw")))
 
@@ -61,7 +67,7 @@ def area_hourly_load(area_load: DataFrame, buses: DataFrame) -> DataFrame:
     rows = area_load.filter(~is_leap_day()).withColumn("weather_year", member_weather_year())
     dedup = rows.groupBy("load_name", "bus_id", "weather_year", "month", "day", "period") \
         .agg(F.max("mw").alias("mw"))
-    return (dedup.join(buses.select("bus_id", "area"), "bus_id")
+    return (dedup.join(broadcast_if_bounded(buses.select("bus_id", "area"), DIM_MAX_ROWS), "bus_id")
             .filter(F.col("area").isNotNull())
             .groupBy("weather_year", "area", hour_index(period_ts()).alias("hour"))
             .agg(F.sum("mw").alias("load_mw"))
@@ -80,11 +86,12 @@ def adequacy_screen(units: DataFrame, buses: DataFrame, area_load: DataFrame, ru
     fleet = area_units(units, buses)
     installed = fleet.groupBy("area").agg(F.sum("max_mw").alias("installed_mw"))
     run_year = runs.filter(F.col("status") == "ok").select("run_id", "weather_year")
-    load = area_hourly_load(area_load, buses).join(installed, "area", "left") \
+    load = area_hourly_load(area_load, buses).join(broadcast_if_bounded(installed, DIM_MAX_ROWS), "area", "left") \
         .withColumn("installed_mw", F.coalesce("installed_mw", F.lit(0.0)))
     out = (outage_hours(outages, runs)
-           .join(fleet.withColumnRenamed("name", "unit_name"), "unit_name")
+           .join(broadcast_if_bounded(fleet.withColumnRenamed("name", "unit_name"), DIM_MAX_ROWS), "unit_name")
            .groupBy("run_id", "area", "hour").agg(F.sum("max_mw").alias("out_mw")))
+    run_year = broadcast_if_bounded(run_year, DIM_MAX_ROWS)
     with_out = (out.join(run_year, "run_id").join(load, ["weather_year", "area", "hour"])
                 .withColumn("capacity_mw", F.col("installed_mw") - F.col("out_mw")))
     without = (load.filter(F.col("load_mw") > F.col("installed_mw"))

@@ -138,7 +138,7 @@ def load_series(area_load: DataFrame) -> DataFrame:
     """Load MW and per unit of each load's all-year peak."""
     values = load_values(area_load)
     peaks = values.groupBy("load_name").agg(F.max("mw").alias("peak_mw"))
-    return (values.join(peaks, "load_name")
+    return (values.join(broadcast_if_bounded(peaks, UNIT_MAP_MAX_ROWS), "load_name")
             .select("load_name", F.col("weather_year").cast("int"), "ts", "mw", "peak_mw",
                     F.when(F.col("peak_mw") != 0, F.col("mw") / F.col("peak_mw")).alias("per_unit")))
 
@@ -149,7 +149,8 @@ def system_load(area_load: DataFrame, buses: DataFrame) -> DataFrame:
     One aggregation with two grouping sets.
     """
     values = (load_values(area_load)
-              .join(buses.select("bus_id", F.col("area").alias("_area")), "bus_id", "left")
+              .join(broadcast_if_bounded(buses.select("bus_id", F.col("area").alias("_area")), UNIT_MAP_MAX_ROWS),
+                    "bus_id", "left")
               .withColumn("area", F.coalesce("_area", F.lit("UNASSIGNED"))))
     agg = (values.groupingSets([["weather_year", "area", "ts"], ["weather_year", "ts"]], "weather_year", "area", "ts")
            .agg(F.coalesce(F.sum("mw"), F.lit(0.0)).alias("mw"), F.count("mw").alias("n_loads")))
@@ -229,7 +230,7 @@ def normalize_by_peak(profiles: DataFrame) -> DataFrame:
     key = ["source_file", "profile", "month", "day", "period"]
     values = largest_value(profiles, key)
     peaks = values.groupBy("source_file", "profile").agg(F.max("value").alias("peak"))
-    return (values.join(peaks, ["source_file", "profile"])
+    return (values.join(broadcast_if_bounded(peaks, UNIT_MAP_MAX_ROWS), ["source_file", "profile"])
             .select(*key, "value", "peak",
                     F.when(F.col("peak") != 0, F.col("value") / F.col("peak")).alias("value_norm")))
 
@@ -286,7 +287,7 @@ def scenario_inputs(units: DataFrame, profiles: DataFrame, area_load: DataFrame,
         rows = profile_rows(profiles, folder)
         values = hourly_profile_values(rows.filter(F.col("weather_year") == year))
         resolved = resolve_profiles(class_units(units, unit_class), rows, default)
-        parts.append(attach_to_units(resolved, values).join(capacity, "unit")
+        parts.append(attach_to_units(resolved, values).join(broadcast_if_bounded(capacity, UNIT_MAP_MAX_ROWS), "unit")
                      .select(F.lit(unit_class).alias("kind"), F.col("unit").alias("component"), "ts",
                              (F.col("value") * F.col("max_mw")).alias("mw")))
     out = parts[0]
