@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmill.llm import bpe, exact_dedup, quality, shard_table, url_rules, warc_archive
+from gridmill.llm import (bpe, decontamination, exact_dedup, frames, katz, near_dedup, quality, shard_table, span_dedup,
+                          url_rules, warc_archive)
 from gridmill.session import new_run_dir
 from gridmill.sources.tables import read_table
 
@@ -20,6 +21,12 @@ CRAWL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("exampl
 KEEP_SCORE = 0.7
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item that a document holds, with the evidence."""
+    return decontamination.find_leaks(read_table(spark, folder, "documents").select("doc_id", "text"),
+                                      read_table(spark, folder, "benchmark"))
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document the copy of its text that stays, the number of copies and the text's SHA-256."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
@@ -47,6 +54,17 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return shard_table.assign_shards(docs, SHARDS)
 
 
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, with passages cut that already stand in an earlier document."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return span_dedup.remove_repeated_passages(docs).withColumn("changed", F.col("removed_spans") > 0)
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_dedup.near_duplicate_classes(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, decode the ids again, and return the digests of both."""
     ranks = bpe.read_ranks(bpe.rank_file())
@@ -74,3 +92,40 @@ def quality_model(spark: SparkSession, folder: str) -> quality.CompressionModel:
 def held_out(doc_id: Column) -> Column:
     """The quarter of the documents whose labels only measure the classifier."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document under a backoff model learned from six sevenths of them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    unseen = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    words, pairs, totals = katz.learn(docs.filter(~unseen))
+    scored = katz.score(docs, words, pairs, totals)
+    return scored.select("doc_id", unseen.alias("held_out"), "n_tokens", "n_known",
+                         F.lit(totals["tokens"]).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop the documents that the quality classifier rejects."""
+    scored = quality.score(frames.packed(docs, text=F.col("text")), quality_model(spark, folder), carry=["row"])
+    return frames.unpacked(scored.filter(F.col("score") >= KEEP_SCORE).select("row"))
+
+
+def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep one document of each text."""
+    return exact_dedup.drop_exact_duplicates(docs)
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep one document of each group of near copies."""
+    return near_dedup.drop_near_duplicates(docs)
+
+
+def drop_leaked_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop the documents that hold a benchmark item."""
+    return decontamination.drop_leaked(docs, read_table(spark, folder, "benchmark"))
+
+
+def tokenize_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The token ids of every document that remains."""
+    ranks = bpe.read_ranks(bpe.rank_file())
+    return bpe.encode(docs, ranks, carry=["doc_id", "lang", "source"]).withColumn("n_tokens", F.size("ids"))
