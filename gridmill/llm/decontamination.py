@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from gridmill.llm.frames import packed, unpacked
 from gridmill.llm.word_hash import Words, hash_words, small_batches
 
-ITEMS_PER_BLOCK = 2_000
+ITEMS_PER_BLOCK = 1_000
 ITEM_BYTES = 20_000
 RANK, EXTRA_RANK = 128, 16
 WINDOW, STEP = 32, 16
@@ -30,7 +30,7 @@ WINDOWS_AT_ONCE = 256
 STOP_SHARE = 0.1
 # Keeps the frequencies of small corpora from looking common.
 EXTRA_DOCUMENTS = 1_000
-MIN_COSINE = 0.3
+MIN_COSINE, SHARED_WEIGHT = 0.3, 0.15
 VERBATIM_SHARE, REWORDED_SHARE = 0.8, 0.6
 ANSWER_WORDS = 5
 HIT = "item string, cosine double, common_share double, answer_found boolean"
@@ -45,7 +45,9 @@ class ItemBlock:
     answers: list[np.ndarray]
     vocabulary: np.ndarray
     weights: np.ndarray | None = None
+    energies: np.ndarray | None = None
     least_energy: float = 0.0
+    member: np.ndarray | None = None
     space: np.ndarray | None = None
     vectors: np.ndarray | None = None
 
@@ -136,8 +138,11 @@ def _with_weights(texts: DataFrame, block: ItemBlock) -> ItemBlock:
     documents = sums.get(-1, 0) + EXTRA_DOCUMENTS
     share = (sums.reindex(range(len(block.vocabulary)), fill_value=0).to_numpy() + 1) / (documents + 1)
     block.weights = np.where(share > STOP_SHARE, 0, -np.log(share)).astype(np.float32)
-    energies = [float((block.weights[_places(block, i)] ** 2).sum()) for i in block.items]
-    block.least_energy = min((e for e in energies if e > 0), default=1.0) / 2
+    block.energies = np.array([(block.weights[_places(block, i)] ** 2).sum() for i in block.items])
+    block.least_energy = float(min(block.energies[block.energies > 0], default=1.0)) / 2
+    block.member = np.zeros((len(block.items), len(block.vocabulary)), bool)
+    for n, words in enumerate(block.items):
+        block.member[n, _places(block, words)] = True
     return block
 
 
@@ -258,7 +263,14 @@ def _held_items(block: ItemBlock, words: Words) -> list[list[dict]]:
         used = np.repeat(low[chosen] - firsts, size) + np.arange(size.sum())
         latent = np.add.reduceat(block.space[places[known[used]]] * weights[used][:, None], firsts)
         cosine = (latent @ block.vectors.T) / np.maximum(np.linalg.norm(latent, axis=1), 1e-9)[:, None]
-        for row, item in zip(*np.nonzero(cosine >= MIN_COSINE)):
+        rows, items = np.nonzero(cosine >= MIN_COSINE)
+        # A window inside an item holds a good part of the item's weight; chance matches hold a word or two.
+        length = size[rows]
+        begins = np.cumsum(length) - length
+        word = used[np.repeat(firsts[rows] - begins, length) + np.arange(length.sum())]
+        shared = np.where(block.member[np.repeat(items, length), places[known[word]]], weights[word] ** 2, 0)
+        enough = np.add.reduceat(shared, begins) >= SHARED_WEIGHT * block.energies[items] if len(rows) else rows > 0
+        for row, item in zip(rows[enough], items[enough]):
             window, best = chosen[row], found[text[chosen[row]]]
             reach = len(block.items[item])
             begin, end = max(words.bounds[text[window]], starts[window] - reach), min(words.bounds[text[window] + 1], starts[window] + WINDOW + reach)
