@@ -10,6 +10,7 @@ token-byte table.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections import defaultdict
@@ -20,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,8 +60,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", pattern
     table = spark.sparkContext.broadcast(ranks)
 
     # The hash covers the whole row, so copies of a text are dealt over all blocks.
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("row", "text"), F.lit(blocks)).cast("int")).repartition(blocks, "block")
-    words = dealt.select("block", "text").mapInArrow(_distinct_words(pattern, parts), "part int, block int, slice int, words array<string>")
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("row", "text"), F.lit(blocks)).cast("int"))
+    # Both uses of the blocks take all their columns, so Spark shuffles them once.
+    dealt = dealt.mapInArrow(_squeeze, T.StructType([rows.schema["row"], *T.StructType.fromDDL("text binary, block int").fields])) \
+        .repartition(blocks, "block")
+    words = dealt.mapInArrow(_distinct_words(pattern, parts), "part int, block int, slice int, words binary")
     encoded = words.repartition(parts, "part").mapInArrow(_encode_words(table, pattern), "block int, part int, slice int, sizes binary, ids binary")
     schema = T.StructType([rows.schema["row"], T.StructField("ids", T.ArrayType(T.IntegerType()))])
     joined = dealt.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(_reassemble(pattern, parts), schema)
@@ -103,17 +108,31 @@ def _word_lists(texts: list[list[str]], parts: int) -> list[list[str]]:
     return lists
 
 
+def _squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts in zstandard form, which halves what the shuffle writes."""
+    pack = zstandard.ZstdCompressor().compress
+    for batch in batches:
+        texts = pa.array([pack(t.as_py().encode()) for t in batch.column(1)], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column(0), texts, batch.column(2)], names=["row", "text", "block"])
+
+
+def _unsqueezed(texts: pa.Array | pa.ChunkedArray) -> Iterator[str]:
+    unpack = zstandard.ZstdDecompressor().decompress
+    return (unpack(t.as_py()).decode() for t in texts)
+
+
 def _distinct_words(pattern: str, parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, seen = regex.compile(pattern).findall, defaultdict(set)
         for batch in batches:
-            for block, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                seen[block].update(split(text.as_py()))
+            for block, text in zip(batch.column(2).to_pylist(), _unsqueezed(batch.column(1))):
+                seen[block].update(split(text))
+        pack = zstandard.ZstdCompressor().compress
         for block, found in seen.items():
-            rows = [{"part": part, "block": block, "slice": n, "words": words[n:n + WORDS_PER_ROW]}
+            rows = [{"part": part, "block": block, "slice": n, "words": pack(json.dumps(words[n:n + WORDS_PER_ROW]).encode())}
                     for part, words in enumerate(_word_lists([found], parts)) for n in range(0, len(words), WORDS_PER_ROW)]
             yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([
-                ("part", pa.int32()), ("block", pa.int32()), ("slice", pa.int32()), ("words", pa.list_(pa.string()))]))
+                ("part", pa.int32()), ("block", pa.int32()), ("slice", pa.int32()), ("words", pa.binary())]))
 
     return run
 
@@ -124,16 +143,17 @@ def _encode_words(table, pattern: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, list[int]] = {}
         encode_word = tiktoken.Encoding("words", pat_str=pattern, mergeable_ranks=table.value, special_tokens={}).encode_ordinary
+        pack = zstandard.ZstdCompressor().compress
         for batch in batches:
             sizes, ids = [], []
-            for words in batch.column(3):
+            for words in _unsqueezed(batch.column(3)):
                 found = []
-                for word in words.as_py():
+                for word in json.loads(words):
                     if (tokens := known.get(word)) is None:
                         tokens = known[word] = encode_word(word)
                     found.append(tokens)
-                sizes.append(np.array([len(t) for t in found], np.int32).tobytes())
-                ids.append(np.fromiter(chain.from_iterable(found), np.int32).tobytes())
+                sizes.append(pack(np.array([len(t) for t in found], np.int32).tobytes()))
+                ids.append(pack(np.fromiter(chain.from_iterable(found), np.int32).tobytes()))
             yield pa.RecordBatch.from_arrays([batch.column(1), batch.column(0), batch.column(2), pa.array(sizes, pa.binary()),
                                               pa.array(ids, pa.binary())], names=["block", "part", "slice", "sizes", "ids"])
 
@@ -145,11 +165,12 @@ def _reassemble(pattern: str, parts: int):
 
     def run(texts: pa.Table, encoded: pa.Table) -> pa.Table:
         split = regex.compile(pattern).findall
-        words = [split(t.as_py()) for t in texts.column("text")]
+        words = [split(t) for t in _unsqueezed(texts.column("text"))]
         number = {word: n for n, word in enumerate(chain.from_iterable(_word_lists(words, parts)))}
         encoded = encoded.sort_by([("part", "ascending"), ("slice", "ascending")])
-        sizes = np.frombuffer(b"".join(encoded.column("sizes").to_pylist()), np.int32).astype(np.int64)
-        ids = np.frombuffer(b"".join(encoded.column("ids").to_pylist()), np.int32)
+        unpack = zstandard.ZstdDecompressor().decompress
+        sizes = np.frombuffer(b"".join(map(unpack, encoded.column("sizes").to_pylist())), np.int32).astype(np.int64)
+        ids = np.frombuffer(b"".join(map(unpack, encoded.column("ids").to_pylist())), np.int32)
         begins = np.cumsum(sizes) - sizes
         lists, bounds = [], [0]
         for found in words:
