@@ -30,7 +30,7 @@ from gridmill.llm.frames import packed, partitions_for, unpacked
 
 # The split pattern of the byte-level rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_TEXT_BYTES = 16 << 20
+BLOCK_TEXT_BYTES = 6 << 20
 WORDS_PER_ROW = 20_000
 
 
