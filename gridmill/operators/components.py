@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 
 from gridmill.functions.calendar import HOURS_PER_YEAR, study_start
 from gridmill.functions.fleet import is_thermal, parse_available
-from gridmill.sources.tables import broadcast_if_bounded, fan_out_ready
+from gridmill.sources.tables import fan_out_ready
 
 SERIES_COLUMNS = ["kind", "name", "series", "weather_year", "ts", "value", "per_unit"]
-COMPONENT_MAX_ROWS = 1_000_000
 
 # Rooftop units become non-dispatchable under a new name with this suffix.
 NON_DISPATCH_SUFFIX = " ND"
@@ -55,7 +54,7 @@ def allocate_load(system: DataFrame, shares: DataFrame, part: str) -> DataFrame:
     share) is calendar-sized and broadcast after a size check, so the hourly
     system load streams through the join without a shuffle.
     """
-    s = broadcast_if_bounded(shares.select(part, "month", "share"), COMPONENT_MAX_ROWS)
+    s = shares.select(part, "month", "share")
     return (system.withColumn("month", F.month("ts")).join(s, "month")
             .select("weather_year", "ts", part, "system_mw", "share",
                     (F.col("system_mw") * F.col("share")).alias("mw")))
@@ -82,8 +81,7 @@ def convert_btm_units(units: DataFrame, hourly_pu: DataFrame, ratings: DataFrame
     new_units = cap.select(F.col("name").alias("old_name"), F.concat(F.col("name"), F.lit(suffix)).alias("name"),
                            F.lit("RenewableNonDispatch").alias("kind"), "bus_id", F.lit(True).alias("available"),
                            "max_mw", F.coalesce("rating", "max_mw").alias("rating"))
-    owners = broadcast_if_bounded(new_units.select(F.col("old_name").alias("unit"), "name", "max_mw", "rating"),
-                                  COMPONENT_MAX_ROWS)
+    owners = new_units.select(F.col("old_name").alias("unit"), "name", "max_mw", "rating")
     rows = hourly_pu.join(owners, "unit")
     peaks = rows.groupBy("name", "weather_year").agg(F.max("value").alias("_peak"))
     with_peak = rows.join(peaks, ["name", "weather_year"])
@@ -113,7 +111,7 @@ def constrain_market_imports(units: DataFrame, limits: DataFrame, purchases: Col
              .agg(F.min("bus_id").alias("bus_id"), F.max("max_mw").alias("max_mw"))
              .select("name", F.lit("PVe").alias("unit_type"), F.lit("RenewableDispatch").alias("kind"), "bus_id",
                      F.lit(True).alias("available"), "max_mw", F.lit(float(energy_price)).alias("energy_price")))
-    owners = broadcast_if_bounded(added.select("name"), COMPONENT_MAX_ROWS)
+    owners = added.select("name")
     caps = as_series(limits.join(owners, "name"), "RenewableDispatch", "name", MAX_ACTIVE_POWER, 0, "ts",
                      "limit_mw", False)
     return kept.unionByName(added), caps
@@ -127,7 +125,7 @@ def replace_series(series: DataFrame, owners: DataFrame, drop_series: list[str],
     (name, ts, mw) is the fixed profile in MW, divided by the owner's
     capacity.  Other components' series pass through untouched.
     """
-    o = broadcast_if_bounded(owners.select("kind", "name", "max_mw"), COMPONENT_MAX_ROWS)
+    o = owners.select("kind", "name", "max_mw")
     dropped = series.join(o.select("kind", "name").withColumn("_own", F.lit(True)), ["kind", "name"], "left") \
         .filter(~(F.coalesce("_own", F.lit(False)) & F.col("series").isin(drop_series))).drop("_own")
     fixed = as_series(new_mw.join(o, "name"), "kind", "name", series_name, 0, "ts",
@@ -144,7 +142,7 @@ def backfill_series(series: DataFrame, fallback: DataFrame, listed: DataFrame,
     """
     have = series.filter(F.col("series") == series_name).select("kind", "name").distinct()
     need = listed.select("kind", "name").distinct().join(have, ["kind", "name"], "left_anti")
-    added = as_series(fallback.join(broadcast_if_bounded(need, COMPONENT_MAX_ROWS), "name"),
+    added = as_series(fallback.join(need, "name"),
                       "kind", "name", series_name, 0, "ts", "value", False)
     return series.select(*SERIES_COLUMNS).unionByName(added)
 
@@ -176,7 +174,7 @@ def attach_reserve_requirements(reserves: DataFrame, requirements: DataFrame) ->
     edited = reserves.select("name", "direction", "timeframe",
                              F.when(up, F.lit(1.0)).otherwise(F.col("requirement")).alias("requirement"),
                              up.alias("has_series"))
-    owners = broadcast_if_bounded(reserves.filter(up).select(F.col("name").alias("reserve")), COMPONENT_MAX_ROWS)
+    owners = reserves.filter(up).select(F.col("name").alias("reserve"))
     series = as_series(requirements.join(owners, "reserve"), "VariableReserve", "reserve", REQUIREMENT, 0, "ts",
                        "value", False)
     return edited, series
@@ -189,7 +187,7 @@ def attach_series(series: DataFrame, owners: DataFrame) -> DataFrame:
     used.  ``value_mw`` is the value in MW: scaled by capacity for p.u. rows.
     """
     cap = owners.groupBy("name").agg(F.max("max_mw").alias("max_mw")).withColumn("owner_found", F.lit(True))
-    joined = series.join(broadcast_if_bounded(cap, COMPONENT_MAX_ROWS), "name", "left")
+    joined = series.join(cap, "name", "left")
     return joined.select(*SERIES_COLUMNS, F.coalesce("owner_found", F.lit(False)).alias("owner_found"), "max_mw",
                          F.when(F.col("per_unit"), F.col("value") * F.col("max_mw"))
                          .otherwise(F.col("value")).alias("value_mw"))

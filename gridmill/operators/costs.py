@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 from gridmill.functions.curves import cumulative_cost_points, curve_ok, heat_at, segments
 from gridmill.functions.fleet import is_thermal, parse_available
 from gridmill.operators.dispatch import POWER, realized
-from gridmill.sources.tables import broadcast_if_bounded, fan_out_ready
+from gridmill.sources.tables import fan_out_ready
 
-# A supply stack (one row per unit) above this size is joined by shuffle.
-STACK_MAX_ROWS = 1_000_000
 
 # Running MW sums are rounded to this many decimals, so that a load equal to
 # a capacity boundary leaves exactly zero for the next unit whatever the
@@ -103,7 +101,7 @@ def production_cost(results: DataFrame, units: DataFrame) -> DataFrame:
              .select("case_id", "name", "ts", F.greatest(F.col("value"), F.lit(0.0)).alias("mw")))
     prev = F.lag("mw").over(Window.partitionBy("case_id", "name").orderBy("ts"))
     hourly = (power.withColumn("prev_mw", prev)
-              .join(broadcast_if_bounded(thermal_unit_costs(units), STACK_MAX_ROWS), "name", "left"))
+              .join(thermal_unit_costs(units), "name", "left"))
     on = F.col("mw") > 0
     start = on & (F.col("prev_mw") == 0)
     cost = (heat_at("curve_mw", "curve_heat", "mw") * F.coalesce("fuel_price", F.lit(0.0))
@@ -156,8 +154,7 @@ def merit_order_dispatch(load: DataFrame, units: DataFrame, bucket_mw: float = 5
     inside = (F.col("cum_before") < F.col("load_mw")) & (F.col("load_mw") <= F.col("cum_after"))
     # the stack is fleet-sized; broadcast it so hours never shuffle on a rank or bucket
     # that every hour shares (rank 1 appears in all of them)
-    buckets = broadcast_if_bounded(buckets, STACK_MAX_ROWS)
-    ranked_b = broadcast_if_bounded(ranked, STACK_MAX_ROWS)
+    ranked_b = ranked
     marginal = (hours.join(buckets, "bucket", "left")
                 .groupBy("weather_year", "ts", "load_mw", "total_mw", "last_rank")
                 .agg(F.min(F.when(inside, F.col("rank"))).alias("m_rank")))
@@ -170,8 +167,7 @@ def merit_order_dispatch(load: DataFrame, units: DataFrame, bucket_mw: float = 5
            .withColumn("mw", F.greatest(F.least(F.col("max_mw"), F.col("load_mw") - F.col("cum_before")),
                                         F.lit(0.0)))
            .filter(F.col("mw") > 0))
-    price_of = broadcast_if_bounded(
-        ranked.select(F.col("rank").alias("m_rank"), F.col("price").alias("marginal_price")), STACK_MAX_ROWS)
+    price_of = ranked.select(F.col("rank").alias("m_rank"), F.col("price").alias("marginal_price"))
     return (out.join(price_of, "m_rank")
             .select("weather_year", "ts", "name", "unit_type", "mw", "marginal_price",
                     F.greatest(F.col("load_mw") - F.col("total_mw"), F.lit(0.0)).alias("unserved_mw")))

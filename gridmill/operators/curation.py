@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmill.operators.fleet import UNIT_COLUMNS, outage_rate
-from gridmill.sources.tables import broadcast_if_bounded, first_by_ordinal
+from gridmill.sources.tables import first_by_ordinal
 
 CURATED_COLUMNS = [*UNIT_COLUMNS, "flat_cost", "mttr_h", "p_fail"]
-STATS_MAX_ROWS = 1_000_000
 
 
 def with_edit_columns(units: DataFrame) -> DataFrame:
@@ -49,7 +48,7 @@ def flat_price(units: DataFrame, matched: Column, price: float) -> DataFrame:
 
 def replace_units(units: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
     """Drop the (kind, name) keys of ``removed`` and append ``added`` (canonical columns, missing ones null)."""
-    kept = units.join(broadcast_if_bounded(removed.select("kind", "name").distinct(), STATS_MAX_ROWS),
+    kept = units.join(removed.select("kind", "name").distinct(),
                       ["kind", "name"], "left_anti")
     extra = added.select(*[F.col(c) if c in added.columns else F.lit(None).cast(units.schema[c].dataType).alias(c)
                            for c in units.columns])
@@ -60,7 +59,7 @@ def with_outage_rates(units: DataFrame, stats_with_ordinal: DataFrame) -> DataFr
     """Repair time and hourly failure probability from the first statistics row naming the unit."""
     first = first_by_ordinal(stats_with_ordinal.select("item", "mttr_h", "efor", "row_ordinal"), "item")
     rates = first.select(F.col("item").alias("name"), F.col("mttr_h").alias("_mttr"), outage_rate().alias("_p"))
-    return (units.join(broadcast_if_bounded(rates, STATS_MAX_ROWS), "name", "left")
+    return (units.join(rates, "name", "left")
             .withColumns({"mttr_h": F.coalesce("_mttr", "mttr_h"), "p_fail": F.coalesce("_p", "p_fail")})
             .drop("_mttr", "_p"))
 

@@ -12,10 +12,8 @@ from pyspark.sql import functions as F
 
 from gridmill.functions.curves import curve_ok
 from gridmill.functions.fleet import clean_fuel, is_thermal, parse_available, unit_class, unit_kind
-from gridmill.sources.tables import broadcast_if_bounded, first_by_ordinal
+from gridmill.sources.tables import first_by_ordinal
 
-# Rule and mapping tables are configuration; beyond this size they are joined by shuffle.
-RULE_TABLE_MAX_ROWS = 100_000
 
 UNIT_COLUMNS = ["kind", "name", "bus_id", "area", "available", "fuel", "prime_mover", "min_mw", "max_mw",
                 "fuel_cost", "vom_cost", "start_up", "fixed_cost", "curve"]
@@ -175,13 +173,12 @@ def infer_fuel(units: DataFrame, device_map: DataFrame, fuel_map: DataFrame, nam
     tables are configuration-sized and joined by broadcast; the substring rules
     are a broadcast theta join whose hits are reduced to one per row.
     """
-    dev = broadcast_if_bounded(device_map.select("name", F.col("fuel").alias("_dev_fuel"),
-                                                F.col("prime_mover").alias("_dev_pm")), RULE_TABLE_MAX_ROWS)
-    fmap = broadcast_if_bounded(fuel_map.select(F.col("raw_fuel").alias("fuel"), F.col("fuel").alias("_map_fuel"),
-                                                F.col("prime_mover").alias("_map_pm")), RULE_TABLE_MAX_ROWS)
-    rules = broadcast_if_bounded(name_rules.select("pattern", F.col("fuel").alias("_rule_fuel"),
-                                                   F.col("prime_mover").alias("_rule_pm"), "priority"),
-                                 RULE_TABLE_MAX_ROWS)
+    dev = device_map.select("name", F.col("fuel").alias("_dev_fuel"),
+                                                F.col("prime_mover").alias("_dev_pm"))
+    fmap = fuel_map.select(F.col("raw_fuel").alias("fuel"), F.col("fuel").alias("_map_fuel"),
+                                                F.col("prime_mover").alias("_map_pm"))
+    rules = name_rules.select("pattern", F.col("fuel").alias("_rule_fuel"),
+                                                   F.col("prime_mover").alias("_rule_pm"), "priority")
     hits = (units.select("name").distinct()
             .join(rules, F.instr(F.lower(F.col("name")), F.lower(F.col("pattern"))) > 0)
             .groupBy("name")
@@ -208,7 +205,7 @@ def remap_prime_mover(units: DataFrame, mapping_with_ordinal: DataFrame) -> Data
     """
     first = first_by_ordinal(mapping_with_ordinal.select("name", "prime_mover", "row_ordinal"), "name")
     thermal = is_thermal("unit_type")
-    joined = units.join(broadcast_if_bounded(first.withColumnRenamed("prime_mover", "_mapped"), RULE_TABLE_MAX_ROWS),
+    joined = units.join(first.withColumnRenamed("prime_mover", "_mapped"),
                         "name", "left")
     remapped = thermal & F.col("_mapped").isNotNull()
     return joined.select("name", F.col("unit_type").alias("unit_type_export"),
@@ -233,9 +230,9 @@ def classify_units(units: DataFrame, rules: DataFrame) -> DataFrame:
     by_fuel = r.filter(F.col("rf").isNotNull() & F.col("rp").isNull()) \
         .groupBy("rf").agg(F.first("kind").alias("_k_fuel"))
     keyed = units.select("name", "unit_type", "fuel", key_fuel.alias("rf"), key_pm.alias("rp"))
-    joined = (keyed.join(broadcast_if_bounded(both, RULE_TABLE_MAX_ROWS), ["rf", "rp"], "left")
-              .join(broadcast_if_bounded(by_pm, RULE_TABLE_MAX_ROWS), "rp", "left")
-              .join(broadcast_if_bounded(by_fuel, RULE_TABLE_MAX_ROWS), "rf", "left"))
+    joined = (keyed.join(both, ["rf", "rp"], "left")
+              .join(by_pm, "rp", "left")
+              .join(by_fuel, "rf", "left"))
     tier = (F.when(F.col("_k_both").isNotNull(), F.lit("fuel_and_prime_mover"))
             .when(F.col("_k_pm").isNotNull(), F.lit("prime_mover"))
             .when(F.col("_k_fuel").isNotNull(), F.lit("fuel")).otherwise(F.lit("unmatched")))
@@ -257,7 +254,7 @@ def attach_fuel_curves(units: DataFrame, points: DataFrame) -> DataFrame:
               .agg(F.array_sort(F.collect_list(F.struct("point", "mw", "heat"))).alias("_pts"))
               .select("name", F.transform("_pts", lambda p: p["mw"]).alias("_mw"),
                       F.transform("_pts", lambda p: p["heat"]).alias("_heat")))
-    joined = units.join(broadcast_if_bounded(curves, RULE_TABLE_MAX_ROWS), "name", "left")
+    joined = units.join(curves, "name", "left")
     got = F.col("_mw").isNotNull()
     return joined.withColumns({
         "curve_mw": F.when(got, F.col("_mw")).otherwise(F.col("curve_mw")),

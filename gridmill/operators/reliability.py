@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmill.functions.calendar import date_of_day, day_of_hour, run_label
-from gridmill.sources.tables import broadcast_if_bounded, fan_out_ready
+from gridmill.sources.tables import fan_out_ready
 
 RUN_KEY = ["run_id", "weather_year", "sample", "n_hours"]
 ROW_KEY = ["run_id", "area", "hour"]
@@ -32,7 +32,6 @@ LOLD_LIMIT = 0.1
 # Rank tolerance of the approximate quantiles, as 1 / accuracy of the sketch.
 QUANTILE_ACCURACY = 10_000
 
-RUN_DIMENSION_MAX_ROWS = 5_000_000
 
 
 def valid_runs(runs: DataFrame) -> DataFrame:
@@ -61,9 +60,9 @@ def valid_shortfall_rows(runs: DataFrame, shortfall: DataFrame, known_areas: Dat
         rows = rows.filter(F.col("mw") >= 0)
     if known_areas is not None:
         areas = known_areas.filter(F.col("area").isNotNull()).select("area").distinct()
-        rows = rows.join(broadcast_if_bounded(areas, RUN_DIMENSION_MAX_ROWS), "area", "left_semi")
+        rows = rows.join(areas, "area", "left_semi")
     rows = (rows.select("run_id", "area", "hour", "mw")
-            .join(broadcast_if_bounded(good, RUN_DIMENSION_MAX_ROWS), "run_id")
+            .join(good, "run_id")
             .filter(F.col("hour") <= F.col("n_hours")))
     return (rows.repartition("run_id", "hour")
             .groupBy(*RUN_KEY, "area", "hour")
@@ -227,7 +226,7 @@ def quarantine_rows(runs: DataFrame, shortfall: DataFrame, buses: DataFrame) ->
         valid_runs(runs).select("run_id", F.lit(True).alias("is_valid")), "run_id", "left")
     areas = buses.filter(F.col("area").isNotNull()).select("area").distinct() \
         .withColumn("area_known", F.lit(True))
-    joined = (keys.join(broadcast_if_bounded(run_info, RUN_DIMENSION_MAX_ROWS), "run_id", "left")
+    joined = (keys.join(run_info, "run_id", "left")
               .join(areas, "area", "left"))
     reason = (F.when(F.col("status").isNull(), F.lit("unknown_run"))
               .when(F.col("status") != "ok", F.lit("failed_run"))
@@ -262,8 +261,8 @@ def checked_keys(runs: DataFrame, shortfall: DataFrame, buses: DataFrame) -> Dat
         valid_runs(runs).select("run_id", F.lit(True).alias("is_valid")), "run_id", "left")
     areas = buses.filter(F.col("area").isNotNull()).select("area").distinct() \
         .withColumn("area_known", F.lit(True))
-    joined = (keys.join(broadcast_if_bounded(run_info, RUN_DIMENSION_MAX_ROWS), "run_id", "left")
-              .join(broadcast_if_bounded(areas, RUN_DIMENSION_MAX_ROWS), "area", "left"))
+    joined = (keys.join(run_info, "run_id", "left")
+              .join(areas, "area", "left"))
     in_range = (F.col("hour") >= 1) & (F.col("hour") <= F.col("n_hours"))
     reason = (F.when(F.col("status").isNull(), F.lit("unknown_run"))
               .when(F.col("status") != "ok", F.lit("failed_run"))
@@ -282,16 +281,19 @@ def wide_by_run(long_df: DataFrame, index: str, value: str, labels: list[tuple[s
                 fill: Column | float | None = 0.0) -> DataFrame:
     """Pivot a (run label, index, value) table to one column per run label.
 
-    ``labels`` is the ordered list of (label, n_hours) of the runs; cells past
-    a run's last hour stay null, other empty cells get ``fill``.
+    ``labels`` is the ordered list of (label, n_hours) of the runs; ``index``
+    is ``hour`` or ``date``.  Cells past a run's last hour stay null, other
+    empty cells get ``fill`` in the type of ``value``.
     """
+    kind = long_df.schema[value].dataType
     names = [label for label, _ in labels]
     wide = long_df.groupBy(index).pivot("label", names).agg(F.first(value))
     cols = [F.col(index)]
-    for label, _ in labels:
+    for label, n_hours in labels:
         c = F.col(f"`{label}`")
         if fill is not None:
-            c = F.coalesce(c, F.lit(fill))
+            last = F.lit(n_hours) if index == "hour" else date_of_day(F.lit(-(-n_hours // 24)))
+            c = F.when(F.col(index) <= last, F.coalesce(c, F.lit(fill).cast(kind)))
         cols.append(c.alias(label))
     return wide.select(*cols)
 
@@ -342,7 +344,7 @@ def area_metrics(runs: DataFrame, shortfall: DataFrame) -> DataFrame:
     n = valid_runs(runs).groupBy("weather_year").agg(F.count("*").alias("n_samples"))
     per_year = per_run.groupBy("weather_year", "area").agg(
         F.sum("hours").alias("hours"), F.sum("days").alias("days"), F.sum("energy").alias("energy"))
-    return (per_year.join(broadcast_if_bounded(n, RUN_DIMENSION_MAX_ROWS), "weather_year")
+    return (per_year.join(n, "weather_year")
             .select(F.col("weather_year").cast("int"), "area", "n_samples",
                     (F.col("hours") / F.col("n_samples")).alias("lolh"),
                     (F.col("days") / F.col("n_samples")).alias("lold"),

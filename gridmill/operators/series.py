@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from gridmill.functions.calendar import (HOURS_PER_YEAR, days_in_year, file_weather_year, hour_index,
                                          is_leap_day, member_weather_year, period_ts, source_class, study_start)
-from gridmill.sources.tables import broadcast_if_bounded, fan_out_ready
+from gridmill.sources.tables import fan_out_ready
 
 # Profile classes: (file folder, default profile) per unit class.
 SOLAR = ("solar", "Generic Solar Default")
@@ -35,7 +35,6 @@ WIND_DONOR_CYCLE = 8
 FIRST_WEATHER_YEAR = 1998
 LAST_WEATHER_YEAR = 2022
 
-UNIT_MAP_MAX_ROWS = 1_000_000
 
 
 def _c(x) -> Column:
@@ -73,12 +72,12 @@ def resolve_profiles(unit_names: DataFrame, class_profiles: DataFrame, default:
 
 def attach_to_units(resolved: DataFrame, values: DataFrame) -> DataFrame:
     """Fan profile rows out to the units using them (unit map broadcast after a size check)."""
-    return values.join(broadcast_if_bounded(resolved.select("unit", "profile"), UNIT_MAP_MAX_ROWS), "profile")
+    return values.join(resolved.select("unit", "profile"), "profile")
 
 
 def hourly_profile_values(rows: DataFrame) -> DataFrame:
     """Hourly profile values on the study calendar: (profile, weather_year, ts, value)."""
-    kept = fan_out_ready(rows.filter(~is_leap_day()), ["profile", "weather_year", "month", "day"])
+    kept = rows.filter(~is_leap_day())
     dedup = largest_value(kept, ["profile", "weather_year", "month", "day", "period"])
     return dedup.select("profile", "weather_year", period_ts().alias("ts"), "value")
 
@@ -96,7 +95,7 @@ def rooftop_series(units: DataFrame, profiles: DataFrame) -> DataFrame:
     """Half-hourly rooftop profiles averaged to hours, for every rooftop unit and weather year."""
     folder, default = ROOFTOP
     rows = profile_rows(profiles, folder).filter(~is_leap_day())
-    dedup = largest_value(fan_out_ready(rows, ["profile", "weather_year", "month", "day"]),
+    dedup = largest_value(rows,
                           ["profile", "weather_year", "month", "day", "period"])
     hourly = (dedup.withColumn("h", F.ceil(F.col("period") / 2).cast("int"))
               .groupBy("profile", "weather_year", "month", "day", "h").agg(F.avg("value").alias("value"))
@@ -138,7 +137,7 @@ def load_series(area_load: DataFrame) -> DataFrame:
     """Load MW and per unit of each load's all-year peak."""
     values = load_values(area_load)
     peaks = values.groupBy("load_name").agg(F.max("mw").alias("peak_mw"))
-    return (values.join(broadcast_if_bounded(peaks, UNIT_MAP_MAX_ROWS), "load_name")
+    return (values.join(peaks, "load_name")
             .select("load_name", F.col("weather_year").cast("int"), "ts", "mw", "peak_mw",
                     F.when(F.col("peak_mw") != 0, F.col("mw") / F.col("peak_mw")).alias("per_unit")))
 
@@ -149,7 +148,7 @@ def system_load(area_load: DataFrame, buses: DataFrame) -> DataFrame:
     One aggregation with two grouping sets.
     """
     values = (load_values(area_load)
-              .join(broadcast_if_bounded(buses.select("bus_id", F.col("area").alias("_area")), UNIT_MAP_MAX_ROWS),
+              .join(buses.select("bus_id", F.col("area").alias("_area")),
                     "bus_id", "left")
               .withColumn("area", F.coalesce("_area", F.lit("UNASSIGNED"))))
     agg = (values.groupingSets([["weather_year", "area", "ts"], ["weather_year", "ts"]], "weather_year", "area", "ts")
@@ -230,7 +229,7 @@ def normalize_by_peak(profiles: DataFrame) -> DataFrame:
     key = ["source_file", "profile", "month", "day", "period"]
     values = largest_value(profiles, key)
     peaks = values.groupBy("source_file", "profile").agg(F.max("value").alias("peak"))
-    return (values.join(broadcast_if_bounded(peaks, UNIT_MAP_MAX_ROWS), ["source_file", "profile"])
+    return (values.join(peaks, ["source_file", "profile"])
             .select(*key, "value", "peak",
                     F.when(F.col("peak") != 0, F.col("value") / F.col("peak")).alias("value_norm")))
 
@@ -287,7 +286,7 @@ def scenario_inputs(units: DataFrame, profiles: DataFrame, area_load: DataFrame,
         rows = profile_rows(profiles, folder)
         values = hourly_profile_values(rows.filter(F.col("weather_year") == year))
         resolved = resolve_profiles(class_units(units, unit_class), rows, default)
-        parts.append(attach_to_units(resolved, values).join(broadcast_if_bounded(capacity, UNIT_MAP_MAX_ROWS), "unit")
+        parts.append(attach_to_units(resolved, values).join(capacity, "unit")
                      .select(F.lit(unit_class).alias("kind"), F.col("unit").alias("component"), "ts",
                              (F.col("value") * F.col("max_mw")).alias("mw")))
     out = parts[0]

@@ -62,20 +62,19 @@ def dispatch_reports_job(spark: SparkSession, folder: str, out_dir: str | None =
     return dispatch.report_totals(real)
 
 
-def merge_dispatch_results(spark: SparkSession, folder: str, root: str | None = None,
-                           batch_format: str = "yyyyMMdd") -> DataFrame:
-    """Upsert dispatch rows into the de-duplicated results table, batch by arrival day.
+def merge_dispatch_results(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Upsert dispatch rows into the de-duplicated results table under ``root``.
 
-    Batches are the rows landed on one day (``written_at``), all landed in
-    one pass.  A rerun or a restart skips committed batches; the returned
-    rows are the merged table.
+    The latest arrival of each key wins, however the rows are split between
+    calls, so a rerun, a repeated delivery or a restart changes nothing.
+    Returns the merged table.
     """
     rows = _results(spark, folder)
     root = root or new_run_dir(spark, "dispatch_results_table")
-    table = KeyedUpsertTable(spark, root, dispatch.ARRIVAL_KEY, "written_at")
-    tagged = rows.withColumn("_batch", F.date_format("written_at", batch_format))
-    table.upsert_batches(tagged, "_batch")
-    return table.publish().select(*dispatch.ARRIVAL_KEY, "value", "written_at")
+    table = KeyedUpsertTable(spark, root, dispatch.ARRIVAL_KEY, "written_at",
+                             {"case": F.col("case_id"), "month": F.date_format("initial_time", "yyyyMM")})
+    table.upsert(rows)
+    return table.read().select(*dispatch.ARRIVAL_KEY, "value", "written_at")
 
 
 # Weather year of the load a production-cost case was solved against.

@@ -227,7 +227,8 @@ def curate_system(spark: SparkSession, folder: str, out_dir: str | None = None)
     """
     out_dir = out_dir or new_run_dir(spark, "curated_system")
     raw = _t(spark, folder, "gen_units")
-    buses = _t(spark, folder, "grid_buses")
+    # The buses' own areas come first, so that units and interchanges name the areas of the written bus table.
+    buses = edits.derive_areas(_t(spark, folder, "grid_buses"))
     units, _ = fleet.build_fleet(raw, buses)
     units = curation.with_edit_columns(units)
     purchases = F.col("name").contains(PURCHASE_MARKER)
@@ -247,7 +248,7 @@ def curate_system(spark: SparkSession, folder: str, out_dir: str | None = None)
     units = curation.with_outage_rates(units, with_row_ordinal(_t(spark, folder, "outage_stats")))
     tables = {
         "units": units.select(*curation.CURATED_COLUMNS),
-        "buses": edits.derive_areas(buses),
+        "buses": buses,
         "interchanges": network.build_interchanges(_t(spark, folder, "grid_lines"), buses),
         "storage": edits.override_storage(edits.fold_devices(_t(spark, folder, "storage_devices")),
                                           spark.createDataFrame([], "device_name string, discharge_max_mw double")),

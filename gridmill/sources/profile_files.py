@@ -17,10 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmill.sources.tables import broadcast_if_bounded
 
 CALENDAR_COLUMNS = ["Month", "Day", "Period"]
-FILE_HEADERS_MAX_ROWS = 1_000_000
 
 # A comma outside double quotes separates two CSV fields.
 _FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -57,7 +55,7 @@ def read_wide_csv_folder(spark: SparkSession, paths: str | list[str],
         F.forall(F.array(*[F.lit(c.lower()) for c in id_columns]), lambda c: F.array_contains(lowered, c)),
         F.lit(False))
     headers = lines.filter(is_header).groupBy("file").agg(F.first("fields").alias("names"))
-    data = lines.filter(~is_header).join(broadcast_if_bounded(headers, FILE_HEADERS_MAX_ROWS), "file")
+    data = lines.filter(~is_header).join(headers, "file")
     ids = [F.col("fields")[F.array_position(F.transform("names", F.lower), c.lower()) - 1].alias(c)
            for c in id_columns]
     id_set = F.array(*[F.lit(c.lower()) for c in id_columns])
@@ -88,6 +86,11 @@ def _plain_path(path: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(path, r"^file:", ""), r"/+", "/")
 
 
+def _decoded(uri: Column) -> Column:
+    """Spark names the file of a row as a URI, with spaces and other characters in percent form."""
+    return F.url_decode(F.regexp_replace(uri, r"\+", "%2B"))
+
+
 def read_load_ensemble(spark: SparkSession, files: DataFrame) -> DataFrame:
     """Load-ensemble files in the ``area_load`` layout.
 
@@ -99,11 +102,10 @@ def read_load_ensemble(spark: SparkSession, files: DataFrame) -> DataFrame:
     """
     paths = [r["path"] for r in files.select("path").distinct().collect()]
     # a listed path is either the file itself or a folder of part files holding it
-    plain = _plain_path(F.col("file"))
+    plain = _plain_path(_decoded(F.col("file")))
     long_df = read_wide_csv_folder(spark, paths).withColumn(
         "_path", F.explode(F.array(plain, F.regexp_replace(plain, r"/[^/]*$", ""))))
-    owners = broadcast_if_bounded(files.select(_plain_path(F.col("path")).alias("_path"), "load_name", "bus_id"),
-                                  FILE_HEADERS_MAX_ROWS)
+    owners = files.select(_plain_path(F.col("path")).alias("_path"), "load_name", "bus_id")
     return long_df.join(owners, "_path").select(
         "load_name", F.col("bus_id").cast("int"), F.col("column").cast("int").alias("member"),
         F.col("Month").cast("int").alias("month"), F.col("Day").cast("int").alias("day"),

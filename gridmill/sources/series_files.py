@@ -12,9 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmill.sources.tables import broadcast_if_bounded
 
-MANIFEST_MAX_ROWS = 1_000_000
 MANIFEST_SCHEMA = "component string, kind string, series string, file string, column string, per_unit boolean"
 
 
@@ -58,6 +56,6 @@ def read_series_manifest(spark: SparkSession, manifest_path: str, base_dir: str
     values = parts[0]
     for p in parts[1:]:
         values = values.unionByName(p)
-    return (values.join(broadcast_if_bounded(manifest, MANIFEST_MAX_ROWS), ["file", "column"])
+    return (values.join(manifest, ["file", "column"])
             .select("kind", F.col("component").alias("name"), "series", F.lit(0).alias("weather_year"),
                     "ts", "value", F.coalesce("per_unit", F.lit(False)).alias("per_unit")))

@@ -50,20 +50,6 @@ def first_by_ordinal(df: DataFrame, key: str | list[str], ordinal: str = "row_or
     return out.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in others])
 
 
-def bounded(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast hint for a dimension table only after its size is checked.
-
-    Beyond the bound the plain DataFrame is returned and Spark plans a shuffle
-    join (adaptive execution may still broadcast it from runtime statistics).
-    """
-    return F.broadcast(df) if bounded(df, max_rows) else df
-
-
 def col_or_null(df: DataFrame, name: str, dtype: str) -> Column:
     """The column if the table has it, else a typed null (schema drift)."""
     return F.col(name) if name in df.columns else F.lit(None).cast(dtype)

@@ -1,93 +1,59 @@
-"""A keyed table that accepts upserts in batches, idempotently and resumably.
+"""A keyed table that accepts rows in any number of batches; the latest arrival of each key wins.
 
-Layout under ``root``:
-
-    batches/batch_id=<id>/   rows of one landed batch (latest arrival per key)
-    _commits/batch_id=<id>/  a one-row marker written after the batch folder
-    target/                  the merged table: latest arrival per key
-
-An upsert writes the batch folder (replacing any partial earlier attempt)
-and then its commit marker, so a stop between batches loses nothing and a
-restart skips committed batches.  Rewriting a batch with the same rows leaves
-its folder unchanged, so re-running the same input changes nothing.  The
-merged target keeps, per key, the row with the greatest ``order_col`` over
-all committed batches; this is one shuffle on the key however many batches
-arrived, and each landed row is written twice (batch, target) instead of
-rewriting the whole table per batch.
+The table is a Parquet dataset partitioned by expressions of the key.  An upsert merges the new rows with the
+partitions that they touch, writes the result beside the table, and then replaces only those partitions.
+Merging is idempotent, so a repeated delivery changes nothing, and after a stop at any point the same batch
+can be given again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 
 class KeyedUpsertTable:
-    def __init__(self, spark: SparkSession, root: str, key: list[str], order_col: str):
+    """``partitions`` names each partition folder and gives its value as an expression of key columns."""
+
+    def __init__(self, spark: SparkSession, root: str, key: list[str], order_col: str, partitions: dict[str, Column]):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = list(key)
         self.order_col = order_col
-
-    def _latest(self, df: DataFrame) -> DataFrame:
-        others = [c for c in df.columns if c not in self.key and c != self.order_col]
-        best = F.max(F.struct(F.col(self.order_col), *[F.col(c) for c in others])).alias("_b")
-        return df.groupBy(*self.key).agg(best).select(
-            *self.key, *[F.col(f"_b.{c}").alias(c) for c in others], F.col(f"_b.{self.order_col}").alias(self.order_col))
-
-    def committed(self) -> set[str]:
+        self.partitions = {f"part_{name}": value.cast("string") for name, value in partitions.items()}
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Merge ``rows`` into the table."""
+        names, columns = list(self.partitions), rows.columns
+        new = rows.withColumns(self.partitions)
+        table = self._stored()
+        if table is not None:
+            touched = new.select(*names).distinct()
+            new = new.unionByName(table.join(touched, names, "left_semi"))
+        draft = f"{self.root}/drafts/{uuid.uuid4().hex}"
+        self._latest(new, names).select(*columns, *names).write.parquet(draft)
+        merged = self.spark.read.parquet(draft)
+        (merged.repartition(*names, F.pmod(F.hash(*self.key), F.lit(8))).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*names).parquet(f"{self.root}/table"))
+
+    def read(self) -> DataFrame:
+        """The latest row of each key."""
+        return self.spark.read.parquet(f"{self.root}/table").drop(*self.partitions)
+
+    def _stored(self) -> DataFrame | None:
         try:
-            rows = self.spark.read.parquet(f"{self.root}/_commits").select("batch_id").distinct().collect()
-        except AnalysisException:
-            return set()
-        return {str(r["batch_id"]) for r in rows}
-
-    def upsert(self, batch: DataFrame, batch_id: str) -> None:
-        """Land one batch; a batch already committed is skipped."""
-        if batch_id in self.committed():
-            return
-        columns = batch.columns
-        self._latest(batch).select(*columns).write.mode("overwrite").parquet(
-            f"{self.root}/batches/batch_id={batch_id}")
-        (self.spark.range(1).select(F.lit(batch_id).alias("tag"))
-         .write.mode("overwrite").parquet(f"{self.root}/_commits/batch_id={batch_id}"))
-
-    def upsert_batches(self, rows: DataFrame, batch_col: str) -> list[str]:
-        """Land many batches in one pass: ``batch_col`` names each row's batch.
-
-        Batches already committed are left out; the rest are de-duplicated per
-        (batch, key) and written with dynamic partition overwrite in a single
-        job (one scan of ``rows`` however many batches it holds), then their
-        commit markers are written.  Returns the ids landed now.
-        """
-        done = sorted(self.committed())
-        pending = rows.filter(~F.col(batch_col).cast("string").isin(done)) if done else rows
-        columns = [c for c in rows.columns if c != batch_col]
-        others = [c for c in columns if c not in self.key and c != self.order_col]
+            table = self.spark.read.parquet(f"{self.root}/table")
+        except AnalysisException as missing:
+            if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            return None
+        return table.withColumns({name: F.col(name).cast("string") for name in self.partitions})
+
+    def _latest(self, rows: DataFrame, names: list[str]) -> DataFrame:
+        others = [c for c in rows.columns if c not in (*self.key, self.order_col, *names)]
         best = F.max(F.struct(F.col(self.order_col), *[F.col(c) for c in others])).alias("_b")
-        latest = (pending.groupBy(F.col(batch_col).alias("batch_id"), *self.key).agg(best)
-                  .select("batch_id", *self.key, *[F.col(f"_b.{c}").alias(c) for c in others],
-                          F.col(f"_b.{self.order_col}").alias(self.order_col))
-                  .select("batch_id", *columns))
-        (latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(f"{self.root}/batches"))
-        landed = latest.select(F.col("batch_id").cast("string").alias("batch_id")).distinct()
-        (landed.withColumn("tag", F.col("batch_id"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(f"{self.root}/_commits"))
-        return sorted(set(self.committed()) - set(done))
-
-    def merged(self) -> DataFrame:
-        """Latest row per key over all committed batches."""
-        ids = sorted(self.committed())
-        landed = (self.spark.read.parquet(f"{self.root}/batches")
-                  .filter(F.col("batch_id").cast("string").isin(ids)).drop("batch_id"))
-        return self._latest(landed)
-
-    def publish(self) -> DataFrame:
-        """Write the merged table to ``target`` and return it as read back."""
-        merged = self.merged()
-        columns = merged.columns
-        merged.write.mode("overwrite").parquet(f"{self.root}/target")
-        return self.spark.read.parquet(f"{self.root}/target").select(*columns)
+        return rows.groupBy(*self.key, *names).agg(best).select(
+            *self.key, *names, F.col(f"_b.{self.order_col}").alias(self.order_col), *[F.col(f"_b.{c}").alias(c) for c in others])

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridmill.operators.reliability import RUN_DIMENSION_MAX_ROWS, valid_runs
-from gridmill.sources.tables import broadcast_if_bounded
+from gridmill.operators.reliability import valid_runs
 from gridmill.streaming.sinks import EpochSink
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -32,7 +31,7 @@ def start_shortfall_eue(spark: SparkSession, rows: DataFrame, runs: DataFrame, c
     the sink each micro-batch (complete mode, keyed by epoch).
     """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    good = broadcast_if_bounded(valid_runs(runs), RUN_DIMENSION_MAX_ROWS)
+    good = valid_runs(runs)
     counted = (F.col("mw").isNotNull() & (F.col("hour") >= 1) & (F.col("hour") <= F.col("n_hours")))
     keyed = rows.select("run_id", "area", "hour", "mw", "written_at").join(good, "run_id")
     if redelivery_within:
@@ -71,7 +70,7 @@ def shortfall_eue_report(spark: SparkSession, sink_root: str, runs: DataFrame) -
 def start_late_shortfall(spark: SparkSession, rows: DataFrame, runs: DataFrame, checkpoint: str,
                          sink_root: str, available_now: bool = True) -> StreamingQuery:
     """Land, per micro-batch, each key's earliest delivery time for known runs."""
-    known = broadcast_if_bounded(runs.select("run_id"), RUN_DIMENSION_MAX_ROWS)
+    known = runs.select("run_id")
 
     def first_seen(batch: DataFrame) -> DataFrame:
         return batch.groupBy("run_id", "area", "hour").agg(F.min("written_at").alias("first_written"))

@@ -8,6 +8,8 @@ import pytest
 
 from gridmill.operators import reference_sql
 from gridmill.plans import adequacy, fleet
+from pyspark.sql import functions as F
+
 from tests.conftest import data_root, duck_views
 
 
@@ -50,3 +52,19 @@ def test_upsert_rerun_leaves_table_unchanged(spark, scratch_dir):
     first = sorted(tuple(r) for r in dispatch.merge_dispatch_results(spark, folder, root=root).collect())
     again = sorted(tuple(r) for r in dispatch.merge_dispatch_results(spark, folder, root=root).collect())
     assert first == again and len(first) > 0
+
+
+def test_upsert_merges_by_key_however_the_rows_are_split(spark, tmp_path):
+    """Rows that land later on the same day, repeated deliveries and a repeated batch all end in the same table."""
+    from gridmill.sources.upsert import KeyedUpsertTable
+
+    def rows(*values):
+        return spark.createDataFrame(values, "case_id long, name string, value double, written_at string")
+
+    first = rows((1, "a", 1.0, "2030-01-01 08"), (1, "b", 2.0, "2030-01-01 08"), (2, "a", 3.0, "2030-01-01 08"))
+    later = rows((1, "a", 9.0, "2030-01-01 17"), (1, "c", 4.0, "2030-01-01 17"), (1, "b", 0.0, "2030-01-01 07"))
+    table = KeyedUpsertTable(spark, str(tmp_path / "t"), ["case_id", "name"], "written_at", {"case": F.col("case_id")})
+    for batch in (first, later, first, later):
+        table.upsert(batch)
+    assert sorted((r.case_id, r.name, r.value) for r in table.read().select("case_id", F.col("name"), "value").collect()) == [
+        (1, "a", 9.0), (1, "b", 2.0), (1, "c", 4.0), (2, "a", 3.0)]

@@ -28,8 +28,8 @@ def test_weather_dir_binds_columns_by_name(spark, tmp_path):
 
 
 def test_load_ensemble_members(spark, tmp_path):
-    north = str(tmp_path / "loads" / "north.csv")
-    south = str(tmp_path / "loads" / "south.csv")
+    north = str(tmp_path / "load files + 100%" / "north.csv")
+    south = str(tmp_path / "load files + 100%" / "south.csv")
     _write(north, "Month,Day,Period,1,2\n1,1,1,100,110\n1,1,2,101,111\n")
     _write(south, "Period,Month,Day,2,1\n1,1,1,55,50\n")
     files = spark.createDataFrame([(north, "North Load", 1), (south, "South Load", 2)],
