@@ -88,7 +88,9 @@ def _classes(docs: DataFrame, text: str, similarity: float, key) -> tuple[DataFr
     waiting = stored(crowded.join(central, "digest").select("digest", "band", "value", "order", "weight"), "bucket-members")
 
     # The shingles of every text that shares a bucket, for the comparisons of all rounds.
-    sets = stored(rows.select("digest", "text").join(waiting.select("digest").distinct(), "digest")
+    # The stored list lets adaptive execution split a partition that one text's copies have filled.
+    wanted = stored(waiting.select("digest").distinct(), "compared-texts")
+    sets = stored(rows.select("digest", "text").join(wanted, "digest")
                   .mapInArrow(_shingle_sets, "digest binary, shingles binary").dropDuplicates(["digest"]), "shingle-sets")
     links, tried = None, None
     while True:
