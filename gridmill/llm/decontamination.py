@@ -26,6 +26,7 @@ ITEM_BYTES = 20_000
 RANK, EXTRA_RANK = 128, 16
 WINDOW, STEP = 32, 16
 WINDOWS_AT_ONCE = 256
+PASSAGES_AT_ONCE = 1_000
 # Words in more documents than this carry no topic and are left out of the vectors.
 STOP_SHARE = 0.1
 # Keeps the frequencies of small corpora from looking common.
@@ -176,7 +177,10 @@ def _with_space(texts: DataFrame, block: ItemBlock) -> ItemBlock:
             known = np.flatnonzero((places >= 0) & (block.weights[places] > 0))
             doc = np.searchsorted(words.bounds, known, "right") - 1
             passage = (words.bounds[doc] // WINDOW + doc) + (known - words.bounds[doc]) // WINDOW
-            sketch(places[known], passage, total)
+            # A part at a time, as every word takes a row of random numbers.
+            for first in range(0, int(passage[-1]) + 1 if len(passage) else 0, PASSAGES_AT_ONCE):
+                low, high = np.searchsorted(passage, [first, first + PASSAGES_AT_ONCE])
+                sketch(places[known[low:high]], passage[low:high], total)
         rows = np.flatnonzero(total.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int32()), pa.array([total[r].tobytes() for r in rows], pa.binary())], names=["place", "values"])
 

@@ -83,10 +83,16 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
                          (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted"))
 
 
-def quality_model(spark: SparkSession, folder: str) -> quality.CompressionModel:
-    """Fitted on the labelled documents that are not held out."""
-    labels = read_table(spark, folder, "labels").select("doc_id", "quality").filter(~held_out(F.col("doc_id")))
-    return quality.fit(read_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+def quality_model(spark: SparkSession, folder: str, labelled_documents: int = 50_000) -> quality.CompressionModel:
+    """Fitted on about ``labelled_documents`` labelled documents that are not held out, chosen by hash.
+
+    The bound lets their labels be broadcast, so that no text is shuffled.
+    """
+    labels = read_table(spark, folder, "labels").select("doc_id", "quality").filter(~held_out(F.col("doc_id"))).distinct()
+    total = max(labels.count(), 1)
+    chosen = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(total)) < labelled_documents)
+    texts = read_table(spark, folder, "documents").select("doc_id", "text")
+    return quality.fit(frames.stored(texts.join(F.broadcast(chosen), "doc_id"), "labelled-texts"))
 
 
 def held_out(doc_id: Column) -> Column:

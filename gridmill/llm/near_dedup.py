@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -172,9 +171,11 @@ def _slot_weights(rows: DataFrame) -> np.ndarray:
     return weights
 
 
-@lru_cache(maxsize=1)
 def _random_numbers() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The sampler's r, ln c and beta for each slot and seed, and its value for a weight of one."""
+    """The sampler's r, ln c and beta for each slot and seed, and its value for a weight of one.
+
+    Each task makes them anew, as workers that kept them would hold 59 MB for good.
+    """
     source = np.random.Generator(np.random.PCG64(20_300_101))
     size = (SLOTS, BANDS * DRAWS_PER_BAND)
     r, c = (source.standard_gamma(2, size).astype(np.float32) for _ in range(2))
@@ -182,11 +183,11 @@ def _random_numbers() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     return r, np.log(c), beta, np.log(c) + r * beta - r
 
 
-def _draw(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _draw(found: np.ndarray, weights: np.ndarray, numbers: tuple) -> np.ndarray:
     """One draw per seed, as a hash of the shingle and its weight level."""
     values, counts = np.unique(found, return_counts=True)
     slots = (values & np.uint64(SLOTS - 1)).astype(np.int64)
-    r, log_c, beta, at_one = _random_numbers()
+    r, log_c, beta, at_one = numbers
     rank = at_one[slots]
     level = np.zeros(0)
     weight = counts * weights[slots]
@@ -208,13 +209,14 @@ def _sign(weights):
     """Band keys of every text; a text without words has none."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = _random_numbers()
         factors = mix(np.arange(1, DRAWS_PER_BAND + 1, dtype=np.uint64)) | np.uint64(1)
         for batch in small_batches(batches, 2):
             words = hash_words(batch.column(2))
             bands = []
             for n in range(batch.num_rows):
                 found = shingles(words, n, WIDTH)
-                keys = mix((_draw(found, weights.value).reshape(BANDS, DRAWS_PER_BAND) * factors).sum(axis=1)) if len(found) else found
+                keys = mix((_draw(found, weights.value, numbers).reshape(BANDS, DRAWS_PER_BAND) * factors).sum(axis=1)) if len(found) else found
                 bands.append(keys.view(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(bands, pa.list_(pa.int64()))], names=["key", "digest", "bands"])
 
