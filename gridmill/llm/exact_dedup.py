@@ -34,9 +34,9 @@ def mark_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     rows = packed(docs, carry, key=F.col(f"`{key}`"), digest=F.unhex(F.sha2(value, 256)), hash=F.xxhash64(value))
 
     half = filter_bits // 2
-    slots = docs.select(F.explode(F.array(*_slots(F.xxhash64(value), half))).alias("slot"))
-    marked = stored(_marked_slots(slots), "bloom-filter")
-    tested = _with_hits(rows, marked, _slots(F.col("hash"), half))
+    slots = docs.select(F.explode(F.array(*filter_slots(F.xxhash64(value), half))).alias("slot"))
+    marked = stored(marked_slots(slots), "bloom-filter")
+    tested = with_hits(rows, marked, filter_slots(F.col("hash"), half))
 
     maybe = stored(tested.filter("maybe").select("row", "key", "digest", F.monotonically_increasing_id().alias("tag")),
                    "repeated-rows")
@@ -59,19 +59,19 @@ def drop_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     return unpacked(marked.filter("kept").select("row"))
 
 
-def _slots(value: Column, half: int) -> list[Column]:
+def filter_slots(value: Column, half: int) -> list[Column]:
     """One slot in each half of the filter, from two hashes of the same value."""
     return [F.pmod(value, F.lit(half)), F.pmod(F.xxhash64(value, F.lit(1)), F.lit(half)) + half]
 
 
-def _marked_slots(slots: DataFrame) -> DataFrame:
-    """Bitmaps of the slots that several rows share; counts are merged before the shuffle."""
-    shared = slots.groupBy("slot").agg(F.count("*").alias("n")).filter("n > 1")
+def marked_slots(slots: DataFrame, least: int = 2) -> DataFrame:
+    """Bitmaps of the slots that ``least`` rows or more share; counts are merged before the shuffle."""
+    shared = slots.groupBy("slot").agg(F.count("*").alias("n")).filter(F.col("n") >= least)
     return shared.groupBy(F.floor(F.col("slot") / BITMAP_SLOTS).alias("page")) \
         .agg(F.bitmap_construct_agg(F.pmod("slot", F.lit(BITMAP_SLOTS))).alias("bits"))
 
 
-def _with_hits(rows: DataFrame, marked: DataFrame, slots: list[Column]) -> DataFrame:
+def with_hits(rows: DataFrame, marked: DataFrame, slots: list[Column]) -> DataFrame:
     """Add ``maybe``: all slots of the row are marked.  The filter is broadcast; filter_bits / 8 bounds its bytes."""
     out = rows.withColumn("maybe", F.lit(True))
     for n, slot in enumerate(slots):

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmill.llm.components import component_roots
+from gridmill.llm.exact_dedup import filter_slots, marked_slots, with_hits
 from gridmill.llm.frames import packed, stored, unpacked
 from gridmill.llm.word_hash import hash_words, mix, shingles, small_batches
 
@@ -33,6 +34,8 @@ COMMON_SHARE = 0.5
 # Keeps the frequencies of small corpora from looking common.
 EXTRA_DOCUMENTS = 1_000
 MEMBERS_PER_TASK_GROUP = 200
+# Size of the filter that spares texts without a partner the shuffle; a full filter only spares fewer.
+FILTER_BITS = 2 ** 26
 
 
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -89,7 +92,7 @@ def _classes(docs: DataFrame, text: str, similarity: float, key) -> tuple[DataFr
     # The shingles of every text that shares a bucket, for the comparisons of all rounds.
     # The stored list lets adaptive execution split a partition that one text's copies have filled.
     wanted = stored(waiting.select("digest").distinct(), "compared-texts")
-    sets = stored(rows.select("digest", "text").join(wanted, "digest")
+    sets = stored(_likely(rows.select("digest", "text"), wanted).join(wanted, "digest")
                   .mapInArrow(_shingle_sets, "digest binary, shingles binary").dropDuplicates(["digest"]), "shingle-sets")
     links, tried = None, None
     while True:
@@ -109,6 +112,13 @@ def _classes(docs: DataFrame, text: str, similarity: float, key) -> tuple[DataFr
     return signatures, component_roots(links)
 
 
+def _likely(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose digest may be wanted, by a Bloom filter of fixed size."""
+    slots = filter_slots(F.xxhash64("digest"), FILTER_BITS // 2)
+    marked = stored(marked_slots(wanted.select(F.explode(F.array(*slots)).alias("slot")), least=1), "text-filter")
+    return with_hits(rows, marked, slots).filter("maybe").select(*rows.columns)
+
+
 def _pairs(waiting: DataFrame) -> DataFrame:
     """Each bucket member with the bucket's most central text and with the one before it in signature order."""
     heads = waiting.groupBy("band", "value").agg(F.max(F.struct("weight", "digest")).alias("head"), F.count("*").alias("size")).filter("size > 1")
