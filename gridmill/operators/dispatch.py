@@ -35,6 +35,7 @@ ON = "OnVariable"
 PEAK_HOURS = (6, 21)
 
 CURTAILMENT_EPSILON = 1e-6
+STORED_TOLERANCE = 1e-6
 
 
 
@@ -155,6 +156,8 @@ def daily_energy(real_power: DataFrame) -> DataFrame:
 STORAGE_KIND = "EnergyReservoirStorage"
 DISCHARGE = "ActivePowerOutVariable"
 CHARGE = "ActivePowerInVariable"
+INTERCHANGE_KIND = "AreaInterchange"
+FLOW = "FlowActivePowerVariable"
 GENERATING_KINDS = ["ThermalStandard", "RenewableDispatch", "HydroDispatch"]
 ROOFTOP_KIND = "RenewableNonDispatch"
 
@@ -202,7 +205,8 @@ def storage_cycling(real: DataFrame, devices: DataFrame) -> DataFrame:
     in MW; ``devices`` (name, energy_mwh, eff_in, eff_out, initial_soc).
     Stored energy = initial_soc × energy_mwh + running Σ(charge × eff_in −
     discharge / eff_out).  Totals per (case, battery) are energy in and out
-    and cycles = energy out / energy_mwh.  The running sum is a window
+    and cycles = energy out / energy_mwh.  ``out_of_range`` marks hours whose
+    stored energy is below zero or above what the battery holds.  The running sum is a window
     partitioned by (case_id, name): one battery's hours of one case.
     """
     rows = (real.filter((F.col("kind") == STORAGE_KIND) & F.col("quantity").isin(CHARGE, DISCHARGE))
@@ -215,10 +219,10 @@ def storage_cycling(real: DataFrame, devices: DataFrame) -> DataFrame:
     delta = F.col("charge_mw") * F.col("eff_in") - F.try_divide(F.col("discharge_mw"), F.col("eff_out"))
     path = Window.partitionBy("case_id", "name").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy("case_id", "name")
+    stored = F.coalesce(F.col("initial_soc"), F.lit(0.0)) * F.col("energy_mwh") + F.sum(delta).over(path)
     return joined.select(
-        "case_id", "name", "ts", "charge_mw", "discharge_mw",
-        (F.coalesce(F.col("initial_soc"), F.lit(0.0)) * F.col("energy_mwh") + F.sum(delta).over(path))
-        .alias("stored_mwh"),
+        "case_id", "name", "ts", "charge_mw", "discharge_mw", stored.alias("stored_mwh"),
+        ((stored < -STORED_TOLERANCE) | (stored > F.col("energy_mwh") + STORED_TOLERANCE)).alias("out_of_range"),
         F.sum("charge_mw").over(whole).alias("energy_in_mwh"),
         F.sum("discharge_mw").over(whole).alias("energy_out_mwh"),
         F.try_divide(F.sum("discharge_mw").over(whole), F.col("energy_mwh")).alias("cycles"))
@@ -274,3 +278,26 @@ def select_results(results: DataFrame, stage: str | None = None, quantity: str |
         if value is not None:
             cond = cond & (F.col(column) == value)
     return results.filter(cond)
+
+
+def combined_output(results: DataFrame) -> DataFrame:
+    """Realised power and production cost of every utility generator side by side, one row per unit and hour."""
+    rows = realized(results.filter(F.col("kind").isin(GENERATING_KINDS) & F.col("quantity").isin(POWER, COST)))
+    return (rows.groupBy("case_id", "stage", "kind", "name", "ts")
+            .agg(F.max(F.when(F.col("quantity") == POWER, F.col("value"))).alias("mw"),
+                 F.max(F.when(F.col("quantity") == COST, F.col("value"))).alias("cost")))
+
+
+def interchange_flows(results: DataFrame, interchanges: DataFrame) -> DataFrame:
+    """Realised hourly flow of every interchange, positive from ``from_area`` to ``to_area``."""
+    rows = realized(results.filter((F.col("quantity") == FLOW) & (F.col("kind") == INTERCHANGE_KIND)))
+    return (rows.join(interchanges.select("name", "from_area", "to_area"), "name", "left")
+            .select("case_id", "stage", "name", "ts", "from_area", "to_area", F.col("value").alias("flow_mw")))
+
+
+def net_imports(flows: DataFrame) -> DataFrame:
+    """Hourly imports less exports of every area; lines within one area cancel out."""
+    arriving = flows.select("case_id", F.col("to_area").alias("area"), "ts", F.col("flow_mw").alias("mw"))
+    leaving = flows.select("case_id", F.col("from_area").alias("area"), "ts", (-F.col("flow_mw")).alias("mw"))
+    return (arriving.unionByName(leaving).groupBy("case_id", F.coalesce("area", F.lit("UNASSIGNED")).alias("area"), "ts")
+            .agg(F.sum("mw").alias("net_import_mw")))

@@ -261,3 +261,26 @@ def attach_fuel_curves(units: DataFrame, points: DataFrame) -> DataFrame:
         "curve_heat": F.when(got, F.col("_heat")).otherwise(F.col("curve_heat")),
         "fixed_cost": F.when(got, F.lit(0.0)).otherwise(F.col("fixed_cost")),
     }).drop("_mw", "_heat")
+
+
+def component_groups(units: DataFrame, storage: DataFrame) -> DataFrame:
+    """Members of the study's standing groups; a unit belongs to every group that fits, available or not.
+
+    ``n_rows`` counts the export rows that put the name into the group.
+    """
+    kind, mover = unit_kind(), F.lower("unit_type")
+    groups = {
+        "generators": kind != "EnergyReservoirStorage",
+        "thermal": kind == "ThermalStandard",
+        "renewable": kind == "RenewableDispatch",
+        "solar": (kind == "RenewableDispatch") & (mover == "pve"),
+        "wind": (kind == "RenewableDispatch") & (mover == "wt"),
+        "rooftop": kind == "RenewableNonDispatch",
+        "hydro": kind == "HydroDispatch",
+        "purchases": (kind == "ThermalStandard") & F.col("name").contains("Purchases"),
+        "storage": kind == "EnergyReservoirStorage",
+    }
+    fitting = F.array_compact(F.array(*[F.when(fits, F.lit(group)) for group, fits in groups.items()]))
+    members = units.select(F.explode(fitting).alias("component_group"), "name").unionByName(
+        storage.select(F.lit("storage").alias("component_group"), F.col("device_name").alias("name")))
+    return members.groupBy("component_group", "name").agg(F.count("*").alias("n_rows"))

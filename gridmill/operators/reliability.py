@@ -349,3 +349,18 @@ def area_metrics(runs: DataFrame, shortfall: DataFrame) -> DataFrame:
                     (F.col("hours") / F.col("n_samples")).alias("lolh"),
                     (F.col("days") / F.col("n_samples")).alias("lold"),
                     (F.col("energy") / F.col("n_samples")).alias("eue")))
+
+
+def sampling_convergence(runs: DataFrame, shortfall: DataFrame) -> DataFrame:
+    """Mean energy and its error over the first 1, 2, ... valid runs of each weather year, in order of sample.
+
+    ``rel_error`` is null where there is no error yet or no unserved energy.  A window holds one row per run.
+    """
+    totals = run_totals(valid_runs(runs), valid_shortfall_rows(runs, shortfall))
+    so_far = Window.partitionBy("weather_year").orderBy("sample").rowsBetween(Window.unboundedPreceding, 0)
+    found = totals.select(F.col("weather_year").cast("int"), F.count("*").over(so_far).alias("n_samples"),
+                          F.avg("energy").over(so_far).alias("eue"), F.stddev_samp("energy").over(so_far).alias("spread"))
+    error = F.when(F.col("n_samples") > 1, F.col("spread") / F.sqrt("n_samples"))
+    return found.withColumn("std_error", error).select(
+        "weather_year", "n_samples", "eue", "std_error",
+        F.when(F.col("eue") != 0, F.col("std_error") / F.col("eue")).alias("rel_error"))

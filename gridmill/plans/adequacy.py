@@ -165,3 +165,8 @@ def adequacy_reports_job(spark: SparkSession, folder: str, out_dir: str | None =
 def shortfall_by_area_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """LOLH, LOLD and EUE per weather year and area."""
     return rel.area_metrics(*_inputs(spark, folder))
+
+
+def sampling_convergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How expected unserved energy and its error settle as samples are added."""
+    return rel.sampling_convergence(*_inputs(spark, folder))

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmill.operators import costs, dispatch
+from gridmill.operators import costs, dispatch, edits, fleet, network
 from gridmill.operators.series import load_values
 from gridmill.session import new_run_dir
-from gridmill.sources.sinks import write_wide_csv_per_group
+from gridmill.sources.sinks import write_parquet, write_wide_csv_per_group
 from gridmill.sources.tables import read_table
 from gridmill.sources.upsert import KeyedUpsertTable
 
@@ -53,12 +53,12 @@ def slice_forecasts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dispatch_reports_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Write one wide CSV per (case, quantity, kind) of realised results; return their totals."""
+    """Write one wide CSV per (case, stage, quantity, kind) of realised results; return their totals."""
     real = dispatch.realized(_results(spark, folder))
     out_dir = out_dir or new_run_dir(spark, "dispatch_reports")
     real.write.parquet(f"{out_dir}/realized")
     real = spark.read.parquet(f"{out_dir}/realized")
-    write_wide_csv_per_group(real, f"{out_dir}/wide", ["case_id", "quantity", "kind"], "ts", "name", "value")
+    write_wide_csv_per_group(real, f"{out_dir}/wide", ["case_id", "stage", "quantity", "kind"], "ts", "name", "value")
     return dispatch.report_totals(real)
 
 
@@ -77,25 +77,58 @@ def merge_dispatch_results(spark: SparkSession, folder: str, root: str | None =
     return table.read().select(*dispatch.ARRIVAL_KEY, "value", "written_at")
 
 
-# Weather year of the load a production-cost case was solved against.
-CASE_WEATHER_YEAR = 1998
+def combine_results(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Power and cost of all utility generators; also one wide power and one wide cost CSV per case and stage.
 
+    A report's columns name kind and unit, as a name may stand under two kinds.
+    """
+    out_dir = out_dir or new_run_dir(spark, "combined_results")
+    write_parquet(dispatch.combined_output(_results(spark, folder)), f"{out_dir}/long")
+    stored = spark.read.parquet(f"{out_dir}/long")
+    labelled = stored.withColumn("label", F.concat_ws(": ", "kind", "name"))
+    for measure in ["mw", "cost"]:
+        write_wide_csv_per_group(labelled, f"{out_dir}/{measure}", ["case_id", "stage"], "ts", "label", measure)
+    return stored
+
+
+def _flows(spark: SparkSession, folder: str, stage: str | None = None) -> DataFrame:
+    lines = network.build_interchanges(read_table(spark, folder, "grid_lines"), read_table(spark, folder, "grid_buses"))
+    return dispatch.interchange_flows(dispatch.select_results(read_table(spark, folder, "storage_flow_results"), stage), lines)
+
+
+def tx_flow_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Hourly flow on every interchange; also one wide CSV per case and stage."""
+    out_dir = out_dir or new_run_dir(spark, "interchange_flows")
+    write_parquet(_flows(spark, folder), f"{out_dir}/long")
+    stored = spark.read.parquet(f"{out_dir}/long")
+    write_wide_csv_per_group(stored, f"{out_dir}/flows", ["case_id", "stage"], "ts", "name", "flow_mw")
+    return stored
 
-def energy_balance(spark: SparkSession, folder: str, weather_year: int = CASE_WEATHER_YEAR) -> DataFrame:
-    """Hourly energy balance per case and area from realised dispatch and area load.
 
-    Components are placed in areas through their bus; each case is bound to
-    the load of ``weather_year``.  The results hold no storage or interchange
-    flows, so those terms are zero unless present.
+def storage_cycling(spark: SparkSession, folder: str, stage: str = "DA") -> DataFrame:
+    """Charge, discharge, cycles and stored energy of each battery per case, from its realised dispatch."""
+    real = dispatch.realized(dispatch.select_results(read_table(spark, folder, "storage_flow_results"), stage))
+    devices = fleet.collapse_storage_pairs(read_table(spark, folder, "storage_devices")).select(
+        F.col("device_name").alias("name"), "energy_mwh", F.col("input_efficiency").alias("eff_in"),
+        F.col("output_efficiency").alias("eff_out"), F.lit(edits.INITIAL_STATE_OF_CHARGE).alias("initial_soc"))
+    return dispatch.storage_cycling(real, devices)
+
+
+def energy_balance(spark: SparkSession, folder: str, stage: str = "DA") -> DataFrame:
+    """Hourly energy balance per case and area from realised dispatch, battery and interchange results.
+
+    Units and batteries are placed in areas through their bus.  Each case meets the load of its own weather
+    year; a case without one has no load.
     """
-    real = dispatch.realized(_results(spark, folder))
+    flow_results = read_table(spark, folder, "storage_flow_results")
+    real = dispatch.realized(dispatch.select_results(_results(spark, folder).unionByName(flow_results), stage))
     buses = read_table(spark, folder, "grid_buses").select("bus_id", "area")
-    unit_area = (read_table(spark, folder, "gen_units").select("name", "bus_id").join(buses, "bus_id", "left")
-                 .groupBy("name").agg(F.min("area").alias("area")))
-    load = (load_values(read_table(spark, folder, "area_load")).filter(F.col("weather_year") == weather_year)
-            .join(buses, "bus_id", "left")
-            .groupBy(F.coalesce("area", F.lit("UNASSIGNED")).alias("area"), "ts")
+    placed = read_table(spark, folder, "gen_units").select("name", "bus_id").unionByName(
+        read_table(spark, folder, "storage_devices").select(F.col("device_name").alias("name"), "bus_id"))
+    unit_area = placed.join(buses, "bus_id", "left").groupBy("name").agg(F.min("area").alias("area"))
+    load = (load_values(read_table(spark, folder, "area_load")).join(buses, "bus_id", "left")
+            .groupBy("weather_year", F.coalesce("area", F.lit("UNASSIGNED")).alias("area"), "ts")
             .agg(F.sum("mw").alias("load_mw")))
-    # every hour a case covers meets that hour's load: an equi-join on ts
-    case_load = real.select("case_id", "ts").distinct().join(load, "ts")
-    return dispatch.energy_balance(real, unit_area, case_load)
+    cases = read_table(spark, folder, "dispatch_cases").select("case_id", "weather_year")
+    case_load = real.select("case_id", "ts").distinct().join(cases, "case_id").join(load, ["weather_year", "ts"])
+    return dispatch.energy_balance(real, unit_area, case_load, dispatch.net_imports(_flows(spark, folder, stage)))

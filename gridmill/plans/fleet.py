@@ -257,3 +257,8 @@ def curate_system(spark: SparkSession, folder: str, out_dir: str | None = None)
     for name, df in tables.items():
         write_parquet(df, f"{out_dir}/{name}")
     return curation.capacity_by_kind(spark.read.parquet(f"{out_dir}/units"))
+
+
+def select_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Members of the study's standing component groups."""
+    return fleet.component_groups(_t(spark, folder, "gen_units"), _t(spark, folder, "storage_devices"))
