@@ -104,10 +104,10 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The log10 probability of every document under a backoff model learned from six sevenths of them."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     unseen = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
-    words, pairs, totals = katz.learn(docs.filter(~unseen))
-    scored = katz.score(docs, words, pairs, totals)
+    model = katz.learn(docs.filter(~unseen))
+    scored = katz.score(docs, model, carry=["doc_id"])
     return scored.select("doc_id", unseen.alias("held_out"), "n_tokens", "n_known",
-                         F.lit(totals["tokens"]).cast("long").alias("train_tokens"), "base_score", "score")
+                         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -5,116 +5,278 @@ before the first word.  Good-Turing estimates discount the counts; what they fre
 after a history, in proportion to the unigram model, through a backoff weight that makes each distribution sum
 to exactly one.  The unigram model is discounted alike and leaves its freed share to unknown words.
 
-Both levels are tables keyed by word hashes.  Every token is first priced as if it backed off (backoff weight of
-its history times its unigram probability), which needs one join by word; pairs that the model knows then add
-what they differ by.  Pairs seen fewer than ``min_pair_count`` times are not stored and back off.
+The model is one table of word and pair counts and backoff weights, keyed by word hashes.  Texts are dealt into
+blocks.  A block asks for each of its distinct words and pairs once; the requests and the model meet in parts cut
+by hash, so a frequent word costs one request per block.  Only packed lists of hashes and values are shuffled.
+Pairs seen fewer than ``min_pair_count`` times are not stored and back off.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from gridmill.llm.frames import stored
-from gridmill.llm.word_hash import NON_SPACE, hash_words, small_batches
+from gridmill.llm.frames import packed, stored, unpacked
+from gridmill.llm.word_hash import BASE, NON_SPACE, hash_words, mix, small_batches
 
-# The end token's place among the word hashes.
-END = 0
-# Counts above this are trusted as they are.
+# The end token's place among the word hashes, and what stands for the history in entries that have none.
+END, COUNT, BACKOFF = 0, 1, 2
+# Counts above this give up half an occurrence, so that every history frees something.
 LARGEST_DISCOUNTED = 5
+BLOCK_TEXT_BYTES = 12 << 20
+PART_TEXT_BYTES = 24 << 20
+ENTRIES_PER_LIST = 1 << 20
 
 
-def learn(texts: DataFrame, text: str = "text", min_pair_count: int = 2) -> tuple[DataFrame, DataFrame, dict]:
-    """Model tables from a table of texts; null counts as empty, and every row has at least its end token.
+@dataclass
+class KatzModel:
+    """``entries`` has (history, word, value): pair counts, word counts under ``COUNT``, log10 weights under ``BACKOFF``."""
 
-    Returns ``words`` (word, count, log_p, log_alpha), ``pairs`` (history, word, gain) and the totals
-    ``tokens``, ``words`` and ``log_unknown``.  All logarithms are to base 10.
-    """
-    rows = texts.select(F.lit(0).cast("long").alias("doc"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
-    counts = stored(_words(rows).groupBy("word").agg(F.sum("n").alias("count")), "word-counts")
-    pair_counts = stored(_pairs(rows).groupBy("history", "word").agg(F.sum("n").alias("pair_count"))
-                         .filter(F.col("pair_count") >= min_pair_count), "pair-counts")
-    totals = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
-    tokens = totals["tokens"]
-
-    discounts = _discounts(_spectrum(counts, "count"))
-    mass = counts.agg(F.sum(_discounted(F.col("count"), discounts))).first()[0] or 0.0
-    unknown = max(tokens - mass, 0.5) / max(tokens - mass + mass, 1) if tokens else 1.0
-    known_share = (1 - unknown) / mass if mass else 0.0
-    p = _discounted(F.col("count"), discounts) * known_share
-    unigrams = counts.select("word", "count", p.alias("p"))
-
-    pair_discounts = _discounts(_spectrum(pair_counts, "pair_count"), min_pair_count)
-    seen = pair_counts.join(unigrams.select("word", "p"), "word") \
-        .join(counts.select(F.col("word").alias("history"), F.col("count").alias("history_count")), "history") \
-        .withColumn("q", _discounted(F.col("pair_count"), pair_discounts) / F.col("history_count"))
-    seen = stored(seen.select("history", "word", "p", "q"), "pair-probabilities")
-    alphas = seen.groupBy("history").agg(F.log10((1 - F.sum("q")) / (1 - F.sum("p"))).alias("log_alpha"))
-    words = stored(unigrams.join(alphas.withColumnRenamed("history", "word"), "word", "left")
-                   .select("word", "count", F.log10("p").alias("log_p"), F.coalesce("log_alpha", F.lit(0.0)).alias("log_alpha")), "katz-words")
-    weight = words.select(F.col("word").alias("history"), "log_alpha")
-    pairs = stored(seen.join(weight, "history")
-                   .select("history", "word", (F.log10("q") - F.log10("p") - F.col("log_alpha")).alias("gain")), "katz-pairs")
-    return words, pairs, {"tokens": tokens, "words": totals["words"], "log_unknown": float(np.log10(unknown))}
-
-
-def score(docs: DataFrame, words: DataFrame, pairs: DataFrame, totals: dict, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The key of every row with ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
+    entries: DataFrame
+    tokens: int
+    words: int
+    known_share: float
+    unknown: float
+    word_discounts: dict[int, float]
+    pair_discounts: dict[int, float]
+
+
+def learn(texts: DataFrame, text: str = "text", min_pair_count: int = 2) -> KatzModel:
+    """Fit a model on a table of texts; null counts as empty, and every row has at least its end token."""
+    rows = texts.select(F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
+    parts = _text_bytes(texts, text) // PART_TEXT_BYTES + 1
+    counts = stored(rows.mapInArrow(_count_lists(parts), "part int, history binary, word binary, value binary")
+                    .groupBy("part").applyInArrow(_add_counts(min_pair_count), "history long, word long, value double"), "gram-counts")
+
+    is_word = F.col("history") == COUNT
+    spectrum = counts.groupBy(is_word.alias("is_word"), F.least("value", F.lit(LARGEST_DISCOUNTED + 2.0)).cast("int").alias("seen")) \
+        .agg(F.count("*").alias("entries"), F.sum("value").alias("total")).collect()
+    of_words = [r for r in spectrum if r["is_word"]]
+    word_discounts = _discounts({r["seen"]: r["entries"] for r in of_words})
+    pair_discounts = _discounts({r["seen"]: r["entries"] for r in spectrum if not r["is_word"]}, min_pair_count)
+    tokens, words = int(sum(r["total"] for r in of_words)), sum(r["entries"] for r in of_words)
+    mass = sum(r["entries"] * r["seen"] * word_discounts[r["seen"]] if r["seen"] in word_discounts
+               else r["total"] - r["entries"] / 2 for r in of_words)
+    unknown = (tokens - mass) / tokens if tokens else 1.0
+    known_share = 1 / tokens if tokens else 0.0
+
+    pairs = counts.filter(~is_word)
+    # A word seen once has no pair that was seen more often.
+    known = counts.filter(is_word & (F.col("value") >= min_pair_count)).select("word", F.col("value").alias("count"))
+    followers = (pairs.join(known, "word").groupBy(F.col("history").alias("word"))
+                 .agg(F.sum(_discounted(F.col("value"), pair_discounts)).alias("pair_mass"),
+                      F.sum(_discounted(F.col("count"), word_discounts) * known_share).alias("word_mass")))
+    weight = F.log10((1 - F.col("pair_mass") / F.col("count")) / (1 - F.col("word_mass")))
+    weights = stored(followers.join(known, "word").select(F.lit(BACKOFF).cast("long").alias("history"), "word", weight.alias("value")),
+                     "backoff-weights")
+    return KatzModel(counts.unionByName(weights), tokens, words, known_share, unknown, word_discounts, pair_discounts)
+
+
+def score(docs: DataFrame, model: KatzModel, text: str = "text", carry: list[str] | None = None) -> DataFrame:
+    """Every row with ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     ``score`` is the log10 probability of the whole text with its end; ``base_score`` that of an add-one
     unigram model over the same counts.  A null text counts as empty and is scored by its end token.
+    ``carry`` names the input columns to return, all by default.
     """
-    doc = F.xxhash64(F.col(f"`{key}`"), F.coalesce(F.col(f"`{text}`"), F.lit("")))
-    rows = docs.select(doc.alias("doc"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text")).dropDuplicates(["doc"])
-    count = F.coalesce("count", F.lit(0))
-    base = F.log10((count + 1) / F.lit(float(totals["tokens"] + totals["words"] + 1)))
-    backed_off = F.coalesce("log_p", F.lit(totals["log_unknown"])) + F.coalesce("log_alpha", F.lit(0.0))
-    by_word = (_words(rows).join(words, "word", "left").groupBy("doc")
-               .agg(F.sum("n").alias("n_tokens"), F.sum(F.when(count > 0, F.col("n")).otherwise(0)).alias("n_known"),
-                    F.sum(F.col("n") * base).alias("base_score"), F.sum(F.col("n") * backed_off).alias("backed_off")))
-    by_pair = _pairs(rows).join(pairs, ["history", "word"]).groupBy("doc").agg(F.sum(F.col("n") * F.col("gain")).alias("gain"))
-    found = by_word.join(by_pair, "doc", "left")
-    return (docs.select(F.col(f"`{key}`"), doc.alias("doc")).join(found, "doc")
-            .select(F.col(f"`{key}`"), "n_tokens", "n_known", "base_score",
-                    (F.col("backed_off") + F.coalesce("gain", F.lit(0.0))).alias("score")))
+    size = _text_bytes(docs, text)
+    blocks = size // BLOCK_TEXT_BYTES + 1
+    parts = (size + 8 * model.tokens) // PART_TEXT_BYTES + 1
+    rows = packed(docs, carry, text=F.coalesce(F.col(f"`{text}`"), F.lit("")))
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("row", "text"), F.lit(blocks)).cast("int"))
+    # Both uses of the blocks take all their columns, so Spark shuffles them once.
+    dealt = dealt.mapInArrow(_squeeze, T.StructType([rows.schema["row"], *T.StructType.fromDDL("text binary, block int").fields])) \
+        .repartition(blocks, "block")
+    requests = dealt.groupBy("block").applyInArrow(_requests(parts), "part int, block int, keys binary")
+    entries = model.entries.mapInArrow(_entry_lists(parts), "part int, keys binary, value binary")
+    answers = requests.groupBy("part").cogroup(entries.groupBy("part")).applyInArrow(_answer, "block int, part int, value binary")
+
+    results = T.StructType.fromDDL("n_tokens long, n_known long, base_score double, score double")
+    scalars = (model.tokens, model.words, model.known_share, model.unknown, model.word_discounts, model.pair_discounts)
+    scored = dealt.groupBy("block").cogroup(answers.groupBy("block")) \
+        .applyInArrow(_score_block(*scalars), T.StructType([rows.schema["row"], *results.fields]))
+    return unpacked(scored, **{name: F.col(name) for name in results.names})
+
+
+def _text_bytes(df: DataFrame, text: str) -> int:
+    return df.agg(F.sum(F.octet_length(F.col(f"`{text}`")).cast("long"))).first()[0] or 0
+
+
+def _tokens(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All tokens of a column, the token before each, and where each text's tokens begin."""
+    words = hash_words(texts, NON_SPACE, latin=False)
+    tokens = np.insert(words.hashes.view(np.int64), words.bounds[1:], END)
+    # The token before a text's first word is the end token of the text before it.
+    return tokens, np.append(END, tokens[:-1]), words.bounds[:-1] + np.arange(len(texts))
+
+
+def _keys(history: np.ndarray | int, word: np.ndarray) -> np.ndarray:
+    """One hash for each entry of the model."""
+    return mix(np.asarray(history, np.int64).view(np.uint64) * np.uint64(BASE) + word.view(np.uint64))
+
+
+def _parts(keys: np.ndarray, parts: int) -> np.ndarray:
+    """Parts are ranges of the hash, so keys in order are also in order of their parts."""
+    return ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Eight-byte numbers in zstandard form, like bytes together."""
+    return zstandard.ZstdCompressor(1).compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes())
+
+
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def _unpack_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(data, np.uint64), dtype=np.uint64)
+
+
+def _steps(keys: np.ndarray) -> np.ndarray:
+    """Sorted keys as differences, which have fewer bytes."""
+    return np.diff(keys, prepend=np.zeros(1, keys.dtype))
+
+
+def _slices(part: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """The parts that occur in a sorted column and where they stand."""
+    begins = np.flatnonzero(np.diff(part, prepend=-1))
+    for begin, end in zip(begins, np.append(begins[1:], len(part))):
+        yield int(part[begin]), slice(begin, end)
+
 
+def _count_lists(parts: int):
+    """Counts of the distinct words and pairs in each batch of texts, one list for each part."""
 
-def _words(rows: DataFrame) -> DataFrame:
-    """Tokens of each text with their number; every token is a history as often as it is a word."""
-    return rows.mapInArrow(_token_rows(pairs=False), "doc long, word long, n long")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, 0, BLOCK_TEXT_BYTES):
+            tokens, before, _ = _tokens(batch.column(0))
+            for history, word in ((np.full(len(tokens), COUNT), tokens), (before, tokens)):
+                keys, first, count = np.unique(_keys(history, word), return_index=True, return_counts=True)
+                part, history, word = _parts(keys, parts), history[first], word[first]
+                order = np.lexsort((history, part))
+                part, history, word, count = part[order], history[order], word[order], count[order]
+                for n, at in _slices(part):
+                    yield pa.RecordBatch.from_pydict({"part": pa.array([n], pa.int32()), "history": [_pack(_steps(history[at]))],
+                                                      "word": [_pack(word[at])], "value": [_pack(count[at])]})
+
+    return run
+
+
+def _add_counts(min_pair_count: int):
+    def run(lists: pa.Table) -> pa.Table:
+        history = np.concatenate([np.cumsum(_unpack(b, np.int64)) for b in lists.column("history").to_pylist()])
+        word, count = (np.concatenate([_unpack(b, np.int64) for b in lists.column(name).to_pylist()]) for name in ("word", "value"))
+        keys = _keys(history, word)
+        order = np.argsort(keys)
+        begins = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+        total, first = np.add.reduceat(count[order], begins), order[begins]
+        kept = (total >= min_pair_count) | (history[first] == COUNT)
+        first, total = first[kept], total[kept]
+        return pa.table({"history": history[first], "word": word[first], "value": total.astype(float)})
+
+    return run
 
 
-def _pairs(rows: DataFrame) -> DataFrame:
-    return rows.mapInArrow(_token_rows(pairs=True), "doc long, history long, word long, n long")
+def _requests(parts: int):
+    def run(texts: pa.Table) -> pa.Table:
+        tokens, before, _ = _tokens(_unsqueezed(texts))
+        keys = _block_keys(tokens, before)
+        found = [(n, _pack(_steps(keys[at]))) for n, at in _slices(_parts(keys, parts))]
+        return pa.table({"part": pa.array([n for n, _ in found], pa.int32()),
+                         "block": pa.array([texts.column("block")[0].as_py()] * len(found), pa.int32()),
+                         "keys": pa.array([k for _, k in found], pa.binary())})
+
+    return run
+
+
+def _block_keys(tokens: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """The model entries that a block's tokens need, each once and in order."""
+    words = np.unique(tokens)
+    return np.unique(np.concatenate([_keys(before, tokens), _keys(COUNT, words), _keys(BACKOFF, words)]))
 
 
-def _token_rows(pairs: bool):
+def _entry_lists(parts: int):
+    """Entries of the model packed for each part."""
+
+    def lists(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        history, word, value = (np.concatenate([b.column(n).to_numpy() for b in held]) for n in range(3))
+        keys = _keys(history, word)
+        order = np.argsort(keys)
+        keys, value = keys[order], value[order]
+        for n, at in _slices(_parts(keys, parts)):
+            yield pa.RecordBatch.from_pydict({"part": pa.array([n], pa.int32()), "keys": [_pack(_steps(keys[at]))], "value": [_pack(value[at])]})
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 1):
-            words = hash_words(batch.column(1), NON_SPACE, latin=False)
-            docs = batch.column(0).to_numpy()
-            # Every text's words followed by its end token.
-            tokens = np.insert(words.hashes.view(np.int64), words.bounds[1:], END)
-            doc = np.repeat(docs, np.diff(words.bounds) + 1)
-            # The token before a text's first word is the end token of the text before it.
-            columns = [doc, np.append(END, tokens[:-1]), tokens] if pairs else [doc, tokens]
-            order = np.lexsort(columns[::-1])
-            columns = [c[order] for c in columns]
-            new = np.flatnonzero(np.logical_or.reduce([np.diff(c, prepend=c[:1] + 1) != 0 for c in columns])) if len(order) else order
-            names = ["doc", "history", "word", "n"] if pairs else ["doc", "word", "n"]
-            yield pa.RecordBatch.from_arrays([pa.array(c[new]) for c in columns] + [pa.array(np.diff(new, append=len(order)))], names=names)
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(b.num_rows for b in held) >= ENTRIES_PER_LIST:
+                yield from lists(held)
+                held = []
+        if held:
+            yield from lists(held)
 
     return run
 
 
-def _spectrum(counts: DataFrame, column: str) -> dict[int, int]:
-    """How many entries have each small count."""
-    small = counts.filter(F.col(column) <= LARGEST_DISCOUNTED + 1)
-    return {r[0]: r[1] for r in small.groupBy(column).count().collect()}
+def _answer(requests: pa.Table, entries: pa.Table) -> pa.Table:
+    """For each list of keys the values in the model, zero where it has none."""
+    keys = np.concatenate([np.empty(0, np.uint64), *map(_unpack_keys, entries.column("keys").to_pylist())])
+    value = np.concatenate([np.empty(0), *(_unpack(b, np.float64) for b in entries.column("value").to_pylist())])
+    order = np.argsort(keys)
+    keys, value = np.append(keys[order], np.uint64(0)), np.append(value[order], 0.0)
+    answers = []
+    for wanted in map(_unpack_keys, requests.column("keys").to_pylist()):
+        at = np.searchsorted(keys[:-1], wanted)
+        answers.append(_pack(np.where(keys[at] == wanted, value[at], 0.0)))
+    return pa.table({"block": requests.column("block"), "part": requests.column("part"), "value": pa.array(answers, pa.binary())})
+
+
+def _score_block(n_tokens: int, n_words: int, known_share: float, unknown: float, word_discounts: dict, pair_discounts: dict):
+    """Each token's probability: from its pair where the model has it, else backed off to the word, else to the unknown."""
+
+    def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        tokens, before, begins = _tokens(_unsqueezed(texts))
+        keys, words = _block_keys(tokens, before), np.unique(tokens)
+        values = np.concatenate([_unpack(b, np.float64) for b in answers.sort_by("part").column("value").to_pylist()])
+        count, weight = (values[np.searchsorted(keys, _keys(kind, words))] for kind in (COUNT, BACKOFF))
+        pair = values[np.searchsorted(keys, _keys(before, tokens))]
+        at = np.searchsorted(words, tokens)
+        prior = np.append(np.searchsorted(words, [END]), at[:-1])
+
+        known = count > 0
+        share = np.log10(np.where(known, _kept(count, word_discounts) * known_share, unknown))
+        base = np.log10((count + 1) / (n_tokens + n_words + 1))
+        found = pair > 0
+        log_p = weight[prior] + share[at]
+        log_p[found] = np.log10(_kept(pair[found], pair_discounts) / count[prior[found]])
+        return pa.table({"row": texts.column("row"), "n_tokens": np.diff(begins, append=len(tokens)),
+                         "n_known": np.add.reduceat(known[at].astype(np.int64), begins),
+                         "base_score": np.add.reduceat(base[at], begins), "score": np.add.reduceat(log_p, begins)})
+
+    return run
+
+
+def _squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts in zstandard form, which halves what the shuffle writes."""
+    pack = zstandard.ZstdCompressor().compress
+    for batch in batches:
+        texts = pa.array([pack(t.as_py().encode()) for t in batch.column(1)], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column(0), texts, batch.column(2)], names=["row", "text", "block"])
+
+
+def _unsqueezed(texts: pa.Table) -> pa.StringArray:
+    unpack = zstandard.ZstdDecompressor().decompress
+    return pa.array([unpack(t.as_py()).decode() for t in texts.column("text")], pa.string())
 
 
 def _discounts(spectrum: dict[int, int], lowest: int = 1) -> dict[int, float]:
@@ -131,7 +293,14 @@ def _discounts(spectrum: dict[int, int], lowest: int = 1) -> dict[int, float]:
 
 
 def _discounted(count: Column, discounts: dict[int, float]) -> Column:
-    out = count.cast("double")
+    out = count - 0.5
     for r, value in discounts.items():
         out = F.when(count == r, F.lit(r * value)).otherwise(out)
     return out
+
+
+def _kept(count: np.ndarray, discounts: dict[int, float]) -> np.ndarray:
+    out = np.maximum(count - 0.5, 0.5)
+    for r, value in discounts.items():
+        out[count == r] = r * value
+    return out

@@ -6,6 +6,7 @@ import math
 import os
 import random
 
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -53,16 +54,36 @@ def test_quality_separates_made_up_styles(spark):
 def test_backoff_distributions_sum_to_one(spark):
     source = random.Random(3)
     texts = [" ".join(source.choices("abcdefghij", weights=range(1, 11), k=12)) for _ in range(60)] + [None, "", "Z z"]
-    words, pairs, totals = katz.learn(table(spark, texts))
-    by_word = {r.word: r for r in words.collect()}
-    gain = {(r.history, r.word): r.gain for r in pairs.collect()}
-    assert math.isclose(sum(10 ** r.log_p for r in by_word.values()) + 10 ** totals["log_unknown"], 1)
-    for history, h in by_word.items():
-        seen = sum(10 ** (h.log_alpha + w.log_p + gain.get((history, word), 0)) for word, w in by_word.items())
-        assert math.isclose(seen + 10 ** (h.log_alpha + totals["log_unknown"]), 1), history
-    scored = katz.score(table(spark, ["a b", "unheard", None, None]), words, pairs, totals).collect()
-    assert sorted((r.n_tokens, r.n_known) for r in scored) == [(1, 1), (1, 1), (2, 1), (3, 3)]
-    assert all(r.score < 0 for r in scored)
+    model = katz.learn(table(spark, texts))
+    value = {(r.history, r.word): r.value for r in model.entries.collect()}
+    count = {word: n for (kind, word), n in value.items() if kind == katz.COUNT}
+    assert model.tokens == sum(count.values()) == 60 * 13 + 5 and model.words == len(count) == 12
+
+    def kept(n, discounts):
+        return n * discounts[n] if n in discounts else n - 0.5
+
+    def word_share(word):
+        return kept(count[word], model.word_discounts) / model.tokens if word in count else model.unknown
+
+    def share(history, word):
+        if (history, word) in value:
+            return kept(value[history, word], model.pair_discounts) / count[history]
+        return 10 ** value.get((katz.BACKOFF, history), 0) * word_share(word)
+
+    for history in count:
+        assert math.isclose(sum(share(history, word) for word in [*count, "unheard"]), 1)
+
+    tried = ["a b", "unheard", None, None, "J i\tj h " * 50, *texts[:9]]
+    scored = katz.score(table(spark, tried), model).collect()
+    assert len(scored) == len(tried)
+    for r in scored:
+        tokens, before, _ = katz._tokens(pa.array([tried[r.doc_id] or ""]))
+        assert math.isclose(r.score, sum(math.log10(share(h, w)) for h, w in zip(before.tolist(), tokens.tolist())))
+        base = [math.log10((count.get(w, 0) + 1) / (model.tokens + model.words + 1)) for w in tokens.tolist()]
+        assert math.isclose(r.base_score, sum(base)) and r.row == "mine"
+        assert (r.n_tokens, r.n_known) == (len(tokens), sum(w in count for w in tokens.tolist()))
+    assert katz.score(table(spark, []), model).count() == 0
+    assert [r.n_known for r in katz.score(table(spark, ["a b"]), katz.learn(table(spark, []))).collect()] == [0]
 
 
 def test_leaks_are_found_and_clean_texts_left_alone(spark):
