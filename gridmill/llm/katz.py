@@ -200,8 +200,22 @@ def _requests(parts: int):
 
 def _block_keys(tokens: np.ndarray, before: np.ndarray) -> np.ndarray:
     """The model entries that a block's tokens need, each once and in order."""
-    words = np.unique(tokens)
-    return np.unique(np.concatenate([_keys(before, tokens), _keys(COUNT, words), _keys(BACKOFF, words)]))
+    words = _distinct(tokens)
+    return _distinct(np.concatenate([_keys(before, tokens), _keys(COUNT, words), _keys(BACKOFF, words)]))
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Distinct values in order; sorting numbers takes a tenth of the time of numpy's hashing ``unique``."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[:len(values)]]
+
+
+def _places(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted value stands; looking them up in order keeps the search within the processor's cache."""
+    order = np.argsort(wanted)
+    places = np.empty(len(wanted), np.int64)
+    places[order] = np.searchsorted(ordered, wanted[order])
+    return places
 
 
 def _entry_lists(parts: int):
@@ -246,11 +260,11 @@ def _score_block(n_tokens: int, n_words: int, known_share: float, unknown: float
 
     def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, before, begins = _tokens(_unsqueezed(texts))
-        keys, words = _block_keys(tokens, before), np.unique(tokens)
+        keys, words = _block_keys(tokens, before), _distinct(tokens)
         values = np.concatenate([_unpack(b, np.float64) for b in answers.sort_by("part").column("value").to_pylist()])
-        count, weight = (values[np.searchsorted(keys, _keys(kind, words))] for kind in (COUNT, BACKOFF))
-        pair = values[np.searchsorted(keys, _keys(before, tokens))]
-        at = np.searchsorted(words, tokens)
+        count, weight = (values[_places(keys, _keys(kind, words))] for kind in (COUNT, BACKOFF))
+        pair = values[_places(keys, _keys(before, tokens))]
+        at = _places(words, tokens)
         prior = np.append(np.searchsorted(words, [END]), at[:-1])
 
         known = count > 0
