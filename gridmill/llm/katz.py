@@ -84,7 +84,9 @@ def score(docs: DataFrame, model: KatzModel, text: str = "text", carry: list[str
 
     ``score`` is the log10 probability of the whole text with its end; ``base_score`` that of an add-one
     unigram model over the same counts.  A null text counts as empty and is scored by its end token.
-    ``carry`` names the input columns to return, all by default.
+    All unknown words count as one outcome, in both scores: each gets what the model leaves to unknown words
+    together, so compare texts with many of them by ``n_known`` too.  ``carry`` names the input columns to return,
+    all by default.
     """
     size = _text_bytes(docs, text)
     blocks = size // BLOCK_TEXT_BYTES + 1
