@@ -54,10 +54,12 @@ def test_quality_separates_made_up_styles(spark):
 def test_backoff_distributions_sum_to_one(spark):
     source = random.Random(3)
     texts = [" ".join(source.choices("abcdefghij", weights=range(1, 11), k=12)) for _ in range(60)] + [None, "", "Z z"]
+    # One word always follows another, often enough for its count to be trusted.
+    texts += ["q r"] * 8
     model = katz.learn(table(spark, texts))
     value = {(r.history, r.word): r.value for r in model.entries.collect()}
     count = {word: n for (kind, word), n in value.items() if kind == katz.COUNT}
-    assert model.tokens == sum(count.values()) == 60 * 13 + 5 and model.words == len(count) == 12
+    assert model.tokens == sum(count.values()) == 60 * 13 + 5 + 8 * 3 and model.words == len(count) == 14
 
     def kept(n, discounts):
         return n * discounts[n] if n in discounts else n - 0.5
