@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridmill.llm.frames import packed, partitions_for, unpacked
+from gridmill.llm.frames import bound_batches, packed, partitions_for, unpacked
 
 # The split pattern of the byte-level rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -53,6 +53,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", pattern
     ids.  ``carry`` names the input columns to return, all by default.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     rows = packed(docs, carry, text=F.coalesce(F.col(f"`{text}`"), F.lit("")))
     total = docs.agg(F.sum(F.octet_length(F.col(f"`{text}`")).cast("long"))).first()[0] or 0
     blocks = max(partitions_for(docs), total // BLOCK_TEXT_BYTES + 1)

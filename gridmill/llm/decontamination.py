@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridmill.llm.frames import packed, unpacked
+from gridmill.llm.frames import bound_batches, packed, unpacked
 from gridmill.llm.word_hash import Words, hash_words, small_batches
 
 ITEMS_PER_BLOCK = 1_000
@@ -83,6 +83,7 @@ def _blocks(docs: DataFrame, benchmark: DataFrame, text: str, item: str) -> Iter
 
     Longer items than ``ITEM_BYTES`` are refused, which bounds a block's size.
     """
+    bound_batches(docs.sparkSession)
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
     rows = benchmark.select(F.col(f"`{item}`").cast("string").alias("item"), F.col("text"), answer.alias("answer")).filter("text is not null").distinct()
     size = rows.agg(F.count("*").alias("items"), F.max(F.octet_length("text")).alias("longest")).first()

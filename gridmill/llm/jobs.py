@@ -92,7 +92,8 @@ def quality_model(spark: SparkSession, folder: str, labelled_documents: int = 50
     total = max(labels.count(), 1)
     chosen = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(total)) < labelled_documents)
     texts = read_table(spark, folder, "documents").select("doc_id", "text")
-    return quality.fit(frames.stored(texts.join(F.broadcast(chosen), "doc_id"), "labelled-texts"))
+    with frames.scratch_folder(spark, "quality") as folder:
+        return quality.fit(frames.stored(texts.join(F.broadcast(chosen), "doc_id"), "labelled-texts", folder))
 
 
 def held_out(doc_id: Column) -> Column:

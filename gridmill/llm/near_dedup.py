@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from gridmill.llm.components import component_roots
 from gridmill.llm.exact_dedup import filter_slots, marked_slots, with_hits
-from gridmill.llm.frames import packed, stored, unpacked
+from gridmill.llm.frames import bound_batches, packed, scratch_folder, stored, unpacked
 from gridmill.llm.word_hash import hash_words, mix, shingles, small_batches
 
 WIDTH, SIMILARITY = 5, 0.8
@@ -66,7 +66,10 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     linked = stored(texts.join(roots.withColumnRenamed("node", "digest"), "digest"), "linked-texts")
     first = linked.groupBy("root").agg(F.min(F.struct("key", "digest")).alias("first")).select(F.col("first.digest").alias("digest"))
     dropped = stored(linked.join(first, "digest", "left_anti").select("digest"), "near-copies")
-    return unpacked(packed(docs, digest=_digest(text)).join(dropped, "digest", "left_anti"))
+    # Only rows that the filter cannot clear are shuffled to be looked up.
+    tested = _tested(packed(docs, digest=_digest(text)), dropped)
+    kept = tested.filter("maybe").join(dropped, "digest", "left_anti")
+    return unpacked(tested.filter("not maybe").select("row").union(kept.select("row")))
 
 
 def _digest(text: str):
@@ -77,46 +80,50 @@ def _digest(text: str):
 def _classes(docs: DataFrame, text: str, similarity: float, key) -> tuple[DataFrame, DataFrame]:
     """The signature of every row, and the root of every text that is linked to another."""
     spark = docs.sparkSession
+    bound_batches(spark)
     rows = docs.select(key.alias("key"), _digest(text).alias("digest"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
     weights = spark.sparkContext.broadcast(_slot_weights(rows))
     key_type = rows.schema["key"].dataType.simpleString()
     signatures = stored(rows.mapInArrow(_sign(weights), f"key {key_type}, digest binary, bands array<long>"), "signatures")
+    with scratch_folder(spark, "near-pairs") as folder:
+        return signatures, component_roots(_links(rows, signatures, weights, similarity, folder))
 
+
+def _links(rows: DataFrame, signatures: DataFrame, weights, similarity: float, folder: str) -> DataFrame:
+    """Pairs ``a``, ``b`` of similar texts that join all texts of a class; working tables go to ``folder``."""
     one = signatures.groupBy("digest").agg(F.min("bands").alias("bands")).filter(F.size("bands") > 0)
     members = one.select("digest", F.posexplode("bands").alias("band", "value"), F.col("bands")[0].alias("order"))
     sizes = members.groupBy("band", "value").agg(F.count("*").alias("size")).filter("size > 1")
-    crowded = stored(members.join(stored(sizes, "bucket-sizes"), ["band", "value"]), "buckets")
+    crowded = stored(members.join(stored(sizes, "bucket-sizes", folder), ["band", "value"]), "buckets", folder)
     central = crowded.groupBy("digest").agg(F.sum("size").alias("weight"))
-    waiting = stored(crowded.join(central, "digest").select("digest", "band", "value", "order", "weight"), "bucket-members")
+    waiting = stored(crowded.join(central, "digest").select("digest", "band", "value", "order", "weight"), "bucket-members", folder)
 
     # The shingles of every text that shares a bucket, for the comparisons of all rounds.
     # The stored list lets adaptive execution split a partition that one text's copies have filled.
-    wanted = stored(waiting.select("digest").distinct(), "compared-texts")
-    sets = stored(_likely(rows.select("digest", "text"), wanted).join(wanted, "digest")
-                  .mapInArrow(_shingle_sets, "digest binary, shingles binary").dropDuplicates(["digest"]), "shingle-sets")
+    wanted = stored(waiting.select("digest").distinct(), "compared-texts", folder)
+    sets = stored(_tested(rows.select("digest", "text"), wanted).filter("maybe").select("digest", "text").join(wanted, "digest")
+                  .mapInArrow(_shingle_sets, "digest binary, shingles binary").dropDuplicates(["digest"]), "shingle-sets", folder)
     links, tried = None, None
     while True:
         pairs = _pairs(waiting)
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        found = stored(_compare(pairs, sets, weights).withColumn("linked", F.col("similarity") >= similarity), "comparisons")
+        found = stored(_compare(pairs, sets, weights, folder).withColumn("linked", F.col("similarity") >= similarity), "comparisons", folder)
         new = found.filter("linked").select("a", "b")
         if new.limit(1).count() == 0:
             break
         links = new if links is None else links.union(new)
         tried = found.select("a", "b") if tried is None else tried.union(found.select("a", "b"))
         placed = new.select(F.col("a").alias("digest")).union(new.select("b")).distinct()
-        waiting = stored(waiting.join(placed, "digest", "left_anti"), "bucket-members")
-    if links is None:
-        links = found.filter("linked").select("a", "b")
-    return signatures, component_roots(links)
+        waiting = stored(waiting.join(placed, "digest", "left_anti"), "bucket-members", folder)
+    return new if links is None else links
 
 
-def _likely(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose digest may be wanted, by a Bloom filter of fixed size."""
+def _tested(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows with ``maybe``: their digest may be among the wanted, by a Bloom filter of fixed size."""
     slots = filter_slots(F.xxhash64("digest"), FILTER_BITS // 2)
     marked = stored(marked_slots(wanted.select(F.explode(F.array(*slots)).alias("slot")), least=1), "text-filter")
-    return with_hits(rows, marked, slots).filter("maybe").select(*rows.columns)
+    return with_hits(rows, marked, slots)
 
 
 def _pairs(waiting: DataFrame) -> DataFrame:
@@ -129,10 +136,10 @@ def _pairs(waiting: DataFrame) -> DataFrame:
     return star.union(chain).filter("a != b").distinct()
 
 
-def _compare(pairs: DataFrame, sets: DataFrame, weights) -> DataFrame:
+def _compare(pairs: DataFrame, sets: DataFrame, weights, folder: str) -> DataFrame:
     """The weighted Jaccard similarity of every pair, grouped by its first text in groups of bounded size."""
     sized = pairs.groupBy("a").agg(F.count("*").alias("n")).withColumn("groups", F.ceil(F.col("n") / MEMBERS_PER_TASK_GROUP).cast("int"))
-    spread = stored(pairs.join(sized, "a").withColumn("part", F.pmod(F.xxhash64("b"), F.col("groups")).cast("int")), "pairs")
+    spread = stored(pairs.join(sized, "a").withColumn("part", F.pmod(F.xxhash64("b"), F.col("groups")).cast("int")), "pairs", folder)
     heads = spread.select("a", "part").distinct().join(sets.withColumnRenamed("digest", "a"), "a").toDF("head", "head_part", "head_shingles")
     tails = spread.select("a", "part", "b").join(sets.withColumnRenamed("digest", "b"), "b")
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridmill.llm.frames import packed, unpacked
+from gridmill.llm.frames import bound_batches, packed, unpacked
 
 BLOCK_BYTES = 1_000
 LEVEL = 3
@@ -65,6 +65,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "quality", sample_
     ``sample_documents`` other documents fit the curve, both chosen by hash over all rows.  With one label
     only, or none, every text gets the share of good labels as its score (0.5 without labels).
     """
+    bound_batches(labelled.sparkSession)
     rows = labelled.filter(F.col(f"`{label}`").isin(0, 1) & (F.octet_length(f"`{text}`") > 0)) \
         .select(F.col(f"`{label}`").cast("int").alias("label"), F.encode(F.col(f"`{text}`"), "UTF-8").alias("text"))
     rows = rows.withColumn("order", F.crc32("text"))
@@ -86,6 +87,7 @@ def score(docs: DataFrame, model: CompressionModel, text: str = "text", carry: l
     Whole texts are scored.  A null text counts as empty, and an empty text gets the curve's value at no
     difference.  ``carry`` names the input columns to return, all by default.
     """
+    bound_batches(docs.sparkSession)
     whole = packed(docs, carry, text=F.encode(F.coalesce(F.col(f"`{text}`"), F.lit("")), "UTF-8"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
