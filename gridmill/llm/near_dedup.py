@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 from gridmill.llm.components import component_roots
 from gridmill.llm.exact_dedup import filter_slots, marked_slots, with_hits
 from gridmill.llm.frames import bound_batches, packed, scratch_folder, stored, unpacked
-from gridmill.llm.word_hash import hash_words, mix, shingles, small_batches
+from gridmill.llm.word_hash import BASE, hash_words, mix, shingles, small_batches
 
 WIDTH, SIMILARITY = 5, 0.8
 BANDS, DRAWS_PER_BAND = 14, 4
 # Shingles share random numbers and frequency counts by the low bits of their hash.
 SLOTS = 1 << 16
+SLOTS_AT_ONCE = 1 << 11
 COMMON_SHARE = 0.5
 # Keeps the frequencies of small corpora from looking common.
 EXTRA_DOCUMENTS = 1_000
@@ -188,31 +189,41 @@ def _slot_weights(rows: DataFrame) -> np.ndarray:
     return weights
 
 
-def _random_numbers() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The sampler's r, ln c and beta for each slot and seed, and its value for a weight of one.
+def _random_numbers(slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sampler's r, ln c (both of gamma variables) and beta (uniform) for each slot and seed, from hashes of both."""
+    seeds = np.arange(1, BANDS * DRAWS_PER_BAND + 1, dtype=np.uint64)
 
-    Each task makes them anew, as workers that kept them would hold 59 MB for good.
+    def uniform(stream: int) -> np.ndarray:
+        bits = mix(slots.astype(np.uint64)[:, None] * np.uint64(BASE) + mix(seeds + np.uint64(stream << 32)))
+        return ((bits >> np.uint64(41)).astype(np.float32) + np.float32(0.5)) / np.float32(1 << 23)
+
+    return -np.log(uniform(0) * uniform(1)), np.log(-np.log(uniform(2) * uniform(3))), uniform(4)
+
+
+def _ranks_at_one() -> np.ndarray:
+    """The sampler's value of every slot and seed for a weight of one, which nearly all shingles have.
+
+    Only this table is held, 15 MB; the numbers behind it are made again for other weights.
     """
-    source = np.random.Generator(np.random.PCG64(20_300_101))
-    size = (SLOTS, BANDS * DRAWS_PER_BAND)
-    r, c = (source.standard_gamma(2, size).astype(np.float32) for _ in range(2))
-    beta = source.random(size, np.float32)
-    return r, np.log(c), beta, np.log(c) + r * beta - r
+    ranks = np.empty((SLOTS, BANDS * DRAWS_PER_BAND), np.float32)
+    for start in range(0, SLOTS, SLOTS_AT_ONCE):
+        r, log_c, beta = _random_numbers(np.arange(start, start + SLOTS_AT_ONCE))
+        ranks[start:start + SLOTS_AT_ONCE] = log_c + r * beta - r
+    return ranks
 
 
-def _draw(found: np.ndarray, weights: np.ndarray, numbers: tuple) -> np.ndarray:
+def _draw(found: np.ndarray, weights: np.ndarray, at_one: np.ndarray) -> np.ndarray:
     """One draw per seed, as a hash of the shingle and its weight level."""
     values, counts = np.unique(found, return_counts=True)
     slots = (values & np.uint64(SLOTS - 1)).astype(np.int64)
-    r, log_c, beta, at_one = numbers
     rank = at_one[slots]
     level = np.zeros(0)
     weight = counts * weights[slots]
     other = np.flatnonzero(weight != 1)
     if len(other):
-        chosen = slots[other]
-        level = np.floor(np.log(weight[other])[:, None] / r[chosen] + beta[chosen])
-        rank[other] = log_c[chosen] - r[chosen] * (level - beta[chosen]) - r[chosen]
+        r, log_c, beta = _random_numbers(slots[other])
+        level = np.floor(np.log(weight[other])[:, None] / r + beta)
+        rank[other] = log_c - r * (level - beta) - r
     best = rank.argmin(axis=0)
     drawn = values[best]
     if len(other):
@@ -226,14 +237,14 @@ def _sign(weights):
     """Band keys of every text; a text without words has none."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = _random_numbers()
+        at_one = _ranks_at_one()
         factors = mix(np.arange(1, DRAWS_PER_BAND + 1, dtype=np.uint64)) | np.uint64(1)
         for batch in small_batches(batches, 2):
             words = hash_words(batch.column(2))
             bands = []
             for n in range(batch.num_rows):
                 found = shingles(words, n, WIDTH)
-                keys = mix((_draw(found, weights.value, numbers).reshape(BANDS, DRAWS_PER_BAND) * factors).sum(axis=1)) if len(found) else found
+                keys = mix((_draw(found, weights.value, at_one).reshape(BANDS, DRAWS_PER_BAND) * factors).sum(axis=1)) if len(found) else found
                 bands.append(keys.view(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(bands, pa.list_(pa.int64()))], names=["key", "digest", "bands"])
 

@@ -41,7 +41,7 @@ class Words:
     text_bounds: np.ndarray
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], column: int, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterator[pa.RecordBatch], column: int, most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``most_bytes`` of text, or one longer text, to bound a task's memory."""
     for batch in batches:
         texts = batch.column(column)
