@@ -3,9 +3,10 @@
 A text is a weighted set of five-word shingles, each weighing its count times its inverse document frequency.
 Improved consistent weighted sampling draws, for each of many seeds, one shingle such that two texts draw the
 same one as often as their weighted Jaccard similarity says.  Groups of draws (bands) are bucket keys.  In each
-bucket every text is compared with the bucket's most central text and with its neighbour in signature order, so
-the work grows with the number of texts and not with its square; texts that match neither are tried again among
-themselves.  A comparison computes the exact weighted Jaccard similarity, and linked texts form classes.
+bucket every text is compared with a central text and with its neighbour in an order, which joins most copies with
+work that grows with the number of texts.  Where a bucket still holds several classes, this is repeated between them
+with another central text and order.  What then remains apart is compared pair by pair, so that texts of one bucket
+are in different classes only if no link joins them.  Comparisons compute the exact weighted Jaccard similarity.
 
 Inverse document frequency takes full weight until a shingle stands in half of all documents.  Below that, a large
 group of copies would make its own shared text look common, and so make its members look less alike.
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from gridmill.llm.components import component_roots
 from gridmill.llm.exact_dedup import filter_slots, marked_slots, with_hits
-from gridmill.llm.frames import bound_batches, packed, scratch_folder, stored, unpacked
+from gridmill.llm.frames import bound_batches, packed, partitions_for, scratch_folder, stored, unpacked
 from gridmill.llm.word_hash import BASE, hash_words, mix, shingles, small_batches
 
 WIDTH, SIMILARITY = 5, 0.8
@@ -35,6 +36,11 @@ COMMON_SHARE = 0.5
 # Keeps the frequencies of small corpora from looking common.
 EXTRA_DOCUMENTS = 1_000
 MEMBERS_PER_TASK_GROUP = 200
+# Rounds of comparisons with central texts; more of them leave fewer texts to be compared pair by pair.
+ROUNDS = 2
+# Bounds of one task group when texts are compared pair by pair, and of the tables it multiplies.
+PART_BYTES = 4 << 20
+TEXTS_AT_ONCE, SHINGLES_AT_ONCE = 1_000, 1_000
 # Size of the filter that spares texts without a partner the shuffle; a full filter only spares fewer.
 FILTER_BITS = 2 ** 26
 
@@ -97,27 +103,34 @@ def _links(rows: DataFrame, signatures: DataFrame, weights, similarity: float, f
     sizes = members.groupBy("band", "value").agg(F.count("*").alias("size")).filter("size > 1")
     crowded = stored(members.join(stored(sizes, "bucket-sizes", folder), ["band", "value"]), "buckets", folder)
     central = crowded.groupBy("digest").agg(F.sum("size").alias("weight"))
-    waiting = stored(crowded.join(central, "digest").select("digest", "band", "value", "order", "weight"), "bucket-members", folder)
+    buckets = stored(crowded.join(central, "digest").select("digest", "band", "value", "order", "weight"), "bucket-members", folder)
 
     # The shingles of every text that shares a bucket, for the comparisons of all rounds.
     # The stored list lets adaptive execution split a partition that one text's copies have filled.
-    wanted = stored(waiting.select("digest").distinct(), "compared-texts", folder)
+    wanted = stored(buckets.select("digest").distinct(), "compared-texts", folder)
     sets = stored(_tested(rows.select("digest", "text"), wanted).filter("maybe").select("digest", "text").join(wanted, "digest")
                   .mapInArrow(_shingle_sets, "digest binary, shingles binary").dropDuplicates(["digest"]), "shingle-sets", folder)
-    links, tried = None, None
-    while True:
-        pairs = _pairs(waiting)
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        found = stored(_compare(pairs, sets, weights, folder).withColumn("linked", F.col("similarity") >= similarity), "comparisons", folder)
-        new = found.filter("linked").select("a", "b")
-        if new.limit(1).count() == 0:
-            break
-        links = new if links is None else links.union(new)
-        tried = found.select("a", "b") if tried is None else tried.union(found.select("a", "b"))
-        placed = new.select(F.col("a").alias("digest")).union(new.select("b")).distinct()
-        waiting = stored(waiting.join(placed, "digest", "left_anti"), "bucket-members", folder)
-    return new if links is None else links
+    # At first every text is a class of its own.
+    divided, links = buckets.withColumns({"root": F.col("digest"), "largest": F.col("digest")}), None
+    for n in range(ROUNDS):
+        compared = _compare(_pairs(divided, n), sets, weights, folder)
+        found = stored(compared.filter(F.col("similarity") >= similarity).select("a", "b"), "near-links", folder)
+        links = found if links is None else links.union(found)
+        divided = _divided(buckets, component_roots(links, folder), folder)
+    return links.union(stored(_links_between(divided, sets, weights, similarity, folder), "near-links", folder))
+
+
+def _divided(buckets: DataFrame, roots: DataFrame, folder: str) -> DataFrame:
+    """The members of all buckets that hold several classes, with their class ``root`` and the bucket's largest class.
+
+    Buckets of two texts are left out, as these have been compared.
+    """
+    members = stored(buckets.join(roots.withColumnRenamed("node", "digest"), "digest", "left")
+                     .withColumn("root", F.coalesce("root", "digest")), "bucket-members", folder)
+    classes = members.groupBy("band", "value", "root").agg(F.count("*").alias("size"))
+    several = classes.groupBy("band", "value").agg(F.max(F.struct("size", "root")).alias("most"), F.count("*").alias("classes"), F.sum("size").alias("size")) \
+        .filter("classes > 1 and size > 2").select("band", "value", F.col("most.root").alias("largest"))
+    return stored(members.join(several, ["band", "value"]), "divided-buckets", folder)
 
 
 def _tested(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -127,14 +140,97 @@ def _tested(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return with_hits(rows, marked, slots)
 
 
-def _pairs(waiting: DataFrame) -> DataFrame:
-    """Each bucket member with the bucket's most central text and with the one before it in signature order."""
-    heads = waiting.groupBy("band", "value").agg(F.max(F.struct("weight", "digest")).alias("head"), F.count("*").alias("size")).filter("size > 1")
-    star = waiting.join(heads, ["band", "value"]).select(F.col("head.digest").alias("a"), F.col("digest").alias("b"))
-    inside = Window.partitionBy("band", "value").orderBy("order", "digest")
-    chain = waiting.select(F.lag("digest").over(inside).alias("a"), F.col("digest").alias("b")).filter("a is not null")
+def _pairs(members: DataFrame, n: int) -> DataFrame:
+    """Each bucket member with a text of the bucket's largest class and with the one before it, unless they share a class.
+
+    Round 0 takes the most central text and signature order, later rounds another text and order each.
+    """
+    shuffled = F.xxhash64("digest", F.lit(n))
+    central, order = (F.col("weight"), F.col("order")) if n == 0 else (shuffled, shuffled)
+    heads = members.filter("root = largest").groupBy("band", "value").agg(F.max(F.struct(central.alias("place"), "digest", "root")).alias("head"))
+    star = members.join(heads, ["band", "value"]).filter("root != head.root").select(F.col("head.digest").alias("a"), F.col("digest").alias("b"))
+    inside = Window.partitionBy("band", "value").orderBy(order, "digest")
+    chain = members.select(F.lag(F.struct("digest", "root")).over(inside).alias("before"), "digest", "root") \
+        .filter("before.root != root").select(F.col("before.digest").alias("a"), F.col("digest").alias("b"))
     # The more central text comes first in a pair, so that its shingles are read once for many members.
-    return star.union(chain).filter("a != b").distinct()
+    return star.union(chain).distinct()
+
+
+def _links_between(divided: DataFrame, sets: DataFrame, weights, similarity: float, folder: str) -> DataFrame:
+    """Links that join all classes of a bucket which any pair of their texts links.
+
+    All buckets with the same largest class are taken together, as they hold much the same texts.  Each text outside
+    that class is compared with all others, in parts of bounded size.
+    """
+    seats = divided.select(F.col("largest").alias("hall"), "digest", "root").distinct() \
+        .join(sets.select("digest", F.octet_length("shingles").alias("bytes")), "digest")
+    seats = stored(seats.withColumn("guest", F.col("root") != F.col("hall")), "class-neighbours", folder)
+
+    def parts(size):
+        return F.ceil(F.sum(size) / PART_BYTES).cast("int")
+
+    halls = seats.groupBy("hall").agg(parts(F.col("bytes")).alias("parts"), parts(F.when(F.col("guest"), F.col("bytes"))).alias("guest_parts"))
+    seats, place = seats.join(halls, "hall"), F.xxhash64("digest")
+
+    def dealt(rows: DataFrame, guest: bool) -> DataFrame:
+        """Every text in its own part of one side, beside each part of the other side."""
+        own, other = ("guest_part", "part") if guest else ("part", "guest_part")
+        return rows.select("hall", "digest", "root", F.lit(guest).alias("guest"), F.pmod(place, F.col(f"{own}s")).cast("int").alias(own),
+                           F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other))
+
+    group = ["hall", "part", "guest_part"]
+    texts = dealt(seats, False).unionByName(dealt(seats.filter("guest"), True)).join(sets, "digest")
+
+    def compare(texts: pa.Table) -> pa.Table:
+        digests, guest = texts.column("digest").to_pylist(), texts.column("guest").to_numpy()
+        classes = texts.column("root").combine_chunks().dictionary_encode().indices.to_numpy()
+        elements = [_elements(np.frombuffer(t.as_py(), np.uint64), weights.value) for t in texts.column("shingles")]
+        parent, found = list(range(len(texts))), []
+
+        def top(n: int) -> int:
+            while parent[n] != n:
+                parent[n] = n = parent[parent[n]]
+            return n
+
+        guests, others = np.flatnonzero(guest), np.flatnonzero(~guest)
+        for left in np.split(guests, range(TEXTS_AT_ONCE, len(guests), TEXTS_AT_ONCE)):
+            for right in np.split(others, range(TEXTS_AT_ONCE, len(others), TEXTS_AT_ONCE)):
+                alike = _similarities([elements[n] for n in left], [elements[n] for n in right]) >= similarity
+                for i, j in zip(*np.nonzero(alike & (classes[left][:, None] != classes[right]))):
+                    a, b = top(classes[left[i]]), top(classes[right[j]])
+                    if a != b:
+                        parent[a] = b
+                        found.append((digests[left[i]], digests[right[j]]))
+        return pa.table({"a": pa.array([a for a, _ in found], pa.binary()), "b": pa.array([b for _, b in found], pa.binary())})
+
+    # A set number of partitions, as small groups can hold much work.
+    return texts.repartition(partitions_for(texts), *group).groupBy(*group).applyInArrow(compare, "a binary, b binary")
+
+
+def _elements(found: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of a text with their weights; each repetition of a shingle is an element of its own."""
+    found = np.sort(found)
+    repetition = np.arange(len(found)) - np.searchsorted(found, found)
+    return found + repetition.astype(np.uint64) * np.uint64(BASE), weights[(found & np.uint64(SLOTS - 1)).astype(np.int64)]
+
+
+def _similarities(left: list, right: list) -> np.ndarray:
+    """The weighted Jaccard similarity of every text on the left with every one on the right."""
+    def joined(texts: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return np.repeat(np.arange(len(texts)), [len(e) for e, _ in texts]), np.concatenate([e for e, _ in texts]), np.concatenate([w for _, w in texts])
+
+    (row, element, weight), (column, other, other_weight) = joined(left), joined(right)
+    common, both = np.intersect1d(element, other), np.zeros((len(left), len(right)))
+    for start in range(0, len(common), SHINGLES_AT_ONCE):
+        some = common[start:start + SHINGLES_AT_ONCE]
+        a, b = np.zeros((len(left), len(some))), np.zeros((len(right), len(some)))
+        for table, rows, values, amounts in ((a, row, element, weight), (b, column, other, None)):
+            at = np.minimum(np.searchsorted(some, values), len(some) - 1)
+            held = some[at] == values
+            table[rows[held], at[held]] = 1 if amounts is None else amounts[held]
+        both += a @ b.T
+    total = np.bincount(row, weight, len(left))[:, None] + np.bincount(column, other_weight, len(right))
+    return both / (total - both)
 
 
 def _compare(pairs: DataFrame, sets: DataFrame, weights, folder: str) -> DataFrame:

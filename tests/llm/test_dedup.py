@@ -51,6 +51,26 @@ def test_near_classes(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2, 3, 4, 6, 7, 8]
 
 
+def test_near_classes_of_a_large_group(spark):
+    """Copies with up to four changed words share classes just as a comparison of all pairs says."""
+    source, words = random.Random(8), sentence(1, 200).split()
+    texts = []
+    for n in range(400):
+        copy = words.copy()
+        for place in source.sample(range(200), source.randint(1, 4)):
+            copy[place] = f"changed{n}x{place}"
+        texts.append(copy)
+    held = [{tuple(t[i:i + 5]) for i in range(196)} for t in texts]
+    roots = list(range(400))
+    for a in range(400):
+        for b in range(a):
+            if roots[a] != roots[b] and len(held[a] & held[b]) >= 0.8 * len(held[a] | held[b]):
+                old, new = max(roots[a], roots[b]), min(roots[a], roots[b])
+                roots = [new if r == old else r for r in roots]
+    docs = spark.createDataFrame([(n, " ".join(t)) for n, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()} == dict(enumerate(roots))
+
+
 def test_repeated_passages(spark):
     passage = ". ".join(sentence(n, 9) for n in range(10, 17)) + "."
     rows = [(2, f"{sentence(3, 30)}. {passage} {sentence(4, 30)}."), (1, f"Start. {passage}"), (3, f"{sentence(5, 40)}."),
