@@ -2,8 +2,9 @@
 
 Texts are read as passages, TF-IDF vectors over the benchmark's words with frequencies from the whole corpus.  A
 distributed randomised SVD of these passages gives a latent space; every overlapping window of every document is
-compared with the items there by cosine.  Candidates are then checked word by word: the longest common
-subsequence says how much of the item stands there in order, and a reworded item must also hold its answer.
+compared there by cosine with the items, long ones cut into passages of a window's length.  Candidates are then
+checked word by word: the longest common subsequence says how much of the whole item stands there in order, and a
+reworded item must also hold its answer.
 The benchmark is taken in blocks of bounded size, each of which is broadcast.
 """
 
@@ -23,6 +24,7 @@ from gridmill.llm.word_hash import Words, hash_words, small_batches
 
 ITEMS_PER_BLOCK = 1_000
 ITEM_BYTES = 20_000
+BLOCK_BYTES = 1 << 19
 RANK, EXTRA_RANK = 128, 16
 WINDOW, STEP = 32, 16
 WINDOWS_AT_ONCE = 256
@@ -39,11 +41,17 @@ HIT = "item string, cosine double, common_share double, answer_found boolean"
 
 @dataclass
 class ItemBlock:
-    """Items of the benchmark as word hashes, and the latent space of their vocabulary."""
+    """Items of the benchmark as word hashes, and the latent space of their vocabulary.
+
+    ``passages`` are the items in pieces of at most a window's length, ``owners`` the item of each; energies and
+    vectors are theirs.
+    """
 
     names: list[str]
     items: list[np.ndarray]
     answers: list[np.ndarray]
+    passages: list[np.ndarray]
+    owners: np.ndarray
     vocabulary: np.ndarray
     weights: np.ndarray | None = None
     energies: np.ndarray | None = None
@@ -79,17 +87,17 @@ def drop_leaked(docs: DataFrame, benchmark: DataFrame, text: str = "text", item:
 
 
 def _blocks(docs: DataFrame, benchmark: DataFrame, text: str, item: str) -> Iterator[ItemBlock]:
-    """The benchmark in blocks of at most ``ITEMS_PER_BLOCK`` items, each with its latent space.
+    """The benchmark in blocks of at most ``ITEMS_PER_BLOCK`` items and about ``BLOCK_BYTES``, each with its latent space.
 
     Longer items than ``ITEM_BYTES`` are refused, which bounds a block's size.
     """
     bound_batches(docs.sparkSession)
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
     rows = benchmark.select(F.col(f"`{item}`").cast("string").alias("item"), F.col("text"), answer.alias("answer")).filter("text is not null").distinct()
-    size = rows.agg(F.count("*").alias("items"), F.max(F.octet_length("text")).alias("longest")).first()
+    size = rows.agg(F.count("*").alias("items"), F.max(F.octet_length("text")).alias("longest"), F.sum(F.octet_length("text")).alias("bytes")).first()
     if (size["longest"] or 0) > ITEM_BYTES:
         raise ValueError(f"a benchmark item has {size['longest']} bytes; split items above {ITEM_BYTES}")
-    blocks = -(-size["items"] // (ITEMS_PER_BLOCK // 2))
+    blocks = max(-(-size["items"] // (ITEMS_PER_BLOCK // 2)), (size["bytes"] or 0) // (BLOCK_BYTES // 2))
     place = F.pmod(F.xxhash64("item", "text"), F.lit(max(blocks, 1)))
     texts = docs.select(F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
     for n in range(blocks):
@@ -105,7 +113,10 @@ def _read_items(rows: list) -> ItemBlock:
 
     items, given = split([r["text"] for r in rows]), split([r["answer"] for r in rows])
     answers = [a if len(a) else i[-ANSWER_WORDS:] for a, i in zip(given, items)]
-    return ItemBlock([r["item"] for r in rows], items, answers, np.unique(np.concatenate([*items, np.empty(0, np.uint64)])))
+    pieces = [np.array_split(i, max(1, -(-len(i) // WINDOW))) for i in items]
+    owners = np.repeat(np.arange(len(items)), [len(p) for p in pieces])
+    return ItemBlock([r["item"] for r in rows], items, answers, [p for piece in pieces for p in piece], owners,
+                     np.unique(np.concatenate([*items, np.empty(0, np.uint64)])))
 
 
 def _places(block: ItemBlock, hashes: np.ndarray) -> np.ndarray:
@@ -140,7 +151,7 @@ def _with_weights(texts: DataFrame, block: ItemBlock) -> ItemBlock:
     documents = sums.get(-1, 0) + EXTRA_DOCUMENTS
     share = (sums.reindex(range(len(block.vocabulary)), fill_value=0).to_numpy() + 1) / (documents + 1)
     block.weights = np.where(share > STOP_SHARE, 0, -np.log(share)).astype(np.float32)
-    block.energies = np.array([(block.weights[_places(block, i)] ** 2).sum() for i in block.items])
+    block.energies = np.array([(block.weights[_places(block, p)] ** 2).sum() for p in block.passages])
     block.least_energy = float(min(block.energies[block.energies > 0], default=1.0)) / 2
     block.member = np.zeros((len(block.items), len(block.vocabulary)), bool)
     for n, words in enumerate(block.items):
@@ -197,13 +208,13 @@ def _with_space(texts: DataFrame, block: ItemBlock) -> ItemBlock:
     corpus, own = np.zeros((size, rank), np.float32), np.zeros((size, rank), np.float32)
     for row in sums.toLocalIterator():
         corpus[row["place"]] = np.frombuffer(row["values"], np.float32)
-    lengths = np.array([len(i) for i in block.items])
-    places = _places(block, np.concatenate(block.items))
+    lengths = np.array([len(p) for p in block.passages])
+    places = _places(block, np.concatenate(block.passages))
     used = block.weights[places] > 0
     sketch(places[used], np.repeat(np.arange(len(lengths)), lengths)[used], own)
     scale = np.linalg.norm(own) / (np.linalg.norm(corpus) or 1)
     block.space = _leading_directions(corpus * scale + own, random)
-    block.vectors = np.stack([_latent(block, _places(block, i)) for i in block.items])
+    block.vectors = np.stack([_latent(block, _places(block, p)) for p in block.passages])
     return block
 
 
@@ -257,7 +268,7 @@ def _held_items(block: ItemBlock, words: Words) -> list[list[dict]]:
     low = np.searchsorted(known, starts)
     high = np.searchsorted(known, np.minimum(starts + WINDOW, words.bounds[text + 1]))
     energy = np.append(0, np.cumsum(weights.astype(np.float64) ** 2))
-    # Windows with less weight than half of the lightest item cannot hold one.
+    # Windows with less weight than half of the lightest passage cannot hold one.
     heavy = np.flatnonzero((energy[high] - energy[low] >= block.least_energy) & (high > low))
 
     found: list[dict[int, dict]] = [{} for _ in count]
@@ -268,20 +279,27 @@ def _held_items(block: ItemBlock, words: Words) -> list[list[dict]]:
         used = np.repeat(low[chosen] - firsts, size) + np.arange(size.sum())
         latent = np.add.reduceat(block.space[places[known[used]]] * weights[used][:, None], firsts)
         cosine = (latent @ block.vectors.T) / np.maximum(np.linalg.norm(latent, axis=1), 1e-9)[:, None]
-        rows, items = np.nonzero(cosine >= MIN_COSINE)
-        # A window inside an item holds a good part of the item's weight; chance matches hold a word or two.
+        rows, passages = np.nonzero(cosine >= MIN_COSINE)
+        items = block.owners[passages]
+        # A window inside an item holds a good part of a passage's weight; chance matches hold a word or two.
         length = size[rows]
         begins = np.cumsum(length) - length
         word = used[np.repeat(firsts[rows] - begins, length) + np.arange(length.sum())]
         shared = np.where(block.member[np.repeat(items, length), places[known[word]]], weights[word] ** 2, 0)
-        enough = np.add.reduceat(shared, begins) >= SHARED_WEIGHT * block.energies[items] if len(rows) else rows > 0
-        for row, item in zip(rows[enough], items[enough]):
+        enough = np.add.reduceat(shared, begins) >= SHARED_WEIGHT * block.energies[passages] if len(rows) else rows > 0
+        rows, items, closeness = rows[enough], items[enough], cosine[rows[enough], passages[enough]]
+        # Several passages of an item may match a window; the closest stands for them.
+        order = np.lexsort((-closeness, items, rows))
+        first = order[(np.diff(rows[order], prepend=-1) != 0) | (np.diff(items[order], prepend=-1) != 0)]
+        for row, item, close in zip(rows[first], items[first], closeness[first]):
             window, best = chosen[row], found[text[chosen[row]]]
+            if item in best and best[item]["common_share"] == 1:
+                continue
             reach = len(block.items[item])
             begin, end = max(words.bounds[text[window]], starts[window] - reach), min(words.bounds[text[window] + 1], starts[window] + WINDOW + reach)
             hit = _check(block.items[item], block.answers[item], words.hashes[begin:end])
             if hit and (item not in best or hit["common_share"] > best[item]["common_share"]):
-                best[item] = {"item": block.names[item], "cosine": float(cosine[row, item]), **hit}
+                best[item] = {"item": block.names[item], "cosine": float(close), **hit}
     return [list(hits.values()) for hits in found]
 
 

@@ -108,3 +108,14 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 6]
     assert decontamination.find_leaks(docs, benchmark.filter("false")).count() == 0
     assert decontamination.drop_leaked(docs.filter(F.lit(False)), benchmark).count() == 0
+
+
+def test_long_items_are_found(spark):
+    source = random.Random(4)
+    vocabulary = ["".join(source.choices("abcdefghijkl", k=5)) for _ in range(3_000)]
+    items = [source.choices(vocabulary, k=n) for n in (100, 500, 100, 500)]
+    benchmark = spark.createDataFrame([(n, " ".join(i)) for n, i in enumerate(items)], "item_id long, text string")
+    around = [source.choices(vocabulary, k=77) for _ in items]
+    texts = [" ".join(a + i + a) for a, i in zip(around, items[:2])] + [" ".join(i[:len(i) // 2] + a) for a, i in zip(around, items[2:])]
+    found = decontamination.find_leaks(table(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.common_share) for r in found} == {(0, 0, 1.0), (1, 1, 1.0)}
