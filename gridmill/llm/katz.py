@@ -8,7 +8,7 @@ to exactly one.  The unigram model is discounted alike and leaves its freed shar
 The model is one table of word and pair counts and backoff weights, keyed by word hashes.  Texts are dealt into
 blocks.  A block asks for each of its distinct words and pairs once; the requests and the model meet in parts cut
 by hash, so a frequent word costs one request per block.  Only packed lists of hashes and values are shuffled.
-Pairs seen fewer than ``min_pair_count`` times are not stored and back off.
+Every pair is stored, unless a caller has those seen fewer than ``min_pair_count`` times back off.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ class KatzModel:
     pair_discounts: dict[int, float]
 
 
-def learn(texts: DataFrame, text: str = "text", min_pair_count: int = 2) -> KatzModel:
+def learn(texts: DataFrame, text: str = "text", min_pair_count: int = 1) -> KatzModel:
     """Fit a model on a table of texts; null counts as empty, and every row has at least its end token."""
     rows = texts.select(F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
     parts = _text_bytes(texts, text) // PART_TEXT_BYTES + 1
@@ -68,7 +68,7 @@ def learn(texts: DataFrame, text: str = "text", min_pair_count: int = 2) -> Katz
     known_share = 1 / tokens if tokens else 0.0
 
     pairs = counts.filter(~is_word)
-    # A word seen once has no pair that was seen more often.
+    # No pair is seen more often than its words.
     known = counts.filter(is_word & (F.col("value") >= min_pair_count)).select("word", F.col("value").alias("count"))
     followers = (pairs.join(known, "word").groupBy(F.col("history").alias("word"))
                  .agg(F.sum(_discounted(F.col("value"), pair_discounts)).alias("pair_mass"),

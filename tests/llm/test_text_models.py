@@ -88,6 +88,15 @@ def test_backoff_distributions_sum_to_one(spark):
     assert [r.n_known for r in katz.score(table(spark, ["a b"]), katz.learn(table(spark, []))).collect()] == [0]
 
 
+def test_pairs_seen_once_count(spark):
+    model = katz.learn(table(spark, ["a b", "a b", "c b", "d f", "g f", "h i"]))
+    scores = {r.doc_id: r.score for r in katz.score(table(spark, ["c b", "c f"]), model).collect()}
+    stored = {(r.history, r.word): r.value for r in model.entries.collect()}
+    tokens, before, _ = katz._tokens(pa.array(["h i"]))
+    assert all((h, w) in stored for h, w in zip(before.tolist(), tokens.tolist())) and (katz.BACKOFF, int(tokens[0])) in stored
+    assert scores[0] > scores[1]
+
+
 def test_leaks_are_found_and_clean_texts_left_alone(spark):
     source = random.Random(9)
     vocabulary = ["".join(source.choices("abcdefghijkl", k=5)) for _ in range(3_000)]
