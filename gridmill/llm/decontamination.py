@@ -29,7 +29,7 @@ RANK, EXTRA_RANK = 128, 16
 WINDOW, STEP = 32, 16
 WINDOWS_AT_ONCE = 256
 PASSAGES_AT_ONCE = 1_000
-# Words in more documents than this carry no topic and are left out of the vectors.
+# Words in more documents than this carry little topic and are left out of the vectors, unless a passage relies on them.
 STOP_SHARE = 0.1
 # Keeps the frequencies of small corpora from looking common.
 EXTRA_DOCUMENTS = 1_000
@@ -150,7 +150,13 @@ def _with_weights(texts: DataFrame, block: ItemBlock) -> ItemBlock:
     sums = texts.mapInArrow(count, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas().set_index("place")["n"]
     documents = sums.get(-1, 0) + EXTRA_DOCUMENTS
     share = (sums.reindex(range(len(block.vocabulary)), fill_value=0).to_numpy() + 1) / (documents + 1)
-    block.weights = np.where(share > STOP_SHARE, 0, -np.log(share)).astype(np.float32)
+    full, used = -np.log(np.minimum(share, STOP_SHARE)), share <= STOP_SHARE
+    # A passage keeps its common words where they hold most of its weight: a widespread leak makes all its words common.
+    for places in [_places(block, p) for p in block.passages]:
+        energy = full[places] ** 2
+        if energy[share[places] <= STOP_SHARE].sum() < energy.sum() / 2:
+            used[places] = True
+    block.weights = np.where(used, full, 0).astype(np.float32)
     block.energies = np.array([(block.weights[_places(block, p)] ** 2).sum() for p in block.passages])
     block.least_energy = float(min(block.energies[block.energies > 0], default=1.0)) / 2
     block.member = np.zeros((len(block.items), len(block.vocabulary)), bool)

@@ -128,3 +128,13 @@ def test_long_items_are_found(spark):
     texts = [" ".join(a + i + a) for a, i in zip(around, items[:2])] + [" ".join(i[:len(i) // 2] + a) for a, i in zip(around, items[2:])]
     found = decontamination.find_leaks(table(spark, texts), benchmark).collect()
     assert {(r.doc_id, r.item_id, r.common_share) for r in found} == {(0, 0, 1.0), (1, 1, 1.0)}
+
+
+def test_widespread_leaks_are_found(spark):
+    source = random.Random(6)
+    vocabulary = ["".join(source.choices("abcdefghijkl", k=5)) for _ in range(3_000)]
+    items = [source.choices(vocabulary, k=25) for _ in range(40)]
+    benchmark = spark.createDataFrame([(n, " ".join(i)) for n, i in enumerate(items)], "item_id long, text string")
+    texts = [" ".join(source.choices(vocabulary, k=50) + items[0] * (n % 2) + source.choices(vocabulary, k=50)) for n in range(600)]
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(table(spark, texts), benchmark).collect()}
+    assert found == {(n, 0) for n in range(1, 600, 2)}
