@@ -1,9 +1,10 @@
 """Removing passages that repeat across documents or inside one.
 
 Texts are cut into sentences and clauses.  From each of them starts a run of several that also holds a minimum
-number of words; every such run is hashed and the hashes are joined over the whole corpus.  Where a run occurs
-again, the sentences under every occurrence but the first are removed.  Runs overlap, so a long passage goes
-whole, up to the sentences that it cuts through at its ends.
+number of words.  Passages may also begin inside a sentence or have no punctuation, so further runs of that many
+words start at places chosen by hash, which are the same wherever the passage stands.  Every run is hashed and the
+hashes are joined over the whole corpus.  Where a run occurs again, the text under every occurrence but the first is
+removed.  Runs overlap or touch, so a long passage goes whole, up to a few words at its ends.
 """
 
 from __future__ import annotations
@@ -30,7 +31,8 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     """Every row with its text cleaned and ``removed_spans``, how many stretches of text went.
 
     A run of at least ``min_clauses`` clauses and ``min_words`` words that occurs more than once stays where it
-    comes first, by key and then position (a null key comes last), and is cut everywhere else.  Words are
+    comes first, by key and then position (a null key comes last), and is cut everywhere else.  So is any passage of
+    twice ``min_words``, but for fewer than ``min_words`` words at either end.  Words are
     compared without case and punctuation.  Rows that repeat both key and text count as one document and are
     treated alike.  Null and empty texts come back unchanged.
     """
@@ -66,7 +68,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
 
 
 def _spans(min_clauses: int, min_words: int):
-    """The run that starts at each clause: as few clauses as hold ``min_clauses`` and ``min_words``."""
+    """The run that starts at each clause, as few clauses as hold ``min_clauses`` and ``min_words``, and those chosen by hash."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 2):
@@ -82,8 +84,8 @@ def _spans(min_clauses: int, min_words: int):
                 stop = np.maximum(np.arange(len(starts)) + min_clauses, np.searchsorted(clauses, starts + min_words))
                 keep = stop < len(clauses)
                 begin, end = starts[keep], clauses[stop[keep]]
-                if not len(begin):
-                    continue
+                chosen = np.setdiff1d(_chosen_places(words.hashes[low:high], min_words), begin[end - begin == min_words])
+                begin, end = np.append(begin, chosen), np.append(end, chosen + min_words)
                 byte = np.append(words.begins[low:high], words.text_bounds[n + 1]) - words.text_bounds[n]
                 out.append((np.full(len(begin), n), hash_runs(words.hashes[low:high], begin, end), byte[begin], byte[end]))
             if out:
@@ -95,6 +97,17 @@ def _spans(min_clauses: int, min_words: int):
     return run
 
 
+def _chosen_places(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Where runs of ``width`` words start that have the smallest hash among ``width`` neighbouring runs.
+
+    Texts that share ``2 * width - 1`` words or more share such a run, and no gap is left between one and the next.
+    """
+    begins = np.arange(len(hashes) - width + 1)
+    runs = hash_runs(hashes, begins, begins + width)
+    near = np.lib.stride_tricks.sliding_window_view(runs, min(width, len(runs)))
+    return np.unique(near.argmin(axis=1) + np.arange(len(near)))
+
+
 def _without(text: bytes, cuts: list[tuple[int, int]]) -> tuple[bytes, int]:
     """The text without the cut byte ranges, and how many separate stretches they formed."""
     kept, at, count = [], 0, 0

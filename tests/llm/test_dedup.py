@@ -83,6 +83,18 @@ def test_repeated_passages(spark):
     assert found[2].text == f"{sentence(3, 30)}. {sentence(4, 30)}." and found[7].text == f"{sentence(3, 5)}\nEnd é."
 
 
+def test_repeated_passages_inside_sentences(spark):
+    """A passage without any clause end is cut, up to fewer than 16 words at its ends."""
+    passage = sentence(20, 50)
+    texts = {n: f"{sentence(n + 30, 20)} {passage} {sentence(n + 40, 20)}" for n in range(6)}
+    found = {r.doc_id: r for r in remove_repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert found[0].text == texts[0]
+    for n in range(1, 6):
+        left = found[n].text.split()
+        assert found[n].removed_spans == 1 and left[:20] == texts[n].split()[:20] and left[-20:] == texts[n].split()[-20:]
+        assert len(left) - 40 <= 30
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for run in (mark_exact_duplicates, drop_exact_duplicates, near_duplicate_classes, drop_near_duplicates, remove_repeated_passages):
