@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmill.llm import (bpe, decontamination, exact_dedup, frames, katz, near_dedup, quality, shard_table, span_dedup,
-                          url_rules, warc_archive)
+from gridmill.llm import (bpe, decontamination, exact_dedup, frames, katz, near_dedup, quality, secret_scan, shard_table,
+                          source_divergence, span_dedup, url_rules, warc_archive)
 from gridmill.session import new_run_dir
 from gridmill.sources.tables import read_table
 
@@ -111,6 +111,27 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
                          F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds passwords, keys and tokens; the digest covers the three basic kinds."""
+    found = secret_scan.find_secrets(read_table(spark, folder, "documents").select("doc_id", "text"), carry=["doc_id"])
+    basic = ["assign", "access", "hex"]
+
+    def of_kind(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def joined(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select("doc_id", *map(of_kind, basic),
+                        F.sha2(joined(F.filter("secrets", lambda s: s["kind"].isin(basic))), 256).alias("base_sha256"),
+                        joined(F.col("secrets")).alias("spans"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's words differ from those of the other sources of its language, and the words that stand out."""
+    return source_divergence.audit_sources(read_table(spark, folder, "documents").select("text", "lang", "source"))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     scored = quality.score(frames.packed(docs, text=F.col("text")), quality_model(spark, folder), carry=["row"])
