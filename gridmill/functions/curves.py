@@ -34,6 +34,16 @@ def heat_at(xs, hs, mw) -> Column:
             .when(curve_ok(xs, hs, 1) & (F.get(xs, 0) == mw), F.get(hs, 0)))
 
 
+def heat_of_any_form(xs, hs, a0, a1, a2, mw) -> Column:
+    """Heat input at output ``mw`` from curve points, or else from a fitted curve a0 + a1 mw + a2 mw².
+
+    Without ``a2`` the fitted curve is linear.  Null outside the points, and for units without either form.
+    """
+    a0, a1, a2, mw = _c(a0), _c(a1), _c(a2), _c(mw)
+    fitted = F.coalesce(a0, F.lit(0.0)) + a1 * mw + F.coalesce(a2, F.lit(0.0)) * mw * mw
+    return F.when(mw == 0, F.lit(0.0)).when(curve_ok(xs, hs), heat_at(xs, hs, mw)).otherwise(fitted)
+
+
 def segments(xs, hs) -> Column:
     """Array of segment structs (segment, mw_from, mw_to, heat_from, heat_to), 1-based."""
     xs, hs = _c(xs), _c(hs)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridmill.functions.curves import cumulative_cost_points, curve_ok, heat_at, segments
+from gridmill.functions.curves import cumulative_cost_points, curve_ok, heat_at, heat_of_any_form, segments
 from gridmill.functions.fleet import is_thermal, parse_available
-from gridmill.operators.dispatch import POWER, realized
+from gridmill.operators.dispatch import COST, POWER, realized
 from gridmill.sources.tables import fan_out_ready
 
 
@@ -114,6 +114,41 @@ def production_cost(results: DataFrame, units: DataFrame) -> DataFrame:
                  F.sum("cost").alias("cost"), F.count_if(F.col("cost").isNull()).alias("null_hours")))
 
 
+def reconcile_production_cost(results: DataFrame, units: DataFrame, fitted_curves: DataFrame) -> DataFrame:
+    """The simulator's cost of each thermal unit against one recomputed from its heat curve and prices.
+
+    ``fitted_curves`` (name, heat_rate_a0, heat_rate_a1, heat_rate_a2) serves units without curve points.  Power and
+    cost meet in the hour, and only hours with both a reported and an expected cost are summed.  Hours without an
+    expected cost, because the unit or its curve is unknown or the output lies outside the curve, are counted.
+    """
+    thermal = results.filter((F.col("kind") == "ThermalStandard") & F.col("quantity").isin(POWER, COST))
+    unit = ["case_id", "stage", "name"]
+    hourly = (realized(thermal).groupBy(*unit, "ts")
+              .agg(F.max(F.when((F.col("quantity") == POWER) & F.col("value").isNotNull(), F.greatest("value", F.lit(0.0)))).alias("mw"),
+                   F.max(F.when(F.col("quantity") == COST, F.col("value"))).alias("reported"))
+              .filter(F.col("mw").isNotNull())
+              .withColumn("before", F.lag("mw").over(Window.partitionBy(*unit).orderBy("ts"))))
+    known = thermal_unit_costs(units).withColumn("known", F.lit(True)).join(
+        fitted_curves.select("name", "heat_rate_a0", "heat_rate_a1", "heat_rate_a2"), "name", "left")
+
+    def price(name: str) -> Column:
+        return F.coalesce(name, F.lit(0.0))
+
+    heat = heat_of_any_form("curve_mw", "curve_heat", "heat_rate_a0", "heat_rate_a1", "heat_rate_a2", "mw")
+    start = F.when(F.col("before") == 0, price("startup_cost")).otherwise(0.0)
+    running = heat * price("fuel_price") + price("vom_price") * F.col("mw") + price("fixed_cost") + start
+    expected = F.when(F.col("known") & (F.col("mw") == 0), 0.0).when(F.col("known"), running)
+    rows = hourly.join(known, "name", "left").withColumn("expected", expected)
+    both = F.col("reported").isNotNull() & F.col("expected").isNotNull()
+    return (rows.groupBy(*unit)
+            .agg(F.count_if(both).alias("hours"),
+                 F.coalesce(F.sum(F.when(both, F.col("reported"))), F.lit(0.0)).alias("reported_cost"),
+                 F.coalesce(F.sum(F.when(both, F.col("expected"))), F.lit(0.0)).alias("expected_cost"),
+                 F.count_if(F.col("expected").isNull()).alias("unpriced_hours"))
+            .select(*unit, "hours", "reported_cost", "expected_cost",
+                    (F.col("reported_cost") - F.col("expected_cost")).alias("cost_gap"), "unpriced_hours"))
+
+
 def merit_order_price(units: DataFrame) -> DataFrame:
     """Available units with an energy price: average heat rate at full output x fuel + VOM."""
     last_mw = F.get(F.col("curve_mw"), F.size("curve_mw") - 1)

@@ -17,14 +17,16 @@ study year), never a skewed key's whole history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmill.functions.calendar import study_start
 from gridmill.functions.fleet import clean_fuel
+from gridmill.operators.asof import last_known
 
 SERIES_KEY = ["case_id", "stage", "quantity", "kind", "name"]
 ARRIVAL_KEY = [*SERIES_KEY, "initial_time", "ts"]
+UNIT_KEY = ["case_id", "kind", "name"]
 
 POWER = "ActivePowerVariable"
 AVAILABLE = "ActivePowerTimeSeriesParameter"
@@ -52,8 +54,19 @@ def realized(results: DataFrame, interval_hours: int = 24) -> DataFrame:
     Repeated deliveries count once (latest arrival); where windows overlap the
     later window wins.  One row per (case_id, stage, quantity, kind, name, ts).
     """
-    kept = results.filter((F.col("ts") >= F.col("initial_time"))
-                          & (F.col("ts") < F.timestamp_add("HOUR", F.lit(interval_hours), F.col("initial_time"))))
+    return _latest_window(results.filter((F.col("ts") >= F.col("initial_time")) & (F.col("ts") < _realised_until(interval_hours))))
+
+
+def look_ahead(results: DataFrame, interval_hours: int = 24) -> DataFrame:
+    """What each window foresaw beyond its realised hours; where windows overlap the later window wins."""
+    return _latest_window(results.filter(F.col("ts") >= _realised_until(interval_hours)))
+
+
+def _realised_until(interval_hours: int) -> Column:
+    return F.timestamp_add("HOUR", F.lit(interval_hours), F.col("initial_time"))
+
+
+def _latest_window(kept: DataFrame) -> DataFrame:
     best = F.max(F.struct("initial_time", "written_at", "value")).alias("_b")
     return (kept.repartition("case_id", "ts")
             .groupBy(*SERIES_KEY, "ts").agg(best)
@@ -228,45 +241,105 @@ def storage_cycling(real: DataFrame, devices: DataFrame) -> DataFrame:
         F.try_divide(F.sum("discharge_mw").over(whole), F.col("energy_mwh")).alias("cycles"))
 
 
-def align_stages(coarse: DataFrame, fine: DataFrame, min_mw: DataFrame, coarse_minutes: int = 60,
-                 tolerance: float = 1e-6, fixed_kinds: tuple[str, ...] = ("HydroDispatch", "RenewableNonDispatch"))\
-        -> DataFrame:
+def align_stages(coarse: DataFrame, fine: DataFrame, min_mw: DataFrame, tolerance: float = 1e-6,
+                 fixed_kinds: tuple[str, ...] = ("HydroDispatch", "RenewableNonDispatch")) -> DataFrame:
     """Carry coarse-stage commitments onto fine steps and flag rule breaches.
 
     ``coarse`` holds the coarse stage's realised on/off (``OnVariable``) and
     power per (case_id, kind, name, ts); ``fine`` the fine stage's power per
-    step.  Coarse steps are regular (``coarse_minutes``), so the as-of lookup
-    is an equi-join on the fine step truncated to its coarse step: no sort and
-    no window.  ``min_mw`` (name, min_mw) gives lower bounds.  Flags:
+    step.  Neither needs regular steps: a fine step takes the latest coarse
+    step at or before its start.  ``min_mw`` (name, min_mw) gives lower bounds.  Flags:
 
     * ``on_off``: the coarse stage has the unit off but the fine step produces;
     * ``lower_bound``: the unit is on but produces below its minimum;
     * ``fixed_value``: a unit of a fixed-schedule kind departs from its
       coarse value by more than ``tolerance``.
     """
-    c = (coarse.filter(F.col("quantity").isin(ON, POWER))
-         .groupBy("case_id", "kind", "name", F.col("ts").alias("coarse_ts"))
+    c = (coarse.filter(F.col("quantity").isin(ON, POWER)).groupBy(*UNIT_KEY, "ts")
          .agg(F.max(F.when(F.col("quantity") == ON, F.col("value"))).alias("coarse_on"),
-              F.max(F.when(F.col("quantity") == POWER, F.col("value"))).alias("coarse_mw")))
-    minutes = F.timestamp_diff("MINUTE", study_start(), F.col("ts"))
-    coarse_ts = F.timestamp_add("MINUTE", F.floor(minutes / coarse_minutes) * coarse_minutes, study_start())
-    f = (fine.filter(F.col("quantity") == POWER)
-         .select("case_id", "kind", "name", "ts", F.col("value").alias("fine_mw"), coarse_ts.alias("coarse_ts")))
-    joined = (f.join(c, ["case_id", "kind", "name", "coarse_ts"], "left")
+              F.max(F.when(F.col("quantity") == POWER, F.col("value"))).alias("coarse_mw"))
+         .select(*UNIT_KEY, "ts", F.struct(F.col("ts").alias("coarse_ts"), "coarse_on", "coarse_mw").alias("coarse")))
+    f = fine.filter(F.col("quantity") == POWER).select(*UNIT_KEY, "ts", F.col("value").alias("fine_mw"))
+    joined = (last_known(f, c, UNIT_KEY, ["coarse"]).select(*UNIT_KEY, "ts", "fine_mw", "coarse.*")
               .join(min_mw.groupBy("name").agg(F.max("min_mw").alias("min_mw")), "name", "left"))
-    on = F.coalesce(F.col("coarse_on") > 0.5, F.col("coarse_on").isNull())
-    produces = F.coalesce(F.col("fine_mw"), F.lit(0.0)) > tolerance
-    on_off = F.col("coarse_on").isNotNull() & (F.col("coarse_on") <= 0.5) & produces
-    lower = on & F.col("coarse_on").isNotNull() & F.col("min_mw").isNotNull() \
-        & (F.coalesce(F.col("fine_mw"), F.lit(0.0)) < F.col("min_mw") - tolerance)
-    fixed = F.col("kind").isin(list(fixed_kinds)) & F.col("coarse_mw").isNotNull() \
-        & (F.abs(F.coalesce(F.col("fine_mw"), F.lit(0.0)) - F.col("coarse_mw")) > tolerance)
-    return joined.select("case_id", "kind", "name", "ts", "coarse_ts", "fine_mw", "coarse_mw", "coarse_on", "min_mw",
+    fine_mw = F.coalesce(F.col("fine_mw"), F.lit(0.0))
+    on_off = (F.col("coarse_on") <= 0.5) & (fine_mw > tolerance)
+    lower = (F.col("coarse_on") > 0.5) & (fine_mw < F.col("min_mw") - tolerance)
+    fixed = F.col("kind").isin(list(fixed_kinds)) & (F.abs(fine_mw - F.col("coarse_mw")) > tolerance)
+    return joined.select(*UNIT_KEY, "ts", "coarse_ts", "fine_mw", "coarse_mw", "coarse_on", "min_mw",
                          F.coalesce(on_off, F.lit(False)).alias("on_off_breach"),
                          F.coalesce(lower, F.lit(False)).alias("lower_bound_breach"),
                          F.coalesce(fixed, F.lit(False)).alias("fixed_value_breach"))
 
 
+def compare_stages(schedule: DataFrame, steps: DataFrame) -> DataFrame:
+    """Energy that real time moved up or down against the schedule, per unit, and time run against commitment.
+
+    ``schedule`` holds realised power and on/off values; ``steps`` (case_id, kind, name, ts, minutes, mw) the real-time
+    stage in steps of any length.  A step is measured against the latest scheduled power at or before its start.
+    ``off_minutes`` is null for units without on/off values.
+    """
+    facts = schedule.filter(F.col("quantity").isin(POWER, ON)).select(
+        *UNIT_KEY, "ts", F.when(F.col("quantity") == POWER, F.col("value")).alias("scheduled"),
+        F.when(F.col("quantity") == ON, F.col("value")).alias("committed"))
+    hours = F.col("minutes") / 60
+    change = (F.col("mw") - F.col("scheduled")) * hours
+    matched = F.col("scheduled").isNotNull()
+    off = (F.col("mw") > 0) & (F.col("committed") < 0.5)
+    committed = facts.filter(F.col("committed").isNotNull()).select(*UNIT_KEY, F.lit(True).alias("has_commitment")).distinct()
+
+    def energy(mwh: Column) -> Column:
+        return F.coalesce(F.sum(F.when(matched, mwh)), F.lit(0.0))
+
+    found = last_known(steps, facts, UNIT_KEY, ["scheduled", "committed"]).groupBy(*UNIT_KEY).agg(
+        F.count_if(~matched).alias("unmatched_steps"), energy(F.col("scheduled") * hours).alias("scheduled_mwh"),
+        energy(F.col("mw") * hours).alias("realtime_mwh"), energy(F.greatest(change, F.lit(0.0))).alias("up_mwh"),
+        energy(F.greatest(-change, F.lit(0.0))).alias("down_mwh"), F.sum(F.when(off, F.col("minutes")).otherwise(0)).alias("off_minutes"))
+    return found.join(committed, UNIT_KEY, "left").withColumn("off_minutes", F.when(F.col("has_commitment"), F.col("off_minutes"))) \
+        .drop("has_commitment")
+
+
+def hourly_by_kind(results: DataFrame) -> DataFrame:
+    """Realised energy and production cost of each kind of unit, per case, stage and hour."""
+    output = F.when(F.col("kind") == ROOFTOP_KIND, AVAILABLE).otherwise(POWER)
+    return (realized(results).groupBy("case_id", "stage", "ts", "kind")
+            .agg(F.sum(F.when(F.col("quantity") == output, F.col("value"))).alias("mwh"),
+                 F.sum(F.when(F.col("quantity") == COST, F.col("value"))).alias("cost")))
+
+
+def compare_cases(hourly: DataFrame, cases: DataFrame) -> DataFrame:
+    """Energy and cost of each kind of unit per case, and how they differ from the case's base case.
+
+    ``hourly`` comes from :func:`hourly_by_kind`; ``cases`` names the base case of each case.  Where the base case has
+    results in the stage, only hours that both cases have count, on both sides.  A case without such a base counts all
+    its hours, and its changes are null.  A kind that only one of the two has counts as 0 in the other.
+    """
+    hours = hourly.select("case_id", "stage", "ts").distinct()
+    stages = hours.select("case_id", "stage").distinct()
+
+    def as_base(df: DataFrame) -> DataFrame:
+        return df.withColumnRenamed("case_id", "base_case_id")
+
+    linked = (stages.join(cases.select("case_id", "base_case_id").distinct(), "case_id")
+              .join(as_base(stages), ["base_case_id", "stage"]))
+    shared = (linked.join(hours, ["case_id", "stage"]).join(as_base(hours), ["base_case_id", "stage", "ts"])
+              .select("case_id", "stage", "ts", F.lit(True).alias("shared")))
+    key, hour = ["case_id", "stage"], ["case_id", "stage", "ts"]
+    own = (hourly.join(linked, key, "left").join(shared, hour, "left")
+           .select(*key, "kind", F.lit(1).alias("side"), F.col("base_case_id").isNotNull().alias("compared"),
+                   (F.col("base_case_id").isNull() | F.col("shared")).alias("counts"), "mwh", "cost"))
+    other = (linked.join(as_base(hourly), ["base_case_id", "stage"]).join(shared, hour, "left")
+             .select(*key, "kind", F.lit(-1).alias("side"), F.lit(True).alias("compared"), F.col("shared").alias("counts"), "mwh", "cost"))
+
+    def total(value: str, rows: Column) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("counts") & rows, F.col(value) * F.col("side"))), F.lit(0.0))
+
+    ours, all_rows, compared = F.col("side") == 1, F.lit(True), F.max("compared")
+    return own.unionByName(other).groupBy(*key, "kind").agg(
+        total("mwh", ours).alias("energy_mwh"), total("cost", ours).alias("cost"),
+        F.when(compared, total("mwh", all_rows)).alias("energy_change_mwh"), F.when(compared, total("cost", all_rows)).alias("cost_change"))
+
+
 def select_results(results: DataFrame, stage: str | None = None, quantity: str | None = None,
                    kind: str | None = None) -> DataFrame:
     """One result variable, parameter or expression by stage and (quantity, kind) key.

@@ -45,6 +45,13 @@ _PREFIXES = {
     "screened_eue_by_year": ["_outages"],
     "outage_hours_by_unit": ["_outages"],
     "scenario_inputs_for_year": ["_profiles"],
+    "capacity_to_meet_standard": ["_valid_rows"],
+    "outage_shortfall_drivers": ["_valid_rows"],
+    "interconnected_adequacy": ["_outages"],
+    "reconcile_production_cost": ["_realized"],
+    "compare_dispatch_cases": ["_realized"],
+    "renewable_weather_job": ["_profiles", "_weather"],
+    "adequacy_inputs_job": ["_profiles", "_weather"],
 }
 
 

@@ -364,3 +364,28 @@ def sampling_convergence(runs: DataFrame, shortfall: DataFrame) -> DataFrame:
     return found.withColumn("std_error", error).select(
         "weather_year", "n_samples", "eue", "std_error",
         F.when(F.col("eue") != 0, F.col("std_error") / F.col("eue")).alias("rel_error"))
+
+
+def capacity_to_meet_standard(runs: DataFrame, shortfall: DataFrame, lold_limit: float = LOLD_LIMIT) -> DataFrame:
+    """Extra firm capacity that brings each weather year's loss-of-load days within the planning limit.
+
+    A day stays short when its peak shortfall exceeds the extra capacity.  With the days of all valid runs ranked by
+    that peak, the limit allows the first few; the peak of the next one is the capacity needed.  A window holds one
+    row for each short day of a year's runs.
+    """
+    good = valid_runs(runs)
+    peaks = (hourly_totals(valid_shortfall_rows(runs, shortfall)).filter(F.col("mw") > 0)
+             .groupBy("weather_year", "run_id", day_of_hour("hour").alias("day")).agg(F.max("mw").alias("peak_mw")))
+    n_samples = good.groupBy("weather_year").agg(F.count("*").alias("n_samples"))
+    largest_first = Window.partitionBy("weather_year").orderBy(F.desc("peak_mw"))
+    ranked = peaks.join(n_samples, "weather_year").withColumn("rank", F.row_number().over(largest_first))
+    beyond = F.when(F.col("rank") / F.col("n_samples") > lold_limit, F.col("peak_mw"))
+    needed = F.coalesce(F.max(beyond).over(Window.partitionBy("weather_year")), F.lit(0.0))
+    days = (ranked.withColumn("needed_mw", needed).groupBy("weather_year")
+            .agg(F.count("*").alias("days"), F.first("needed_mw").alias("needed_mw"),
+                 F.count_if(F.col("peak_mw") > F.col("needed_mw")).alias("days_after")))
+    return (n_samples.join(days, "weather_year", "left")
+            .select(F.col("weather_year").cast("int"), "n_samples",
+                    (F.coalesce("days", F.lit(0)) / F.col("n_samples")).alias("lold"),
+                    F.coalesce("needed_mw", F.lit(0.0)).alias("needed_mw"),
+                    (F.coalesce("days_after", F.lit(0)) / F.col("n_samples")).alias("lold_after")))

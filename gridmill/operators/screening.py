@@ -8,7 +8,7 @@ hours, never runs x units x hours).  Capacity and load then meet on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmill.functions.calendar import HOURS_PER_YEAR, is_leap_day, member_weather_year, period_ts, study_start, hour_index
@@ -22,20 +22,32 @@ def _hours_from_start(ts) -> F.Column:
     return F.timestamp_diff("MICROSECOND", study_start(), F.col(ts)) / F.lit(3_600_000_000)
 
 
-def outage_hours(outages: DataFrame, runs: DataFrame, n_hours: int = HOURS_PER_YEAR) -> DataFrame:
-    """(run_id, unit_name, hour) for every study hour a unit is out in an ok run.
+def outage_spans(outages: DataFrame, runs: DataFrame) -> DataFrame:
+    """The hours a unit is out in each run of ``runs`` (run_id, n_hours), as spans ``first``..``last`` that do not overlap.
 
-    Hour h is out when some interval has start_ts <= hour start < end_ts;
-    overlapping intervals give the hour once.
+    Hour h is out when some interval has start_ts <= hour start < end_ts.  An
+    interval gives the hours that no earlier one of its unit covers.  A window
+    holds one unit's intervals in one run.
     """
-    ok = runs.filter(F.col("status") == "ok").select("run_id")
     first = F.greatest(F.ceil(_hours_from_start("start_ts")) + 1, F.lit(1))
-    last = F.least(F.ceil(_hours_from_start("end_ts")), F.lit(n_hours))
-    return (outages.join(ok, "run_id", "left_semi")
-            .filter(first <= last)
-            .select("run_id", "unit_name", F.explode(F.sequence(first, last)).alias("hour"))
-            .withColumn("hour", F.col("hour").cast("int"))
-            .distinct())
+    last = F.least(F.ceil(_hours_from_start("end_ts")), F.col("n_hours"))
+    before = Window.partitionBy("run_id", "unit_name").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
+    return (outages.join(runs.select("run_id", "n_hours"), "run_id")
+            .select("run_id", "unit_name", first.alias("first"), last.alias("last"))
+            .filter(F.col("first") <= F.col("last"))
+            .withColumn("covered", F.max("last").over(before))
+            .select("run_id", "unit_name", F.greatest("first", F.col("covered") + 1).alias("first"), "last")
+            .filter(F.col("first") <= F.col("last")))
+
+
+def outage_hours(outages: DataFrame, runs: DataFrame, n_hours: int = HOURS_PER_YEAR) -> DataFrame:
+    """(run_id, unit_name, hour) for every study hour a unit is out in an ok run; overlaps give the hour once."""
+    spans = outage_spans(outages, _ok_runs(runs, n_hours))
+    return spans.select("run_id", "unit_name", F.explode(F.sequence(F.col("first").cast("int"), F.col("last").cast("int"))).alias("hour"))
+
+
+def _ok_runs(runs: DataFrame, n_hours: int) -> DataFrame:
+    return runs.filter(F.col("status") == "ok").select("run_id", F.lit(n_hours).alias("n_hours"))
 
 
 def area_units(units: DataFrame, buses: DataFrame) -> DataFrame:
@@ -87,7 +99,6 @@ def adequacy_screen(units: DataFrame, buses: DataFrame, area_load: DataFrame, ru
     out = (outage_hours(outages, runs)
            .join(fleet.withColumnRenamed("name", "unit_name"), "unit_name")
            .groupBy("run_id", "area", "hour").agg(F.sum("max_mw").alias("out_mw")))
-    run_year = run_year
     with_out = (out.join(run_year, "run_id").join(load, ["weather_year", "area", "hour"])
                 .withColumn("capacity_mw", F.col("installed_mw") - F.col("out_mw")))
     without = (load.filter(F.col("load_mw") > F.col("installed_mw"))
@@ -104,7 +115,8 @@ def outage_hours_by_unit(outages: DataFrame, runs: DataFrame, stats_with_ordinal
                          n_hours: int = HOURS_PER_YEAR) -> DataFrame:
     """Forced-outage hours per unit over the ok runs against its statistical rate."""
     n_runs = runs.filter(F.col("status") == "ok").agg(F.count("*")).scalar()
-    hours = outage_hours(outages, runs).groupBy("unit_name").agg(F.count("*").alias("out_hours"))
+    hours = (outage_spans(outages, _ok_runs(runs, n_hours)).groupBy("unit_name")
+             .agg(F.sum(F.col("last") - F.col("first") + 1).alias("out_hours")))
     efor = first_by_ordinal(stats_with_ordinal.select("item", "efor", "row_ordinal"), "item") \
         .withColumnRenamed("item", "unit_name")
     return (outages.select("unit_name").distinct()
@@ -113,3 +125,28 @@ def outage_hours_by_unit(outages: DataFrame, runs: DataFrame, stats_with_ordinal
                     F.coalesce("out_hours", F.lit(0)).cast("bigint").alias("out_hours"),
                     (F.coalesce("out_hours", F.lit(0)) / (n_runs * F.lit(n_hours))).alias("observed_rate"),
                     "efor"))
+
+
+def shortfall_drivers(outages: DataFrame, good_runs: DataFrame, hourly: DataFrame) -> DataFrame:
+    """How much unserved energy falls in the hours when each unit is out, against how often the unit is out.
+
+    ``hourly`` has the shortfall of every short hour of the valid runs.  A run's shortfall is summed up once along its
+    hours; a span of outage then holds the difference of two such sums, so no span is spread over its hours.  Units that
+    are out together each count the full shortfall.
+    """
+    spans = outage_spans(outages, good_runs)
+    short = hourly.filter(F.col("mw") > 0).select("run_id", "hour", "mw")
+    ends = spans.select("run_id", "unit_name", F.explode(F.array(
+        F.struct((F.col("first") - 1).alias("hour"), F.lit(-1).alias("sign")), F.struct(F.col("last").alias("hour"), F.lit(1).alias("sign")))).alias("e"))
+    upto = Window.partitionBy("run_id").orderBy("hour", F.col("sign").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    sums = (short.unionByName(ends.select("run_id", "unit_name", "e.*"), allowMissingColumns=True)
+            .withColumns({"so_far": F.coalesce(F.sum("mw").over(upto), F.lit(0.0)), "n_so_far": F.count("mw").over(upto)})
+            .filter(F.col("sign").isNotNull()).groupBy("unit_name")
+            .agg(F.sum(F.col("sign") * F.col("n_so_far")).alias("short_out_hours"), F.sum(F.col("sign") * F.col("so_far")).alias("unserved_mwh")))
+    out = spans.groupBy("unit_name").agg(F.sum(F.col("last") - F.col("first") + 1).cast("long").alias("out_hours"))
+    all_hours = good_runs.agg(F.sum("n_hours")).scalar()
+    all_mwh = short.agg(F.sum("mw")).scalar()
+    return (out.join(sums, "unit_name")
+            .select("unit_name", "out_hours", "short_out_hours", "unserved_mwh", (F.col("out_hours") / all_hours).alias("out_share"),
+                    (F.col("unserved_mwh") / all_mwh).alias("unserved_share"))
+            .withColumn("lift", F.col("unserved_share") / F.col("out_share")))

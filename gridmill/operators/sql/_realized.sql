@@ -3,7 +3,7 @@
 WITH realized AS (
   SELECT case_id, stage, quantity, kind, name, ts, value FROM (
     SELECT *, row_number() OVER (PARTITION BY case_id, stage, quantity, kind, name, ts
-                                 ORDER BY initial_time DESC, written_at DESC) AS rn
+                                 ORDER BY initial_time DESC, written_at DESC, value DESC NULLS LAST) AS rn
     FROM dispatch_results
     WHERE ts >= initial_time AND ts < initial_time + INTERVAL 24 HOUR) t
   WHERE rn = 1),

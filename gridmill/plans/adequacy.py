@@ -170,3 +170,8 @@ def shortfall_by_area_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def sampling_convergence(spark: SparkSession, folder: str) -> DataFrame:
     """How expected unserved energy and its error settle as samples are added."""
     return rel.sampling_convergence(*_inputs(spark, folder))
+
+
+def capacity_to_meet_standard(spark: SparkSession, folder: str) -> DataFrame:
+    """Extra firm capacity that each weather year needs to meet the planning limit for loss-of-load days."""
+    return rel.capacity_to_meet_standard(*_inputs(spark, folder))

@@ -47,6 +47,22 @@ def production_cost(spark: SparkSession, folder: str) -> DataFrame:
     return costs.production_cost(_results(spark, folder), read_table(spark, folder, "gen_units"))
 
 
+def reconcile_production_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """The simulator's cost of each thermal unit against one recomputed from its heat curve."""
+    return costs.reconcile_production_cost(_results(spark, folder), read_table(spark, folder, "gen_units"),
+                                           read_table(spark, folder, "heat_rate_coefficients"))
+
+
+def compare_dispatch_cases(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Energy and cost of each kind of unit per case, and how they differ from the case's base case.
+
+    The results are read once, into hourly sums by kind that both sides of the comparison use.
+    """
+    out_dir = out_dir or new_run_dir(spark, "case_comparison")
+    write_parquet(dispatch.hourly_by_kind(_results(spark, folder)), f"{out_dir}/hourly_by_kind")
+    return dispatch.compare_cases(spark.read.parquet(f"{out_dir}/hourly_by_kind"), read_table(spark, folder, "dispatch_cases"))
+
+
 def slice_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     """Seven consecutive forecast windows from 1 March of every dispatch series."""
     return dispatch.slice_forecasts(_results(spark, folder))

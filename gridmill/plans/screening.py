@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmill.operators import costs, reliability, screening
+from gridmill.operators import costs, interconnection, reliability, screening
 from gridmill.sources.tables import read_table, with_row_ordinal
 
 
@@ -63,3 +63,16 @@ def screened_eue_by_year(spark: SparkSession, folder: str) -> DataFrame:
         "weather_year", F.col("eue").alias("sampler_eue"))
     return screen.join(sampler, "weather_year").select(
         "weather_year", "n_samples", "screen_eue", "screen_std_error", "sampler_eue")
+
+
+def interconnected_adequacy(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected unserved energy and short hours with areas alone, with imports up to line limits, and pooled."""
+    names = ["gen_units", "grid_buses", "grid_lines", "area_load", "adequacy_runs", "outage_events"]
+    return interconnection.interconnected_adequacy(*[_t(spark, folder, name) for name in names])
+
+
+def outage_shortfall_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """The unserved energy that falls in each unit's outages, against how often the unit is out."""
+    runs = _t(spark, folder, "adequacy_runs")
+    hourly = reliability.hourly_totals(reliability.valid_shortfall_rows(runs, _t(spark, folder, "shortfall_samples")))
+    return screening.shortfall_drivers(_t(spark, folder, "outage_events"), reliability.valid_runs(runs), hourly)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmill.operators import components, costs, series
+from gridmill.operators import components, costs, renewables, series
 from gridmill.session import new_run_dir
-from gridmill.sources.sinks import write_parquet
+from gridmill.sources.sinks import write_by_key, write_parquet
 from gridmill.sources.tables import read_table
 
 SCENARIO_WEATHER_YEAR = 2010
@@ -20,7 +20,7 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def _write_by_year(spark: SparkSession, df: DataFrame, label: str, out_dir: str | None) -> DataFrame:
     out_dir = out_dir or new_run_dir(spark, label)
     columns = df.columns
-    write_parquet(df, f"{out_dir}/{label}", partition_by=["weather_year"])
+    write_by_key(df, f"{out_dir}/{label}", "weather_year")
     # the schema is given so that a year-less (empty) result reads back as empty
     return spark.read.schema(df.schema).parquet(f"{out_dir}/{label}").select(*columns)
 
@@ -139,3 +139,42 @@ def convert_btm_units(spark: SparkSession, folder: str, ratings: DataFrame | Non
     new_units, rows = components.convert_btm_units(rooftop, hourly, ratings)
     return rows.join(new_units.select("name", "old_name", "rating"), "name").select(
         "old_name", "name", "kind", "rating", "series", "weather_year", "ts", "value", "per_unit")
+
+
+def renewable_weather_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Weather of the whole renewable fleet: hourly series by weather year, and capacity factors, which are returned.
+
+    Also lists the units that no profile of their own or alias feeds.
+    """
+    out_dir = out_dir or new_run_dir(spark, "renewable_weather")
+    profiles = _t(spark, folder, "weather_profiles")
+    write_parquet(renewables.hourly_profiles(profiles), f"{out_dir}/profiles")
+    hourly = spark.read.parquet(f"{out_dir}/profiles")
+    write_parquet(renewables.choose_profiles(renewables.renewable_units(_t(spark, folder, "gen_units")), profiles,
+                                             _t(spark, folder, "profile_aliases")), f"{out_dir}/chosen")
+    chosen = spark.read.parquet(f"{out_dir}/chosen")
+    write_by_key(renewables.attach_profiles(chosen, hourly), f"{out_dir}/series", "weather_year")
+    write_parquet(chosen.filter(F.col("tier") == "default"), f"{out_dir}/defaults")
+    return renewables.capacity_factors(chosen, hourly)
+
+
+def adequacy_inputs_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The sampler's hourly inputs for all weather years, and a summary of them, which is returned.
+
+    ``weather`` holds what each year's weather decides, by weather year; ``base`` the thermal and hydro units, once for
+    all years.  :func:`adequacy_inputs` reads one year with its base.
+    """
+    out_dir = out_dir or new_run_dir(spark, "adequacy_inputs")
+    load = _t(spark, folder, "area_load")
+    components_ = renewables.available_components(_t(spark, folder, "gen_units"))
+    weather = renewables.weather_inputs(components_, load, _t(spark, folder, "weather_profiles"), _t(spark, folder, "profile_aliases"))
+    write_by_key(weather, f"{out_dir}/weather", "weather_year")
+    write_parquet(renewables.base_inputs(components_), f"{out_dir}/base")
+    stored = spark.read.schema(weather.schema).parquet(f"{out_dir}/weather")
+    return renewables.input_summary(components_, stored, load)
+
+
+def adequacy_inputs(spark: SparkSession, out_dir: str, weather_year: int) -> DataFrame:
+    """Hourly MW of every component in one weather year, from the tables that :func:`adequacy_inputs_job` wrote."""
+    weather = spark.read.parquet(f"{out_dir}/weather").filter(F.col("weather_year") == weather_year).drop("weather_year")
+    return weather.unionByName(spark.read.parquet(f"{out_dir}/base"))

@@ -22,6 +22,14 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
+def write_by_key(df: DataFrame, path: str, key: str) -> None:
+    """Write a table partitioned by ``key``, with few files for each value.
+
+    Rows of one value are brought together first; adaptive execution splits a large value and merges small ones.
+    """
+    write_parquet(df.hint("rebalance", F.col(key)), path, partition_by=[key])
+
+
 def write_csv_report(df: DataFrame, path: str, order_by: list[str], mode: str = "errorifexists") -> None:
     """Write a report as a single header CSV file in the given row order.
 

@@ -77,6 +77,13 @@ QUERIES = {
     "demand_response_cleanup": fleet.demand_response_cleanup,
     "scenario_inputs_for_year": series.scenario_inputs_for_year,
     "adequacy_reports_job": adequacy.adequacy_reports_job,
+    "capacity_to_meet_standard": adequacy.capacity_to_meet_standard,
+    "interconnected_adequacy": screening.interconnected_adequacy,
+    "outage_shortfall_drivers": screening.outage_shortfall_drivers,
+    "reconcile_production_cost": dispatch.reconcile_production_cost,
+    "compare_dispatch_cases": dispatch.compare_dispatch_cases,
+    "renewable_weather_job": series.renewable_weather_job,
+    "adequacy_inputs_job": series.adequacy_inputs_job,
 }
 
 
