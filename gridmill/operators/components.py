@@ -60,6 +60,13 @@ def allocate_load(system: DataFrame, shares: DataFrame, part: str) -> DataFrame:
                     (F.col("system_mw") * F.col("share")).alias("mw")))
 
 
+def peak_ratings(units: DataFrame, hourly_pu: DataFrame) -> DataFrame:
+    """Each unit's rating at its largest output: (name, rating) from its capacity and the peak of its profile."""
+    peaks = hourly_pu.groupBy(F.col("unit").alias("name")).agg(F.max("value").alias("peak")).filter(F.col("peak") > 0)
+    return units.groupBy("name").agg(F.max("max_mw").alias("max_mw")).join(peaks, "name") \
+        .select("name", (F.col("max_mw") * F.col("peak")).alias("rating"))
+
+
 def convert_btm_units(units: DataFrame, hourly_pu: DataFrame, ratings: DataFrame | None = None,
                       suffix: str = NON_DISPATCH_SUFFIX) -> tuple[DataFrame, DataFrame]:
     """Rooftop units become non-dispatchable units with two rescaled series each.

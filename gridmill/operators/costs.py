@@ -161,48 +161,25 @@ def merit_order_price(units: DataFrame) -> DataFrame:
             .select("name", "unit_type", "max_mw", price.alias("price")))
 
 
-def merit_order_dispatch(load: DataFrame, units: DataFrame, bucket_mw: float = 50.0) -> DataFrame:
+def merit_order_dispatch(load: DataFrame, units: DataFrame) -> DataFrame:
     """Fill each (weather_year, ts) load with units cheapest first.
 
-    ``load`` has weather_year, ts, load_mw (rounded to ``MW_DIGITS``).  The supply stack is ranked once;
-    a unit's slot on the capacity axis is [cum_before, cum_after).  The
-    marginal unit of an hour is found with an equi-join on capacity buckets
-    (a range join without a nested loop), then the hour expands to the ranks
-    up to the marginal one - exactly the output rows, no unit x hour product.
+    ``load`` has weather_year, ts, load_mw (rounded to ``MW_DIGITS``).  The supply stack is ranked once and read as one
+    array, a few numbers for each unit of the fleet.  An hour takes the units whose place on the capacity axis begins
+    below its load and expands to just these output rows, so no join has a rank that every hour shares.
     """
-    stack = merit_order_price(units)
-    order = Window.orderBy("price", "name", "unit_type")
-    ranked = (stack.withColumn("rank", F.row_number().over(order))
-              .withColumn("cum_after", F.round(F.sum("max_mw").over(order.rowsBetween(Window.unboundedPreceding, 0)),
-                                               MW_DIGITS))
-              .withColumn("cum_before", F.round(F.col("cum_after") - F.col("max_mw"), MW_DIGITS)))
-    total_mw = ranked.agg(F.max("cum_after")).scalar()
-    last_rank = ranked.agg(F.max(F.when(F.col("max_mw") > 0, F.col("rank")))).scalar()
-    b = F.lit(bucket_mw)
-    buckets = (ranked.filter(F.col("max_mw") > 0)
-               .select("rank", "cum_before", "cum_after",
-                       F.explode(F.sequence(F.floor(F.col("cum_before") / b),
-                                            F.floor(F.col("cum_after") / b))).alias("bucket")))
-    hours = (load.filter(F.col("load_mw") > 0)
-             .select("weather_year", "ts", "load_mw", total_mw.alias("total_mw"), last_rank.alias("last_rank"),
-                     F.floor(F.col("load_mw") / b).alias("bucket")))
-    inside = (F.col("cum_before") < F.col("load_mw")) & (F.col("load_mw") <= F.col("cum_after"))
-    # the stack is fleet-sized; broadcast it so hours never shuffle on a rank or bucket
-    # that every hour shares (rank 1 appears in all of them)
-    ranked_b = ranked
-    marginal = (hours.join(buckets, "bucket", "left")
-                .groupBy("weather_year", "ts", "load_mw", "total_mw", "last_rank")
-                .agg(F.min(F.when(inside, F.col("rank"))).alias("m_rank")))
-    marginal = marginal.withColumn("m_rank", F.coalesce("m_rank", F.col("last_rank")))
-    # each hour expands to its ranks; spread the hours first
-    expanded = fan_out_ready(marginal, ["weather_year", "ts"]).select(
-        "weather_year", "ts", "load_mw", "total_mw", "m_rank",
-        F.explode(F.sequence(F.lit(1), F.col("m_rank"))).alias("rank"))
-    out = (expanded.join(ranked_b, "rank")
-           .withColumn("mw", F.greatest(F.least(F.col("max_mw"), F.col("load_mw") - F.col("cum_before")),
-                                        F.lit(0.0)))
-           .filter(F.col("mw") > 0))
-    price_of = ranked.select(F.col("rank").alias("m_rank"), F.col("price").alias("marginal_price"))
-    return (out.join(price_of, "m_rank")
-            .select("weather_year", "ts", "name", "unit_type", "mw", "marginal_price",
-                    F.greatest(F.col("load_mw") - F.col("total_mw"), F.lit(0.0)).alias("unserved_mw")))
+    upto = Window.orderBy("price", "name", "unit_type").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (merit_order_price(units).withColumn("cum_after", F.round(F.sum("max_mw").over(upto), MW_DIGITS))
+              .withColumn("rank", F.count("*").over(upto)).filter(F.col("max_mw") > 0))
+    unit = F.struct("rank", "name", "unit_type", "max_mw", "price", "cum_after",
+                    F.round(F.col("cum_after") - F.col("max_mw"), MW_DIGITS).alias("cum_before"))
+    stack = ranked.agg(F.array_sort(F.collect_list(unit))).scalar()
+    hours = fan_out_ready(load.filter(F.col("load_mw") > 0), ["weather_year", "ts"]).withColumn("stack", stack)
+    running = F.filter("stack", lambda u: u["cum_before"] < F.col("load_mw"))
+    last = F.get(F.col("running"), F.size("running") - 1)
+    total_mw = F.get(F.col("stack"), F.size("stack") - 1)["cum_after"]
+    return (hours.withColumn("running", running)
+            .select("weather_year", "ts", "load_mw", last["price"].alias("marginal_price"),
+                    F.greatest(F.col("load_mw") - total_mw, F.lit(0.0)).alias("unserved_mw"), F.explode("running").alias("u"))
+            .select("weather_year", "ts", "u.name", "u.unit_type", F.least("u.max_mw", F.col("load_mw") - F.col("u.cum_before")).alias("mw"),
+                    "marginal_price", "unserved_mw"))

@@ -41,13 +41,6 @@ STORED_TOLERANCE = 1e-6
 
 
 
-def latest_arrivals(results: DataFrame) -> DataFrame:
-    """One row per arrival key: the row with the latest ``written_at``."""
-    best = F.max(F.struct("written_at", "value")).alias("_b")
-    return (results.groupBy(*ARRIVAL_KEY).agg(best)
-            .select(*ARRIVAL_KEY, F.col("_b.value").alias("value"), F.col("_b.written_at").alias("written_at")))
-
-
 def realized(results: DataFrame, interval_hours: int = 24) -> DataFrame:
     """Realised values: each window's first ``interval_hours``, look-ahead dropped.
 
@@ -111,17 +104,30 @@ def curtailment_periods(results: DataFrame, epsilon: float = CURTAILMENT_EPSILON
 
 
 def generation_by_fuel(results: DataFrame, units: DataFrame) -> DataFrame:
-    """Hourly realised generation per fuel category, plus BTM and CURTAILMENT."""
-    real = realized(results)
-    fuels = fuel_by_name(units)
-    gen = (real.filter(F.col("quantity") == POWER).join(fuels, "name", "left")
-           .select("case_id", "ts", F.coalesce("fuel", F.lit("UNKNOWN")).alias("category"), "value"))
-    btm = (real.filter((F.col("quantity") == AVAILABLE) & (F.col("kind") == "RenewableNonDispatch"))
-           .select("case_id", "ts", F.lit("BTM").alias("category"), "value"))
-    curt = available_vs_dispatched(real).select(
-        "case_id", "ts", F.lit("CURTAILMENT").alias("category"), F.col("curtailed").alias("value"))
-    return (gen.unionByName(btm).unionByName(curt)
-            .groupBy("case_id", "ts", "category").agg(F.sum("value").alias("mw")))
+    """Hourly realised generation per fuel category, plus BTM and CURTAILMENT.
+
+    Available and dispatched power of a unit meet in one row, which gives every category it adds to.
+    """
+    rows = realized(results.filter(F.col("quantity").isin(POWER, AVAILABLE)))
+
+    def power(quantity: str, name: str) -> list[Column]:
+        here = F.col("quantity") == quantity
+        return [F.max(F.when(here, F.col("value"))).alias(name), F.bool_or(here).alias(f"has_{name}")]
+
+    hourly = (rows.groupBy("case_id", "ts", "stage", "kind", "name").agg(*power(POWER, "dispatched"), *power(AVAILABLE, "available"))
+              .join(fuel_by_name(units), "name", "left"))
+
+    def part(applies: Column, category: Column, mw: Column) -> Column:
+        return F.when(applies, F.struct(category.alias("category"), mw.alias("mw")))
+
+    curtailed = F.greatest(F.col("available") - F.col("dispatched"), F.lit(0.0))
+    both = F.col("available").isNotNull() & F.col("dispatched").isNotNull()
+    parts = F.array_compact(F.array(
+        part(F.col("has_dispatched"), F.coalesce("fuel", F.lit("UNKNOWN")), F.col("dispatched")),
+        part(F.col("has_available") & (F.col("kind") == ROOFTOP_KIND), F.lit("BTM"), F.col("available")),
+        part(both & (F.col("kind") == "RenewableDispatch"), F.lit("CURTAILMENT"), curtailed)))
+    return (hourly.select("case_id", "ts", F.explode(parts).alias("p"))
+            .groupBy("case_id", "ts", "p.category").agg(F.sum("p.mw").alias("mw")))
 
 
 def peak_offpeak(results: DataFrame, peak_hours: tuple[int, int] = PEAK_HOURS) -> DataFrame:
@@ -159,12 +165,6 @@ def report_totals(real: DataFrame) -> DataFrame:
                  F.count_if(F.col("value").isNull()).alias("n_null")))
 
 
-def daily_energy(real_power: DataFrame) -> DataFrame:
-    """Daily realised generation per case: MWh over all units and units reporting."""
-    return (real_power.groupBy("case_id", F.to_date("ts").alias("date"))
-            .agg(F.sum("value").alias("mwh"), F.count_distinct("name").alias("n_units")))
-
-
 # Quantities of battery output and input in dispatch results.
 STORAGE_KIND = "EnergyReservoirStorage"
 DISCHARGE = "ActivePowerOutVariable"
@@ -199,7 +199,7 @@ def energy_balance(real: DataFrame, unit_area: DataFrame, load: DataFrame,
     supply = rows.groupBy("case_id", "area", "ts").agg(*sums)
     out = supply.join(load.select("case_id", "area", "ts", "load_mw"), ["case_id", "area", "ts"], "full_outer")
     if interchange is not None:
-        out = out.join(interchange.select("case_id", "area", "ts", "net_import_mw"), ["case_id", "area", "ts"], "left")
+        out = out.join(interchange.select("case_id", "area", "ts", "net_import_mw"), ["case_id", "area", "ts"], "full_outer")
     else:
         out = out.withColumn("net_import_mw", F.lit(0.0))
     z = F.lit(0.0)

@@ -16,10 +16,10 @@ No group is larger than one run's hours, whatever the skew across areas.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridmill.functions.calendar import date_of_day, day_of_hour, run_label
+from gridmill.functions.calendar import date_of_day, day_of_hour
 from gridmill.sources.tables import fan_out_ready
 
 RUN_KEY = ["run_id", "weather_year", "sample", "n_hours"]
@@ -212,32 +212,12 @@ QUARANTINE_REASONS = ["unknown_run", "failed_run", "superseded_run", "hour_out_o
                       "unknown_area", "null_mw", "negative_mw", "duplicate"]
 
 
-def quarantine_rows(runs: DataFrame, shortfall: DataFrame, buses: DataFrame) -> DataFrame:
-    """Shortfall keys that must not enter metrics, with the first reason that applies.
+def quarantined(checked: DataFrame) -> DataFrame:
+    """Shortfall keys that must not enter metrics or came more than once, with the first reason that applies.
 
-    Returns run_id, area, hour, reason, n_copies and the weather_year of the
-    run (null for unknown runs).
+    ``checked`` comes from :func:`checked_keys`; the weather_year is that of the run, null for unknown runs.
     """
-    keys = (shortfall.groupBy(*ROW_KEY)
-            .agg(F.count("*").alias("n_copies"),
-                 (F.count("mw") < F.count("*")).alias("has_null"),
-                 (F.min("mw") < 0).alias("has_negative")))
-    run_info = runs.select("run_id", "weather_year", "status", "n_hours").join(
-        valid_runs(runs).select("run_id", F.lit(True).alias("is_valid")), "run_id", "left")
-    areas = buses.filter(F.col("area").isNotNull()).select("area").distinct() \
-        .withColumn("area_known", F.lit(True))
-    joined = (keys.join(run_info, "run_id", "left")
-              .join(areas, "area", "left"))
-    reason = (F.when(F.col("status").isNull(), F.lit("unknown_run"))
-              .when(F.col("status") != "ok", F.lit("failed_run"))
-              .when(F.col("is_valid").isNull(), F.lit("superseded_run"))
-              .when((F.col("hour") < 1) | (F.col("hour") > F.col("n_hours")), F.lit("hour_out_of_range"))
-              .when(F.col("area_known").isNull(), F.lit("unknown_area"))
-              .when(F.col("has_null"), F.lit("null_mw"))
-              .when(F.coalesce(F.col("has_negative"), F.lit(False)), F.lit("negative_mw"))
-              .when(F.col("n_copies") > 1, F.lit("duplicate")))
-    return (joined.withColumn("reason", reason).filter(F.col("reason").isNotNull())
-            .select("run_id", "area", "hour", "reason", "n_copies", "weather_year"))
+    return checked.filter(F.col("reason").isNotNull()).select("run_id", "area", "hour", "reason", "n_copies", "weather_year")
 
 
 def checked_keys(runs: DataFrame, shortfall: DataFrame, buses: DataFrame) -> DataFrame:
@@ -245,7 +225,7 @@ def checked_keys(runs: DataFrame, shortfall: DataFrame, buses: DataFrame) -> Dat
 
     Besides the key: n_copies; mw, the largest copy that is non-null and
     non-negative; the run's weather_year, sample and n_hours; ``reason``, the
-    first check that fails (as in :func:`quarantine_rows`, 'duplicate' for a
+    first check that fails ('duplicate' for a
     key delivered more than once, null for a clean key); and ``usable``, true
     when the key enters metrics (valid run, hour in range, known area and a
     usable copy).  The rows are hash-partitioned on (run_id, hour), which the
@@ -277,56 +257,12 @@ def checked_keys(runs: DataFrame, shortfall: DataFrame, buses: DataFrame) -> Dat
                          reason.alias("reason"), usable.alias("usable"))
 
 
-def wide_by_run(long_df: DataFrame, index: str, value: str, labels: list[tuple[str, int]],
-                fill: Column | float | None = 0.0) -> DataFrame:
-    """Pivot a (run label, index, value) table to one column per run label.
-
-    ``labels`` is the ordered list of (label, n_hours) of the runs; ``index``
-    is ``hour`` or ``date``.  Cells past a run's last hour stay null, other
-    empty cells get ``fill`` in the type of ``value``.
-    """
-    kind = long_df.schema[value].dataType
-    names = [label for label, _ in labels]
-    wide = long_df.groupBy(index).pivot("label", names).agg(F.first(value))
-    cols = [F.col(index)]
-    for label, n_hours in labels:
-        c = F.col(f"`{label}`")
-        if fill is not None:
-            last = F.lit(n_hours) if index == "hour" else date_of_day(F.lit(-(-n_hours // 24)))
-            c = F.when(F.col(index) <= last, F.coalesce(c, F.lit(fill).cast(kind)))
-        cols.append(c.alias(label))
-    return wide.select(*cols)
-
-
-def run_labels(good_runs: DataFrame) -> list[tuple[str, int]]:
-    """Ordered (label, n_hours) of the valid runs: the column list of wide reports.
-
-    Reads only the run dimension, which has one row per report column.
-    """
-    rows = (good_runs.select(run_label().alias("label"), "n_hours", "weather_year", "sample")
-            .orderBy("weather_year", "sample").collect())
-    return [(r["label"], r["n_hours"]) for r in rows]
-
-
-def samples_wide(runs: DataFrame, shortfall: DataFrame, labels: list[tuple[str, int]] | None = None) -> DataFrame:
-    """Hourly area-summed shortfall with hours as rows and one column per run.
-
-    Hours run from 1 to the longest run; a run's cells beyond its own
-    n_hours are null, other hours without shortfall are 0.
-    """
-    good = valid_runs(runs)
-    if labels is None:
-        labels = run_labels(good)
-    hourly = hourly_totals(valid_shortfall_rows(runs, shortfall)).withColumn("label", run_label())
-    hours = good.agg(F.max("n_hours").alias("m")).select(
-        F.explode(F.sequence(F.lit(1), F.col("m"))).alias("hour"))
-    wide = wide_by_run(hourly, "hour", "mw", labels, fill=None)
-    out = hours.join(wide, "hour", "left")
-    cols = [F.col("hour")]
-    for label, n_hours in labels:
-        cols.append(F.when(F.col("hour") <= F.lit(n_hours), F.coalesce(F.col(f"`{label}`"), F.lit(0.0)))
-                    .alias(label))
-    return out.select(*cols)
+def hourly_samples(good_runs: DataFrame, hourly: DataFrame) -> DataFrame:
+    """The area-summed shortfall of every hour of every valid run, 0 where there is none."""
+    hours = fan_out_ready(good_runs, ["run_id"]).select(
+        "run_id", "weather_year", "sample", F.explode(F.sequence(F.lit(1), F.col("n_hours"))).alias("hour"))
+    return (hours.join(hourly.select("run_id", "hour", "mw"), ["run_id", "hour"], "left")
+            .select("weather_year", "sample", "hour", F.coalesce("mw", F.lit(0.0)).alias("mw")))
 
 
 def area_metrics(runs: DataFrame, shortfall: DataFrame) -> DataFrame:

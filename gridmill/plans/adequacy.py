@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmill.functions.calendar import run_label
 from gridmill.operators import reliability as rel
 from gridmill.session import new_run_dir
-from gridmill.sources.sinks import write_csv_report, write_parquet, write_reports
+from gridmill.sources.sinks import write_csv_report, write_parquet, write_reports, write_wide_csv
 from gridmill.sources.tables import read_table
 
 
@@ -33,12 +35,15 @@ def _daily(spark: SparkSession, folder: str, measure: str, alias: str, report: s
     out_dir = out_dir or new_run_dir(spark, report)
     write_parquet(long_df, f"{out_dir}/long")
     stored = spark.read.parquet(f"{out_dir}/long")
-    labels = rel.run_labels(rel.valid_runs(runs))
-    wide = rel.wide_by_run(stored.withColumn("label", run_label()), "date", alias, labels)
-    write_csv_report(wide, f"{out_dir}/{report}", ["date"])
+    _write_runs(stored, f"{out_dir}/{report}", "date", alias)
     return stored
 
 
+def _write_runs(long_df: DataFrame, path: str, index: str, value: str) -> None:
+    """One CSV with a column for each run, in order of weather year and sample."""
+    write_wide_csv(long_df.withColumn("label", run_label()), path, {index: index}, "label", value, label_order=["weather_year", "sample"])
+
+
 def daily_unserved_energy(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Daily MWh per valid run; also written as a wide CSV report (date first)."""
     return _daily(spark, folder, "mwh", "mwh", "daily_shortfall_energy", out_dir)
@@ -60,19 +65,21 @@ def reliability_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shortfall_samples_wide(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """All runs' hourly shortfall, one column per run; written as a CSV report."""
+    """All runs' hourly shortfall, written as one CSV report with a column per run; returns the same cells as rows."""
     runs, shortfall = _inputs(spark, folder)
-    wide = rel.samples_wide(runs, shortfall)
     out_dir = out_dir or new_run_dir(spark, "all_shortfall_samples")
-    write_csv_report(wide, f"{out_dir}/all_shortfall_samples", ["hour"])
-    return wide
+    hourly = rel.hourly_totals(rel.valid_shortfall_rows(runs, shortfall))
+    write_parquet(rel.hourly_samples(rel.valid_runs(runs), hourly), f"{out_dir}/long")
+    stored = spark.read.parquet(f"{out_dir}/long")
+    _write_runs(stored, f"{out_dir}/all_shortfall_samples", "hour", "mw")
+    return stored
 
 
 def validate_shortfall_rows(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Quarantined shortfall keys with the reason; also written as their own table."""
     runs, shortfall = _inputs(spark, folder)
     buses = read_table(spark, folder, "grid_buses")
-    bad = rel.quarantine_rows(runs, shortfall, buses)
+    bad = rel.quarantined(rel.checked_keys(runs, shortfall, buses))
     out_dir = out_dir or new_run_dir(spark, "shortfall_quarantine")
     write_parquet(bad, f"{out_dir}/quarantine")
     return spark.read.parquet(f"{out_dir}/quarantine").select(
@@ -116,8 +123,7 @@ def adequacy_reports_job(spark: SparkSession, folder: str, out_dir: str | None =
     # one shuffle of the fact table checks every key; quarantine and metrics both read it
     write_parquet(rel.checked_keys(runs, shortfall, buses), f"{out_dir}/checked_keys")
     keys = spark.read.parquet(f"{out_dir}/checked_keys")
-    write_parquet(keys.filter(F.col("reason").isNotNull())
-                  .select("run_id", "area", "hour", "reason", "n_copies", "weather_year"), f"{out_dir}/quarantine")
+    write_parquet(rel.quarantined(keys), f"{out_dir}/quarantine")
     rows = keys.filter("usable").select(*rel.RUN_KEY, "area", "hour", "mw")
 
     good = rel.valid_runs(runs)
@@ -145,19 +151,11 @@ def adequacy_reports_job(spark: SparkSession, folder: str, out_dir: str | None =
                              "consistent", "n_quarantined")
     write_parquet(summary, f"{out_dir}/summary")
     summary = spark.read.parquet(f"{out_dir}/summary")
-    labels = rel.run_labels(good)
-    wide_hours = (hourly.withColumn("label", run_label()))
-    hours = good.agg(F.max("n_hours").alias("m")).select(
-        F.explode(F.sequence(F.lit(1), F.col("m"))).alias("hour"))
-    samples = hours.join(rel.wide_by_run(wide_hours, "hour", "mw", labels, fill=None), "hour", "left")
-    samples = samples.select("hour", *[F.when(F.col("hour") <= n, F.coalesce(F.col(f"`{lb}`"), F.lit(0.0)))
-                                       .alias(lb) for lb, n in labels])
-    labelled = daily.withColumn("label", run_label())
-    reports = [(summary, f"{out_dir}/shortfall_summary", ["weather_year"]),
-               (samples, f"{out_dir}/all_shortfall_samples", ["hour"])]
+    reports = [partial(write_csv_report, summary, f"{out_dir}/shortfall_summary", ["weather_year"]),
+               partial(_write_runs, rel.hourly_samples(good, hourly), f"{out_dir}/all_shortfall_samples", "hour", "mw")]
     for measure, report in [("mwh", "daily_shortfall_energy"), ("short_hours", "daily_shortfall_hours"),
                             ("flag", "daily_shortfall_indicator")]:
-        reports.append((rel.wide_by_run(labelled, "date", measure, labels), f"{out_dir}/{report}", ["date"]))
+        reports.append(partial(_write_runs, daily, f"{out_dir}/{report}", "date", measure))
     write_reports(reports)
     return summary
 

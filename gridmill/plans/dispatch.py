@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridmill.operators import costs, dispatch, edits, fleet, network
 from gridmill.operators.series import load_values
 from gridmill.session import new_run_dir
-from gridmill.sources.sinks import write_parquet, write_wide_csv_per_group
+from gridmill.sources.sinks import write_parquet, write_wide_csv
 from gridmill.sources.tables import read_table
 from gridmill.sources.upsert import KeyedUpsertTable
 
@@ -74,7 +74,7 @@ def dispatch_reports_job(spark: SparkSession, folder: str, out_dir: str | None =
     out_dir = out_dir or new_run_dir(spark, "dispatch_reports")
     real.write.parquet(f"{out_dir}/realized")
     real = spark.read.parquet(f"{out_dir}/realized")
-    write_wide_csv_per_group(real, f"{out_dir}/wide", ["case_id", "stage", "quantity", "kind"], "ts", "name", "value")
+    write_wide_csv(real, f"{out_dir}/wide", {"DateTime": "ts"}, "name", "value", ["case_id", "stage", "quantity", "kind"])
     return dispatch.report_totals(real)
 
 
@@ -103,7 +103,7 @@ def combine_results(spark: SparkSession, folder: str, out_dir: str | None = None
     stored = spark.read.parquet(f"{out_dir}/long")
     labelled = stored.withColumn("label", F.concat_ws(": ", "kind", "name"))
     for measure in ["mw", "cost"]:
-        write_wide_csv_per_group(labelled, f"{out_dir}/{measure}", ["case_id", "stage"], "ts", "label", measure)
+        write_wide_csv(labelled, f"{out_dir}/{measure}", {"DateTime": "ts"}, "label", measure, ["case_id", "stage"])
     return stored
 
 
@@ -117,7 +117,7 @@ def tx_flow_report(spark: SparkSession, folder: str, out_dir: str | None = None)
     out_dir = out_dir or new_run_dir(spark, "interchange_flows")
     write_parquet(_flows(spark, folder), f"{out_dir}/long")
     stored = spark.read.parquet(f"{out_dir}/long")
-    write_wide_csv_per_group(stored, f"{out_dir}/flows", ["case_id", "stage"], "ts", "name", "flow_mw")
+    write_wide_csv(stored, f"{out_dir}/flows", {"DateTime": "ts"}, "name", "flow_mw", ["case_id", "stage"])
     return stored
 
 

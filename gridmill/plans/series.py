@@ -114,28 +114,33 @@ def merit_order_dispatch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def allocate_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly system load of every weather year split into loads by monthly shares.
+    """Hourly system load of every weather year split into area loads by monthly shares.
 
-    The shares are each load's part of the month's energy over the whole
+    The shares are each area's part of the month's energy over the whole
     ensemble, so a forecast of system load can be spread back to areas the
-    way the recorded ensemble is spread.
+    way the recorded ensemble is spread.  Loads on buses without an area
+    count as one area, ``UNASSIGNED``.
     """
-    values = series.load_values(_t(spark, folder, "area_load"))
-    shares = components.monthly_shares(values, "load_name")
+    areas = _t(spark, folder, "grid_buses").select("bus_id", "area")
+    values = (series.load_values(_t(spark, folder, "area_load")).join(areas, "bus_id", "left")
+              .withColumn("area", F.coalesce("area", F.lit("UNASSIGNED"))))
+    shares = components.monthly_shares(values, "area")
     system = values.groupBy("weather_year", "ts").agg(F.sum("mw").alias("system_mw"))
-    return components.allocate_load(system, shares, "load_name").select(
-        F.col("weather_year").cast("int"), "ts", "load_name", "system_mw", "share", "mw")
+    return components.allocate_load(system, shares, "area").select(
+        F.col("weather_year").cast("int"), "ts", "area", "system_mw", "share", "mw")
 
 
 def convert_btm_units(spark: SparkSession, folder: str, ratings: DataFrame | None = None) -> DataFrame:
     """Rooftop units as renamed non-dispatchable units with rating-factor and MW series.
 
-    Returns the two series of every converted unit and weather year, with
-    the unit's old name and rating.
+    ``ratings`` (name, rating) gives the new ratings.  By default a unit is rated at the largest output that its
+    profile reaches in any weather year.  Returns the two series of every converted unit and weather year, with the
+    unit's old name and rating.
     """
     units = _t(spark, folder, "gen_units")
     rooftop = units.join(series.class_units(units, "rooftop").withColumnRenamed("unit", "name"), "name", "left_semi")
     hourly = series.rooftop_series(units, _t(spark, folder, "weather_profiles"))
+    ratings = ratings or components.peak_ratings(rooftop, hourly)
     new_units, rows = components.convert_btm_units(rooftop, hourly, ratings)
     return rows.join(new_units.select("name", "old_name", "rating"), "name").select(
         "old_name", "name", "kind", "rating", "series", "weather_year", "ts", "value", "per_unit")

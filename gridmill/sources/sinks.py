@@ -9,7 +9,10 @@ write in the same run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -42,62 +45,61 @@ def write_csv_report(df: DataFrame, path: str, order_by: list[str], mode: str =
        .csv(path))
 
 
-def write_reports(reports: list[tuple[DataFrame, str, list[str]]], max_parallel: int = 4) -> None:
-    """Write several independent CSV reports as concurrent Spark jobs.
+def write_reports(reports: list[Callable[[], None]], max_parallel: int = 4) -> None:
+    """Run several report writers as concurrent Spark jobs.
 
-    Each report is one single-task job (see :func:`write_csv_report`); run
-    one after another they leave most of the cluster idle, so up to
-    ``max_parallel`` are submitted at once from driver threads, which Spark's
-    scheduler runs side by side.  The first failure is raised.
+    A report ends in one task per file; run one after another they leave most
+    of the cluster idle, so up to ``max_parallel`` are submitted at once from
+    driver threads, which Spark's scheduler runs side by side.  The first
+    failure is raised.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
-        futures = [pool.submit(write_csv_report, df, path, order) for df, path, order in reports]
-        for f in futures:
-            f.result()
-
-
-def _csv_field(c):
-    text = c.cast("string")
-    return F.when(text.rlike('[",\\n]'), F.concat(F.lit('"'), F.regexp_replace(text, '"', '""'), F.lit('"'))) \
-        .otherwise(text)
+    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+        for done in [pool.submit(report) for report in reports]:
+            done.result()
 
 
-def write_wide_csv_per_group(long_df: DataFrame, path: str, group_cols: list[str], time_col: str,
-                             label_col: str, value_col: str, time_header: str = "DateTime",
-                             mode: str = "errorifexists") -> None:
-    """Write one wide CSV per group: ``time_header`` first, then one column per label.
+def write_wide_csv(long_df: DataFrame, path: str, index: dict[str, str], label: str, value: str, group_cols: list[str] | None = None,
+                   label_order: list[str] | None = None, mode: str = "errorifexists") -> None:
+    """Write one wide CSV file per group: the index columns, then one column per label.
 
-    Fully distributed: labels of each group are collected per group (bounded
-    by the components of that group), each (group, time) row is rendered to one
-    CSV line, and ``partitionBy`` puts every group in its own folder with its
-    rows sorted by time.  No group passes through the Spark driver.
+    ``index`` gives the header of each index column and its name in ``long_df``, whose rows are the cells.  Columns
+    are ordered by ``label_order``, by default by label; nulls and missing cells stay empty.  Labels are values
+    throughout, so the plan does not grow with them.  Each line is put together where its cells meet, from the cells in
+    order of their column and the commas between them.  Only finished lines come together in the task that writes a
+    group's file, at most one for each step of the calendar.
     """
-    labels = (long_df.groupBy(*group_cols)
-              .agg(F.array_sort(F.collect_set(label_col)).alias("_labels")))
-    lines = (long_df.groupBy(*group_cols, time_col)
-             .agg(F.map_from_entries(F.collect_list(F.struct(F.col(label_col), F.col(value_col))))
-                  .alias("_values"))
-             .join(labels, group_cols))
-    body = lines.select(
-        *group_cols,
-        F.lit(1).alias("_part"),
-        F.col(time_col).alias("_t"),
-        F.concat_ws(",",
-                    F.date_format(F.col(time_col), "yyyy-MM-dd'T'HH:mm:ss"),
-                    F.concat_ws(",", F.transform(
-                        "_labels",
-                        lambda n: F.coalesce(F.col("_values")[n].cast("string"), F.lit(""))))
-                    ).alias("value"))
-    header = labels.select(
-        *group_cols,
-        F.lit(0).alias("_part"),
-        F.lit(None).cast(long_df.schema[time_col].dataType).alias("_t"),
-        F.concat_ws(",", F.lit(time_header), F.concat_ws(",", F.transform("_labels", _csv_field)))
-        .alias("value"))
-    (header.unionByName(body)
-     .repartition(*group_cols)
-     .sortWithinPartitions(*group_cols, "_part", "_t")
-     .select(*group_cols, "value")
-     .write.mode(mode).partitionBy(*group_cols).text(path))
+    groups, order = group_cols or [], label_order or []
+    times = list(index.values())
+    named = long_df.select(*groups, F.struct(*order, F.col(label).alias("label")).alias("_l")).distinct()
+    labels = named.groupBy(*groups).agg(F.array_sort(F.collect_list("_l")).alias("_labels"))
+    places = labels.select(*groups, F.size("_labels").alias("_n"), F.posexplode("_labels").alias("_place", "_l"))
+    key = [*groups, "_label"]
+    cells = long_df.withColumn("_label", F.col(label)).join(places.withColumn("_label", F.col("_l.label")).drop("_l"), key)
+    cell = F.struct("_place", F.coalesce(F.col(value).cast("string"), F.lit("")).alias("text"))
+    lines = cells.groupBy(*groups, *times).agg(F.array_sort(F.collect_list(cell)).alias("_cells"), F.first("_n").alias("_n"))
+
+    def with_commas(one: Column, n: Column) -> Column:
+        before = F.when(n == 0, -1).otherwise(F.get(F.col("_cells"), n - 1)["_place"])
+        return F.concat(F.repeat(F.lit(","), one["_place"] - before), one["text"])
+
+    def time_text(column: str) -> Column:
+        is_time = long_df.schema[column].dataType.typeName().startswith("timestamp")
+        return F.date_format(column, "yyyy-MM-dd'T'HH:mm:ss") if is_time else F.col(column).cast("string")
+
+    last = F.get(F.col("_cells"), F.size("_cells") - 1)["_place"]
+    body = lines.select(*groups, F.lit(1).alias("_part"), *times, F.concat(
+        F.concat_ws(",", *map(time_text, times)), F.array_join(F.transform("_cells", with_commas), ""),
+        F.repeat(F.lit(","), F.col("_n") - 1 - last)).alias("value"))
+    header = labels.select(*groups, F.lit(0).alias("_part"), F.concat_ws(
+        ",", *map(F.lit, index), F.transform("_labels", lambda one: _csv_field(one["label"]))).alias("value"))
+    together = header.unionByName(body, allowMissingColumns=True)
+    together = together.repartition(*groups) if groups else together.repartition(1)
+    # The lines are complete: a separator and a quote that no text holds keep the writer from touching them.
+    writer = (together.sortWithinPartitions(*groups, "_part", *times).select(*groups, "value").write.mode(mode)
+              .option("sep", "\u0001").option("quote", "").option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    (writer.partitionBy(*groups) if groups else writer).csv(path)
+
+
+def _csv_field(c: Column) -> Column:
+    text = c.cast("string")
+    return F.when(text.rlike('[",\\n]'), F.concat(F.lit('"'), F.regexp_replace(text, '"', '""'), F.lit('"'))).otherwise(text)

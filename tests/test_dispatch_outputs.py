@@ -75,7 +75,7 @@ def test_wide_reports_and_balance_from_stored_results(spark, sf_small, tmp_path)
     combined = jobs.combine_results(spark, sf_small, f"{tmp_path}/combined")
     first = combined.select("case_id", "stage").first()
     for measure in ("mw", "cost"):
-        files = glob.glob(f"{tmp_path}/combined/{measure}/case_id={first.case_id}/stage={first.stage}/*.txt")
+        files = glob.glob(f"{tmp_path}/combined/{measure}/case_id={first.case_id}/stage={first.stage}/*.csv")
         assert len(files) == 1 and open(files[0]).readline().startswith("DateTime,")
     assert jobs.tx_flow_report(spark, sf_small, f"{tmp_path}/flows").count() > 0
     assert jobs.storage_cycling(spark, sf_small).filter("charge_mw > 0").count() > 0

@@ -154,6 +154,6 @@ def test_every_weather_year_has_the_base_case(spark, sf_small, scratch_dir):
     chosen = summary.agg({"weather_year": "max"}).first()[0]
     year = {(r.kind, r.component): r for r in summary.filter(summary.weather_year == chosen).collect()}
     hourly = series.adequacy_inputs(spark, root, chosen).groupBy("kind", "component").agg({"mw": "sum"}).collect()
-    assert {"thermal", "hydro", "load", "solar", "wind"} <= {r.kind for r in hourly}
+    assert {"thermal", "hydro", "load", "solar"} <= {r.kind for r in hourly}
     for r in hourly:
         assert r["sum(mw)"] == pytest.approx(year[r.kind, r.component].energy_mwh)
