@@ -4,65 +4,58 @@ Profile folders hold one file per weather year (``solar/Y1998.csv``) whose
 columns are ``Month``, ``Day``, ``Period`` and one column per profile; load
 ensembles hold one file per load whose columns are ``Month``, ``Day``,
 ``Period`` and ``1`` .. ``25`` (ensemble members).  Files of one folder need
-not share a header, so columns are bound by name per file, never by
-position: every file is read as text in one distributed scan, each file's
-header line is split once, and data lines are paired with their own file's
-header through a join on the file path (the header table has one row per
-file and is broadcast after a size check).  Component names are values
-after reading, never column names, and may hold commas inside quotes.
+not share a header.  Their header lines are gathered first; files with the
+same header are then read together by Spark's CSV reader, so there is one scan
+for each distinct header, however many files have it.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
 CALENDAR_COLUMNS = ["Month", "Day", "Period"]
+BYTE_ORDER_MARK = "\ufeff"
 
-# A comma outside double quotes separates two CSV fields.
-_FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
+def quoted(name: str) -> Column:
+    """A column reference that takes ``name`` literally (dots, spaces, backticks)."""
+    return F.col("`" + name.replace("`", "``") + "`")
 
-def csv_fields(line: Column) -> Column:
-    """One CSV line as an array of fields: quotes removed, doubled quotes undone, blanks and NA null."""
-    raw = F.split(F.regexp_replace(line, r"\r$", ""), _FIELD_SEPARATOR)
 
-    def clean(field: Column) -> Column:
-        trimmed = F.trim(field)
-        quoted = trimmed.startswith('"') & trimmed.endswith('"') & (F.length(trimmed) >= 2)
-        unquoted = F.when(quoted, F.regexp_replace(F.regexp_extract(trimmed, r'^"(.*)"$', 1), '""', '"')) \
-            .otherwise(trimmed)
-        return F.when((unquoted == "") | (unquoted == "NA"), F.lit(None)).otherwise(unquoted)
+def read_wide_files(spark: SparkSession, paths: str | list[str], id_columns: list[str]) -> DataFrame:
+    """Long rows (file, <id columns>, column, text) of wide CSV files with header lines.
 
-    return F.transform(raw, clean)
+    The id columns may stand anywhere in a file, in any case.  Component names are values after reading, never column
+    names.  Empty fields and NA are null, and spaces around values are dropped.
+    """
+    lines = spark.read.text(paths).select(F.col("_metadata.file_path").alias("file"), F.lower("value").alias("line"), "value")
+    is_header = reduce(Column.__and__, [F.contains("line", F.lit(c.lower())) for c in id_columns])
+    groups = lines.filter(is_header).groupBy("value").agg(F.collect_set(_reader_path("file")).alias("files")).collect()
+    parts = [_long_rows(spark, group["files"], id_columns) for group in groups]
+    if not parts:
+        return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in ["file", *id_columns, "column", "text"]))
+    return reduce(DataFrame.unionByName, parts)
 
 
-def read_wide_csv_folder(spark: SparkSession, paths: str | list[str],
-                         id_columns: list[str] = CALENDAR_COLUMNS) -> DataFrame:
-    """Long rows (file, <id columns>, column, text) of wide header CSV files.
+def _reader_path(uri: str) -> Column:
+    """The path that a reader takes for a row's file: not in percent form, and without patterns."""
+    return F.regexp_replace(_decoded(F.col(uri)), r"([\[\]{}*?\\])", r"\\$1")
 
-    A line naming every id column (ignoring case and a byte-order mark) is
-    its file's header; the id columns may stand anywhere in it.
-    """
-    lines = (spark.read.text(paths)
-             .select(F.col("_metadata.file_path").alias("file"),
-                     csv_fields(F.regexp_replace("value", "^﻿", "")).alias("fields"))
-             .filter(F.size("fields") > 1))
-    lowered = F.transform("fields", F.lower)
-    # a data line holding a null field makes array_contains null, so nulls read as "not a header"
-    is_header = F.coalesce(
-        F.forall(F.array(*[F.lit(c.lower()) for c in id_columns]), lambda c: F.array_contains(lowered, c)),
-        F.lit(False))
-    headers = lines.filter(is_header).groupBy("file").agg(F.first("fields").alias("names"))
-    data = lines.filter(~is_header).join(headers, "file")
-    ids = [F.col("fields")[F.array_position(F.transform("names", F.lower), c.lower()) - 1].alias(c)
-           for c in id_columns]
-    id_set = F.array(*[F.lit(c.lower()) for c in id_columns])
-    pairs = F.filter(F.arrays_zip(F.col("names").alias("column"), F.col("fields").alias("text")),
-                     lambda p: ~F.array_contains(id_set, F.lower(p["column"])))
-    return (data.select("file", *ids, F.explode(pairs).alias("p"))
-            .select("file", *id_columns, F.col("p.column").alias("column"), F.col("p.text").alias("text")))
+
+def _long_rows(spark: SparkSession, files: list[str], id_columns: list[str]) -> DataFrame:
+    """Files that share one header."""
+    raw = (spark.read.option("header", True).option("nullValue", "NA").option("escape", '"')
+           .option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True).csv(sorted(files)))
+    names = {c: c.lstrip(BYTE_ORDER_MARK) for c in raw.columns}
+    ids = {c.lower(): c for c in id_columns}
+    keys = [quoted(c).alias(ids[name.lower()]) for c, name in names.items() if name.lower() in ids]
+    cells = F.explode(F.array(*[F.struct(F.lit(name).alias("column"), F.when(quoted(c) != "", quoted(c)).alias("text"))
+                                for c, name in names.items() if name.lower() not in ids]))
+    return (raw.select(F.col("_metadata.file_path").alias("file"), *keys, cells.alias("cell"))
+            .select("file", *id_columns, "cell.column", "cell.text"))
 
 
 def read_weather_dir(spark: SparkSession, folder: str, profile_class: str) -> DataFrame:
@@ -71,9 +64,9 @@ def read_weather_dir(spark: SparkSession, folder: str, profile_class: str) -> Da
     ``source_file`` is ``<profile_class>/<file name>``; the weather year stays
     in that name, as in the study tables.
     """
-    long_df = read_wide_csv_folder(spark, f"{folder.rstrip('/')}/*.csv")
+    long_df = read_wide_files(spark, f"{folder.rstrip('/')}/*.csv", CALENDAR_COLUMNS)
     # the year file's own name, also when it is a folder of part files written by Spark
-    name = F.regexp_extract("file", r"([^/]*Y\d{4}[^/]*\.csv)", 1)
+    name = F.regexp_extract("file", r"([^/=]*Y\d{4}[^/]*\.csv)", 1)
     return long_df.select(F.concat(F.lit(f"{profile_class}/"), name).alias("source_file"),
                           F.col("column").alias("profile"),
                           F.col("Month").cast("int").alias("month"), F.col("Day").cast("int").alias("day"),
@@ -81,11 +74,16 @@ def read_weather_dir(spark: SparkSession, folder: str, profile_class: str) -> Da
                           F.col("text").cast("double").alias("value"))
 
 
-def _plain_path(path: Column) -> Column:
-    """A file URI or path without a ``file:`` scheme and with single slashes, for equality joins."""
+def unschemed(path: Column) -> Column:
+    """A path for equality joins: without ``file:`` and with single slashes."""
     return F.regexp_replace(F.regexp_replace(path, r"^file:", ""), r"/+", "/")
 
 
+def plain_path(uri: str) -> Column:
+    """The file of a row as such a path."""
+    return unschemed(_decoded(F.col(uri)))
+
+
 def _decoded(uri: Column) -> Column:
     """Spark names the file of a row as a URI, with spaces and other characters in percent form."""
     return F.url_decode(F.regexp_replace(uri, r"\+", "%2B"))
@@ -102,10 +100,10 @@ def read_load_ensemble(spark: SparkSession, files: DataFrame) -> DataFrame:
     """
     paths = [r["path"] for r in files.select("path").distinct().collect()]
     # a listed path is either the file itself or a folder of part files holding it
-    plain = _plain_path(_decoded(F.col("file")))
-    long_df = read_wide_csv_folder(spark, paths).withColumn(
+    plain = plain_path("file")
+    long_df = read_wide_files(spark, paths, CALENDAR_COLUMNS).withColumn(
         "_path", F.explode(F.array(plain, F.regexp_replace(plain, r"/[^/]*$", ""))))
-    owners = files.select(_plain_path(F.col("path")).alias("_path"), "load_name", "bus_id")
+    owners = files.select(unschemed(F.col("path")).alias("_path"), "load_name", "bus_id")
     return long_df.join(owners, "_path").select(
         "load_name", F.col("bus_id").cast("int"), F.col("column").cast("int").alias("member"),
         F.col("Month").cast("int").alias("month"), F.col("Day").cast("int").alias("day"),

@@ -12,26 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridmill.sources.profile_files import plain_path, quoted, read_wide_files, unschemed
 
 MANIFEST_SCHEMA = "component string, kind string, series string, file string, column string, per_unit boolean"
 
 
-def _quoted(name: str):
-    """A column reference that takes ``name`` literally (dots, spaces, backticks)."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
-def read_wide_series(spark: SparkSession, path: str, time_col: str = "DateTime") -> DataFrame:
-    """One wide CSV file as long rows (ts, column, value).
+def read_wide_series(spark: SparkSession, paths: str | list[str], time_col: str = "DateTime") -> DataFrame:
+    """Wide CSV files as long rows (file, ts, column, value); files with the same header share a scan.
 
     Every column is read as text so names holding dots, commas or brackets
     survive; values are cast to double and the time column to timestamp_ntz.
     """
-    raw = spark.read.option("header", True).option("nullValue", "NA").csv(path)
-    values = [_quoted(c) for c in raw.columns if c != time_col]
-    long_df = raw.unpivot([_quoted(time_col)], values, "column", "_text")
-    return long_df.select(F.to_timestamp_ntz(F.col(time_col)).alias("ts"), "column",
-                          F.col("_text").cast("double").alias("value"))
+    return read_wide_files(spark, paths, [time_col]).select(
+        "file", F.to_timestamp_ntz(quoted(time_col)).alias("ts"), "column", F.col("text").cast("double").alias("value"))
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
@@ -42,20 +35,21 @@ def read_series_manifest(spark: SparkSession, manifest_path: str, base_dir: str
     """The series a manifest lists, as (kind, name, series, weather_year, ts, value, per_unit).
 
     The manifest is configuration (one entry per series), so its distinct
-    file list is read on the Spark driver to plan one scan per file; the
-    series values themselves stay distributed.  ``file`` entries are
+    file list is read on the Spark driver to plan one scan for all files with
+    the same header; the series values themselves stay distributed.  ``file`` entries are
     relative to ``base_dir`` (default: the manifest's folder).
     """
     manifest = read_manifest(spark, manifest_path)
     base = (base_dir or manifest_path.rsplit("/", 1)[0]).rstrip("/")
     files = sorted({r["file"] for r in manifest.select("file").distinct().collect()})
-    parts = [read_wide_series(spark, f"{base}/{f}").withColumn("file", F.lit(f)) for f in files]
-    if not parts:
+    if not files:
         return spark.createDataFrame([], "kind string, name string, series string, weather_year int, "
                                          "ts timestamp_ntz, value double, per_unit boolean")
-    values = parts[0]
-    for p in parts[1:]:
-        values = values.unionByName(p)
-    return (values.join(manifest, ["file", "column"])
+    # an entry is either the file itself or a folder of part files holding it
+    path = plain_path("file")
+    values = read_wide_series(spark, [f"{base}/{f}" for f in files]).withColumn(
+        "_path", F.explode(F.array(path, F.regexp_replace(path, r"/[^/]*$", "")))).drop("file")
+    manifest = manifest.withColumn("_path", unschemed(F.concat(F.lit(f"{base}/"), F.col("file"))))
+    return (values.join(manifest, ["_path", "column"])
             .select("kind", F.col("component").alias("name"), "series", F.lit(0).alias("weather_year"),
                     "ts", "value", F.coalesce("per_unit", F.lit(False)).alias("per_unit")))
