@@ -22,6 +22,11 @@ def curve_ok(xs, hs, min_points: int = 1) -> Column:
 
 def heat_at(xs, hs, mw) -> Column:
     """Heat input at output ``mw``: 0 at mw 0, linear between points, null outside the curve."""
+    return F.when(_c(mw) == 0, F.lit(0.0)).otherwise(between_points(xs, hs, mw))
+
+
+def between_points(xs, hs, mw) -> Column:
+    """The curve at ``mw``, linear between its points and null outside them."""
     xs, hs, mw = _c(xs), _c(hs), _c(mw)
     n = F.size(xs)
     hits = F.filter(F.sequence(F.lit(0), n - 2),
@@ -29,8 +34,7 @@ def heat_at(xs, hs, mw) -> Column:
     i = F.get(hits, 0)
     x0, x1, h0, h1 = F.get(xs, i), F.get(xs, i + 1), F.get(hs, i), F.get(hs, i + 1)
     interp = F.when(x1 == x0, h0).otherwise(h0 + (mw - x0) * (h1 - h0) / (x1 - x0))
-    return (F.when(mw == 0, F.lit(0.0))
-            .when(curve_ok(xs, hs, 2), interp)
+    return (F.when(curve_ok(xs, hs, 2), interp)
             .when(curve_ok(xs, hs, 1) & (F.get(xs, 0) == mw), F.get(hs, 0)))
 
 
@@ -39,9 +43,12 @@ def heat_of_any_form(xs, hs, a0, a1, a2, mw) -> Column:
 
     Without ``a2`` the fitted curve is linear.  Null outside the points, and for units without either form.
     """
+    return F.when(_c(mw) == 0, F.lit(0.0)).when(curve_ok(xs, hs), between_points(xs, hs, mw)).otherwise(fitted_heat(a0, a1, a2, mw))
+
+
+def fitted_heat(a0, a1, a2, mw) -> Column:
     a0, a1, a2, mw = _c(a0), _c(a1), _c(a2), _c(mw)
-    fitted = F.coalesce(a0, F.lit(0.0)) + a1 * mw + F.coalesce(a2, F.lit(0.0)) * mw * mw
-    return F.when(mw == 0, F.lit(0.0)).when(curve_ok(xs, hs), heat_at(xs, hs, mw)).otherwise(fitted)
+    return F.coalesce(a0, F.lit(0.0)) + a1 * mw + F.coalesce(a2, F.lit(0.0)) * mw * mw
 
 
 def segments(xs, hs) -> Column:

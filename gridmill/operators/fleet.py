@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmill.functions.curves import curve_ok
+from gridmill.functions.curves import between_points, curve_ok, fitted_heat
 from gridmill.functions.fleet import clean_fuel, is_thermal, parse_available, unit_class, unit_kind
 from gridmill.sources.tables import first_by_ordinal
 
@@ -263,6 +263,27 @@ def attach_fuel_curves(units: DataFrame, points: DataFrame) -> DataFrame:
     }).drop("_mw", "_heat")
 
 
+def thermal_fleet(units: DataFrame, fitted_curves: DataFrame, stats_with_ordinal: DataFrame) -> DataFrame:
+    """Thermal units ready for simulation: prime mover, heat curve form, cost at full load and outage data.
+
+    Parts of combined-cycle plants count as combined cycle.  Curve points win over a fitted curve, which is quadratic or
+    linear.  ``missing`` names what a unit lacks: curve, fuel_price, outage.
+    """
+    rows = units.filter(is_thermal()).dropDuplicates(["name", "unit_type"])
+    rates = attach_outage_rates(rows, stats_with_ordinal).drop("efor")
+    joined = rows.join(fitted_curves.select("name", "heat_rate_a0", "heat_rate_a1", "heat_rate_a2"), "name", "left").join(rates, "name")
+    form = (F.when(curve_ok("curve_mw", "curve_heat", 2), "points").when(F.col("heat_rate_a1").isNull(), "none")
+            .when(F.col("heat_rate_a2").isNull(), "linear").otherwise("quadratic"))
+    heat = F.when(F.col("curve_form") == "points", between_points("curve_mw", "curve_heat", "max_mw")) \
+        .otherwise(fitted_heat("heat_rate_a0", "heat_rate_a1", "heat_rate_a2", "max_mw"))
+    cost = F.try_divide(F.col("full_load_heat") * F.coalesce("fuel_price", F.lit(0.0)), F.col("max_mw")) + F.coalesce("vom_price", F.lit(0.0))
+    lacks = F.array_compact(F.array(F.when(F.col("curve_form") == "none", "curve"), F.when(F.col("fuel_price").isNull(), "fuel_price"),
+                                    F.when(~F.col("matched"), "outage")))
+    return (joined.withColumn("curve_form", form).withColumn("full_load_heat", heat)
+            .select("name", "unit_type", F.when(F.upper("unit_type").isin("CA", "CS"), "CC").otherwise(F.col("unit_type")).alias("prime_mover"),
+                    "curve_form", "full_load_heat", cost.alias("full_load_cost"), "mttr_h", "p_fail", lacks.alias("missing")))
+
+
 def component_groups(units: DataFrame, storage: DataFrame) -> DataFrame:
     """Members of the study's standing groups; a unit belongs to every group that fits, available or not.
 

@@ -52,6 +52,9 @@ _PREFIXES = {
     "compare_dispatch_cases": ["_realized"],
     "renewable_weather_job": ["_profiles", "_weather"],
     "adequacy_inputs_job": ["_profiles", "_weather"],
+    "site_shortfall_value": ["_profiles", "_weather"],
+    "congestion_report": ["_realized"],
+    "validate_study_job": ["_realized"],
 }
 
 

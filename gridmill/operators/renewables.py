@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmill.functions.calendar import HOURS_PER_YEAR, is_leap_day, period_ts, study_start
+from gridmill.functions.calendar import HOURS_PER_YEAR, hour_index, is_leap_day, period_ts, study_start
 from gridmill.functions.fleet import parse_available
 from gridmill.operators.series import (FIRST_WEATHER_YEAR, LAST_WEATHER_YEAR, ROOFTOP, ROOFTOP_MARKER, SOLAR, WIND, WIND_DONOR_CYCLE,
                                        WIND_FIRST_DONOR, largest_value, load_values, profile_rows)
@@ -118,3 +118,17 @@ def input_summary(components: DataFrame, weather: DataFrame, area_load: DataFram
         *key, F.when(constant, HOURS_PER_YEAR).otherwise(F.coalesce("hours", F.lit(0))).cast("long").alias("n_hours"),
         F.when(constant, F.col("max_mw") * HOURS_PER_YEAR).otherwise(F.coalesce("mwh", F.lit(0.0))).alias("energy_mwh"),
         F.when(constant, F.col("max_mw")).otherwise(F.col("peak")).alias("peak_mw"))
+
+
+def site_shortfall_value(profiles: DataFrame, good_runs: DataFrame, hourly: DataFrame) -> DataFrame:
+    """What each site produces when the system is short, beside its ordinary capacity factor, per weather year.
+
+    ``hourly`` has the shortfall of the valid runs.  An hour weighs as much as all runs of the weather year lack in it.
+    """
+    weights = hourly.groupBy("weather_year", "hour").agg(F.sum("mw").alias("weight")).filter(F.col("weight") > 0)
+    years = good_runs.select("weather_year").distinct()
+    values = (hourly_profiles(profiles).filter(F.col("value").isNotNull()).join(years, "weather_year", "left_semi")
+              .withColumn("hour", hour_index("ts")).join(weights, ["weather_year", "hour"], "left"))
+    return values.groupBy("unit_class", "profile", F.col("weather_year").cast("int").alias("weather_year")).agg(
+        F.avg("value").alias("capacity_factor"), F.count("weight").alias("short_hours"),
+        (F.sum(F.col("value") * F.col("weight")) / F.sum("weight")).alias("short_factor"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmill.operators import costs, dispatch, edits, fleet, network
+from gridmill.operators import costs, dispatch, edits, fleet, margins, network
 from gridmill.operators.series import load_values
 from gridmill.session import new_run_dir
 from gridmill.sources.sinks import write_parquet, write_wide_csv
@@ -148,3 +148,9 @@ def energy_balance(spark: SparkSession, folder: str, stage: str = "DA") -> DataF
     cases = read_table(spark, folder, "dispatch_cases").select("case_id", "weather_year")
     case_load = real.select("case_id", "ts").distinct().join(cases, "case_id").join(load, ["weather_year", "ts"])
     return dispatch.energy_balance(real, unit_area, case_load, dispatch.net_imports(_flows(spark, folder, stage)))
+
+
+def congestion_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How hard each case uses its interchanges and market purchases, and for how many hours at their limit."""
+    return margins.congestion(read_table(spark, folder, "storage_flow_results"), read_table(spark, folder, "grid_lines"),
+                              _results(spark, folder), read_table(spark, folder, "gen_units"))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmill.functions.fleet import GENERATOR_KIND_RULES, clean_fuel
-from gridmill.operators import curation, edits, fleet, network
+from gridmill.operators import checks, curation, edits, fleet, network
 from gridmill.session import new_run_dir, work_dir
 from gridmill.sources.sinks import write_csv_report, write_parquet
 from gridmill.sources.tables import read_table, with_row_ordinal
@@ -35,9 +37,9 @@ def build_fleet_table(spark: SparkSession, folder: str, out_dir: str | None = No
     write_parquet(table, f"{out_dir}/units")
     write_parquet(quarantine, f"{out_dir}/quarantine")
     stored = spark.read.parquet(f"{out_dir}/units")
+    quarantined = spark.read.parquet(f"{out_dir}/quarantine").agg(F.count("*")).scalar()
     counts = (units.agg(F.count("*").alias("rows_read"))
-              .select("rows_read",
-                      spark.read.parquet(f"{out_dir}/quarantine").agg(F.count("*")).scalar().alias("quarantined"),
+              .select("rows_read", (F.col("rows_read") - quarantined).alias("rows_kept"), quarantined.alias("quarantined"),
                       stored.agg(F.count("*")).scalar().alias("units_written")))
     write_parquet(counts, f"{out_dir}/counts")
     return stored
@@ -262,3 +264,23 @@ def curate_system(spark: SparkSession, folder: str, out_dir: str | None = None)
 def select_components(spark: SparkSession, folder: str) -> DataFrame:
     """Members of the study's standing component groups."""
     return fleet.component_groups(_t(spark, folder, "gen_units"), _t(spark, folder, "storage_devices"))
+
+
+def thermal_fleet_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the simulation-ready thermal table and return it."""
+    out_dir = out_dir or new_run_dir(spark, "thermal_fleet")
+    write_parquet(fleet.thermal_fleet(_t(spark, folder, "gen_units"), _t(spark, folder, "heat_rate_coefficients"),
+                                      with_row_ordinal(_t(spark, folder, "outage_stats"))), f"{out_dir}/units")
+    return spark.read.parquet(f"{out_dir}/units")
+
+
+def validate_study_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Check the study's tables, write every failing item with its check, and return the counts of all checks."""
+    out_dir = out_dir or new_run_dir(spark, "study_checks")
+    names = ["gen_units", "grid_buses", "grid_lines", "outage_stats", "weather_profiles", "area_load", "adequacy_runs", "dispatch_results"]
+    found = checks.study_checks(*[_t(spark, folder, name) for name in names])
+    failing = [items.select(F.lit(name).alias("check"), "item") for name, (_, items) in found.items()]
+    write_parquet(reduce(DataFrame.unionByName, failing), f"{out_dir}/failing")
+    n_failed = spark.read.parquet(f"{out_dir}/failing").groupBy("check").agg(F.count("*").alias("n_failed"))
+    totals = reduce(DataFrame.unionByName, [total.select(F.lit(name).alias("check"), "n_checked") for name, (total, _) in found.items()])
+    return totals.join(n_failed, "check", "left").select("check", F.col("n_checked").cast("long"), F.coalesce("n_failed", F.lit(0)).alias("n_failed"))

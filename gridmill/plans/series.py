@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmill.operators import components, costs, renewables, series
+from gridmill.operators import components, costs, reliability, renewables, series
 from gridmill.session import new_run_dir
 from gridmill.sources.sinks import write_by_key, write_parquet
 from gridmill.sources.tables import read_table
@@ -183,3 +183,10 @@ def adequacy_inputs(spark: SparkSession, out_dir: str, weather_year: int) -> Dat
     """Hourly MW of every component in one weather year, from the tables that :func:`adequacy_inputs_job` wrote."""
     weather = spark.read.parquet(f"{out_dir}/weather").filter(F.col("weather_year") == weather_year).drop("weather_year")
     return weather.unionByName(spark.read.parquet(f"{out_dir}/base"))
+
+
+def site_shortfall_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Output of every solar, wind and rooftop site when the system is short, beside its capacity factor."""
+    runs = _t(spark, folder, "adequacy_runs")
+    hourly = reliability.hourly_totals(reliability.valid_shortfall_rows(runs, _t(spark, folder, "shortfall_samples")))
+    return renewables.site_shortfall_value(_t(spark, folder, "weather_profiles"), reliability.valid_runs(runs), hourly)

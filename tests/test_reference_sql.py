@@ -84,6 +84,10 @@ QUERIES = {
     "compare_dispatch_cases": dispatch.compare_dispatch_cases,
     "renewable_weather_job": series.renewable_weather_job,
     "adequacy_inputs_job": series.adequacy_inputs_job,
+    "site_shortfall_value": series.site_shortfall_value,
+    "congestion_report": dispatch.congestion_report,
+    "thermal_fleet_job": fleet.thermal_fleet_job,
+    "validate_study_job": fleet.validate_study_job,
 }
 
 
