@@ -66,7 +66,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
 
     An item counts as held when ``common_share`` of its words, 0.8 or more, stand in order within a stretch of
     about its own length, or 0.6 or more with the answer's words in a row.  The answer is the column ``answer``
-    where the benchmark has one, else the item's last words.  Items without words match nothing.
+    where the benchmark has one, else the item's last words.  Items without words match nothing.  An item of more than
+    ``ITEM_BYTES`` is taken in pieces and listed for each piece that a document holds.  A null text counts as empty, and
+    repeated rows are listed each.
     """
     found = None
     for block in _blocks(docs, benchmark, text, item):
@@ -89,14 +91,18 @@ def drop_leaked(docs: DataFrame, benchmark: DataFrame, text: str = "text", item:
 def _blocks(docs: DataFrame, benchmark: DataFrame, text: str, item: str) -> Iterator[ItemBlock]:
     """The benchmark in blocks of at most ``ITEMS_PER_BLOCK`` items and about ``BLOCK_BYTES``, each with its latent space.
 
-    Longer items than ``ITEM_BYTES`` are refused, which bounds a block's size.
+    Longer items than ``ITEM_BYTES`` are searched for in pieces, which bounds a block's size.
     """
     bound_batches(docs.sparkSession)
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
     rows = benchmark.select(F.col(f"`{item}`").cast("string").alias("item"), F.col("text"), answer.alias("answer")).filter("text is not null").distinct()
-    size = rows.agg(F.count("*").alias("items"), F.max(F.octet_length("text")).alias("longest"), F.sum(F.octet_length("text")).alias("bytes")).first()
-    if (size["longest"] or 0) > ITEM_BYTES:
-        raise ValueError(f"a benchmark item has {size['longest']} bytes; split items above {ITEM_BYTES}")
+    # A character has four bytes at most.  The answer goes with the last piece.
+    piece, length = ITEM_BYTES // 4, F.char_length("text")
+    pieces = F.transform(F.sequence(F.lit(1), length, F.lit(piece)), lambda at: F.struct(
+        F.substring("text", at, F.lit(piece)).alias("text"), F.when(at + piece > length, F.col("answer")).alias("answer")))
+    whole = F.octet_length("text") <= ITEM_BYTES
+    rows = rows.filter(whole).unionByName(rows.filter(~whole).select("item", F.explode(pieces).alias("p")).select("item", "p.text", "p.answer"))
+    size = rows.agg(F.count("*").alias("items"), F.sum(F.octet_length("text")).alias("bytes")).first()
     blocks = max(-(-size["items"] // (ITEMS_PER_BLOCK // 2)), (size["bytes"] or 0) // (BLOCK_BYTES // 2))
     place = F.pmod(F.xxhash64("item", "text"), F.lit(max(blocks, 1)))
     texts = docs.select(F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))

@@ -133,8 +133,14 @@ def source_differences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
-    scored = quality.score(frames.packed(docs, text=F.col("text")), quality_model(spark, folder), carry=["row"])
+    """Drop the documents that the quality classifier rejects.
+
+    Without labels of both kinds there is no classifier, and all documents stay.
+    """
+    model = quality_model(spark, folder)
+    if not model.tells_apart:
+        return docs
+    scored = quality.score(frames.packed(docs, text=F.col("text")), model, carry=["row"])
     return frames.unpacked(scored.filter(F.col("score") >= KEEP_SCORE).select("row"))
 
 

@@ -38,6 +38,11 @@ class CompressionModel:
     slope: float = 0.0
     intercept: float = 0.0
 
+    @property
+    def tells_apart(self) -> bool:
+        """Whether both labels were there to learn from; else all texts score alike."""
+        return self.slope != 0
+
     def measure(self) -> _Measure:
         return _Measure(self)
 

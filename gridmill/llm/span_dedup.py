@@ -23,7 +23,6 @@ from gridmill.llm.word_hash import hash_runs, hash_words, small_batches
 # These characters end a sentence or clause.
 CLAUSE_ENDS = b".!?;:,\n"
 _ENDS = np.isin(np.arange(256), np.frombuffer(CLAUSE_ENDS, np.uint8))
-SPAN_SCHEMA = "span long, doc long, copy long, begin int, end int"
 
 
 def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", min_clauses: int = 2,
@@ -37,9 +36,12 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     treated alike.  Null and empty texts come back unchanged.
     """
     body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
-    doc = F.coalesce(F.col(f"`{key}`").cast("long"), F.lit(2 ** 63 - 1))
+    named = F.col(f"`{key}`")
+    whole_number = isinstance(docs.schema[key].dataType, T.IntegralType)
+    # Any other key is ordered as it is, after a mark that puts nulls last.
+    doc = F.coalesce(named.cast("long"), F.lit(2 ** 63 - 1)) if whole_number else F.struct(named.isNull().alias("unknown"), named.alias("key"))
     keyed = docs.select(doc.alias("doc"), F.xxhash64(doc, body).alias("copy"), body.alias("text"))
-    spans = keyed.mapInArrow(_spans(min_clauses, min_words), SPAN_SCHEMA)
+    spans = keyed.mapInArrow(_spans(min_clauses, min_words), f"span long, doc {keyed.schema['doc'].dataType.simpleString()}, copy long, begin int, end int")
 
     repeated = stored(spans.groupBy("span").agg(F.count("*").alias("n")).filter("n > 1").select("span"), "repeated-spans")
     found = stored(spans.join(repeated, "span"), "span-occurrences")

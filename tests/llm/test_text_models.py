@@ -10,7 +10,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import functions as F
 
-from gridmill.llm import bpe, decontamination, katz, quality
+from gridmill.llm import bpe, decontamination, jobs, katz, quality
 
 SCHEMA = "doc_id long, text string, row string, ids int"
 ODD_TEXTS = ["Hello  world's 12 tests!", None, "", " \n\n\t x", "ÉÀ ß 漢字 🙂  y", "word " * 30_000, "a" * 5_000, "same", "same"]
@@ -130,6 +130,23 @@ def test_long_items_are_found(spark):
     assert {(r.doc_id, r.item_id, r.common_share) for r in found} == {(0, 0, 1.0), (1, 1, 1.0)}
 
 
+def test_items_longer_than_a_block_are_found_in_pieces(spark):
+    source = random.Random(14)
+    vocabulary = ["".join(source.choices("abcdefghijkl", k=5)) for _ in range(3_000)]
+    item = " ".join(source.choices(vocabulary, k=5_000))
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = decontamination.find_leaks(table(spark, [f"before {item} after", " ".join(source.choices(vocabulary, k=500))]), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 1)}
+
+
+def test_documents_stay_without_labels_to_learn_from(spark, tmp_path):
+    docs = table(spark, ["some words", "other words", None])
+    for name, labels in (("none", []), ("one", [(0, 1), (1, 1)])):
+        docs.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        assert jobs.keep_good_documents(spark, docs, f"{tmp_path}/{name}").count() == 3
+
+
 def test_widespread_leaks_are_found(spark):
     source = random.Random(6)
     vocabulary = ["".join(source.choices("abcdefghijkl", k=5)) for _ in range(3_000)]
