@@ -8,8 +8,9 @@ work that grows with the number of texts.  Where a bucket still holds several cl
 with another central text and order.  What then remains apart is compared pair by pair, so that texts of one bucket
 are in different classes only if no link joins them.  Comparisons compute the exact weighted Jaccard similarity.
 
-Inverse document frequency takes full weight until a shingle stands in half of all documents.  Below that, a large
-group of copies would make its own shared text look common, and so make its members look less alike.
+The weight of a shingle falls with the share of documents that hold it, from 1 to ``LEAST_WEIGHT``.  The floor is high
+on purpose: a large group of copies makes its own shared text common, and with a lower one its members would look less
+alike the more of them there are.
 """
 
 from __future__ import annotations
@@ -32,14 +33,14 @@ BANDS, DRAWS_PER_BAND = 14, 4
 # Shingles share random numbers and frequency counts by the low bits of their hash.
 SLOTS = 1 << 16
 SLOTS_AT_ONCE = 1 << 11
-COMMON_SHARE = 0.5
+LEAST_WEIGHT = 0.92
 # Keeps the frequencies of small corpora from looking common.
 EXTRA_DOCUMENTS = 1_000
 MEMBERS_PER_TASK_GROUP = 200
 # Rounds of comparisons with central texts; more of them leave fewer texts to be compared pair by pair.
 ROUNDS = 2
-# Bounds of one task group when texts are compared pair by pair, and of the tables it multiplies.
-PART_BYTES = 4 << 20
+# When texts are compared pair by pair, a task group holds one part of them and reads the other part piece by piece.
+HELD_BYTES, READ_BYTES, PIECE_BYTES = 8 << 20, 128 << 20, 2 << 20
 TEXTS_AT_ONCE, SHINGLES_AT_ONCE = 1_000, 1_000
 # Size of the filter that spares texts without a partner the shuffle; a full filter only spares fewer.
 FILTER_BITS = 2 ** 26
@@ -108,8 +109,9 @@ def _links(rows: DataFrame, signatures: DataFrame, weights, similarity: float, f
     # The shingles of every text that shares a bucket, for the comparisons of all rounds.
     # The stored list lets adaptive execution split a partition that one text's copies have filled.
     wanted = stored(buckets.select("digest").distinct(), "compared-texts", folder)
-    sets = stored(_tested(rows.select("digest", "text"), wanted).filter("maybe").select("digest", "text").join(wanted, "digest")
-                  .mapInArrow(_shingle_sets, "digest binary, shingles binary").dropDuplicates(["digest"]), "shingle-sets", folder)
+    # Copies are dropped where the join has brought them together, so a text is shuffled once and its longer shingles never.
+    texts = _tested(rows.select("digest", "text"), wanted).filter("maybe").select("digest", "text").join(wanted, "digest").dropDuplicates(["digest"])
+    sets = stored(texts.mapInArrow(_shingle_sets, "digest binary, shingles binary"), "shingle-sets", folder)
     # At first every text is a class of its own.
     divided, links = buckets.withColumns({"root": F.col("digest"), "largest": F.col("digest")}), None
     for n in range(ROUNDS):
@@ -160,16 +162,18 @@ def _links_between(divided: DataFrame, sets: DataFrame, weights, similarity: flo
     """Links that join all classes of a bucket which any pair of their texts links.
 
     All buckets with the same largest class are taken together, as they hold much the same texts.  Each text outside
-    that class is compared with all others, in parts of bounded size.
+    that class is compared with all others.  A task group holds some of these texts in memory and reads the others past
+    them, so that few copies of a text are shuffled.
     """
     seats = divided.select(F.col("largest").alias("hall"), "digest", "root").distinct() \
         .join(sets.select("digest", F.octet_length("shingles").alias("bytes")), "digest")
     seats = stored(seats.withColumn("guest", F.col("root") != F.col("hall")), "class-neighbours", folder)
 
-    def parts(size):
-        return F.ceil(F.sum(size) / PART_BYTES).cast("int")
+    def parts(size, most):
+        return F.ceil(F.sum(size) / most).cast("int")
 
-    halls = seats.groupBy("hall").agg(parts(F.col("bytes")).alias("parts"), parts(F.when(F.col("guest"), F.col("bytes"))).alias("guest_parts"))
+    halls = seats.groupBy("hall").agg(parts(F.col("bytes"), READ_BYTES).alias("parts"),
+                                      parts(F.when(F.col("guest"), F.col("bytes")), HELD_BYTES).alias("guest_parts"))
     seats, place = seats.join(halls, "hall"), F.xxhash64("digest")
 
     def dealt(rows: DataFrame, guest: bool) -> DataFrame:
@@ -180,31 +184,50 @@ def _links_between(divided: DataFrame, sets: DataFrame, weights, similarity: flo
 
     group = ["hall", "part", "guest_part"]
     texts = dealt(seats, False).unionByName(dealt(seats.filter("guest"), True)).join(sets, "digest")
+    # A set number of partitions, as small groups can hold much work.
+    return (texts.repartition(partitions_for(texts), *group).sortWithinPartitions(*group, F.desc("guest"))
+            .select(*group, "guest", "digest", "root", "shingles").mapInArrow(_link_classes(weights, similarity), "a binary, b binary"))
+
+
+def _link_classes(weights, similarity: float):
+    """One link for each two classes that a pair of texts links; a group's guests come before the other texts."""
+
+    def links(guests: list, others: list, parent: dict) -> Iterator[tuple[bytes, bytes]]:
+        def top(root: bytes) -> bytes:
+            while parent.setdefault(root, root) != root:
+                parent[root] = root = parent[parent[root]]
+            return root
+
+        for start in range(0, len(guests) if others else 0, TEXTS_AT_ONCE):
+            left = guests[start:start + TEXTS_AT_ONCE]
+            for i, j in zip(*np.nonzero(_similarities([g[2] for g in left], [o[2] for o in others]) >= similarity)):
+                a, b = top(left[i][1]), top(others[j][1])
+                if a != b:
+                    parent[a] = b
+                    yield left[i][0], others[j][0]
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, bytes]]:
+        group, guests, others, parent, size = None, [], [], {}, 0
+        for batch in batches:
+            for *key, guest, digest, root, shingles_ in zip(*(column.to_pylist() for column in batch.columns)):
+                if key != group or len(others) == TEXTS_AT_ONCE or size >= PIECE_BYTES:
+                    yield from links(guests, others, parent)
+                    others, size = [], 0
+                if key != group:
+                    group, guests, parent = key, [], {}
+                text = digest, root, _elements(np.frombuffer(shingles_, np.uint64), weights.value)
+                if guest:
+                    guests.append(text)
+                else:
+                    others.append(text)
+                    size += len(shingles_)
+        yield from links(guests, others, parent)
 
-    def compare(texts: pa.Table) -> pa.Table:
-        digests, guest = texts.column("digest").to_pylist(), texts.column("guest").to_numpy()
-        classes = texts.column("root").combine_chunks().dictionary_encode().indices.to_numpy()
-        elements = [_elements(np.frombuffer(t.as_py(), np.uint64), weights.value) for t in texts.column("shingles")]
-        parent, found = list(range(len(texts))), []
-
-        def top(n: int) -> int:
-            while parent[n] != n:
-                parent[n] = n = parent[parent[n]]
-            return n
-
-        guests, others = np.flatnonzero(guest), np.flatnonzero(~guest)
-        for left in np.split(guests, range(TEXTS_AT_ONCE, len(guests), TEXTS_AT_ONCE)):
-            for right in np.split(others, range(TEXTS_AT_ONCE, len(others), TEXTS_AT_ONCE)):
-                alike = _similarities([elements[n] for n in left], [elements[n] for n in right]) >= similarity
-                for i, j in zip(*np.nonzero(alike & (classes[left][:, None] != classes[right]))):
-                    a, b = top(classes[left[i]]), top(classes[right[j]])
-                    if a != b:
-                        parent[a] = b
-                        found.append((digests[left[i]], digests[right[j]]))
-        return pa.table({"a": pa.array([a for a, _ in found], pa.binary()), "b": pa.array([b for _, b in found], pa.binary())})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for a, b in found(batches):
+            yield pa.RecordBatch.from_pydict({"a": pa.array([a], pa.binary()), "b": pa.array([b], pa.binary())})
 
-    # A set number of partitions, as small groups can hold much work.
-    return texts.repartition(partitions_for(texts), *group).groupBy(*group).applyInArrow(compare, "a binary, b binary")
+    return run
 
 
 def _elements(found: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -280,8 +303,8 @@ def _slot_weights(rows: DataFrame) -> np.ndarray:
     documents = counts.loc[counts["slot"] == -1, "n"].sum() + EXTRA_DOCUMENTS
     counts = counts[counts["slot"] >= 0]
     weights = np.ones(SLOTS)
-    share = counts["n"].to_numpy() / documents
-    weights[counts["slot"].to_numpy()] = np.clip(np.log(1 / share) / math.log(1 / COMMON_SHARE), 0.01, 1)
+    rarity = np.log(documents / counts["n"].to_numpy()) / math.log(documents)
+    weights[counts["slot"].to_numpy()] = LEAST_WEIGHT + (1 - LEAST_WEIGHT) * rarity
     return weights
 
 
@@ -296,51 +319,54 @@ def _random_numbers(slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return -np.log(uniform(0) * uniform(1)), np.log(-np.log(uniform(2) * uniform(3))), uniform(4)
 
 
-def _ranks_at_one() -> np.ndarray:
-    """The sampler's value of every slot and seed for a weight of one, which nearly all shingles have.
+def _slot_draws(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sampler's value and weight level of every slot and seed for a shingle that stands once in its text.
 
-    Only this table is held, 15 MB; the numbers behind it are made again for other weights.
+    Only these tables are held, 15 MB each; the numbers behind them are made again for repeated shingles.
     """
     ranks = np.empty((SLOTS, BANDS * DRAWS_PER_BAND), np.float32)
+    levels = np.empty(ranks.shape, np.int32)
     for start in range(0, SLOTS, SLOTS_AT_ONCE):
-        r, log_c, beta = _random_numbers(np.arange(start, start + SLOTS_AT_ONCE))
-        ranks[start:start + SLOTS_AT_ONCE] = log_c + r * beta - r
-    return ranks
+        some = slice(start, start + SLOTS_AT_ONCE)
+        ranks[some], levels[some] = _at_weight(np.arange(start, start + SLOTS_AT_ONCE), weights[some])
+    return ranks, levels
+
+
+def _at_weight(slots: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    r, log_c, beta = _random_numbers(slots)
+    level = np.floor(np.log(weight).astype(np.float32)[:, None] / r + beta)
+    return log_c - r * (level - beta) - r, level
 
 
-def _draw(found: np.ndarray, weights: np.ndarray, at_one: np.ndarray) -> np.ndarray:
+def _draw(found: np.ndarray, weights: np.ndarray, ranks: np.ndarray, levels: np.ndarray) -> np.ndarray:
     """One draw per seed, as a hash of the shingle and its weight level."""
     values, counts = np.unique(found, return_counts=True)
     slots = (values & np.uint64(SLOTS - 1)).astype(np.int64)
-    rank = at_one[slots]
-    level = np.zeros(0)
-    weight = counts * weights[slots]
-    other = np.flatnonzero(weight != 1)
-    if len(other):
-        r, log_c, beta = _random_numbers(slots[other])
-        level = np.floor(np.log(weight[other])[:, None] / r + beta)
-        rank[other] = log_c - r * (level - beta) - r
-    best = rank.argmin(axis=0)
-    drawn = values[best]
-    if len(other):
-        place = np.searchsorted(other, best)
-        hit = np.flatnonzero((place < len(other)) & (other[np.minimum(place, len(other) - 1)] == best))
-        drawn[hit] += level[place[hit], hit].astype(np.int64).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return drawn
+    rank = ranks[slots]
+    repeated = np.flatnonzero(counts > 1)
+    if len(repeated):
+        rank[repeated], own_levels = _at_weight(slots[repeated], counts[repeated] * weights[slots[repeated]])
+    best, seeds = rank.argmin(axis=0), np.arange(BANDS * DRAWS_PER_BAND)
+    level = levels[slots[best], seeds].astype(np.int64)
+    if len(repeated):
+        place = np.minimum(np.searchsorted(repeated, best), len(repeated) - 1)
+        hit = repeated[place] == best
+        level[hit] = own_levels[place[hit], seeds[hit]].astype(np.int64)
+    return values[best] + level.view(np.uint64) * np.uint64(BASE)
 
 
 def _sign(weights):
     """Band keys of every text; a text without words has none."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at_one = _ranks_at_one()
+        ranks, levels = _slot_draws(weights.value)
         factors = mix(np.arange(1, DRAWS_PER_BAND + 1, dtype=np.uint64)) | np.uint64(1)
         for batch in small_batches(batches, 2):
             words = hash_words(batch.column(2))
             bands = []
             for n in range(batch.num_rows):
                 found = shingles(words, n, WIDTH)
-                keys = mix((_draw(found, weights.value, at_one).reshape(BANDS, DRAWS_PER_BAND) * factors).sum(axis=1)) if len(found) else found
+                keys = mix((_draw(found, weights.value, ranks, levels).reshape(BANDS, DRAWS_PER_BAND) * factors).sum(axis=1)) if len(found) else found
                 bands.append(keys.view(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(bands, pa.list_(pa.int64()))], names=["key", "digest", "bands"])
 

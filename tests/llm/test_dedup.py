@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 
+import pyarrow as pa
 import pytest
 
+from gridmill.llm import near_dedup
 from gridmill.llm.exact_dedup import drop_exact_duplicates, mark_exact_duplicates
 from gridmill.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from gridmill.llm.span_dedup import remove_repeated_passages
@@ -71,6 +74,29 @@ def test_near_classes_of_a_large_group(spark):
     assert {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()} == dict(enumerate(roots))
 
 
+def test_near_classes_equal_all_pairs_around_the_threshold(spark):
+    """Families of texts with 0 to 9 changed words, one above the other in size, and unrelated texts."""
+    source, texts = random.Random(21), []
+    for family in range(25):
+        words = sentence(family + 100, source.randint(60, 250)).split()
+        for n in range(source.randint(1, 12)):
+            copy = words.copy()
+            for place in source.sample(range(len(words)), source.randint(0, 9)):
+                copy[place] = f"changed{family}x{n}x{place}"
+            texts.append(copy)
+    docs = spark.createDataFrame([(n, " ".join(t)) for n, t in enumerate(texts)], "doc_id long, text string")
+    weights = near_dedup._slot_weights(docs.select("text"))
+    assert weights.min() < weights.max() == 1
+    found = [near_dedup.shingles(near_dedup.hash_words(pa.array([" ".join(t)])), 0, 5) for t in texts]
+    sets = [near_dedup._weighted(f, weights) for f in found]
+    roots = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if roots[a] != roots[b] and near_dedup._jaccard(sets[a], sets[b]) >= 0.8:
+            old, new = max(roots[a], roots[b]), min(roots[a], roots[b])
+            roots = [new if r == old else r for r in roots]
+    assert {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()} == dict(enumerate(roots))
+
+
 def test_repeated_passages(spark):
     passage = ". ".join(sentence(n, 9) for n in range(10, 17)) + "."
     rows = [(2, f"{sentence(3, 30)}. {passage} {sentence(4, 30)}."), (1, f"Start. {passage}"), (3, f"{sentence(5, 40)}."),
@@ -95,6 +121,14 @@ def test_repeated_passages_inside_sentences(spark):
         assert len(left) - 40 <= 30
 
 
+def test_passages_of_documents_with_text_keys(spark):
+    passage = sentence(60, 60)
+    rows = [("b", f"{sentence(61, 20)}. {passage}."), ("a", f"{sentence(62, 20)}. {passage}."), (None, f"{passage}."), ("c", f"{sentence(63, 90)}.")]
+    rows += [("b", rows[0][1]), ("d", sentence(64, 60_000))]
+    found = [(r.doc_id, r.removed_spans) for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id string, text string")).collect()]
+    assert sorted(found, key=str) == sorted([("a", 0), ("b", 1), ("b", 1), ("c", 0), ("d", 0), (None, 1)], key=str)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for run in (mark_exact_duplicates, drop_exact_duplicates, near_duplicate_classes, drop_near_duplicates, remove_repeated_passages):
