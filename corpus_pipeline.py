@@ -1,7 +1,7 @@
 """The training-corpus pipeline: from raw documents to token ids.
 
-Each stage reads what the one before it kept, and its result is written as Parquet before the next one starts,
-so a failed run can resume from the last finished stage.
+Each stage reads what the one before it kept, and its result is written as Parquet before the next one starts.
+A lost executor costs only the tasks it ran; a new run begins with the first stage, in new folders.
 """
 
 from __future__ import annotations

@@ -37,11 +37,6 @@ def period_ts(month="month", day="day", period="period", year: int = STUDY_YEAR)
     return study_ts(month, day, _c(period) - 1, year)
 
 
-def hour_start(hour="hour", year: int = STUDY_YEAR) -> Column:
-    """Start of 1-based study hour ``hour``."""
-    return F.timestamp_add("HOUR", _c(hour) - 1, study_start(year))
-
-
 def hour_index(ts="ts", year: int = STUDY_YEAR) -> Column:
     """1-based study hour of a timestamp (floor to the hour)."""
     return (F.timestamp_diff("HOUR", study_start(year), _c(ts)) + 1).cast("int")

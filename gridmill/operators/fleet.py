@@ -158,10 +158,6 @@ def units_missing_fuel_price(units: DataFrame) -> DataFrame:
             .dropDuplicates(["name", "unit_type"]))
 
 
-def has_curve() -> Column:
-    return curve_ok("curve_mw", "curve_heat", 1)
-
-
 def infer_fuel(units: DataFrame, device_map: DataFrame, fuel_map: DataFrame, name_rules: DataFrame) -> DataFrame:
     """Fill missing fuel and prime mover by three rule tiers, first hit wins.
 

@@ -55,7 +55,7 @@ def shortfall_eue_report(spark: SparkSession, sink_root: str, runs: DataFrame) -
     """EUE per weather year from the newest landed aggregate; years without rows give 0.
 
     Every epoch holds the complete per-year aggregate, so the newest one is
-    the current state; older epochs are kept only until the next write.
+    the current state.  Older epochs stay until you remove them.
     """
     landed = spark.read.schema("weather_year int, mwh double, n_rows_seen bigint, epoch bigint").parquet(sink_root)
     newest = landed.agg(F.max("epoch").alias("epoch"))

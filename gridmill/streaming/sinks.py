@@ -31,26 +31,3 @@ class EpochSink:
             if schema is None:
                 raise
             return self.spark.createDataFrame([], schema)
-
-
-def stream_parquet(spark: SparkSession, path: str, schema, base_path: str | None = None,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over Parquet files under ``path`` (a folder or a glob)."""
-    reader = spark.readStream.schema(schema)
-    if base_path:
-        reader = reader.option("basePath", base_path)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
-
-
-def table_source(folder: str, name: str) -> tuple[str, str]:
-    """(path, basePath) streaming one table file ``<folder>/<name>.parquet`` or its part files."""
-    folder = folder.rstrip("/")
-    return f"{folder}/{name}.parque[t]", folder
-
-
-def latest(df: DataFrame, key: list[str], order: str) -> DataFrame:
-    others = [c for c in df.columns if c not in key and c != order]
-    best = F.max(F.struct(F.col(order), *[F.col(c) for c in others])).alias("_b")
-    return df.groupBy(*key).agg(best).select(*key, *[F.col(f"_b.{c}").alias(c) for c in [*others, order]])
