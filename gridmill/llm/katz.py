@@ -5,10 +5,13 @@ before the first word.  Good-Turing estimates discount the counts; what they fre
 after a history, in proportion to the unigram model, through a backoff weight that makes each distribution sum
 to exactly one.  The unigram model is discounted alike and leaves its freed share to unknown words.
 
-The model is one table of word and pair counts and backoff weights, keyed by word hashes.  Texts are dealt into
-blocks.  A block asks for each of its distinct words and pairs once; the requests and the model meet in parts cut
-by hash, so a frequent word costs one request per block.  Only packed lists of hashes and values are shuffled.
-Every pair is stored, unless a caller has those seen fewer than ``min_pair_count`` times back off.
+Words are counted first, then pairs.  A pair is counted in the part that its word belongs to, so the part knows
+the word's share of the unigram model; pairs that end in one of the few most common words are spread over all parts.
+The model is a table of packed pair counts, one row per part, and a table of word counts and backoff weights.
+
+For scoring, texts are dealt into blocks.  A block asks for each of its distinct words and pairs once; the requests
+and the model meet in parts cut by hash, so a frequent word costs one request per block.  Only packed lists of hashes
+and values are shuffled.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,16 +33,19 @@ from gridmill.llm.word_hash import BASE, NON_SPACE, hash_words, mix, small_batch
 END, COUNT, BACKOFF = 0, 1, 2
 # Counts above this give up half an occurrence, so that every history frees something.
 LARGEST_DISCOUNTED = 5
-BLOCK_TEXT_BYTES = 12 << 20
-PART_TEXT_BYTES = 24 << 20
+# A Python worker needs about twenty times these sizes at its peak.
+BLOCK_TEXT_BYTES = 8 << 20
+PART_TEXT_BYTES = 8 << 20
+TOKENS_PER_LIST = 3 << 19
 ENTRIES_PER_LIST = 1 << 20
 
 
 @dataclass
 class KatzModel:
-    """``entries`` has (history, word, value): pair counts, word counts under ``COUNT``, log10 weights under ``BACKOFF``."""
+    """``pair_lists`` holds packed pair counts; ``word_entries`` the rows of ``entries`` that have no history."""
 
-    entries: DataFrame
+    pair_lists: DataFrame
+    word_entries: DataFrame
     tokens: int
     words: int
     known_share: float
@@ -47,36 +53,42 @@ class KatzModel:
     word_discounts: dict[int, float]
     pair_discounts: dict[int, float]
 
+    @property
+    def entries(self) -> DataFrame:
+        """(history, word, value): pair counts, word counts under ``COUNT``, log10 weights under ``BACKOFF``."""
+        return self.pair_lists.mapInArrow(_pair_rows, self.word_entries.schema).unionByName(self.word_entries)
+
 
-def learn(texts: DataFrame, text: str = "text", min_pair_count: int = 1) -> KatzModel:
+def learn(texts: DataFrame, text: str = "text") -> KatzModel:
     """Fit a model on a table of texts; null counts as empty, and every row has at least its end token."""
     rows = texts.select(F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
     parts = _text_bytes(texts, text) // PART_TEXT_BYTES + 1
-    counts = stored(rows.mapInArrow(_count_lists(parts), "part int, history binary, word binary, value binary")
-                    .groupBy("part").applyInArrow(_add_counts(min_pair_count), "history long, word long, value double"), "gram-counts")
-
-    is_word = F.col("history") == COUNT
-    spectrum = counts.groupBy(is_word.alias("is_word"), F.least("value", F.lit(LARGEST_DISCOUNTED + 2.0)).cast("int").alias("seen")) \
+    counts = stored(rows.mapInArrow(_word_lists(parts), "part int, word binary, value binary")
+                    .groupBy("part").applyInArrow(_add_words, "word long, value double"), "word-counts")
+    of_words = counts.groupBy(F.least("value", F.lit(LARGEST_DISCOUNTED + 2.0)).cast("int").alias("seen")) \
         .agg(F.count("*").alias("entries"), F.sum("value").alias("total")).collect()
-    of_words = [r for r in spectrum if r["is_word"]]
     word_discounts = _discounts({r["seen"]: r["entries"] for r in of_words})
-    pair_discounts = _discounts({r["seen"]: r["entries"] for r in spectrum if not r["is_word"]}, min_pair_count)
     tokens, words = int(sum(r["total"] for r in of_words)), sum(r["entries"] for r in of_words)
     mass = sum(r["entries"] * r["seen"] * word_discounts[r["seen"]] if r["seen"] in word_discounts
                else r["total"] - r["entries"] / 2 for r in of_words)
     unknown = (tokens - mass) / tokens if tokens else 1.0
     known_share = 1 / tokens if tokens else 0.0
 
-    pairs = counts.filter(~is_word)
-    # No pair is seen more often than its words.
-    known = counts.filter(is_word & (F.col("value") >= min_pair_count)).select("word", F.col("value").alias("count"))
-    followers = (pairs.join(known, "word").groupBy(F.col("history").alias("word"))
-                 .agg(F.sum(_discounted(F.col("value"), pair_discounts)).alias("pair_mass"),
-                      F.sum(_discounted(F.col("count"), word_discounts) * known_share).alias("word_mass")))
-    weight = F.log10((1 - F.col("pair_mass") / F.col("count")) / (1 - F.col("word_mass")))
-    weights = stored(followers.join(known, "word").select(F.lit(BACKOFF).cast("long").alias("history"), "word", weight.alias("value")),
+    # Words with more than a part's share of all tokens: fewer than there are parts.
+    common = counts.filter(F.col("value") * parts > tokens).orderBy("word").collect()
+    common_words, common_counts = np.array([r["word"] for r in common], np.int64), np.array([r["value"] for r in common], float)
+    pairs = stored(rows.mapInArrow(_pair_lists(parts, common_words), "part int, names binary, codes binary, value binary")
+                   .groupBy("part").applyInArrow(_add_pairs, "names binary, codes binary, value binary, seen array<long>"), "pair-counts")
+    of_pairs = pairs.agg(*[F.sum(F.col("seen")[r]).alias(str(r)) for r in range(LARGEST_DISCOUNTED + 2)]).first()
+    pair_discounts = _discounts({r: n for r, n in enumerate(of_pairs) if n})
+
+    followers = pairs.mapInArrow(_masses(common_words, common_counts, word_discounts, pair_discounts), "word long, pair_mass double, word_mass double") \
+        .groupBy("word").agg(F.sum("pair_mass").alias("pair_mass"), (F.sum("word_mass") * known_share).alias("word_mass"))
+    weight = F.log10((1 - F.col("pair_mass") / F.col("value")) / (1 - F.col("word_mass")))
+    weights = stored(followers.join(counts, "word").select(F.lit(BACKOFF).cast("long").alias("history"), "word", weight.alias("value")),
                      "backoff-weights")
-    return KatzModel(counts.unionByName(weights), tokens, words, known_share, unknown, word_discounts, pair_discounts)
+    of_word = counts.select(F.lit(COUNT).cast("long").alias("history"), "word", "value")
+    return KatzModel(pairs, of_word.unionByName(weights), tokens, words, known_share, unknown, word_discounts, pair_discounts)
 
 
 def score(docs: DataFrame, model: KatzModel, text: str = "text", carry: list[str] | None = None) -> DataFrame:
@@ -97,7 +109,8 @@ def score(docs: DataFrame, model: KatzModel, text: str = "text", carry: list[str
     dealt = dealt.mapInArrow(_squeeze, T.StructType([rows.schema["row"], *T.StructType.fromDDL("text binary, block int").fields])) \
         .repartition(blocks, "block")
     requests = dealt.groupBy("block").applyInArrow(_requests(parts), "part int, block int, keys binary")
-    entries = model.entries.mapInArrow(_entry_lists(parts), "part int, keys binary, value binary")
+    entries = model.pair_lists.mapInArrow(_pair_entry_lists(parts), "part int, keys binary, value binary") \
+        .unionByName(model.word_entries.mapInArrow(_entry_lists(parts), "part int, keys binary, value binary"))
     answers = requests.groupBy("part").cogroup(entries.groupBy("part")).applyInArrow(_answer, "block int, part int, value binary")
 
     results = T.StructType.fromDDL("n_tokens long, n_known long, base_score double, score double")
@@ -155,39 +168,116 @@ def _slices(part: np.ndarray) -> Iterator[tuple[int, slice]]:
         yield int(part[begin]), slice(begin, end)
 
 
-def _count_lists(parts: int):
-    """Counts of the distinct words and pairs in each batch of texts, one list for each part."""
+def _pack_pairs(history: np.ndarray, word: np.ndarray, count: np.ndarray) -> list[bytes]:
+    """Pairs as places in a list of their distinct words, which takes a third of the bytes of two hashes each."""
+    names, at = np.unique(np.concatenate([history, word]), return_inverse=True)
+    codes = at[len(history):] * len(names) + at[:len(history)]
+    order = np.argsort(codes)
+    return [_pack(_steps(names)), _pack(_steps(codes[order])), _pack(count[order])]
+
+
+def _unpack_pairs(names: bytes, codes: bytes, count: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words, the places of each pair's history and word among them, and the pair's count."""
+    names, codes = (np.cumsum(_unpack(b, np.int64)) for b in (names, codes))
+    word, history = np.divmod(codes, len(names))
+    return names, history, word, _unpack(count, np.int64)
+
+
+def _packed_lists(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    return map(_unpack_pairs, *(batch.column(name).to_pylist() for name in ("names", "codes", "value")))
+
+
+def _token_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Tokens and those before them, many at a time: the more texts a list covers, the fewer entries repeat."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    for batch in small_batches(batches, 0, BLOCK_TEXT_BYTES):
+        held.append(_tokens(batch.column(0))[:2])
+        if sum(len(tokens) for tokens, _ in held) >= TOKENS_PER_LIST:
+            yield tuple(map(np.concatenate, zip(*held)))
+            held = []
+    if held:
+        yield tuple(map(np.concatenate, zip(*held)))
+
+
+def _word_lists(parts: int):
+    """Counts of the distinct words of many texts, one list for each part."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 0, BLOCK_TEXT_BYTES):
-            tokens, before, _ = _tokens(batch.column(0))
-            for history, word in ((np.full(len(tokens), COUNT), tokens), (before, tokens)):
-                keys, first, count = np.unique(_keys(history, word), return_index=True, return_counts=True)
-                part, history, word = _parts(keys, parts), history[first], word[first]
-                order = np.lexsort((history, part))
-                part, history, word, count = part[order], history[order], word[order], count[order]
-                for n, at in _slices(part):
-                    yield pa.RecordBatch.from_pydict({"part": pa.array([n], pa.int32()), "history": [_pack(_steps(history[at]))],
-                                                      "word": [_pack(word[at])], "value": [_pack(count[at])]})
+        for tokens, _ in _token_runs(batches):
+            word, count = np.unique(tokens.view(np.uint64), return_counts=True)
+            for n, at in _slices(_parts(word, parts)):
+                yield pa.RecordBatch.from_pydict({"part": pa.array([n], pa.int32()), "word": [_pack(_steps(word[at]))], "value": [_pack(count[at])]})
 
     return run
 
 
-def _add_counts(min_pair_count: int):
-    def run(lists: pa.Table) -> pa.Table:
-        history = np.concatenate([np.cumsum(_unpack(b, np.int64)) for b in lists.column("history").to_pylist()])
-        word, count = (np.concatenate([_unpack(b, np.int64) for b in lists.column(name).to_pylist()]) for name in ("word", "value"))
-        keys = _keys(history, word)
-        order = np.argsort(keys)
-        begins = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
-        total, first = np.add.reduceat(count[order], begins), order[begins]
-        kept = (total >= min_pair_count) | (history[first] == COUNT)
-        first, total = first[kept], total[kept]
-        return pa.table({"history": history[first], "word": word[first], "value": total.astype(float)})
+def _add_words(lists: pa.Table) -> pa.Table:
+    word = np.concatenate([_unpack_keys(b) for b in lists.column("word").to_pylist()])
+    count = np.concatenate([_unpack(b, np.int64) for b in lists.column("value").to_pylist()])
+    first, total = _totals(word, count)
+    return pa.table({"word": word[first].view(np.int64), "value": total.astype(float)})
+
+
+def _totals(keys: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct key stands first, and the sum of its counts."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    begins = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    return order[begins], np.add.reduceat(count[order], begins)
+
+
+def _pair_lists(parts: int, common: np.ndarray):
+    """Counts of the distinct pairs of many texts, one list for each part."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens, before in _token_runs(batches):
+            keys = _keys(before, tokens)
+            first, count = _totals(keys, np.ones(len(keys), np.int64))
+            history, word = before[first], tokens[first]
+            part = _parts(np.where(np.isin(word, common), keys[first], word.view(np.uint64)), parts)
+            order = np.argsort(part)
+            part, history, word, count = part[order], history[order], word[order], count[order]
+            for n, at in _slices(part):
+                names, codes, value = _pack_pairs(history[at], word[at], count[at])
+                yield pa.RecordBatch.from_pydict({"part": pa.array([n], pa.int32()), "names": [names], "codes": [codes], "value": [value]})
 
     return run
 
 
+def _add_pairs(lists: pa.Table) -> pa.Table:
+    """All pairs of a part in one list, and how many of them were seen once, twice and so on."""
+    found = [(names[history], names[word], count) for names, history, word, count in _packed_lists(lists)]
+    history, word, count = map(np.concatenate, zip(*found))
+    first, total = _totals(_keys(history, word), count)
+    names, codes, value = _pack_pairs(history[first], word[first], total)
+    seen = np.bincount(np.minimum(total, LARGEST_DISCOUNTED + 2), minlength=LARGEST_DISCOUNTED + 3)
+    return pa.table({"names": [names], "codes": [codes], "value": [value], "seen": [seen[:LARGEST_DISCOUNTED + 2].tolist()]})
+
+
+def _masses(common: np.ndarray, common_counts: np.ndarray, word_discounts: dict, pair_discounts: dict):
+    """For each history the discounted counts of its pairs in a part, and those of the words that follow it there."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for names, history, word, count in _packed_lists(batch):
+                # Each token ends one pair, so the pairs of a word add up to its count, but for words spread over parts.
+                totals = np.bincount(word, count, len(names))
+                spread = np.isin(names, common)
+                totals[spread] = common_counts[np.searchsorted(common, names[spread])]
+                pair_mass = np.bincount(history, _kept(count, pair_discounts), len(names))
+                word_mass = np.bincount(history, _kept(totals, word_discounts)[word], len(names))
+                leads = pair_mass > 0
+                yield pa.RecordBatch.from_pydict({"word": names[leads], "pair_mass": pair_mass[leads], "word_mass": word_mass[leads]})
+
+    return run
+
+
+def _pair_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for names, history, word, count in _packed_lists(batch):
+            yield pa.RecordBatch.from_pydict({"history": names[history], "word": names[word], "value": count.astype(float)})
+
+
 def _requests(parts: int):
     def run(texts: pa.Table) -> pa.Table:
         tokens, before, _ = _tokens(_unsqueezed(texts))
@@ -220,26 +310,37 @@ def _places(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return places
 
 
-def _entry_lists(parts: int):
-    """Entries of the model packed for each part."""
+def _key_lists(history: np.ndarray, word: np.ndarray, value: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
+    keys = _keys(history, word)
+    order = np.argsort(keys)
+    keys, value = keys[order], value[order]
+    for n, at in _slices(_parts(keys, parts)):
+        yield pa.RecordBatch.from_pydict({"part": pa.array([n], pa.int32()), "keys": [_pack(_steps(keys[at]))], "value": [_pack(value[at])]})
+
+
+def _pair_entry_lists(parts: int):
+    """Pair counts packed for each part of the scoring."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for names, history, word, count in _packed_lists(batch):
+                yield from _key_lists(names[history], names[word], count.astype(float), parts)
+
+    return run
 
-    def lists(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        history, word, value = (np.concatenate([b.column(n).to_numpy() for b in held]) for n in range(3))
-        keys = _keys(history, word)
-        order = np.argsort(keys)
-        keys, value = keys[order], value[order]
-        for n, at in _slices(_parts(keys, parts)):
-            yield pa.RecordBatch.from_pydict({"part": pa.array([n], pa.int32()), "keys": [_pack(_steps(keys[at]))], "value": [_pack(value[at])]})
+
+def _entry_lists(parts: int):
+    """Word counts and backoff weights packed for each part of the scoring."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
             held.append(batch)
             if sum(b.num_rows for b in held) >= ENTRIES_PER_LIST:
-                yield from lists(held)
+                yield from _key_lists(*(np.concatenate([b.column(n).to_numpy() for b in held]) for n in range(3)), parts)
                 held = []
         if held:
-            yield from lists(held)
+            yield from _key_lists(*(np.concatenate([b.column(n).to_numpy() for b in held]) for n in range(3)), parts)
 
     return run
 
@@ -295,26 +396,19 @@ def _unsqueezed(texts: pa.Table) -> pa.StringArray:
     return pa.array([unpack(t.as_py()).decode() for t in texts.column("text")], pa.string())
 
 
-def _discounts(spectrum: dict[int, int], lowest: int = 1) -> dict[int, float]:
+def _discounts(spectrum: dict[int, int]) -> dict[int, float]:
     """Katz's discount for each small count; where the counts are too few for it, half an occurrence goes."""
     k = LARGEST_DISCOUNTED
-    first = spectrum.get(lowest, 0) * lowest
+    first = spectrum.get(1, 0)
     beyond = (k + 1) * spectrum.get(k + 1, 0) / first if first else 1.0
     found = {}
-    for r in range(lowest, k + 1):
+    for r in range(1, k + 1):
         share = (r + 1) * spectrum.get(r + 1, 0) / (r * spectrum[r]) if spectrum.get(r) else 1.0
         value = (share - beyond) / (1 - beyond) if beyond != 1 else 1.0
         found[r] = value if 0 < value < 1 else (r - 0.5) / r
     return found
 
 
-def _discounted(count: Column, discounts: dict[int, float]) -> Column:
-    out = count - 0.5
-    for r, value in discounts.items():
-        out = F.when(count == r, F.lit(r * value)).otherwise(out)
-    return out
-
-
 def _kept(count: np.ndarray, discounts: dict[int, float]) -> np.ndarray:
     out = np.maximum(count - 0.5, 0.5)
     for r, value in discounts.items():
