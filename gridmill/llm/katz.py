@@ -36,13 +36,16 @@ LARGEST_DISCOUNTED = 5
 # A Python worker needs about twenty times these sizes at its peak.
 BLOCK_TEXT_BYTES = 8 << 20
 PART_TEXT_BYTES = 8 << 20
-TOKENS_PER_LIST = 3 << 19
+TOKENS_PER_LIST = 1 << 21
+# Log10 weights are multiples of one such step, which changes no probability by more than a billionth of it.
+WEIGHT_STEPS = float(1 << 32)
 ENTRIES_PER_LIST = 1 << 20
+ENTRY_LISTS = "part int, keys binary, count binary, weight binary"
 
 
 @dataclass
 class KatzModel:
-    """``pair_lists`` holds packed pair counts; ``word_entries`` the rows of ``entries`` that have no history."""
+    """``pair_lists`` holds packed pair counts; ``word_entries`` each word's count and log10 backoff weight."""
 
     pair_lists: DataFrame
     word_entries: DataFrame
@@ -56,7 +59,10 @@ class KatzModel:
     @property
     def entries(self) -> DataFrame:
         """(history, word, value): pair counts, word counts under ``COUNT``, log10 weights under ``BACKOFF``."""
-        return self.pair_lists.mapInArrow(_pair_rows, self.word_entries.schema).unionByName(self.word_entries)
+        pairs = self.pair_lists.mapInArrow(_pair_rows, "history long, word long, value double")
+        for kind, value in ((COUNT, "count"), (BACKOFF, "weight")):
+            pairs = pairs.unionByName(self.word_entries.select(F.lit(kind).cast("long").alias("history"), "word", F.col(value).alias("value")))
+        return pairs
 
 
 def learn(texts: DataFrame, text: str = "text") -> KatzModel:
@@ -85,10 +91,10 @@ def learn(texts: DataFrame, text: str = "text") -> KatzModel:
     followers = pairs.mapInArrow(_masses(common_words, common_counts, word_discounts, pair_discounts), "word long, pair_mass double, word_mass double") \
         .groupBy("word").agg(F.sum("pair_mass").alias("pair_mass"), (F.sum("word_mass") * known_share).alias("word_mass"))
     weight = F.log10((1 - F.col("pair_mass") / F.col("value")) / (1 - F.col("word_mass")))
-    weights = stored(followers.join(counts, "word").select(F.lit(BACKOFF).cast("long").alias("history"), "word", weight.alias("value")),
-                     "backoff-weights")
-    of_word = counts.select(F.lit(COUNT).cast("long").alias("history"), "word", "value")
-    return KatzModel(pairs, of_word.unionByName(weights), tokens, words, known_share, unknown, word_discounts, pair_discounts)
+    # Every word leads a pair: the end token leads the first word of each text.
+    entries = stored(followers.join(counts, "word").select("word", F.col("value").alias("count"),
+                                                           (F.round(weight * WEIGHT_STEPS) / WEIGHT_STEPS).alias("weight")), "backoff-weights")
+    return KatzModel(pairs, entries, tokens, words, known_share, unknown, word_discounts, pair_discounts)
 
 
 def score(docs: DataFrame, model: KatzModel, text: str = "text", carry: list[str] | None = None) -> DataFrame:
@@ -109,9 +115,9 @@ def score(docs: DataFrame, model: KatzModel, text: str = "text", carry: list[str
     dealt = dealt.mapInArrow(_squeeze, T.StructType([rows.schema["row"], *T.StructType.fromDDL("text binary, block int").fields])) \
         .repartition(blocks, "block")
     requests = dealt.groupBy("block").applyInArrow(_requests(parts), "part int, block int, keys binary")
-    entries = model.pair_lists.mapInArrow(_pair_entry_lists(parts), "part int, keys binary, value binary") \
-        .unionByName(model.word_entries.mapInArrow(_entry_lists(parts), "part int, keys binary, value binary"))
-    answers = requests.groupBy("part").cogroup(entries.groupBy("part")).applyInArrow(_answer, "block int, part int, value binary")
+    entries = model.pair_lists.mapInArrow(_pair_entry_lists(parts), ENTRY_LISTS) \
+        .unionByName(model.word_entries.mapInArrow(_entry_lists(parts), ENTRY_LISTS))
+    answers = requests.groupBy("part").cogroup(entries.groupBy("part")).applyInArrow(_answer, "block int, part int, count binary, weight binary")
 
     results = T.StructType.fromDDL("n_tokens long, n_known long, base_score double, score double")
     scalars = (model.tokens, model.words, model.known_share, model.unknown, model.word_discounts, model.pair_discounts)
@@ -133,7 +139,7 @@ def _tokens(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _keys(history: np.ndarray | int, word: np.ndarray) -> np.ndarray:
-    """One hash for each entry of the model."""
+    """One hash for each pair, or for each word under ``COUNT``."""
     return mix(np.asarray(history, np.int64).view(np.uint64) * np.uint64(BASE) + word.view(np.uint64))
 
 
@@ -293,7 +299,7 @@ def _requests(parts: int):
 def _block_keys(tokens: np.ndarray, before: np.ndarray) -> np.ndarray:
     """The model entries that a block's tokens need, each once and in order."""
     words = _distinct(tokens)
-    return _distinct(np.concatenate([_keys(before, tokens), _keys(COUNT, words), _keys(BACKOFF, words)]))
+    return _distinct(np.concatenate([_keys(before, tokens), _keys(COUNT, words)]))
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
@@ -310,12 +316,26 @@ def _places(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return places
 
 
-def _key_lists(history: np.ndarray, word: np.ndarray, value: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
-    keys = _keys(history, word)
+def _key_lists(keys: np.ndarray, count: np.ndarray, weight: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
     order = np.argsort(keys)
-    keys, value = keys[order], value[order]
+    keys, count, weight = keys[order], count[order], weight[order]
     for n, at in _slices(_parts(keys, parts)):
-        yield pa.RecordBatch.from_pydict({"part": pa.array([n], pa.int32()), "keys": [_pack(_steps(keys[at]))], "value": [_pack(value[at])]})
+        yield pa.RecordBatch.from_pydict({"part": pa.array([n], pa.int32()), "keys": [_pack(_steps(keys[at]))],
+                                          "count": [_pack(count[at])], "weight": [_pack_weights(weight[at])]})
+
+
+def _pack_weights(weight: np.ndarray) -> bytes:
+    """Pairs have no weight, so the weights of words stand together behind a mark for each entry."""
+    has = weight != 0
+    return _pack(np.concatenate([np.packbits(np.append(has, np.zeros(-len(has) % 64, bool))).view(np.float64), weight[has]]))
+
+
+def _unpack_weights(data: bytes, entries: int) -> np.ndarray:
+    values = _unpack(data, np.float64)
+    marks = -(-entries // 64)
+    weight = np.zeros(entries)
+    weight[np.unpackbits(values[:marks].view(np.uint8), count=entries).astype(bool)] = values[marks:]
+    return weight
 
 
 def _pair_entry_lists(parts: int):
@@ -324,7 +344,7 @@ def _pair_entry_lists(parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for names, history, word, count in _packed_lists(batch):
-                yield from _key_lists(names[history], names[word], count.astype(float), parts)
+                yield from _key_lists(_keys(names[history], names[word]), count, np.zeros(len(count)), parts)
 
     return run
 
@@ -332,30 +352,39 @@ def _pair_entry_lists(parts: int):
 def _entry_lists(parts: int):
     """Word counts and backoff weights packed for each part of the scoring."""
 
+    def lists(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word, count, weight = (np.concatenate([b.column(n).to_numpy() for b in held]) for n in range(3))
+        yield from _key_lists(_keys(COUNT, word), count.astype(np.int64), weight, parts)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
             held.append(batch)
             if sum(b.num_rows for b in held) >= ENTRIES_PER_LIST:
-                yield from _key_lists(*(np.concatenate([b.column(n).to_numpy() for b in held]) for n in range(3)), parts)
+                yield from lists(held)
                 held = []
         if held:
-            yield from _key_lists(*(np.concatenate([b.column(n).to_numpy() for b in held]) for n in range(3)), parts)
+            yield from lists(held)
 
     return run
 
 
 def _answer(requests: pa.Table, entries: pa.Table) -> pa.Table:
-    """For each list of keys the values in the model, zero where it has none."""
-    keys = np.concatenate([np.empty(0, np.uint64), *map(_unpack_keys, entries.column("keys").to_pylist())])
-    value = np.concatenate([np.empty(0), *(_unpack(b, np.float64) for b in entries.column("value").to_pylist())])
+    """For each list of keys the counts and weights in the model, zero where it has none."""
+    lists = [_unpack_keys(b) for b in entries.column("keys").to_pylist()]
+    keys = np.concatenate([np.empty(0, np.uint64), *lists])
+    count = np.concatenate([np.empty(0, np.int64), *(_unpack(b, np.int64) for b in entries.column("count").to_pylist())])
+    weight = np.concatenate([np.empty(0), *(_unpack_weights(b, len(k)) for b, k in zip(entries.column("weight").to_pylist(), lists))])
     order = np.argsort(keys)
-    keys, value = np.append(keys[order], np.uint64(0)), np.append(value[order], 0.0)
-    answers = []
+    keys, count, weight = np.append(keys[order], np.uint64(0)), np.append(count[order], 0), np.append(weight[order], 0.0)
+    counts, weights = [], []
     for wanted in map(_unpack_keys, requests.column("keys").to_pylist()):
         at = np.searchsorted(keys[:-1], wanted)
-        answers.append(_pack(np.where(keys[at] == wanted, value[at], 0.0)))
-    return pa.table({"block": requests.column("block"), "part": requests.column("part"), "value": pa.array(answers, pa.binary())})
+        found = keys[at] == wanted
+        counts.append(_pack(np.where(found, count[at], 0)))
+        weights.append(_pack_weights(np.where(found, weight[at], 0.0)))
+    return pa.table({"block": requests.column("block"), "part": requests.column("part"),
+                     "count": pa.array(counts, pa.binary()), "weight": pa.array(weights, pa.binary())})
 
 
 def _score_block(n_tokens: int, n_words: int, known_share: float, unknown: float, word_discounts: dict, pair_discounts: dict):
@@ -364,9 +393,12 @@ def _score_block(n_tokens: int, n_words: int, known_share: float, unknown: float
     def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, before, begins = _tokens(_unsqueezed(texts))
         keys, words = _block_keys(tokens, before), _distinct(tokens)
-        values = np.concatenate([_unpack(b, np.float64) for b in answers.sort_by("part").column("value").to_pylist()])
-        count, weight = (values[_places(keys, _keys(kind, words))] for kind in (COUNT, BACKOFF))
-        pair = values[_places(keys, _keys(before, tokens))]
+        answers = answers.sort_by("part")
+        counts = [_unpack(b, np.int64) for b in answers.column("count").to_pylist()]
+        weights = np.concatenate([_unpack_weights(b, len(c)) for b, c in zip(answers.column("weight").to_pylist(), counts)])
+        counts, of_words = np.concatenate(counts), _places(keys, _keys(COUNT, words))
+        count, weight = counts[of_words], weights[of_words]
+        pair = counts[_places(keys, _keys(before, tokens))]
         at = _places(words, tokens)
         prior = np.append(np.searchsorted(words, [END]), at[:-1])
 
