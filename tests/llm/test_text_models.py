@@ -7,6 +7,7 @@ import os
 import random
 
 import pyarrow as pa
+import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -51,7 +52,10 @@ def test_quality_separates_made_up_styles(spark):
     assert {r.score for r in quality.score(table(spark, ODD_TEXTS), unlabelled).collect()} == {0.5}
 
 
-def test_backoff_distributions_sum_to_one(spark):
+@pytest.mark.parametrize("part_bytes", [katz.PART_TEXT_BYTES, 64])
+def test_backoff_distributions_sum_to_one(spark, monkeypatch, part_bytes):
+    # In small parts, the common words' pairs are spread over all of them.
+    monkeypatch.setattr(katz, "PART_TEXT_BYTES", part_bytes)
     source = random.Random(3)
     texts = [" ".join(source.choices("abcdefghij", weights=range(1, 11), k=12)) for _ in range(60)] + [None, "", "Z z"]
     # One word always follows another, often enough for its count to be trusted.
