@@ -47,7 +47,12 @@ def realized(results: DataFrame, interval_hours: int = 24) -> DataFrame:
     Repeated deliveries count once (latest arrival); where windows overlap the
     later window wins.  One row per (case_id, stage, quantity, kind, name, ts).
     """
-    return _latest_window(results.filter((F.col("ts") >= F.col("initial_time")) & (F.col("ts") < _realised_until(interval_hours))))
+    return _latest_window(realised_rows(results, interval_hours))
+
+
+def realised_rows(results: DataFrame, interval_hours: int = 24) -> DataFrame:
+    """Rows in the first ``interval_hours`` of their window, repeated deliveries included."""
+    return results.filter((F.col("ts") >= F.col("initial_time")) & (F.col("ts") < _realised_until(interval_hours)))
 
 
 def look_ahead(results: DataFrame, interval_hours: int = 24) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmill.operators import costs, dispatch, edits, fleet, margins, network
+from gridmill.operators import case_inputs, costs, dispatch, edits, fleet, margins, network
 from gridmill.operators.series import load_values
 from gridmill.session import new_run_dir
-from gridmill.sources.sinks import write_parquet, write_wide_csv
+from gridmill.sources.series_files import read_manifest, read_series_manifest
+from gridmill.sources.sinks import write_by_key, write_parquet, write_wide_csv
 from gridmill.sources.tables import read_table
 from gridmill.sources.upsert import KeyedUpsertTable
 
@@ -154,3 +155,24 @@ def congestion_report(spark: SparkSession, folder: str) -> DataFrame:
     """How hard each case uses its interchanges and market purchases, and for how many hours at their limit."""
     return margins.congestion(read_table(spark, folder, "storage_flow_results"), read_table(spark, folder, "grid_lines"),
                               _results(spark, folder), read_table(spark, folder, "gen_units"))
+
+
+def production_inputs_job(spark: SparkSession, folder: str, manifest: str, fallback_price: str, base_dir: str | None = None,
+                          out_dir: str | None = None) -> DataFrame:
+    """Hourly fuel prices, import limits, hydro profiles and reserve requirements of every dispatch case, which are returned.
+
+    ``manifest`` points to the series files, and ``fallback_price`` names its price series for thermal units without
+    their own.  ``out_dir`` receives the inputs by case, the thermal units that take the fallback price
+    (``fallback_units``), and the manifest's pointers to components that the study lacks (``unknown_pointers``).
+    """
+    out_dir = out_dir or new_run_dir(spark, "production_inputs")
+    units, reserves = read_table(spark, folder, "gen_units"), read_table(spark, folder, "reserve_defs")
+    pointers = read_manifest(spark, manifest)
+    write_parquet(case_inputs.case_scope(_results(spark, folder)), f"{out_dir}/scope")
+    scope = spark.read.parquet(f"{out_dir}/scope")
+    chosen = case_inputs.choose_pointers(case_inputs.needed_series(scope, reserves), pointers, fallback_price)
+    inputs = case_inputs.bind_inputs(scope, chosen, read_series_manifest(spark, manifest, base_dir))
+    write_by_key(inputs, f"{out_dir}/inputs", "case_id")
+    write_parquet(chosen.filter(F.col("source") == case_inputs.FROM_FALLBACK).select("case_id", "component"), f"{out_dir}/fallback_units")
+    write_parquet(case_inputs.unknown_pointers(pointers, units, reserves, fallback_price), f"{out_dir}/unknown_pointers")
+    return spark.read.schema(inputs.schema).parquet(f"{out_dir}/inputs").select(*inputs.columns)

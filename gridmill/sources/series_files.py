@@ -2,9 +2,10 @@
 
 A wide series file has a time column followed by one column per component;
 the manifest is a JSON array of pointers
-``{"component", "kind", "series", "file", "column", "per_unit"}``
-naming which column of which file is which component's series.  Component
-names are always values after reading, never column names.
+``{"component", "kind", "series", "file", "column", "per_unit", "case_id"}``
+naming which column of which file is which component's series.  A series with
+``case_id`` serves only that dispatch case.  Component names are always values
+after reading, never column names.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gridmill.sources.profile_files import plain_path, quoted, read_wide_files, unschemed
 
-MANIFEST_SCHEMA = "component string, kind string, series string, file string, column string, per_unit boolean"
+MANIFEST_SCHEMA = "component string, kind string, series string, file string, column string, per_unit boolean, case_id bigint"
 
 
 def read_wide_series(spark: SparkSession, paths: str | list[str], time_col: str = "DateTime") -> DataFrame:
@@ -32,7 +33,7 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_series_manifest(spark: SparkSession, manifest_path: str, base_dir: str | None = None) -> DataFrame:
-    """The series a manifest lists, as (kind, name, series, weather_year, ts, value, per_unit).
+    """The series a manifest lists, as (kind, name, series, weather_year, ts, value, per_unit, case_id).
 
     The manifest is configuration (one entry per series), so its distinct
     file list is read on the Spark driver to plan one scan for all files with
@@ -44,7 +45,7 @@ def read_series_manifest(spark: SparkSession, manifest_path: str, base_dir: str
     files = sorted({r["file"] for r in manifest.select("file").distinct().collect()})
     if not files:
         return spark.createDataFrame([], "kind string, name string, series string, weather_year int, "
-                                         "ts timestamp_ntz, value double, per_unit boolean")
+                                         "ts timestamp_ntz, value double, per_unit boolean, case_id bigint")
     # an entry is either the file itself or a folder of part files holding it
     path = plain_path("file")
     values = read_wide_series(spark, [f"{base}/{f}" for f in files]).withColumn(
@@ -52,4 +53,4 @@ def read_series_manifest(spark: SparkSession, manifest_path: str, base_dir: str
     manifest = manifest.withColumn("_path", unschemed(F.concat(F.lit(f"{base}/"), F.col("file"))))
     return (values.join(manifest, ["_path", "column"])
             .select("kind", F.col("component").alias("name"), "series", F.lit(0).alias("weather_year"),
-                    "ts", "value", F.coalesce("per_unit", F.lit(False)).alias("per_unit")))
+                    "ts", "value", F.coalesce("per_unit", F.lit(False)).alias("per_unit"), "case_id"))
