@@ -40,7 +40,7 @@ MEMBERS_PER_TASK_GROUP = 200
 # Rounds of comparisons with central texts; more of them leave fewer texts to be compared pair by pair.
 ROUNDS = 2
 # When texts are compared pair by pair, a task group holds one part of them and reads the other part piece by piece.
-HELD_BYTES, READ_BYTES, PIECE_BYTES = 8 << 20, 128 << 20, 2 << 20
+HELD_BYTES, READ_BYTES, PIECE_BYTES = 4 << 20, 64 << 20, 1 << 20
 TEXTS_AT_ONCE, SHINGLES_AT_ONCE = 1_000, 1_000
 # Size of the filter that spares texts without a partner the shuffle; a full filter only spares fewer.
 FILTER_BITS = 2 ** 26
@@ -215,7 +215,7 @@ def _link_classes(weights, similarity: float):
                     others, size = [], 0
                 if key != group:
                     group, guests, parent = key, [], {}
-                text = digest, root, _elements(np.frombuffer(shingles_, np.uint64), weights.value)
+                text = digest, root, _elements(_unpacked(shingles_), weights.value)
                 if guest:
                     guests.append(text)
                 else:
@@ -230,6 +230,10 @@ def _link_classes(weights, similarity: float):
     return run
 
 
+def _unpacked(shingles_: bytes) -> np.ndarray:
+    return np.frombuffer(shingles_, np.uint32).astype(np.uint64)
+
+
 def _elements(found: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The shingles of a text with their weights; each repetition of a shingle is an element of its own."""
     found = np.sort(found)
@@ -264,8 +268,8 @@ def _compare(pairs: DataFrame, sets: DataFrame, weights, folder: str) -> DataFra
     tails = spread.select("a", "part", "b").join(sets.withColumnRenamed("digest", "b"), "b")
 
     def compare(head: pa.Table, tail: pa.Table) -> pa.Table:
-        left = _weighted(np.frombuffer(head.column("head_shingles")[0].as_py(), np.uint64), weights.value)
-        found = [_jaccard(left, _weighted(np.frombuffer(t.as_py(), np.uint64), weights.value)) for t in tail.column("shingles")]
+        left = _weighted(_unpacked(head.column("head_shingles")[0].as_py()), weights.value)
+        found = [_jaccard(left, _weighted(_unpacked(t.as_py()), weights.value)) for t in tail.column("shingles")]
         return pa.table({"a": tail.column("a"), "b": tail.column("b"), "similarity": pa.array(found, pa.float64())})
 
     return heads.groupBy("head", "head_part").cogroup(tails.groupBy("a", "part")) \
@@ -374,7 +378,12 @@ def _sign(weights):
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of every text as the low halves of their hashes, which halves what comparisons shuffle.
+
+    Of n shingles about n * n / 2**32 then match by chance, which moves a similarity by less than one in a million for
+    texts of up to 4,000 words.
+    """
     for batch in small_batches(batches, 1):
         words = hash_words(batch.column(1))
-        found = [shingles(words, n, WIDTH).tobytes() for n in range(batch.num_rows)]
+        found = [shingles(words, n, WIDTH).astype(np.uint32).tobytes() for n in range(batch.num_rows)]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["digest", "shingles"])
