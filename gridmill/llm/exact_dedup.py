@@ -1,12 +1,12 @@
 """Exact de-duplication behind a Bloom filter.
 
-Pass one hashes every text to one slot in each half of a fixed-size filter and marks the slots that more
+Pass one hashes every text to one slot in each half of the filter and marks the slots that more
 than one row fell into.  Pass two tests every row against the marked slots.  A row whose slots are not both
 marked is the only one of its text and goes straight to the result; the others, real repeats and a few
 chance hits, are the only rows that shuffle, and their full SHA-256 digests decide.
 
-The filter's size is a parameter, never a limit: when a corpus outgrows it, more rows take the shuffle and
-the result stays the same.
+The filter grows with the number of rows up to a size that is safe to broadcast.  That size is never a limit: when a
+corpus outgrows it, more rows take the shuffle and the result stays the same.
 """
 
 from __future__ import annotations
@@ -18,22 +18,27 @@ from gridmill.llm.frames import packed, stored, unpacked
 
 # One bitmap of Spark's bitmap functions covers this many slots (4 KB).
 BITMAP_SLOTS = 32_768
+# With so many bits for each row, about one distinct row in seventy shuffles by chance.
+BITS_PER_ROW = 16
+# The largest filter takes 128 MB and serves 67 million rows at that rate.
+LEAST_BITS, MOST_BITS = 2 ** 26, 2 ** 30
 
 
 def mark_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", keep_largest: bool = True,
-                          filter_bits: int = 2 ** 26, carry: list[str] | None = None) -> DataFrame:
+                          filter_bits: int | None = None, carry: list[str] | None = None) -> DataFrame:
     """Every row with the row of its text that stays.
 
     Adds ``keep_id`` (key of the row that stays), ``group_size``, ``kept`` and ``text_sha256``.  Texts are
     equal when identical byte for byte; a null text counts as empty.  Of equal texts the row with the largest
     key stays (the smallest with ``keep_largest=False``; a null key loses to any other), and of rows that also
-    share that key exactly one.  ``carry`` names the input columns to return, all by default.
+    share that key exactly one.  ``carry`` names the input columns to return, all by default;
+    ``filter_bits`` sets the filter's size, which follows the number of rows by default.
     An empty table gives an empty result.
     """
     value = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     rows = packed(docs, carry, key=F.col(f"`{key}`"), digest=F.unhex(F.sha2(value, 256)), hash=F.xxhash64(value))
 
-    half = filter_bits // 2
+    half = (filter_bits or fitting_bits(docs.count())) // 2
     slots = docs.select(F.explode(F.array(*filter_slots(F.xxhash64(value), half))).alias("slot"))
     marked = stored(marked_slots(slots), "bloom-filter")
     tested = with_hits(rows, marked, filter_slots(F.col("hash"), half))
@@ -59,6 +64,11 @@ def drop_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     return unpacked(marked.filter("kept").select("row"))
 
 
+def fitting_bits(rows: int) -> int:
+    """The filter size for so many rows: a power of two within the bounds."""
+    return min(max(1 << (rows * BITS_PER_ROW).bit_length(), LEAST_BITS), MOST_BITS)
+
+
 def filter_slots(value: Column, half: int) -> list[Column]:
     """One slot in each half of the filter, from two hashes of the same value."""
     return [F.pmod(value, F.lit(half)), F.pmod(F.xxhash64(value, F.lit(1)), F.lit(half)) + half]

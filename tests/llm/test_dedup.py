@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from gridmill.llm import near_dedup
-from gridmill.llm.exact_dedup import drop_exact_duplicates, mark_exact_duplicates
+from gridmill.llm.exact_dedup import drop_exact_duplicates, fitting_bits, mark_exact_duplicates
 from gridmill.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from gridmill.llm.span_dedup import remove_repeated_passages
 
@@ -133,3 +133,9 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for run in (mark_exact_duplicates, drop_exact_duplicates, near_duplicate_classes, drop_near_duplicates, remove_repeated_passages):
         assert run(none).count() == 0
+
+
+def test_filter_grows_with_the_rows_up_to_its_bound():
+    assert fitting_bits(0) == fitting_bits(1_000_000) == 2 ** 26
+    assert 16 * 20_000_000 <= fitting_bits(20_000_000) < 32 * 20_000_000
+    assert fitting_bits(10 ** 12) == 2 ** 30
