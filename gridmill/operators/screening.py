@@ -1,9 +1,9 @@
 """Adequacy screening from outages and load, without a sampler.
 
-Outage intervals become the study hours they cover (an interval join turned
-into an explode of each interval's hour range, so its cost is the covered
-hours, never runs x units x hours).  Capacity and load then meet on
-(area, hour) equi-joins.
+Outage intervals become spans of study hours, and these become the spans in
+which an area's capacity stays the same.  What is shuffled grows with the
+number of outages, not with the hours they cover.  Capacity and load then meet
+on (weather year, area, block of hours) equi-joins.
 """
 
 from __future__ import annotations
@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from gridmill.functions.calendar import HOURS_PER_YEAR, is_leap_day, member_weather_year, period_ts, study_start, hour_index
 from gridmill.functions.fleet import parse_available
-from gridmill.sources.tables import first_by_ordinal
-
+from gridmill.sources.tables import fan_out_ready, first_by_ordinal
 
+PARTS_PER_MW = 1_000_000_000
+# Hours of load that one array holds: a twelfth of the study year.
+BLOCK_HOURS = HOURS_PER_YEAR // 12
 
 
 def _hours_from_start(ts) -> F.Column:
@@ -58,15 +60,47 @@ def area_units(units: DataFrame, buses: DataFrame) -> DataFrame:
             .select("name", "area", "max_mw"))
 
 
+def _installed(fleet: DataFrame) -> DataFrame:
+    return fleet.groupBy("area").agg((F.sum(_parts(F.col("max_mw"))) / PARTS_PER_MW).alias("installed_mw"))
+
+
+def _parts(mw: F.Column) -> F.Column:
+    """Capacity in whole billionths of a MW: their sums are exact in any order, so capacity that comes back leaves no rest."""
+    return F.round(mw * PARTS_PER_MW).cast("long")
+
+
+def outage_steps(outages: DataFrame, runs: DataFrame, fleet: DataFrame, covered: DataFrame | None = None) -> DataFrame:
+    """Spans ``first``..``last`` of hours in which an area lacks the same capacity ``out_mw`` in a run (run_id, n_hours).
+
+    Each outage counts at the two hours where it changes the sum, never hour by hour.  Only hours with a unit out have
+    a span, unless ``covered`` (run_id, area) asks for all hours; these spans are cut at blocks of ``BLOCK_HOURS``.
+    """
+    lost = outage_spans(outages, runs).join(fleet.withColumnRenamed("name", "unit_name"), "unit_name")
+    mw, sign = _parts(F.col("max_mw")), F.col("sign")
+    changes = (lost.withColumn("sign", F.explode(F.array(F.lit(1).cast("long"), F.lit(-1).cast("long"))))
+               .select("run_id", "area", F.when(sign > 0, F.col("first")).otherwise(F.col("last") + 1).cast("int").alias("first"),
+                       (sign * mw).alias("mw"), sign.alias("units"), F.when(mw.isNull(), 0).otherwise(sign).alias("known")))
+    if covered is not None:
+        starts = F.explode(F.sequence(F.lit(1), F.lit(HOURS_PER_YEAR), F.lit(BLOCK_HOURS))).alias("first")
+        none = F.lit(0).cast("long")
+        changes = changes.unionByName(covered.select("run_id", "area", starts, none.alias("mw"), none.alias("units"), none.alias("known")))
+    changes = changes.groupBy("run_id", "area", "first").agg(*[F.sum(c).alias(c) for c in ("mw", "units", "known")])
+    in_order = Window.partitionBy("run_id", "area").orderBy("first")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    steps = changes.select("run_id", "area", "first", (F.coalesce(F.lead("first").over(in_order), F.lit(HOURS_PER_YEAR + 1)) - 1).alias("last"),
+                           F.sum("units").over(so_far).alias("units"), F.sum("known").over(so_far).alias("known"),
+                           (F.coalesce(F.sum("mw").over(so_far), F.lit(0)) / PARTS_PER_MW).alias("mw"))
+    wanted = F.col("first") <= F.col("last")
+    return (steps.filter(wanted if covered is not None else wanted & (F.col("units") > 0))
+            .select("run_id", "area", "first", "last", F.when((F.col("known") > 0) | (F.col("units") == 0), F.col("mw")).alias("out_mw")))
+
+
 def available_capacity(units: DataFrame, buses: DataFrame, runs: DataFrame, outages: DataFrame) -> DataFrame:
     """Per ok run, area and hour with a unit out: installed, out and available MW."""
     fleet = area_units(units, buses)
-    installed = fleet.groupBy("area").agg(F.sum("max_mw").alias("installed_mw"))
-    out = (outage_hours(outages, runs)
-           .join(fleet.withColumnRenamed("name", "unit_name"), "unit_name")
-           .groupBy("run_id", "area", "hour").agg(F.sum("max_mw").alias("out_mw")))
-    return (out.join(installed, "area")
-            .select("run_id", "area", "hour", "installed_mw", "out_mw",
+    steps = outage_steps(outages, _ok_runs(runs, HOURS_PER_YEAR), fleet).join(_installed(fleet), "area")
+    return (fan_out_ready(steps, ["run_id", "area"])
+            .select("run_id", "area", F.explode(F.sequence("first", "last")).alias("hour"), "installed_mw", "out_mw",
                     (F.col("installed_mw") - F.col("out_mw")).alias("available_mw")))
 
 
@@ -82,33 +116,44 @@ def area_hourly_load(area_load: DataFrame, buses: DataFrame) -> DataFrame:
             .filter(F.col("load_mw").isNotNull()))
 
 
-def adequacy_screen(units: DataFrame, buses: DataFrame, area_load: DataFrame, runs: DataFrame,
-                    outages: DataFrame) -> DataFrame:
-    """Shortfall per ok run, area and hour: load above capacity left after the run's outages.
+def short_hours(load: DataFrame, fleet: DataFrame, run_year: DataFrame, outages: DataFrame) -> DataFrame:
+    """Run, area and hour of each load above the capacity left after the run's outages.
 
-    Hours are split in two: hours with a unit out (joined to load per run)
-    and hours without (load against installed capacity, fanned out to the
-    runs of that weather year only where already short).  The result is the
-    same as a dense runs x areas x hours screen without building it.
+    ``load`` comes from :func:`area_hourly_load` and is read more than once; ``fleet`` comes
+    from :func:`area_units`; ``run_year`` has run_id and weather_year.  Spans of equal capacity meet the loads of a block of hours as one array.  A span becomes hours only
+    where the block's peak load exceeds its capacity, and nothing is shuffled after that.
     """
-    fleet = area_units(units, buses)
-    installed = fleet.groupBy("area").agg(F.sum("max_mw").alias("installed_mw"))
-    run_year = runs.filter(F.col("status") == "ok").select("run_id", "weather_year")
-    load = area_hourly_load(area_load, buses).join(installed, "area", "left") \
-        .withColumn("installed_mw", F.coalesce("installed_mw", F.lit(0.0)))
-    out = (outage_hours(outages, runs)
-           .join(fleet.withColumnRenamed("name", "unit_name"), "unit_name")
-           .groupBy("run_id", "area", "hour").agg(F.sum("max_mw").alias("out_mw")))
-    with_out = (out.join(run_year, "run_id").join(load, ["weather_year", "area", "hour"])
-                .withColumn("capacity_mw", F.col("installed_mw") - F.col("out_mw")))
-    without = (load.filter(F.col("load_mw") > F.col("installed_mw"))
-               .join(run_year, "weather_year")
-               .join(out.select("run_id", "area", "hour"), ["run_id", "area", "hour"], "left_anti")
-               .withColumn("capacity_mw", F.col("installed_mw")))
-    cols = ["run_id", "area", "hour", "load_mw", "capacity_mw"]
-    return (with_out.select(*cols).unionByName(without.select(*cols))
+    block = F.floor((F.col("hour") - 1) / BLOCK_HOURS).cast("int").alias("block")
+    with_load = load.select("weather_year", "area").distinct()
+    every_hour = with_load.select("weather_year", "area", F.explode(F.sequence(F.lit(1), F.lit(HOURS_PER_YEAR))).alias("hour"),
+                                  F.lit(None).cast("double").alias("load_mw"))
+    curves = (load.unionByName(every_hour).groupBy("weather_year", "area", "hour").agg(F.max("load_mw").alias("load_mw"))
+              .groupBy("weather_year", "area", block)
+              .agg(F.array_sort(F.collect_list(F.struct("hour", "load_mw"))).alias("hours"), F.max("load_mw").alias("peak_mw"))
+              .join(_installed(fleet), "area", "left")
+              .select("weather_year", "area", "block", F.col("hours.load_mw").alias("loads"), "peak_mw",
+                      F.coalesce("installed_mw", F.lit(0.0)).alias("installed_mw")))
+    concerned = fleet.join(with_load.select("area").distinct(), "area", "left_semi")
+    steps = outage_steps(outages, run_year.select("run_id", F.lit(HOURS_PER_YEAR).alias("n_hours")), concerned,
+                         run_year.join(with_load, "weather_year").select("run_id", "area"))
+    steps = steps.join(run_year, "run_id").withColumn("block", F.floor((F.col("first") - 1) / BLOCK_HOURS).cast("int"))
+    capacity = F.col("installed_mw") - F.col("out_mw")
+    place = (F.col("first") - 1) % BLOCK_HOURS + 1
+    return (fan_out_ready(steps, ["weather_year", "area", "block"]).join(curves, ["weather_year", "area", "block"])
+            .filter(F.col("peak_mw") > capacity)
+            .select("run_id", "weather_year", "area", "first", capacity.alias("capacity_mw"),
+                    F.posexplode(F.slice("loads", place, F.col("last") - F.col("first") + 1)).alias("after", "load_mw"))
             .filter(F.col("load_mw") > F.col("capacity_mw"))
-            .withColumn("shortfall_mw", F.col("load_mw") - F.col("capacity_mw")))
+            .select("run_id", "weather_year", "area", (F.col("first") + F.col("after")).alias("hour"), "load_mw", "capacity_mw",
+                    (F.col("load_mw") - F.col("capacity_mw")).alias("shortfall_mw")))
+
+
+def adequacy_screen(units: DataFrame, buses: DataFrame, area_load: DataFrame, runs: DataFrame,
+                    outages: DataFrame) -> DataFrame:
+    """Shortfall per ok run, area and hour: load above capacity left after the run's outages."""
+    run_year = runs.filter(F.col("status") == "ok").select("run_id", "weather_year")
+    load = area_hourly_load(area_load, buses).checkpoint()
+    return short_hours(load, area_units(units, buses), run_year, outages).drop("weather_year")
 
 
 def outage_hours_by_unit(outages: DataFrame, runs: DataFrame, stats_with_ordinal: DataFrame,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmill.operators import costs, interconnection, reliability, screening
+from gridmill.session import work_dir
 from gridmill.sources.tables import read_table, with_row_ordinal
 
 
@@ -20,7 +21,8 @@ def available_capacity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def adequacy_screen(spark: SparkSession, folder: str) -> DataFrame:
-    """Area load above capacity left after each run's outages."""
+    """Area load above capacity left after each run's outages (hourly loads are checkpointed to the shared folder)."""
+    work_dir(spark)
     return screening.adequacy_screen(_t(spark, folder, "gen_units"), _t(spark, folder, "grid_buses"),
                                      _t(spark, folder, "area_load"), _t(spark, folder, "adequacy_runs"),
                                      _t(spark, folder, "outage_events"))
@@ -67,6 +69,7 @@ def screened_eue_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def interconnected_adequacy(spark: SparkSession, folder: str) -> DataFrame:
     """Expected unserved energy and short hours with areas alone, with imports up to line limits, and pooled."""
+    work_dir(spark)
     names = ["gen_units", "grid_buses", "grid_lines", "area_load", "adequacy_runs", "outage_events"]
     return interconnection.interconnected_adequacy(*[_t(spark, folder, name) for name in names])
 
