@@ -59,7 +59,7 @@ def screened_eue_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """
     runs = _t(spark, folder, "adequacy_runs")
     screened = adequacy_screen(spark, folder).select("run_id", "area", "hour", F.col("shortfall_mw").alias("mw"))
-    screen = reliability.eue_by_year(runs, screened).select(
+    screen = reliability.eue_by_year(runs, screened, repeated=False).select(
         "weather_year", "n_samples", F.col("eue").alias("screen_eue"), F.col("std_error").alias("screen_std_error"))
     sampler = reliability.eue_by_year(runs, _t(spark, folder, "shortfall_samples")).select(
         "weather_year", F.col("eue").alias("sampler_eue"))

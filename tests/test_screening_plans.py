@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timedelta
 
 import pytest
 
 from gridmill.functions.calendar import HOURS_PER_YEAR
-from gridmill.operators import screening
+from gridmill.operators import reliability, screening
 
 START = datetime(2030, 1, 1)
 
@@ -46,3 +47,11 @@ def test_capacity_turns_spans_into_hours_after_its_last_shuffle(study):
     # Only the even deal of spans over tasks, which comes before, is a shuffle.
     assert "Exchange" not in plan(found).split("Generate", 1)[0]
     assert sorted((r.run_id, r.area, r.hour, r.available_mw) for r in found.collect()) == [(1, "north", 3, 0.0), (1, "north", 4, 0.0)]
+
+
+def test_energy_of_screened_hours_is_summed_before_the_shuffle(study):
+    tables, _ = study
+    rows = screening.adequacy_screen(**tables).withColumnRenamed("shortfall_mw", "mw")
+    found = reliability.eue_by_year(tables["runs"], rows, repeated=False)
+    assert not re.search(r"hashpartitioning\(run_id#\d+L, hour#", plan(found))
+    assert [round(r.eue, 9) for r in found.collect()] == [0.45]
