@@ -1,8 +1,7 @@
 """Adequacy of areas alone, with imports, and pooled, without a table of every run and hour.
 
-Most hours of most runs have no unit out, and then the shortfall is the same in every run of a weather year.  It is
-worked out once for each year; only the hours in which a run has a unit out are looked at again, and what they change
-is added.  An hour's loads and outages are maps from area to MW, so an hour stays one row whatever the number of areas.
+Each area is screened by itself, and imports cover a part of what it lacks.  Pooled areas are screened as one area.
+Only the sums of each run are shuffled.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridmill.operators.network import build_interchanges
 from gridmill.operators.reliability import valid_runs
-from gridmill.operators.screening import area_hourly_load, area_units, outage_hours
+from gridmill.operators.screening import area_hourly_load, area_units, short_hours
 
 MODES = ["isolated", "imports", "pooled"]
 
@@ -32,37 +31,22 @@ def interconnected_adequacy(units: DataFrame, buses: DataFrame, lines: DataFrame
     ``isolated`` areas use their own units, ``imports`` adds the limits of their lines, and ``pooled`` treats all areas
     as one.  Both metrics are means over the valid runs of the year, and null without any.
     """
-    fleet = area_units(units, buses)
-    areas = (buses.filter(F.col("area").isNotNull()).select("area").distinct()
-             .join(fleet.groupBy("area").agg(F.sum("max_mw").alias("installed_mw")), "area", "left")
-             .join(import_limits(lines, buses), "area", "left").na.fill(0.0, ["installed_mw", "import_mw"]))
-    network = areas.agg(F.array_sort(F.collect_list(F.struct("area", "installed_mw", "import_mw")))).scalar()
-    hours = (area_hourly_load(area_load, buses).groupBy("weather_year", "hour")
-             .agg(_by_area("load_mw").alias("load")).withColumn("network", network))
-    untouched = hours.select("weather_year", "hour", "load", "network", _shortfalls(None).alias("planned"))
-
-    good = valid_runs(runs)
-    out = (outage_hours(outages, good.withColumn("status", F.lit("ok")))
-           .join(fleet.withColumnRenamed("name", "unit_name"), "unit_name")
-           .groupBy("run_id", "hour", "area").agg(F.sum("max_mw").alias("out_mw"))
-           .groupBy("run_id", "hour").agg(_by_area("out_mw").alias("out"))
-           .join(good.select("run_id", "weather_year"), "run_id"))
-    touched = out.join(untouched, ["weather_year", "hour"]).select("weather_year", "planned", _shortfalls(F.col("out")).alias("actual"))
-
-    def short(column: str, mode: str) -> Column:
-        return (F.col(column)[mode] > 0).cast("long")
-
-    planned = untouched.groupBy("weather_year").agg(
-        *[F.sum(F.col("planned")[m]).alias(f"{m}_mwh") for m in MODES], *[F.sum(short("planned", m)).alias(f"{m}_hours") for m in MODES])
-    changes = touched.groupBy("weather_year").agg(
-        *[F.sum(F.col("actual")[m] - F.col("planned")[m]).alias(f"{m}_more_mwh") for m in MODES],
-        *[F.sum(short("actual", m) - short("planned", m)).alias(f"{m}_more_hours") for m in MODES])
+    fleet, good = area_units(units, buses), valid_runs(runs)
+    load = area_hourly_load(area_load, buses).checkpoint()
+    run_year = good.select("run_id", "weather_year")
+    alone = short_hours(load, fleet, run_year, outages).join(import_limits(lines, buses), "area", "left")
+    still_short = F.greatest(F.col("shortfall_mw") - F.coalesce("import_mw", F.lit(0.0)), F.lit(0.0))
+    whole = F.lit("all").alias("area")
+    total = load.groupBy("weather_year", whole, "hour").agg(F.sum("load_mw").alias("load_mw"))
+    together = short_hours(total, fleet.select("name", whole, "max_mw"), run_year, outages)
+    found = _by_year(alone, {"isolated": F.col("shortfall_mw"), "imports": still_short}).join(
+        _by_year(together, {"pooled": F.col("shortfall_mw")}), "weather_year", "full")
+
     n_runs = good.groupBy("weather_year").agg(F.count("*").alias("n_runs"))
-    years = planned.join(n_runs, "weather_year", "left").join(changes, "weather_year", "left")
+    years = load.select("weather_year").distinct().join(n_runs, "weather_year", "left").join(found, "weather_year", "left")
 
     def mean(mode: str, unit: str) -> Column:
-        more = F.coalesce(f"{mode}_more_{unit}", F.lit(0)) / F.col("n_runs")
-        return (F.col(f"{mode}_{unit}") + more).cast("double")
+        return (F.coalesce(f"{mode}_{unit}", F.lit(0)) / F.col("n_runs")).cast("double")
 
     rows = F.explode(F.array(*[F.struct(F.lit(m).alias("mode"), mean(m, "mwh").alias("eue"), mean(m, "hours").alias("lolh"))
                                for m in MODES]))
@@ -70,20 +54,16 @@ def interconnected_adequacy(units: DataFrame, buses: DataFrame, lines: DataFrame
         .select("weather_year", "r.mode", "n_runs", "r.eue", "r.lolh")
 
 
-def _by_area(mw: str) -> Column:
-    return F.map_from_entries(F.collect_list(F.struct("area", mw)))
-
-
-def _shortfalls(out: Column | None) -> Column:
-    """Shortfall of an hour in each mode, from the maps ``load`` and ``out`` and the areas of ``network``."""
-    def missing(area: Column) -> Column:
-        lost = F.lit(0.0) if out is None else F.coalesce(out[area["area"]], F.lit(0.0))
-        return F.coalesce(F.col("load")[area["area"]], F.lit(0.0)) - (area["installed_mw"] - lost)
+def _by_year(short: DataFrame, modes: dict[str, Column]) -> DataFrame:
+    """Energy and short hours of all runs of a year, by mode.
 
-    def total(terms: Column) -> Column:
-        return F.aggregate(terms, F.lit(0.0), lambda sum_, mw: sum_ + mw)
-
-    alone = total(F.transform("network", lambda a: F.greatest(missing(a), F.lit(0.0))))
-    imports = total(F.transform("network", lambda a: F.greatest(missing(a) - a["import_mw"], F.lit(0.0))))
-    pooled = F.greatest(total(F.transform("network", missing)), F.lit(0.0))
-    return F.struct(alone.alias("isolated"), imports.alias("imports"), pooled.alias("pooled"))
+    An hour counts once however many areas are short: a run's hours are the bits of long numbers, joined by "or".
+    """
+    hour = F.col("hour") - 1
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (hour % 64).cast("int"))
+    marked = short.select("weather_year", "run_id", F.floor(hour / 64).cast("int").alias("word"), *[c for m, mw in modes.items() for c in (
+        mw.alias(f"{m}_mwh"), F.when(mw > 0, bit).otherwise(0).alias(f"{m}_bits"))])
+    words = marked.groupBy("weather_year", "run_id", "word").agg(*[c for m in modes for c in (
+        F.sum(f"{m}_mwh").alias(f"{m}_mwh"), F.bit_or(f"{m}_bits").alias(f"{m}_bits"))])
+    return words.groupBy("weather_year").agg(*[c for m in modes for c in (
+        F.sum(f"{m}_mwh").alias(f"{m}_mwh"), F.sum(F.bit_count(f"{m}_bits")).alias(f"{m}_hours"))])

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from gridmill.functions.calendar import HOURS_PER_YEAR
-from gridmill.operators import reliability, screening
+from gridmill.operators import interconnection, reliability, screening
 
 START = datetime(2030, 1, 1)
 
@@ -55,3 +55,10 @@ def test_energy_of_screened_hours_is_summed_before_the_shuffle(study):
     found = reliability.eue_by_year(tables["runs"], rows, repeated=False)
     assert not re.search(r"hashpartitioning\(run_id#\d+L, hour#", plan(found))
     assert [round(r.eue, 9) for r in found.collect()] == [0.45]
+
+
+def test_sharing_of_capacity_shuffles_no_hours(study):
+    tables, lines = study
+    found = interconnection.interconnected_adequacy(tables["units"], tables["buses"], lines, tables["area_load"], tables["runs"], tables["outages"])
+    assert not re.search(r"hashpartitioning\(run_id#\d+L, hour#", plan(found))
+    assert {r["mode"]: (round(r["eue"], 9), r["lolh"]) for r in found.collect()} == {"isolated": (0.45, 2.5), "imports": (0.325, 2.5), "pooled": (0.0, 0.0)}
