@@ -13,6 +13,7 @@ from gridmill.functions.calendar import HOURS_PER_YEAR, hour_index, is_leap_day,
 from gridmill.functions.fleet import is_thermal
 from gridmill.operators.dispatch import SERIES_KEY, realized
 from gridmill.operators.series import ROOFTOP
+from gridmill.sources.tables import spread
 
 # (number of items, failing items with one text column ``item``)
 Check = tuple[DataFrame, DataFrame]
@@ -45,9 +46,10 @@ def incomplete_series(rows: DataFrame, series: list[str], value: str, per_hour:
     place = F.floor((hour_index(day) - 1) / 24) * per_day + F.col("period")
     placed = rows.withColumn("per_hour", per_hour).select(*series, "per_hour", F.when(
         ~is_leap_day() & F.col("period").between(1, per_day) & F.col(value).isNotNull(), place).alias("place"))
-    held = placed.groupBy(*series, "per_hour").agg(F.count_distinct("place").alias("found")).withColumn("expected", F.col("per_hour") * HOURS_PER_YEAR)
+    places = spread(placed, [*series, "place"], rows.count()).distinct()
+    held = places.groupBy(*series, "per_hour").agg(F.count("place").alias("found")).withColumn("expected", F.col("per_hour") * HOURS_PER_YEAR)
     lacking = held.filter(F.col("found") < F.col("expected")).select(*series, "per_hour", F.explode(F.sequence(F.lit(1).cast("long"), "expected")).alias("place"))
-    missing = lacking.join(placed.filter(F.col("place").isNotNull()).distinct(), [*series, "per_hour", "place"], "left_anti")
+    missing = lacking.join(places.filter(F.col("place").isNotNull()), [*series, "per_hour", "place"], "left_anti")
     minute = F.timestamp_add("MINUTE", ((F.col("place") - 1) * 60 / F.col("per_hour")).cast("int"), study_start())
     return held.agg(F.coalesce(F.sum("expected"), F.lit(0)).alias("n_checked")), missing.select(_text(*series, minute).alias("item"))
 
