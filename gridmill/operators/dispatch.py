@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from gridmill.functions.calendar import study_start
 from gridmill.functions.fleet import clean_fuel
 from gridmill.operators.asof import last_known
+from gridmill.sources.tables import spread
 
 SERIES_KEY = ["case_id", "stage", "quantity", "kind", "name"]
 ARRIVAL_KEY = [*SERIES_KEY, "initial_time", "ts"]
@@ -151,7 +152,9 @@ def slice_forecasts(results: DataFrame, start: str = "2030-03-01 00:00:00", coun
     Windows are summarised first (one row per series and window), so the rank
     window only sees one row per window.
     """
-    windows = (results.filter(F.col("initial_time") >= F.expr(f"TIMESTAMP_NTZ'{start}'"))
+    steps = (results.filter(F.col("initial_time") >= F.expr(f"TIMESTAMP_NTZ'{start}'"))
+             .select(*SERIES_KEY, "initial_time", "ts"))
+    windows = (spread(steps, [*SERIES_KEY, "initial_time"], results.count())
                .groupBy(*SERIES_KEY, "initial_time")
                .agg(F.count_distinct("ts").alias("n_steps"), F.min("ts").alias("first_ts"),
                     F.max("ts").alias("last_ts")))

@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from gridmill.operators import checks
+from gridmill.operators import checks, dispatch
 from gridmill.sources import tables
 
 
@@ -27,6 +27,12 @@ def test_parts_follow_the_rows(spark, monkeypatch):
     assert tables.spread(spark.range(1000), ["id"], 1000).select(F.spark_partition_id()).distinct().count() == 11
 
 
+def test_forecast_windows_are_grouped_after_the_deal(results):
+    found = dispatch.slice_forecasts(results)
+    assert not groups_while_scanning(found)
+    assert [(r.window_rank, r.n_steps) for r in found.collect()] == [(1, 1)]
+
+
 def test_hours_of_a_series_are_counted_after_the_deal(spark):
     rows = spark.createDataFrame([("s", 1, 1, 1, 0.5), ("s", 1, 1, 1, 0.5), ("s", 1, 1, 2, None)],
                                  "series string, month int, day int, period int, value double")
