@@ -15,6 +15,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridmill.sources.tables import spread
+
 
 class KeyedUpsertTable:
     """``partitions`` names each partition folder and gives its value as an expression of key columns."""
@@ -30,14 +32,15 @@ class KeyedUpsertTable:
         """Merge ``rows`` into the table."""
         self._finish_stopped()
         names, columns = list(self.partitions), rows.columns
-        new = rows.withColumns(self.partitions)
+        new, n_rows = rows.withColumns(self.partitions), rows.count()
         table = self._stored(f"{self.root}/table")
         if table is not None:
             touched = new.select(*names).distinct()
             new = new.unionByName(table.join(touched, names, "left_semi"))
+            n_rows += table.count()
         name = uuid.uuid4().hex
         draft = f"{self.root}/drafts/{name}"
-        self._latest(new, names).select(*columns, *names).write.parquet(draft)
+        self._latest(new, names, n_rows).select(*columns, *names).write.parquet(draft)
         self._log(name, "ready")
         self._apply(name)
         # Made in this run and no longer needed.
@@ -72,10 +75,10 @@ class KeyedUpsertTable:
         table = _read_if_there(self.spark, path)
         return table if table is None else table.withColumns({name: F.col(name).cast("string") for name in self.partitions})
 
-    def _latest(self, rows: DataFrame, names: list[str]) -> DataFrame:
+    def _latest(self, rows: DataFrame, names: list[str], n_rows: int) -> DataFrame:
         others = [c for c in rows.columns if c not in (*self.key, self.order_col, *names)]
         best = F.max(F.struct(F.col(self.order_col), *[F.col(c) for c in others])).alias("_b")
-        return rows.groupBy(*self.key, *names).agg(best).select(
+        return spread(rows, self.key, n_rows).groupBy(*self.key, *names).agg(best).select(
             *self.key, *names, F.col(f"_b.{self.order_col}").alias(self.order_col), *[F.col(f"_b.{c}").alias(c) for c in others])
 
 

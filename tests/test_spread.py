@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridmill.operators import checks, dispatch
 from gridmill.sources import tables
+from gridmill.sources.upsert import KeyedUpsertTable
 
 
 def groups_while_scanning(df) -> bool:
@@ -33,6 +34,13 @@ def test_forecast_windows_are_grouped_after_the_deal(results):
     assert [(r.window_rank, r.n_steps) for r in found.collect()] == [(1, 1)]
 
 
+def test_upsert_merges_after_the_deal(spark, results, scratch_dir):
+    table = KeyedUpsertTable(spark, f"{scratch_dir}/dealt", dispatch.ARRIVAL_KEY, "written_at", {"case": F.col("case_id")})
+    found = table._latest(results.withColumns(table.partitions), list(table.partitions), 2)
+    assert not groups_while_scanning(found)
+    assert found.count() == 1
+
+
 def test_hours_of_a_series_are_counted_after_the_deal(spark):
     rows = spark.createDataFrame([("s", 1, 1, 1, 0.5), ("s", 1, 1, 1, 0.5), ("s", 1, 1, 2, None)],
                                  "series string, month int, day int, period int, value double")
