@@ -1,7 +1,8 @@
 """Byte-level BPE encoding and decoding with one global encoding of each distinct word.
 
-A split pattern cuts texts into words, and a word's tokens depend on nothing else.  Documents are dealt into
-blocks; each block sends the list of its distinct words, cut by word hash, to the task that owns that part of
+Texts are cut into words where no match of the split pattern can reach across, so a word's tokens depend on nothing
+else.  For the pattern of the rank files these are the places where a space follows other text: cutting there needs no
+regular expression, and the tokenizer applies the pattern once to each distinct word.  Documents are dealt into blocks; each block sends the list of its distinct words, cut by word hash, to the task that owns that part of
 the vocabulary.  There each word is encoded once for the whole corpus, and the token ids go back in list order
 to the block, which puts them together by the words' positions in its texts.  Decoding looks every id up in the
 token-byte table.
@@ -14,7 +15,7 @@ import json
 import os
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -30,6 +31,8 @@ from gridmill.llm.frames import bound_batches, packed, partitions_for, unpacked
 
 # The split pattern of the byte-level rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# What the pattern may take as white space, and more: a text with any of it after a space is cut with more care.
+BLANK = r"[\s\x1c-\x1f\x85]"
 BLOCK_TEXT_BYTES = 6 << 20
 WORDS_PER_ROW = 20_000
 
@@ -68,7 +71,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", pattern
     words = dealt.mapInArrow(_distinct_words(pattern, parts), "part int, block int, slice int, words binary")
     encoded = words.repartition(parts, "part").mapInArrow(_encode_words(table, pattern), "block int, part int, slice int, sizes binary, ids binary")
     schema = T.StructType([rows.schema["row"], T.StructField("ids", T.ArrayType(T.IntegerType()))])
-    joined = dealt.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(_reassemble(pattern, parts), schema)
+    joined = dealt.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(_reassemble(pattern, parts, _id_type(ranks)), schema)
     return unpacked(joined, ids=F.col("ids"))
 
 
@@ -92,6 +95,11 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int], ids: str = "ids", carry:
     return unpacked(rows.mapInArrow(run, schema), decoded=F.col("decoded"))
 
 
+def _id_type(ranks: dict[bytes, int]) -> np.dtype:
+    """The smallest type that holds every token id, for what the shuffle writes."""
+    return np.min_scalar_type(max(ranks.values(), default=0))
+
+
 def _token_bytes(ranks: dict[bytes, int]) -> pa.LargeBinaryArray:
     table = [b""] * (max(ranks.values(), default=-1) + 1)
     for token, rank in ranks.items():
@@ -99,6 +107,26 @@ def _token_bytes(ranks: dict[bytes, int]) -> pa.LargeBinaryArray:
     return pa.array(table, pa.large_binary())
 
 
+def word_splitter(pattern: str = PATTERN) -> Callable[[str], list[str]]:
+    """A function that cuts a text into words, each of which holds whole matches of ``pattern`` only.
+
+    No match of ``PATTERN`` goes from other text on to white space, nor past the last space before other text.
+    """
+    if pattern != PATTERN:
+        return regex.compile(pattern).findall
+    blank_after_space = regex.compile(f" (?:{BLANK}|$)").search
+    blanks_and_text = regex.compile(f"{BLANK}*[^\\s\\x1c-\\x1f\\x85]+|{BLANK}+").findall
+
+    def split(text: str) -> list[str]:
+        if blank_after_space(text):
+            return blanks_and_text(text)
+        first, *others = text.split(" ")
+        words = [" " + word for word in others]
+        return [first, *words] if first else words
+
+    return split
+
+
 def _word_lists(texts: list[list[str]], parts: int) -> list[list[str]]:
     """The distinct words of a block, cut by hash and in a fixed order, so that both sides number them alike."""
     lists: list[list[str]] = [[] for _ in range(parts)]
@@ -124,13 +152,13 @@ def _unsqueezed(texts: pa.Array | pa.ChunkedArray) -> Iterator[str]:
 
 def _distinct_words(pattern: str, parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, seen = regex.compile(pattern).findall, defaultdict(set)
+        split, seen = word_splitter(pattern), defaultdict(set)
         for batch in batches:
             for block, text in zip(batch.column(2).to_pylist(), _unsqueezed(batch.column(1))):
                 seen[block].update(split(text))
         pack = zstandard.ZstdCompressor().compress
         for block, found in seen.items():
-            rows = [{"part": part, "block": block, "slice": n, "words": pack(json.dumps(words[n:n + WORDS_PER_ROW]).encode())}
+            rows = [{"part": part, "block": block, "slice": n, "words": pack(json.dumps(words[n:n + WORDS_PER_ROW], ensure_ascii=False).encode())}
                     for part, words in enumerate(_word_lists([found], parts)) for n in range(0, len(words), WORDS_PER_ROW)]
             yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([
                 ("part", pa.int32()), ("block", pa.int32()), ("slice", pa.int32()), ("words", pa.binary())]))
@@ -143,6 +171,7 @@ def _encode_words(table, pattern: str):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, list[int]] = {}
+        id_type = _id_type(table.value)
         encode_word = tiktoken.Encoding("words", pat_str=pattern, mergeable_ranks=table.value, special_tokens={}).encode_ordinary
         pack = zstandard.ZstdCompressor().compress
         for batch in batches:
@@ -154,24 +183,24 @@ def _encode_words(table, pattern: str):
                         tokens = known[word] = encode_word(word)
                     found.append(tokens)
                 sizes.append(pack(np.array([len(t) for t in found], np.int32).tobytes()))
-                ids.append(pack(np.fromiter(chain.from_iterable(found), np.int32).tobytes()))
+                ids.append(pack(np.fromiter(chain.from_iterable(found), id_type).tobytes()))
             yield pa.RecordBatch.from_arrays([batch.column(1), batch.column(0), batch.column(2), pa.array(sizes, pa.binary()),
                                               pa.array(ids, pa.binary())], names=["block", "part", "slice", "sizes", "ids"])
 
     return run
 
 
-def _reassemble(pattern: str, parts: int):
+def _reassemble(pattern: str, parts: int, id_type: np.dtype):
     """The token ids of each text of a block, by the positions of its words."""
 
     def run(texts: pa.Table, encoded: pa.Table) -> pa.Table:
-        split = regex.compile(pattern).findall
+        split = word_splitter(pattern)
         words = [split(t) for t in _unsqueezed(texts.column("text"))]
         number = {word: n for n, word in enumerate(chain.from_iterable(_word_lists(words, parts)))}
         encoded = encoded.sort_by([("part", "ascending"), ("slice", "ascending")])
         unpack = zstandard.ZstdDecompressor().decompress
         sizes = np.frombuffer(b"".join(map(unpack, encoded.column("sizes").to_pylist())), np.int32).astype(np.int64)
-        ids = np.frombuffer(b"".join(map(unpack, encoded.column("ids").to_pylist())), np.int32)
+        ids = np.frombuffer(b"".join(map(unpack, encoded.column("ids").to_pylist())), id_type).astype(np.int32)
         begins = np.cumsum(sizes) - sizes
         lists, bounds = [], [0]
         for found in words:

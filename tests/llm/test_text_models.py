@@ -8,6 +8,7 @@ import random
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -159,3 +160,14 @@ def test_widespread_leaks_are_found(spark):
     texts = [" ".join(source.choices(vocabulary, k=50) + items[0] * (n % 2) + source.choices(vocabulary, k=50)) for n in range(600)]
     found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(table(spark, texts), benchmark).collect()}
     assert found == {(n, 0) for n in range(1, 600, 2)}
+
+
+def test_bpe_words_hold_whole_matches():
+    """Cut at spaces, a text has the same matches as when it is whole; the texts are made up."""
+    matches = regex.compile(bpe.PATTERN).findall
+    cut = bpe.word_splitter()
+    assert cut("it's one-way, no?") == ["it's", " one-way,", " no?"]
+    for text in ["", " ", "a", " a  b ", "a \n b", "a\n\n b\tc", "x\u00a0 y", "it's 12ab  'll", "\u00e9t\u00e9 \u3000\u5b57"]:
+        words = cut(text)
+        assert "".join(words) == text
+        assert [m for word in words for m in matches(word)] == matches(text)
