@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from gridmill.operators.dispatch import ARRIVAL_KEY, POWER
+from gridmill.sources.tables import spread
 
 REPORT_SCHEMA = "case_id bigint, date date, mwh double, n_units bigint"
 
@@ -30,6 +31,14 @@ def _realised_power(rows: DataFrame, interval_hours: int) -> DataFrame:
                     F.date_format("ts", "yyyy-MM").alias("month")))
 
 
+def _daily_energy(landed: DataFrame, n_rows: int) -> DataFrame:
+    """Energy and units of each case and day; of a key that landed more than once, the latest arrival counts."""
+    latest = (spread(landed, ["case_id", "name", "date"], n_rows).groupBy(*ARRIVAL_KEY, "date", "month")
+              .agg(F.max_by("value", F.struct("written_at", "epoch")).alias("value")))
+    return latest.groupBy("case_id", "month", "date").agg(F.sum("value").alias("mwh"),
+                                                          F.count_distinct("name").alias("n_units"))
+
+
 class DailyEnergyBatch:
     """The foreachBatch body: land the batch, then refresh the days it touched."""
 
@@ -48,11 +57,7 @@ class DailyEnergyBatch:
             return
         paths = [f"{self.landed}/case_id={r['case_id']}/month={r['month']}" for r in touched]
         rows = self.spark.read.option("basePath", self.landed).parquet(*paths)
-        latest = (rows.groupBy(*ARRIVAL_KEY, "date", "month")
-                  .agg(F.max_by("value", F.struct("written_at", "epoch")).alias("value")))
-        days = latest.groupBy("case_id", "month", "date").agg(F.sum("value").alias("mwh"),
-                                                              F.count_distinct("name").alias("n_units"))
-        (days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (_daily_energy(rows, rows.count()).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("case_id", "month").parquet(self.report))
 
 

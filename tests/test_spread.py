@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridmill.operators import checks, dispatch
 from gridmill.sources import tables
 from gridmill.sources.upsert import KeyedUpsertTable
+from gridmill.streaming import dispatch as stream_dispatch
 
 
 def groups_while_scanning(df) -> bool:
@@ -47,3 +48,10 @@ def test_hours_of_a_series_are_counted_after_the_deal(spark):
     checked, missing = checks.incomplete_series(rows, ["series"], "value", F.lit(1))
     assert not groups_while_scanning(checked)
     assert (checked.first()[0], missing.count()) == (8760, 8759)
+
+
+def test_landed_power_is_summed_by_day_after_the_deal(results):
+    landed = results.select("*", F.to_date("ts").alias("date"), F.lit("2030-03").alias("month"), F.lit(0).alias("epoch"))
+    found = stream_dispatch._daily_energy(landed, 2)
+    assert not groups_while_scanning(found)
+    assert [(r.mwh, r.n_units) for r in found.collect()] == [(1.0, 1)]
